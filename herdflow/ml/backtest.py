@@ -1,0 +1,54 @@
+"""Whether retraining the milk model every day beats training it once."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from herdflow.ml.models import MILK, predict, train
+from herdflow.operators.layout import run_concurrently
+from herdflow.schemas import BIGINT, DATE, DOUBLE, schema_of
+from herdflow.sources.tables import small_frame
+
+_RESULT = schema_of(
+    target_day=DATE,
+    train_pairs=BIGINT,
+    test_pairs=BIGINT,
+    baseline_rmse=DOUBLE,
+    retrained_rmse=DOUBLE,
+    frozen_rmse=DOUBLE,
+)
+
+
+def _rmse(answer: Column) -> Column:
+    return F.sqrt(F.avg((answer - F.col("actual")) ** 2))
+
+
+def backtest_milk(examples: DataFrame, start: date) -> DataFrame:
+    """Per day from ``start`` on: the errors of the earlier mean, a fresh model and the first model.
+
+    No model sees its test day. The examples are read once per model, so they should be stored.
+    """
+    spark = examples.sparkSession
+    days = examples.groupBy("known_on").agg(F.count("*").alias("pairs"), F.sum("actual").alias("sum"))
+    days = sorted(days.collect())
+    tested = [day for day in days if day.known_on >= start]
+    if len(tested) in (0, len(days)):
+        return small_frame(spark, [], _RESULT)
+    models = run_concurrently(spark, lambda day: train(MILK, examples, day.known_on), tested)
+
+    def evaluate(index: int) -> tuple:
+        day = tested[index]
+        earlier = [other for other in days if other.known_on < day.known_on]
+        pairs = sum(other.pairs for other in earlier)
+        earlier_mean = sum(other.sum for other in earlier) / pairs
+        cases = examples.where(F.col("known_on") == F.lit(day.known_on))
+        frozen = predict(MILK, models[0], cases).select(
+            *MILK.inputs, "actual", F.col("predicted_value").alias("frozen")
+        )
+        errors = predict(MILK, models[index], frozen).agg(
+            _rmse(F.lit(earlier_mean)), _rmse(F.col("predicted_value")), _rmse(F.col("frozen"))
+        )
+        return day.known_on, pairs, day.pairs, *errors.first()
+
+    return small_frame(spark, run_concurrently(spark, evaluate, range(len(tested))), _RESULT)

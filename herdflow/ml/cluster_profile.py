@@ -1,0 +1,33 @@
+"""Whether the learned clusters tell sick cows from healthy ones."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from herdflow.functions.times import from_epoch_seconds, hour_of
+
+
+def clusters_by_status(assigned: DataFrame, features: DataFrame, k: int) -> DataFrame:
+    """Per health status, its readings' counts in each of ``k`` clusters and the largest of them.
+
+    A reading has the status of its cow-hour, or 'unknown'. Readings are counted per cow-hour before
+    the join, so a flooding sensor doesn't skew it.
+    """
+    has_hour = F.col("hour_ts").isNotNull()
+    counts = F.array(
+        *(F.sum(F.when(F.col("cluster_id") == index, F.col("count")).otherwise(0)) for index in range(k))
+    )
+    main_cluster = F.array_position("cluster_counts", F.array_max("cluster_counts")) - 1
+    # A reading without an hour is counted as one without a cow, which matches no features either.
+    return (
+        assigned.select(
+            F.when(has_hour, F.col("cow_id")).alias("cow_id"),
+            hour_of(F.coalesce("hour_ts", from_epoch_seconds(F.lit(0)))).alias("feature_hour"),
+            "cluster_id",
+        )
+        .groupBy("cow_id", "feature_hour", "cluster_id")
+        .count()
+        .join(features, ["cow_id", "feature_hour"], "left")
+        .groupBy(F.coalesce("health_status", F.lit("unknown")).alias("health_status"))
+        .agg(F.sum("count").alias("reading_count"), counts.alias("cluster_counts"))
+        .withColumn("main_cluster", main_cluster.cast("int"))
+    )

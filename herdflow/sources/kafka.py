@@ -1,0 +1,41 @@
+"""Kafka topics as message frames. Needs the ``spark-sql-kafka-0-10`` package on the class path."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from herdflow.functions.times import from_epoch_micros
+
+MESSAGES_PER_TRIGGER = 100_000_000
+# A busy Kafka partition is read by several tasks, each taking at most this many messages.
+MESSAGES_PER_TASK = 300_000
+
+
+def as_messages(records: DataFrame) -> DataFrame:
+    """Rename and retype the Kafka connector's columns to the message schema."""
+    return records.select(
+        "topic",
+        F.col("partition").cast("bigint").alias("partition_id"),
+        F.col("offset").alias("msg_offset"),
+        from_epoch_micros(F.unix_micros("timestamp")).alias("broker_time"),
+        F.col("value").alias("payload"),
+    )
+
+
+def _subscription(servers: str, topic: str) -> dict[str, str]:
+    return {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
+    }
+
+
+def read_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """Everything that a topic holds right now."""
+    return as_messages(spark.read.format("kafka").options(**_subscription(servers, topic)).load())
+
+
+def stream_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """A topic as a stream from its earliest offset. The job's checkpoint keeps the position."""
+    reader = spark.readStream.format("kafka").options(**_subscription(servers, topic))
+    return as_messages(reader.option("maxOffsetsPerTrigger", MESSAGES_PER_TRIGGER).load())
