@@ -10,7 +10,7 @@ from herdflow.plans.features import build_features, build_multi_grain_features,
 from herdflow.plans.flow import topic_to_features
 from herdflow.queries.defaults import CUTOFF_TIME
 from herdflow.queries.ingest import sensor_stream
-from herdflow.schemas import FEATURES
+from herdflow.schemas import FEATURES, HOURLY_MEANS
 from herdflow.sources.feature_store import FeatureStore
 from herdflow.sources.storage import new_work_folder
 from herdflow.sources.tables import read_table, stream_table
@@ -48,7 +48,7 @@ def herd_hourly_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cow_vs_herd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cow's hourly means beside the herd's benchmark."""
-    return aggregates.beside_herd(_hourly(spark, data_dir))
+    return aggregates.beside_herd(_hourly(spark, data_dir).select("cow_id", "hour_ts", *HOURLY_MEANS))
 
 
 def hourly_vital_changes(spark: SparkSession, data_dir: str) -> DataFrame:
