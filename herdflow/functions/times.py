@@ -41,9 +41,11 @@ def hour_of(time: str | Column) -> Column:
     """A time cut to the hour.
 
     This is a tumbling window, which is plain integer arithmetic and many times faster than
-    calendar truncation. Like any time window it leaves out the rows whose time is null.
+    calendar truncation. Like any time window it leaves out the rows whose time is null. The
+    fallback never applies; it tells the optimiser that a join on the hour needs no null check,
+    which would make otherwise identical branches of a plan differ.
     """
-    return F.window(time, "1 hour").start
+    return F.coalesce(F.window(time, "1 hour").start, _epoch())
 
 
 def epoch_micros(time: Column) -> Column:

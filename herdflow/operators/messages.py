@@ -37,8 +37,10 @@ def token(key: str) -> Column:
 
 def with_reading_fields(parsed: DataFrame, names: Sequence[str] = READING.names) -> DataFrame:
     """Add typed reading fields. One that is absent, non-finite or of another JSON type is null."""
-    fields = {name: _TOKEN_READERS[READING[name].dataType](token(name)) for name in names}
-    return with_computed_once(parsed, **fields)
+    # Looking each token up once keeps the generated method short enough for the JVM to compile.
+    tokens = {f"_{name}": token(name) for name in names}
+    fields = {name: _TOKEN_READERS[READING[name].dataType](F.col(f"_{name}")) for name in names}
+    return with_computed_once(parsed.withColumns(tokens), **fields).drop(*tokens)
 
 
 def in_topic(messages: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:
