@@ -1,3 +1,3 @@
-"""Dairy-herd telemetry on Spark: ingestion, health features, clustering, predictions, monitoring."""
+"""Dairy-herd telemetry on Spark: ingestion, health features, clustering and predictions."""
 
 __version__ = "0.1.0"

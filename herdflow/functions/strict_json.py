@@ -1,151 +1,134 @@
-"""Strict JSON on top of ``from_json``.
+"""Strict JSON on top of ``from_json``: standard syntax, plus NaN, Infinity and -Infinity.
 
-On its own, ``from_json`` ignores whatever follows the first value, and as ``map<string,string>``
-it cannot tell ``"7"`` from ``7``. Two steps before parsing close both gaps:
-
-* every string literal gets a leading mark, so text stays recognisable after parsing;
-* the document is placed in an array before an unmarked end element, which the parser reaches as
-  the second element only if the document was exactly one value. No input can imitate that
-  element, because all of its strings are marked.
-
-An object becomes its *members*: a map from marked key to *token*. A token is null for JSON null,
-the marked text for a string, and JSON text for anything else. The functions below read tokens, so
-callers never see the mark. The accepted syntax is standard JSON plus NaN, Infinity and -Infinity.
+An object's members are parsed as variants, which keep their JSON type: ``"7"`` is not ``7``, and a
+key with a null value is not an absent key. On its own, ``from_json`` ignores whatever follows the
+first value. A document is therefore placed in an array between two guards, and is sound only if
+the parser finds exactly these three elements.
 """
 
-from pyspark.sql import Column
+import secrets
+from collections.abc import Iterable
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from herdflow.functions.numbers import finite_or_null
+# Drawn anew in every process, so that no document can imitate a guard.
+_GUARD_KEY = f"guard_{secrets.token_hex(8)}"
+_GUARD = f'{{"{_GUARD_KEY}":0}}'
 
-_MARK = "'"
-_STRING_REST = r'((?:[^"\\]++|\\(?s:.))*+"?)'
-_STARTS_OBJECT = r"\A[ \t\r\n]*+\{"
-# Spellings of infinity that Spark's parser accepts and JSON senders don't use.
-_FOREIGN_INFINITY = r"\+I|-INF"
-
-_ENVELOPE = "elements array<map<string,string>>, unparsed string"
+_ALL_MEMBERS = "map<string,variant>"
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
     "columnNameOfCorruptRecord": "unparsed",
 }
+_STARTS_OBJECT = r"\A[ \t\r\n]*+\{"
+_STRING_LITERAL = r'"(?:[^"\\]++|\\(?s:.))*+"?'
+# The JSON types of variants that aren't numbers.
+_JSON_TYPES = "VOID:null,STRING:string,BOOLEAN:boolean,OBJECT:object,ARRAY:array"
 
 
-def parse(text: Column) -> Column:
-    """Parse a document. Evaluate this once, then read it with ``document_type`` and ``members``."""
-    marked = F.regexp_replace(F.try_validate_utf8(text), f'"{_STRING_REST}', f'"{_MARK}$1')
-    is_object = text.rlike(_STARTS_OBJECT)
-    opening = F.when(is_object, '{"elements":[').otherwise('{"elements":[{"value":')
-    closing = F.when(is_object, ',{"end":""}]}').otherwise('},{"end":""}]}')
-    return F.from_json(F.concat(opening, marked, closing), _ENVELOPE, _OPTIONS)
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's variants hold nested objects with repeated keys, which JSON permits."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def document_type(text: Column, parsed: Column) -> Column:
-    """The JSON type of a parsed document; null unless it is exactly one UTF-8 JSON value."""
-    document, following = F.get(parsed.elements, 0), F.get(parsed.elements, 1)
-    has_foreign_infinity = (text.contains("+I") | text.contains("-INF")) & F.regexp_replace(
-        text, f'"{_STRING_REST}', ""
-    ).rlike(_FOREIGN_INFINITY)
-    is_sound = parsed.unparsed.isNull() & following["end"].isNotNull() & ~has_foreign_infinity
-    kind = F.when(~F.map_contains_key(document, "value"), "object").when(
-        F.size(document) == 1, type_of(document["value"])
-    )
-    return F.when(is_sound, kind)
+def parse(text: Column, keys: Iterable[str] | None = None) -> Column:
+    """Parse a document. Evaluate this once, then read it with ``document_type`` and ``members``.
 
+    The whole document is always checked. With ``keys``, only those members are kept.
+    """
+    kept = _ALL_MEMBERS
+    if keys is not None:
+        kept = f"struct<{','.join(f'{key}:variant' for key in (*keys, _GUARD_KEY))}>"
+    as_object = F.concat(F.lit(f'{{"objects":[{_GUARD},'), text, F.lit(f",{_GUARD}]}}"))
+    as_other = F.concat(F.lit(f'{{"others":[{_GUARD},{{"value":'), text, F.lit(f"}},{_GUARD}]}}"))
+    guarded = F.when(text.rlike(_STARTS_OBJECT), as_object).otherwise(as_other)
+    is_candidate = F.is_valid_utf8(text) & ~_has_foreign_infinity(text)
+    envelope = f"objects array<{kept}>, others array<{_ALL_MEMBERS}>, unparsed string"
+    return F.from_json(F.when(is_candidate, guarded), envelope, _OPTIONS)
 
-def members(parsed: Column) -> Column:
-    """The members of a parsed object. The last of repeated keys wins."""
-    document = F.get(parsed.elements, 0)
-    keys = F.map_keys(document)
-    last_entries = F.filter(
-        F.map_entries(document),
-        lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry.key),
-    )
-    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(document)
 
+def _has_foreign_infinity(text: Column) -> Column:
+    """Whether infinity is spelled in one of the further ways that Spark's parser would accept."""
+    outside_strings = F.regexp_replace(text, _STRING_LITERAL, "")
+    return (text.contains("+I") | text.contains("-INF")) & outside_strings.rlike(r"\+I|-INF")
 
-def has_key(members: Column, key: str) -> Column:
-    """Whether the object has this top-level key, even with a null value."""
-    return F.map_contains_key(members, _MARK + key)
 
+def document_type(parsed: Column) -> Column:
+    """The JSON type of a parsed document; null unless it is exactly one UTF-8 JSON value."""
 
-def token_at(members: Column, key: str) -> Column:
-    """The token under a top-level key; null if the key is absent."""
-    return members[_MARK + key]
-
+    def is_sound(elements: Column) -> Column:
+        opened, closed = (F.get(elements, index)[_GUARD_KEY].isNotNull() for index in (0, 2))
+        return parsed.unparsed.isNull() & opened & closed
 
-def type_of(token: Column) -> Column:
-    """A token's JSON type: object, array, string, number, boolean or null."""
-    first = F.substring(token, 1, 1)
-    return (
-        F.when(token.isNull(), "null")
-        .when(first == _MARK, "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
+    other = F.get(parsed.others, 1)
+    return F.when(is_sound(parsed.objects), "object").when(
+        is_sound(parsed.others) & (F.size(other) == 1), type_of(other["value"])
     )
 
 
-def as_text(token: Column) -> Column:
-    """The text of a string token or of a key; null for other tokens."""
-    return F.when(token.startswith(_MARK), F.substr(token, F.lit(2)))
-
+def members(parsed: Column) -> Column:
+    """A parsed object's members: ``members[key]`` is a variant, or null if the key is absent."""
+    return F.get(parsed.objects, 1)
 
-def _starts_like_number(token: Column) -> Column:
-    return token.between("-", ":")
 
+def last_of_repeated(all_members: Column) -> Column:
+    """All of an object's members as a map in which the last of repeated keys has won."""
+    keys = F.map_keys(all_members)
+    last_entries = F.filter(
+        F.map_entries(all_members),
+        lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry.key),
+    )
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(all_members)
 
-def as_number(token: Column) -> Column:
-    """A finite JSON number as a double; null for anything else, quoted numbers included."""
-    return F.when(_starts_like_number(token), finite_or_null(token.try_cast("double")))
 
+def type_of(value: Column) -> Column:
+    """A value's JSON type: object, array, string, number, boolean or null."""
+    variant_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.coalesce(F.str_to_map(F.lit(_JSON_TYPES))[variant_type], F.lit("number"))
 
-def as_integer(token: Column) -> Column:
-    """An integer literal that fits 64 bits; null for anything else, ``7.0`` included."""
-    return F.when(_starts_like_number(token), token.try_cast("bigint"))
 
+def _if_it_is(sql_type: str, value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))
 
-def as_boolean(token: Column) -> Column:
-    """A JSON boolean; null for anything else."""
-    return F.when(token == "true", True).when(token == "false", False)
 
+def as_text(value: Column) -> Column:
+    """A JSON string; null for anything else."""
+    return _if_it_is("STRING", value)
 
-def number_token(value: Column) -> Column:
-    """The token of a number."""
-    return value.cast("string")
 
+def as_integer(value: Column) -> Column:
+    """An integer literal that fits 64 bits; null for anything else, ``7.0`` included."""
+    return _if_it_is("BIGINT", value)
 
-def text_token(text: str) -> Column:
-    """The token of a constant string."""
-    return F.lit(_MARK + text)
 
+def as_boolean(value: Column) -> Column:
+    """A JSON boolean; null for anything else."""
+    return _if_it_is("BOOLEAN", value)
 
-def replace_tokens(members: Column, **tokens: Column) -> Column:
-    """The members with new tokens under those of the given keys that are present."""
 
-    def choose(key: Column, token: Column) -> Column:
-        for name, replacement in tokens.items():
-            token = F.when(key == _MARK + name, replacement).otherwise(token)
-        return token
+def as_number(value: Column) -> Column:
+    """A finite JSON number as a double; null for anything else, quoted numbers included.
 
-    return F.transform_values(members, choose)
+    Strings and non-finite numbers are written in quotes, so only a finite number's text converts.
+    """
+    return F.when(~F.is_variant_null(value), F.to_json(value).try_cast("double"))
 
 
-def to_text(members: Column) -> Column:
-    """An object as one line of JSON, with its keys in their original order."""
+def replace_members(text: Column, **replacements: Column) -> Column:
+    """A sound object as one line of JSON, with new values under some of its top-level keys.
 
-    def quoted(text: Column) -> Column:
-        return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    The other values stay as they are, except that NaN and the infinities get quotes.
+    """
 
-    def member(entry: Column) -> Column:
-        token = entry["value"]
-        # The parser hands over NaN and the infinities in quotes; they go back without.
-        value = F.when(token.startswith(_MARK), quoted(token)).otherwise(F.btrim(token, F.lit('"')))
-        return F.concat(quoted(entry["key"]), F.lit(":"), F.coalesce(value, F.lit("null")))
+    def choose(key: Column, value: Column) -> Column:
+        # A variant writes 7.0 as 7, which would pass for an integer literal afterwards.
+        loses_point = as_integer(value).isNull() & F.to_json(value).rlike(r"^-?\d{1,19}$")
+        chosen = F.when(loses_point, as_number(value).cast("variant")).otherwise(value)
+        for name, replacement in replacements.items():
+            chosen = F.when(key == name, replacement.cast("variant")).otherwise(chosen)
+        return chosen
 
-    marked = F.array_join(F.transform(F.map_entries(members), member), ",")
-    unmarked = F.regexp_replace(marked, f'"{_MARK}?{_STRING_REST}', '"$1')
-    return F.concat(F.lit("{"), unmarked, F.lit("}"))
+    return F.to_json(F.transform_values(F.from_json(text, _ALL_MEMBERS, _OPTIONS), choose))

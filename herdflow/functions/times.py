@@ -64,7 +64,7 @@ def from_epoch_seconds(seconds: Column) -> Column:
 
 
 def event_time(seconds: Column) -> Column:
-    """A sensor clock value to the nearest second, halves away from zero; null beyond the calendar."""
+    """Epoch seconds to the nearest second, halves away from zero; null beyond the calendar."""
     in_calendar = (seconds > YEAR_1 - 0.5) & (seconds < YEAR_10000 - 0.5)
     return F.when(in_calendar, from_epoch_seconds(F.round(seconds)))
 

@@ -30,8 +30,8 @@ def backtest_milk(examples: DataFrame, start: date) -> DataFrame:
     No model sees its test day. The examples are read once per model, so they should be stored.
     """
     spark = examples.sparkSession
-    days = examples.groupBy("known_on").agg(F.count("*").alias("pairs"), F.sum("actual").alias("sum"))
-    days = sorted(days.collect())
+    totals = (F.count("*").alias("pairs"), F.sum("actual").alias("sum"))
+    days = sorted(examples.groupBy("known_on").agg(*totals).collect())
     tested = [day for day in days if day.known_on >= start]
     if len(tested) in (0, len(days)):
         return small_frame(spark, [], _RESULT)

@@ -13,9 +13,8 @@ def clusters_by_status(assigned: DataFrame, features: DataFrame, k: int) -> Data
     the join, so a flooding sensor doesn't skew it.
     """
     has_hour = F.col("hour_ts").isNotNull()
-    counts = F.array(
-        *(F.sum(F.when(F.col("cluster_id") == index, F.col("count")).otherwise(0)) for index in range(k))
-    )
+    in_cluster = (F.when(F.col("cluster_id") == i, F.col("count")).otherwise(0) for i in range(k))
+    counts = F.array(*map(F.sum, in_cluster))
     main_cluster = F.array_position("cluster_counts", F.array_max("cluster_counts")) - 1
     # A reading without an hour is counted as one without a cow, which matches no features either.
     return (

@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,45 +16,55 @@ _SEEDING_ITERATIONS = 60
 _NO_DISTANCE = 1e-9
 
 
-def _matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
-    return np.array([column.to_numpy() for column in columns], dtype=float).T
+class Groups(NamedTuple):
+    """Groups of points: each one's centre, size and sum of squared distances from the centre."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    errors: np.ndarray
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
+    return np.array([rows[name].to_numpy() for name in names], dtype=float).T
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres**2).sum(axis=1) - points @ (2 * centres.T)).argmin(axis=1)
 
 
-def _cluster_sums(values: np.ndarray, clusters: np.ndarray, k: int) -> np.ndarray:
-    """Per cluster: its size, then the sum of each column of ``values``."""
-    sums = (np.bincount(clusters, column, k) for column in values.T)
+def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    gaps = points - others
+    return np.einsum("ij,ij->i", gaps, gaps)
+
+
+def _cluster_sums(columns: Sequence[np.ndarray], clusters: np.ndarray, k: int) -> np.ndarray:
+    """Per cluster: its size, then the sum of each column."""
+    sums = (np.bincount(clusters, column, k) for column in columns)
     return np.column_stack([np.bincount(clusters, minlength=k), *sums])
 
 
-def start_centres(seed: int, sample: pa.Table) -> pa.Table:
-    """Centres to start from, by k-means++ and local refinement on a sample with ``k`` in front.
+def start_centres(coordinates: Sequence[str], seed: int, sample: pa.Table) -> pa.Table:
+    """Centres to start from, by k-means++ and local refinement on a sample with a column ``k``.
 
     Gives none unless the sample has more than ``k`` distinct points.
     """
-    k, points = sample["k"][0].as_py(), _matrix(sample.columns[1:])
+    schema = pa.schema({"k": pa.int32(), "centres": pa.list_(pa.list_(pa.float64()))})
+    k, points = sample["k"][0].as_py(), _matrix(sample, coordinates)
     points = points[np.lexsort(points.T)]
     if np.diff(points, axis=0).any(axis=1).sum() < k:
-        return pa.table({"k": pa.array([k], pa.int32()), "centres": _centre_lists(None)})
+        return schema.empty_table()
     random = np.random.default_rng([seed, k])
     chosen, gaps = [points[random.integers(len(points))]], np.inf
     while len(chosen) < k:
-        gaps = np.minimum(gaps, ((points - chosen[-1]) ** 2).sum(axis=1))
+        gaps = np.minimum(gaps, _squared_distances(points, chosen[-1]))
         chosen.append(points[random.choice(len(points), p=gaps / gaps.sum())])
     centres = np.array(chosen)
     for _ in range(_SEEDING_ITERATIONS):
-        sizes, sums = np.hsplit(_cluster_sums(points, _nearest(points, centres), k), [1])
+        sizes, sums = np.hsplit(_cluster_sums(points.T, _nearest(points, centres), k), [1])
         centres, before = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres), centres
         if np.array_equal(centres, before):
             break
-    return pa.table({"k": pa.array([k], pa.int32()), "centres": _centre_lists(centres.tolist())})
-
-
-def _centre_lists(centres: list[list[float]] | None) -> pa.Array:
-    return pa.array([centres], pa.list_(pa.list_(pa.float64())))
+    return pa.table({"k": [k], "centres": [centres.tolist()]}, schema)
 
 
 def cluster_totals(
@@ -62,28 +73,49 @@ def cluster_totals(
     """For every cluster of every model: its slot, size, squared error and coordinate sums."""
     totals = np.zeros((sum(map(len, models)), 2 + models[0].shape[1]))
     for batch in batches:
-        points, parts = _matrix(batch.columns), []
+        points, parts = _matrix(batch, batch.schema.names), []
         for centres in models:
             clusters = _nearest(points, centres)
-            errors = ((points - centres[clusters]) ** 2).sum(axis=1)
-            parts.append(_cluster_sums(np.vstack([errors, points.T]).T, clusters, len(centres)))
+            errors = _squared_distances(points, centres[clusters])
+            parts.append(_cluster_sums([errors, *points.T], clusters, len(centres)))
         totals += np.vstack(parts)
     yield pa.record_batch([np.arange(len(totals), dtype=float), *totals.T], names=list(names))
 
 
-def nearest_per_model(
-    models: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]
+def weighted_sample(
+    coordinates: Sequence[str],
+    groupings: Sequence[Groups],
+    size: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """The points with one more column: the list of their nearest centres, one per model."""
+    """Per grouping, the points whose ``draw`` is below their chance, with group and weight.
+
+    A point belongs to the group in its ``label`` column or, without one, to the nearest centre.
+    """
     for batch in batches:
-        points = _matrix(batch.columns)
-        clusters = np.column_stack([_nearest(points, centres) for centres in models])
-        offsets = np.arange(0, clusters.size + 1, len(models), dtype=np.int32)
-        yield batch.append_column("clusters", pa.ListArray.from_arrays(offsets, clusters.ravel()))
+        points, draws = _matrix(batch, coordinates), batch["draw"].to_numpy()
+        given = batch["label"].to_numpy() if "label" in batch.schema.names else None
+        for grouping, (centres, sizes, errors) in enumerate(groupings):
+            labels = _nearest(points, centres) if given is None else given
+            quota, evenly = size / np.count_nonzero(sizes), 1 / np.maximum(sizes[labels], 1)
+            squared, total = _squared_distances(points, centres[labels]), errors[labels]
+            by_distance = np.divide(squared, total, out=evenly.copy(), where=total > _NO_DISTANCE)
+            chances = np.minimum(quota * (evenly + by_distance) / 2, 1)
+            chances[sizes[labels] <= quota] = 1
+            kept = np.flatnonzero(draws < chances)
+            yield pa.record_batch(
+                {
+                    "grouping": np.full(len(kept), grouping, np.int32),
+                    "label": labels[kept].astype(np.int32),
+                    "weight": 1 / chances[kept],
+                    "draw": draws[kept] / chances[kept],
+                    **dict(zip(coordinates, points[kept].T)),
+                }
+            )
 
 
 def _weighted_distances(targets: np.ndarray, group: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Each target's weighted sum of distances to a group, in blocks that fit the processor's cache."""
+    """Each target's weighted sum of distances to a group, in blocks that fit the CPU cache."""
     targets, group = targets - group[0], group - group[0]
     left = np.column_stack([targets, (targets**2).sum(axis=1), np.ones(len(targets))])
     right = np.vstack([-2 * group.T, np.ones(len(group)), (group**2).sum(axis=1)])
@@ -95,14 +127,13 @@ def _weighted_distances(targets: np.ndarray, group: np.ndarray, weights: np.ndar
 
 
 def silhouette_scores(coordinates: Sequence[str], sample: pa.Table) -> pa.Table:
-    """Score the rows marked ``is_target`` against the weighted sample of all groups."""
-    points = _matrix(sample.select(coordinates).columns)
+    """Score the rows marked ``is_target`` against one grouping's weighted sample."""
+    points, labels = _matrix(sample, coordinates), sample["label"].to_numpy()
     weights, is_target = sample["weight"].to_numpy(), sample["is_target"].to_numpy()
-    groups = sample["group"].to_numpy()
-    targets, own = points[is_target], groups[is_target]
+    targets, own = points[is_target], labels[is_target]
     within, between = np.full(len(targets), np.nan), np.full(len(targets), np.inf)
-    for group in np.unique(groups):
-        inside, is_own = groups == group, own == group
+    for label in np.unique(labels):
+        inside, is_own = labels == label, own == label
         sums = _weighted_distances(targets, points[inside], weights[inside])
         others = weights[inside].sum() - np.where(is_own, weights[is_target], 0)
         means = np.divide(sums, others, out=np.full(len(targets), np.nan), where=others > 0)
@@ -111,4 +142,5 @@ def silhouette_scores(coordinates: Sequence[str], sample: pa.Table) -> pa.Table:
     scale = np.maximum(within, between)
     is_scored = np.isfinite(scale) & (scale > _NO_DISTANCE)
     scores = np.divide(between - within, scale, out=np.zeros(len(targets)), where=is_scored)
-    return sample.filter(is_target).select(["group", "weight"]).append_column("score", [scores])
+    scored = sample.filter(is_target).select(["grouping", "label", "weight"])
+    return scored.append_column("score", [scores])

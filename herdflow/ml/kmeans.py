@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from herdflow.errors import NotEnoughDataError
 from herdflow.ml import kernels
-from herdflow.ml.silhouette import group_silhouettes, mean_silhouette
+from herdflow.ml.silhouette import group_silhouettes
 from herdflow.operators.layout import cached, spread
 from herdflow.schemas import DOUBLE, INT, MEASURES, schema_of
-from herdflow.sources.tables import small_frame
+from herdflow.sources.tables import read_parquet, small_frame, write_parquet
 
 COORDINATES = (*MEASURES, "is_ruminating")
 CLUSTER_COUNTS = range(2, 11)
@@ -47,13 +47,13 @@ class ClusterModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a stored model."""
-        rows = sorted(spark.read.schema(CENTRES).parquet(path).collect())
+        rows = sorted(read_parquet(spark, path, CENTRES).collect())
         return cls(np.array(rows)[:, 1:])
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the centres as a table, replacing earlier ones."""
         rows = [(cluster, *centre) for cluster, centre in enumerate(self.centres.tolist())]
-        small_frame(spark, rows, CENTRES).coalesce(1).write.mode("overwrite").parquet(path)
+        write_parquet(small_frame(spark, rows, CENTRES).coalesce(1), path)
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add ``cluster_id`` and ``distance``: the nearest centre, the lowest of equally near ones."""
@@ -75,8 +75,18 @@ class Fit(NamedTuple):
 
     centres: np.ndarray
     sizes: np.ndarray
+    errors: np.ndarray
     means: np.ndarray
-    inertia: float
+
+    @property
+    def inertia(self) -> float:
+        """The sum of squared distances from each point to its nearest centre."""
+        return float(self.errors.sum())
+
+    @property
+    def is_at_rest(self) -> bool:
+        """Whether every centre already is the mean of its points."""
+        return np.allclose(self.means, self.centres, rtol=0, atol=1e-13)
 
     @property
     def gain(self) -> float:
@@ -109,7 +119,7 @@ def _measure(coordinates: DataFrame, models: Sequence[np.ndarray]) -> list[Fit]:
     for centres, rows in zip(models, np.split(totals, np.cumsum([len(m) for m in models]))):
         sizes, errors, sums = rows[:, 1:2], rows[:, 2], rows[:, 3:]
         means = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
-        fits.append(Fit(centres, sizes.ravel().astype(int), means, float(errors.sum())))
+        fits.append(Fit(centres, sizes.ravel().astype(int), errors, means))
     return fits
 
 
@@ -118,7 +128,7 @@ def refine(points: DataFrame, start: np.ndarray, iterations: int) -> Fit:
     with cached(_coordinates(points)) as coordinates:
         (fit,) = _measure(coordinates, [np.asarray(start, dtype=float)])
         for _ in range(iterations):
-            if np.allclose(fit.means, fit.centres, rtol=0, atol=1e-13):
+            if fit.is_at_rest:
                 break
             (fit,) = _measure(coordinates, [fit.means])
         return fit
@@ -133,11 +143,11 @@ def _start_centres(coordinates: DataFrame, counts: Sequence[int], seed: int) ->
             .repartitionById(len(counts), F.col("k"))
             .groupBy("k")
             .applyInArrow(
-                lambda table: kernels.start_centres(seed, table),
+                lambda table: kernels.start_centres(COORDINATES, seed, table),
                 "k int, centres array<array<double>>",
             )
         )
-        return [np.array(row.centres) for row in sorted(seeded.collect()) if row.centres]
+        return [np.array(row.centres) for row in sorted(seeded.collect())]
 
     fraction = min(1.0, SEEDING_SAMPLE_SIZE / max(1, coordinates.count()))
     sample = coordinates.sample(fraction=fraction, seed=seed)
@@ -154,7 +164,7 @@ def _converge(coordinates: DataFrame, starts: Sequence[np.ndarray]) -> list[Fit]
         moving = [
             index
             for index, fit in enumerate(fits)
-            if fit.gain > MIN_GAIN * fit.inertia and not np.allclose(fit.means, fit.centres, 0, 1e-13)
+            if fit.gain > MIN_GAIN * fit.inertia and not fit.is_at_rest
         ]
         if not moving:
             break
@@ -164,14 +174,9 @@ def _converge(coordinates: DataFrame, starts: Sequence[np.ndarray]) -> list[Fit]
 
 
 def _silhouettes(coordinates: DataFrame, fits: Sequence[Fit], seed: int) -> list[float]:
-    label = partial(kernels.nearest_per_model, [fit.centres for fit in fits])
-    schema = f"{coordinates.schema.toDDL()}, clusters array<bigint>"
-    labelled = coordinates.mapInArrow(label, schema).select(
-        F.posexplode("clusters").alias("grouping", "label"), *COORDINATES
-    )
-    groups = group_silhouettes(labelled, COORDINATES, seed=seed)
-    scores = dict(groups.groupBy("grouping").agg(mean_silhouette()).collect())
-    return [scores[index] for index in range(len(fits))]
+    groupings = [kernels.Groups(fit.centres, fit.sizes, fit.errors) for fit in fits]
+    scores = group_silhouettes(coordinates, COORDINATES, groupings, seed=seed)
+    return [float(np.average(own, weights=fit.sizes)) for fit, own in zip(fits, scores)]
 
 
 def sweep(

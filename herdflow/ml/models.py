@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
-from typing import Any
+from typing import Any, Self
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
@@ -33,18 +33,20 @@ MIN_EXAMPLES_PER_TASK, MAX_EXAMPLES_PER_TASK = 10_000, 1_000_000
 
 @dataclass(frozen=True)
 class History:
-    """The feature table and, for the fertility model, the fertility checks."""
+    """What the models learn from and judge. Each model needs only some of the parts.
 
-    features: DataFrame
-    checks: DataFrame | None = None
+    ``cow_hours`` are rows of the feature table, ``cow_days`` rows of the daily rollup, and
+    ``checks`` the fertility checks. They are read several times, so they should be stored.
+    """
 
-    def cow_hours(self) -> DataFrame:
-        """What the hourly model judges."""
-        return self.features
+    cow_hours: DataFrame | None = None
+    cow_days: DataFrame | None = None
+    checks: DataFrame | None = None
 
-    def cow_days(self) -> DataFrame:
-        """What the daily models judge: daily means, with the day's midnight as ``feature_hour``."""
-        return _at_midnight(aggregates.daily_means(self.features))
+    @classmethod
+    def of_features(cls, features: DataFrame, checks: DataFrame | None = None) -> Self:
+        """The history in a feature table."""
+        return cls(features, aggregates.daily_means(features), checks)
 
 
 def _at_midnight(rows: DataFrame) -> DataFrame:
@@ -59,17 +61,17 @@ def _as_examples(rows: DataFrame, actual: str, known_on: Column, example_id: Col
 
 def _health_examples(history: History) -> DataFrame:
     cow_hour = F.xxhash64("cow_id", "feature_hour")
-    return _as_examples(history.features, "health_status", day_of("feature_hour"), cow_hour)
+    return _as_examples(history.cow_hours, "health_status", day_of("feature_hour"), cow_hour)
 
 
 def _milk_examples(history: History) -> DataFrame:
-    pairs = _at_midnight(examples.milk_pairs(history.cow_days()))
+    pairs = _at_midnight(examples.milk_pairs(history.cow_days))
     cow_day = F.xxhash64("cow_id", "day")
     return _as_examples(pairs, "next_day_milk_yield", F.date_add("day", 1), cow_day)
 
 
 def _fertility_examples(history: History) -> DataFrame:
-    pairs = _at_midnight(examples.fertility_pairs(history.cow_days(), history.checks))
+    pairs = _at_midnight(examples.fertility_pairs(history.cow_days, history.checks))
     return _as_examples(pairs, "label", F.col("day"), F.col("check_id"))
 
 
@@ -96,7 +98,7 @@ HEALTH = Task(
     table="cow_health_monitoring_table",
     inputs=HOURLY_MEANS,
     labels=HEALTH_LABELS,
-    cases=History.cow_hours,
+    cases=lambda history: history.cow_hours,
     examples=_health_examples,
     estimator=lambda: RandomForestClassifier(numTrees=16, maxDepth=7, maxBins=64, seed=SEED),
     model_class=RandomForestClassificationModel,
@@ -106,7 +108,7 @@ MILK = Task(
     table="milk_yield_predictions",
     inputs=examples.MILK_INPUTS,
     labels=(),
-    cases=History.cow_days,
+    cases=lambda history: _at_midnight(history.cow_days),
     examples=_milk_examples,
     estimator=lambda: RandomForestRegressor(
         numTrees=20, maxDepth=5, minInstancesPerNode=10, featureSubsetStrategy="all", seed=SEED
@@ -119,7 +121,7 @@ FERTILITY = Task(
     table="fertility_prediction",
     inputs=examples.FERTILITY_INPUTS,
     labels=FERTILITY_LABELS,
-    cases=History.cow_days,
+    cases=lambda history: _at_midnight(history.cow_days),
     examples=_fertility_examples,
     estimator=lambda: GBTClassifier(
         maxIter=8, maxDepth=3, minInstancesPerNode=3, weightCol="balance", seed=SEED
@@ -144,24 +146,23 @@ def train(task: Task, examples: DataFrame, cutoff: date | None = None) -> Model:
     """
     if cutoff:
         examples = examples.where(F.col("known_on") < F.lit(cutoff))
-    with cached(examples.select("example_id", "actual", *task.inputs)) as kept:
-        total, *per_label = kept.agg(
-            F.count("*"), *(F.count_if(F.col("actual") == label) for label in task.labels)
-        ).first()
-        if not total:
-            before = f" before {cutoff}" if cutoff else ""
-            raise NotEnoughDataError(f"no examples to train the {task.name} model on{before}")
-        cores = kept.sparkSession.sparkContext.defaultParallelism
-        tasks = max(
-            min(cores, math.ceil(total / MIN_EXAMPLES_PER_TASK)),
-            math.ceil(total / MAX_EXAMPLES_PER_TASK),
-        )
-        arranged = kept.repartition(tasks, "example_id").sortWithinPartitions("example_id")
+    label_counts = (F.count_if(F.col("actual") == label) for label in task.labels)
+    total, *per_label = examples.agg(F.count("*"), *label_counts).first()
+    if not total:
+        before = f" before {cutoff}" if cutoff else ""
+        raise NotEnoughDataError(f"no examples to train the {task.name} model on{before}")
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = max(
+        min(cores, math.ceil(total / MIN_EXAMPLES_PER_TASK)),
+        math.ceil(total / MAX_EXAMPLES_PER_TASK),
+    )
+    spread = examples.select("example_id", "actual", *task.inputs).repartition(tasks, "example_id")
+    with cached(spread.sortWithinPartitions("example_id").drop("example_id")) as arranged:
         return task.estimator().fit(_with_target(task, _with_vectors(task, arranged), per_label))
 
 
 def _with_target(task: Task, examples: DataFrame, per_label: list[int]) -> DataFrame:
-    """Add the numeric ``label`` and, for classifiers, the weight that would ``balance`` the labels."""
+    """Add the numeric ``label`` and, for classifiers, the weight to ``balance`` the labels."""
     if not task.labels:
         return examples.withColumn("label", F.col("actual"))
     index = (F.array_position(F.lit(list(task.labels)), F.col("actual")) - 1).cast("int")

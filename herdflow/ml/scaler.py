@@ -16,7 +16,7 @@ from herdflow.errors import NotEnoughDataError
 from herdflow.functions.numbers import finite_or_null, snap_to_zero
 from herdflow.operators.order_statistics import Summary, summarize, values_at_ranks
 from herdflow.schemas import BIGINT, DOUBLE, MEASURES, STRING, schema_of
-from herdflow.sources.tables import small_frame
+from herdflow.sources.tables import read_parquet, small_frame, write_parquet
 
 # An approximate median's rank is off by at most 1 / accuracy of the values.
 MEDIAN_ACCURACY = 4_000
@@ -78,19 +78,18 @@ class Scaler:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a stored scaler."""
-        stored = spark.read.schema(_PARAMETERS).parquet(path)
-        return cls(tuple(Scale(*row) for row in stored.collect()))
+        return cls(tuple(Scale(*row) for row in read_parquet(spark, path, _PARAMETERS).collect()))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the parameters, replacing earlier ones."""
-        self.parameters(spark).coalesce(1).write.mode("overwrite").parquet(path)
+        write_parquet(self.parameters(spark).coalesce(1), path)
 
     def parameters(self, spark: SparkSession) -> DataFrame:
         """One row per measure."""
         return small_frame(spark, self.scales, _PARAMETERS)
 
     def impute(self, rows: DataFrame) -> DataFrame:
-        """Fill missing measures with their medians, and add how many were filled as ``filled_count``."""
+        """Fill missing measures with their medians, and add their number as ``filled_count``."""
         if unfitted := [scale.feature for scale in self.scales if scale.median is None]:
             raise NotEnoughDataError(f"no finite value to fit on for: {', '.join(unfitted)}")
         known = {scale: finite_or_null(F.col(scale.feature)) for scale in self.scales}

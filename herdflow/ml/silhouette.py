@@ -1,112 +1,101 @@
 """The silhouette by plain Euclidean distance, estimated at a cost that is linear in the points.
 
 The exact score needs all pairs of points, and Spark's evaluator offers only squared distances,
-which can favour another grouping. Here two passes over all points draw a weighted sample of fixed
+which can favour another grouping. Here one pass over all points draws a weighted sample of fixed
 size from every group. Half of a group's sample is spread evenly and half in proportion to the
-squared distance from its mean (Bachem, Lucic and Krause, "Scalable k-Means Clustering via
+squared distance from its centre (Bachem, Lucic and Krause, "Scalable k-Means Clustering via
 Lightweight Coresets", 2018), so rare outliers carry their true weight. Small groups are taken
 whole, which makes the score of small data exact.
 """
 
-from collections import Counter
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdflow.ml import kernels
 from herdflow.operators.order_statistics import summarize
-from herdflow.schemas import DOUBLE, HOURLY_MEANS, INT, schema_of
+from herdflow.schemas import BIGINT, DOUBLE, HOURLY_MEANS, INT, STRING, schema_of
 from herdflow.sources.tables import small_frame
 
 # Sampled points per grouping. The overall score then has a standard error of about 0.003.
 SAMPLE_SIZE = 9_000
 # The score of each single group needs more, because its errors don't average out.
 PER_GROUP_SAMPLE_SIZE = 24_000
-MAX_GROUPS = 1_000
+MIN_SCORING_TASKS = 8
 
+_SAMPLED = schema_of(grouping=INT, label=INT, weight=DOUBLE)
+_SEPARATION = schema_of(health_status=STRING, point_count=BIGINT, silhouette=DOUBLE)
 
-def group_silhouettes(
-    points: DataFrame, coordinates: Sequence[str], sample_size: int = SAMPLE_SIZE, seed: int = 0
-) -> DataFrame:
-    """The exact ``point_count`` and estimated mean ``silhouette`` per ``grouping`` and ``label``.
 
-    Each grouping is a separate labelling of points. One with a single label has no silhouette.
+def group_silhouettes(
+    points: DataFrame,
+    coordinates: Sequence[str],
+    groupings: Sequence[kernels.Groups],
+    sample_size: int = SAMPLE_SIZE,
+    seed: int = 0,
+) -> list[np.ndarray]:
+    """For each way of grouping the points, the mean silhouette of each group; 0 for an empty one.
+
+    A point belongs to the group in its ``label`` column or, without one, to the nearest centre.
     """
-    key = ["grouping", "label"]
-    moments = points.groupBy(*key).agg(
-        F.count("*").alias("point_count"),
-        sum(map(F.var_pop, coordinates)).alias("spread"),
-        F.array(*map(F.avg, coordinates)).alias("mean"),
-    )
-    found = sorted(moments.take(MAX_GROUPS + 1))
-    if len(found) > MAX_GROUPS:
-        raise ValueError(f"silhouettes are estimated for at most {MAX_GROUPS} groups")
-    labels = Counter(group.grouping for group in found)
-    groups = small_frame(
-        points.sparkSession,
-        [(*group, number, labels[group.grouping]) for number, group in enumerate(found)],
-        schema_of(moments.schema, group=INT, labels=INT),
+    sample = points.withColumn("draw", F.rand(seed)).mapInArrow(
+        partial(kernels.weighted_sample, coordinates, groupings, sample_size),
+        schema_of(_SAMPLED, **dict.fromkeys(("draw", *coordinates), DOUBLE)),
     )
-    sample = _weighted_sample(points.join(F.broadcast(groups), key), coordinates, sample_size, seed)
-    score = F.sum(F.col("score") * F.col("weight")) / F.sum("weight")
-    scores = _score(sample, coordinates, len(labels)).groupBy("group").agg(score.alias("score"))
-    return scores.join(F.broadcast(groups), "group").select(
-        *key, "point_count", F.when(F.col("labels") > 1, F.col("score")).alias("silhouette")
-    )
-
-
-def _weighted_sample(
-    points: DataFrame, coordinates: Sequence[str], sample_size: int, seed: int
-) -> DataFrame:
-    squared = sum((F.col(name) - F.col("mean")[i]) ** 2 for i, name in enumerate(coordinates))
-    remoteness = F.when(F.col("spread") > 1e-18, squared / F.col("spread")).otherwise(1.0)
-    fraction = sample_size / F.col("labels") / F.col("point_count")
-    chance = F.when(fraction < 1, F.least(fraction * (1 + remoteness) / 2, F.lit(1.0))).otherwise(1.0)
-    return (
-        points.withColumn("weight", F.lit(1.0) / chance)
-        .withColumn("draw", F.rand(seed) * F.col("weight"))
-        .where(F.col("draw") < 1)
-        .select("grouping", "group", "weight", "draw", *coordinates)
+    means = (
+        _score(sample, coordinates, len(groupings))
+        .groupBy("grouping", "label")
+        .agg(F.sum(F.col("score") * F.col("weight")) / F.sum("weight"))
     )
+    silhouettes = [np.zeros(len(groups.sizes)) for groups in groupings]
+    for grouping, label, mean in means.collect():
+        silhouettes[grouping][label] = mean
+    return silhouettes
 
 
 def _score(sample: DataFrame, coordinates: Sequence[str], groupings: int) -> DataFrame:
-    """Score the sampled points. Several tasks get a grouping's sample, and each scores a part of it."""
-    shards = max(1, 8 // max(1, groupings))
-    task = (F.col("grouping") * shards + F.col("shard")).cast("int")
+    """Score the sampled points. Several tasks get a grouping's sample, and each scores a part."""
+    shards = max(1, MIN_SCORING_TASKS // groupings)
+    shard = F.col("shard")
     return (
         sample.withColumn("shard", F.explode(F.lit(list(range(shards)))))
-        .withColumns({"is_target": F.floor(F.col("draw") * shards) == F.col("shard"), "task": task})
-        .repartitionById(max(1, groupings) * shards, F.col("task"))
+        .withColumn("is_target", F.floor(F.col("draw") * shards) == shard)
+        .withColumn("task", F.col("grouping") * shards + shard)
+        .repartitionById(groupings * shards, F.col("task"))
         .groupBy("task")
         .applyInArrow(
             lambda table: kernels.silhouette_scores(coordinates, table),
-            schema_of(group=INT, weight=DOUBLE, score=DOUBLE),
+            schema_of(_SAMPLED, score=DOUBLE),
         )
     )
 
 
-def mean_silhouette() -> Column:
-    """The aggregate that turns the silhouettes of groups into that of all their points."""
-    return F.sum(F.col("silhouette") * F.col("point_count")) / F.sum("point_count")
-
-
 def status_separation(features: DataFrame) -> DataFrame:
     """How well each health status, and 'all', stands apart among the standardised hourly means.
 
     The features are read three times, so they should be stored.
     """
     standardised = [
-        ((F.col(name) - s.mean) / s.variance**0.5 if s.low != s.high else F.lit(0.0)).alias(name)
+        ((F.col(name) - s.mean) / s.variance**0.5 if s.varies else F.lit(0.0)).alias(name)
         for name, s in summarize(features, HOURLY_MEANS).items()
     ]
-    points = features.select(
-        F.lit(0).alias("grouping"), F.col("health_status").alias("label"), *standardised
-    )
-    return (
-        group_silhouettes(points, HOURLY_MEANS, PER_GROUP_SAMPLE_SIZE)
-        .withColumn("health_status", F.explode(F.array("label", F.lit("all"))))
-        .groupBy("health_status")
-        .agg(F.sum("point_count").alias("point_count"), mean_silhouette().alias("silhouette"))
+    points = features.select("health_status", *standardised)
+    moments = points.groupBy("health_status").agg(
+        F.array(*map(F.avg, HOURLY_MEANS)),
+        F.count("*"),
+        F.count("*") * sum(map(F.var_pop, HOURLY_MEANS)),
     )
+    found = sorted(moments.collect())
+    statuses, centres, sizes, errors = ([row[field] for row in found] for field in range(4))
+    scores = [None] * (len(found) + 1)
+    if len(found) > 1:
+        label = F.array_position(F.lit(statuses), F.col("health_status")) - 1
+        labelled = points.select(label.alias("label"), *HOURLY_MEANS)
+        groups = kernels.Groups(np.array(centres), np.array(sizes), np.array(errors))
+        (own,) = group_silhouettes(labelled, HOURLY_MEANS, [groups], PER_GROUP_SAMPLE_SIZE)
+        scores = [*own.tolist(), float(np.average(own, weights=sizes))]
+    rows = zip([*statuses, "all"], [*sizes, sum(sizes)], scores)
+    return small_frame(features.sparkSession, rows, _SEPARATION)

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from herdflow.functions.times import day_of, six_hour_window
-from herdflow.operators.layout import shared
+from herdflow.functions.times import day_of, hour_of, six_hour_window
+from herdflow.operators.layout import broadcast_if_small, shared
 from herdflow.operators.readings import complete, is_on_time
 from herdflow.schemas import MEASURES
 
@@ -103,7 +103,7 @@ def daily_means(features: DataFrame) -> DataFrame:
 
 
 def with_rollups(hours: DataFrame) -> DataFrame:
-    """Set the six-hour and daily rollups beside each hour. Rows partitioned by cow stay in place."""
+    """Set the six-hour and daily rollups beside each hour. Rows laid out by cow stay in place."""
     periods = {"six_hour": six_hour_window("hour_ts"), "daily": day_of("hour_ts")}
     return hours.withColumns(
         {
@@ -122,8 +122,23 @@ def herd_hourly(hours: DataFrame, measures: Sequence[str] = MEASURES) -> DataFra
     )
 
 
-def beside_herd(hours: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Each cow-hour with the herd's benchmark for that hour."""
-    hours = shared(hours)
-    herd = herd_hourly(hours, measures)
-    return hours.join(herd, "hour_ts", "left").select(*hours.columns, *herd.columns[1:])
+def count_hours(rows: DataFrame) -> int:
+    """How many different hours occur in some readings. This reads a single column."""
+    return rows.select(hour_of("hour_ts").alias("hour")).distinct().count()
+
+
+def with_herd(rows: DataFrame, hours: DataFrame, hour_count: int) -> DataFrame:
+    """Add to each row the herd's benchmark among ``hours``, which cover at most ``hour_count``.
+
+    The benchmark is aggregated and joined back, because a window over the hour would put the whole
+    herd into one task. Its size depends on the calendar and not on the herd, so it is broadcast
+    unless the hours span many decades, and the rows stay where they are.
+    """
+    herd = broadcast_if_small(herd_hourly(hours), at_most=hour_count)
+    return rows.join(herd, "hour_ts", "left").select(*rows.columns, *herd.columns[1:])
+
+
+def beside_herd(readings: DataFrame) -> DataFrame:
+    """Each cow's hourly means with the herd's benchmark for that hour."""
+    hours = shared(hourly(readings).drop("ruminating_count", "records_count"))
+    return with_herd(hours, hours, count_hours(readings))

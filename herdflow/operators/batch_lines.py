@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdflow.functions import strict_json
 from herdflow.operators.layout import spread, with_computed_once
-from herdflow.operators.messages import with_json, with_reading_fields
+from herdflow.operators.messages import member, reading_field, with_json
 from herdflow.operators.readings import IDENTITY, has_identity
 from herdflow.schemas import BATCH_SUFFIX, READING
 
@@ -37,8 +36,8 @@ def _pieces(content: Column) -> Column:
     )
 
 
-def parse_lines(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
-    """One parsed row per line of each ``.ndjson`` file, numbered from 1.
+def _parse_lines(files: DataFrame, keys: Sequence[str], keep_empty_files: bool) -> DataFrame:
+    """One row per line of each ``.ndjson`` file, numbered from 1, with the given keys parsed.
 
     Lines end at LF, CRLF or CR, and a final line end adds no line. With ``keep_empty_files``, a
     file without lines gives one row whose ``line_no`` is null.
@@ -57,21 +56,20 @@ def parse_lines(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
             F.col("col").alias("line"),
         )
     )
-    return with_json(spread(lines), F.col("line"))
+    return with_json(spread(lines), F.col("line"), keys)
 
 
 def _check_lines(files: DataFrame) -> DataFrame:
     """Every line with ``reason`` (null if it passes) and the required keys it lacks."""
-    absent = [F.when(~strict_json.has_key(F.col("members"), key), key) for key in REQUIRED_KEYS]
-    is_json = F.col("json_type").isNotNull()
+    absent = F.concat_ws(",", *(F.when(member(key).isNull(), key) for key in REQUIRED_KEYS))
     lines = with_computed_once(
-        parse_lines(files, keep_empty_files=True),
-        missing_fields=F.when(is_json, F.concat_ws(",", *absent)),
+        _parse_lines(files, REQUIRED_KEYS, keep_empty_files=True),
+        missing_fields=F.when(F.col("json_type").isNotNull(), absent),
     )
-    reason = F.when(F.col("line_no").isNotNull() & ~is_json, "invalid_json").when(
-        F.col("missing_fields") != "", "missing_field"
-    )
-    return lines.select("file_path", "line_no", reason.alias("reason"), "missing_fields")
+    missing = F.col("missing_fields")
+    is_broken = F.col("line_no").isNotNull() & missing.isNull()
+    reason = F.when(is_broken, "invalid_json").when(missing != "", "missing_field")
+    return lines.select("file_path", "line_no", reason.alias("reason"), missing)
 
 
 def failing_lines(files: DataFrame) -> DataFrame:
@@ -108,24 +106,30 @@ def type_lines(
     """
     json_type = F.col("json_type")
     reason = F.when(json_type.isNull(), "invalid_json").when(json_type != "object", "not_object")
-    return with_reading_fields(parse_lines(files, keep_empty_files), fields).select(
+    typed = {name: reading_field(name) for name in fields}
+    lines = _parse_lines(files, fields, keep_empty_files)
+    return with_computed_once(lines, reason=reason, **typed).select(
         "file_path",
         "line_no",
         *fields,
         F.col("written_at").alias("loaded_at"),
-        F.when(reason.isNotNull() | ~has_identity(), F.col("line")).alias("line"),
-        reason.alias("reason"),
+        F.when(~is_readable() | ~has_identity(), F.col("line")).alias("line"),
+        "reason",
     )
 
 
+def is_readable() -> Column:
+    """Whether a typed line is a JSON object."""
+    return F.col("reason").isNull()
+
+
 def reconcile(files: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per file: how many lines are unreadable, lack an identity, are stored already or are pending."""
-    is_line, is_object = F.col("line_no").isNotNull(), F.col("reason").isNull()
+    """Per file: its lines that are unreadable, lack an identity, are stored already or pending."""
     # Repeats of a reading within a file are counted before the join, so none can overload a task.
     identities = (
         type_lines(files, IDENTITY, keep_empty_files=True)
         .groupBy("file_path", *IDENTITY)
-        .agg(F.count_if(is_line).alias("lines"), F.count_if(is_object).alias("objects"))
+        .agg(F.count("line_no").alias("lines"), F.count_if(is_readable()).alias("objects"))
     )
     stored = readings.select(*IDENTITY, F.lit(True).alias("is_stored")).distinct()
     is_stored = F.col("is_stored").isNotNull()

@@ -17,7 +17,7 @@ MAX_HEART_RATE_DROP, MAX_RUMINATION_DROP = 15.0, 30.0
 
 
 def cow_timeline(hour: str = "hour_ts") -> WindowSpec:
-    """A cow's observed hours in order. The calendar bounds their number, whatever the sensor sends."""
+    """A cow's observed hours in order. The calendar bounds their number, however much it sends."""
     return Window.partitionBy("cow_id").orderBy(hour)
 
 
@@ -73,30 +73,32 @@ def with_status(compared: DataFrame) -> DataFrame:
     return compared.withColumns(flags).withColumn("health_status", status)
 
 
-def assess(hours: DataFrame, **along_timeline: Column) -> DataFrame:
+def assess(hours: DataFrame, hour_count: int, **along_timeline: Column) -> DataFrame:
     """Add the vital changes, the herd benchmark, all five flags and the status to hourly rows.
 
-    The benchmark is aggregated and joined back, because a window over the hour would put the whole
-    herd into one task. Adaptive execution broadcasts it once it has seen how small it is. Further
-    window columns over ``cow_timeline`` can be named, and share its sort.
+    ``hour_count`` bounds the number of different hours. Further window columns over
+    ``cow_timeline`` can be named, and share its sort. The result is partitioned by cow.
     """
     hours = shared(hours)
     changes = with_vital_changes(hours).withColumns(along_timeline)
-    compared = changes.join(aggregates.herd_hourly(hours), "hour_ts", "left")
+    compared = aggregates.with_herd(changes, hours, hour_count)
     return with_status(compared).withColumn("sudden_drop_flag", _is_sudden_drop())
 
 
-def as_features(assessed: DataFrame, *extra: str | Column) -> DataFrame:
-    """Assessed hours in the layout of the feature table, followed by any extra columns."""
+def _assess_readings(readings: DataFrame) -> DataFrame:
+    return assess(aggregates.hourly(readings), aggregates.count_hours(readings))
+
+
+def _as_features(assessed: DataFrame, *extra: str) -> DataFrame:
     return assessed.withColumnRenamed("hour_ts", "feature_hour").select(*FEATURES.names, *extra)
 
 
 def features(readings: DataFrame) -> DataFrame:
     """The feature table: per cow and hour, six means, five flags and the health status."""
-    return as_features(assess(aggregates.hourly(readings)))
+    return _as_features(_assess_readings(readings))
 
 
 def multi_grain_features(readings: DataFrame) -> DataFrame:
     """The feature table, with each hour's six-hour and daily rollups beside it."""
     rollups = [*aggregates.rollup_columns("six_hour"), *aggregates.rollup_columns("daily")]
-    return as_features(aggregates.with_rollups(assess(aggregates.hourly(readings))), *rollups)
+    return _as_features(aggregates.with_rollups(_assess_readings(readings)), *rollups)

@@ -27,7 +27,7 @@ def _cow_days(features: DataFrame) -> DataFrame:
 
 
 def daily_summary(features: DataFrame) -> DataFrame:
-    """Per day: the cows seen, their hours by status and by flag, and the cows that weren't healthy."""
+    """Per day: the cows seen, their hours by status and flag, and the cows that weren't healthy."""
     cow_days = _cow_days(features)
     return cow_days.groupBy("day").agg(
         F.count("*").alias("cows"),
@@ -70,7 +70,7 @@ def latest_status(features: DataFrame) -> DataFrame:
 
 
 def episodes(features: DataFrame) -> DataFrame:
-    """Each cow's runs of hours that aren't healthy. Only a healthy hour ends a run; silence doesn't."""
+    """Each cow's runs of hours that aren't healthy. A healthy hour ends a run; silence doesn't."""
     is_healthy, hour = F.col("health_status") == HEALTHY, F.col("feature_hour")
     backwards = Window.partitionBy("cow_id").orderBy(hour.desc())
     # The hours of one episode are exactly those that share the next healthy hour.
@@ -113,7 +113,7 @@ def reporting_gaps(readings: DataFrame, min_silent_hours: int) -> DataFrame:
 
 
 def statuses_changed_by_late_data(readings: DataFrame) -> DataFrame:
-    """Cow-hours whose status from on-time readings alone is missing or differs from the final one."""
+    """Cow-hours whose status from on-time readings alone is missing or not the final one."""
     on_time = F.col("on_time")
     hours = (
         complete(readings)
@@ -126,11 +126,12 @@ def statuses_changed_by_late_data(readings: DataFrame) -> DataFrame:
         )
     )
     judged = hours = shared(hours)
+    hour_count = aggregates.count_hours(readings)
     for view in ("on_time", "final"):
         means = {f"avg_{name}": F.col(f"{view}_{name}") for name in MEASURES}
-        herd = aggregates.herd_hourly(hours.withColumns(means))
         status = F.when(F.col("avg_temperature").isNotNull(), F.col("health_status"))
-        compared = judged.withColumns(means).join(herd, "hour_ts", "left")
+        in_view = hours.withColumns(means)
+        compared = aggregates.with_herd(judged.withColumns(means), in_view, hour_count)
         judged = with_status(compared).select(*judged.columns, status.alias(f"{view}_status"))
     return judged.where(~F.col("on_time_status").eqNullSafe(F.col("final_status"))).select(
         "cow_id",

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_BROADCAST_ROWS = 200_000
+# Rows of a few numbers each, so some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
 MAX_CONCURRENT_JOBS = 4
 
 
@@ -47,9 +48,18 @@ def shared(aggregate: DataFrame) -> DataFrame:
     return aggregate.dropna(how="all")
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow rows for a broadcast join if they are few; otherwise leave them to a shuffle join."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Mark narrow rows for a broadcast join if they are few, or else leave them to a shuffle.
+
+    The rows are counted, unless the caller knows that there are ``at_most`` so many.
+    """
+    size = rows.count() if at_most is None else at_most
+    return F.broadcast(rows) if size <= MAX_BROADCAST_ROWS else rows
+
+
+def compacted(rows: DataFrame) -> DataFrame:
+    """Gather the sparse outcome of a filter, so that it is written as a few well-filled files."""
+    return rows.hint("rebalance")
 
 
 @contextmanager

@@ -4,29 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdflow.functions import strict_json
-from herdflow.functions.times import (
-    YEAR_10000,
-    from_epoch_seconds,
-    hour_of,
-    parse_wire_time,
-    wire_hour_text,
-)
+from herdflow.functions.times import YEAR_10000, from_epoch_seconds, hour_of, wire_hour_text
 from herdflow.operators.layout import shared, spread, with_computed_once
-from herdflow.operators.messages import (
-    accepted,
-    decode,
-    gate,
-    is_accepted,
-    is_converted,
-    token,
-    with_reading_fields,
-)
+from herdflow.operators.messages import accepted, decode, gate, is_accepted, is_converted, member
 
 
 def temperatures_by_unit(messages: DataFrame) -> DataFrame:
     """Normalised temperatures per unit as sent. A unit that slips through shows in its range."""
-    readings = with_reading_fields(accepted(messages), ["temperature"])
-    return readings.groupBy(F.coalesce("sent_unit", F.lit("(none)")).alias("sent_unit")).agg(
+    readings = accepted(messages).fillna({"sent_unit": "(none)"})
+    return readings.groupBy("sent_unit").agg(
         F.count("*").alias("messages"),
         F.count("temperature").alias("with_temperature"),
         F.min("temperature").alias("min_temperature"),
@@ -37,19 +23,18 @@ def temperatures_by_unit(messages: DataFrame) -> DataFrame:
 
 def faulty_hour_stamps(messages: DataFrame) -> DataFrame:
     """Accepted messages whose ``hour_ts`` is not the hour of their own epoch ``timestamp``."""
-    seconds = strict_json.as_number(token("timestamp"))
+    seconds, stamp = F.col("timestamp"), member("hour_ts")
     own_hour = wire_hour_text(from_epoch_seconds(F.floor(seconds)))
     stamps = with_computed_once(
-        accepted(messages),
-        stamp_type=strict_json.type_of(token("hour_ts")),
-        sent_hour=strict_json.as_text(token("hour_ts")),
+        accepted(messages, ["timestamp", "hour_ts"]),
+        sent_hour=strict_json.as_text(stamp),
         expected_hour=F.when((seconds >= 0) & (seconds < YEAR_10000), own_hour),
     )
     sent, expected = F.col("sent_hour"), F.col("expected_hour")
     verdict = (
-        F.when(F.col("stamp_type") == "null", "missing")
+        F.when(stamp.isNull() | F.is_variant_null(stamp), "missing")
         .when(sent.isNull(), "not_text")
-        .when(parse_wire_time(sent).isNull(), "malformed")
+        .when(F.col("hour_ts").isNull(), "malformed")
         .when(expected.isNull(), "no_timestamp")
         .otherwise("mismatch")
     )
@@ -67,7 +52,7 @@ def field_census(messages: DataFrame) -> DataFrame:
         objects.select("topic", "broker_time", F.inline(entries))
         .groupBy(
             "topic",
-            strict_json.as_text(F.col("key")).alias("field_name"),
+            F.col("key").alias("field_name"),
             strict_json.type_of(F.col("value")).alias("json_type"),
         )
         .agg(
@@ -88,16 +73,15 @@ def field_census(messages: DataFrame) -> DataFrame:
 
 def enabled_sensors_hourly(messages: DataFrame, sensor_types: DataFrame) -> DataFrame:
     """Hourly statistics per cow of every enabled sensor. A new sensor needs only a new row."""
-    readings = with_reading_fields(accepted(messages), ["cow_id", "hour_ts"])
-    values = (
-        readings.where(F.col("cow_id").isNotNull())
-        .select("cow_id", hour_of("hour_ts").alias("hour_ts"), "members")
-        .select("cow_id", "hour_ts", F.inline(F.map_entries("members")))
-        .withColumn("sensor_name", strict_json.as_text(F.col("key")))
-        .withColumn("value", strict_json.as_number(F.col("value")))
-    )
+    readings = accepted(messages, ["cow_id", "hour_ts"], all_members=True)
+    as_sent = strict_json.as_number(F.col("value"))
+    value = F.when(F.col("sensor_name") == "temperature", F.col("temperature")).otherwise(as_sent)
     return (
-        values.join(sensor_types.where("enabled"), "sensor_name", "left_semi")
+        readings.where(F.col("cow_id").isNotNull())
+        .select("cow_id", hour_of("hour_ts").alias("hour_ts"), "temperature", "members")
+        .select("*", F.explode("members").alias("sensor_name", "value"))
+        .join(sensor_types.where("enabled"), "sensor_name", "left_semi")
+        .withColumn("value", value)
         .groupBy("cow_id", "hour_ts", "sensor_name")
         .agg(
             F.count("value").alias("value_count"),

@@ -1,6 +1,6 @@
 """Decoding broker messages, and the gate that decides which of them become readings."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,37 +10,39 @@ from herdflow.functions.times import parse_wire_time
 from herdflow.operators.layout import spread, with_computed_once
 from herdflow.schemas import BIGINT, BOOLEAN, DOUBLE, READING, SENSOR_TOPIC, STRING, TIME
 
-_TOKEN_READERS = {
+_GATE_KEYS = ("cow_id", "sensor_id_transformed", "temperature", "temperature_unit")
+_READERS = {
     BIGINT: strict_json.as_integer,
     DOUBLE: strict_json.as_number,
     BOOLEAN: strict_json.as_boolean,
     STRING: strict_json.as_text,
-    TIME: lambda token: parse_wire_time(strict_json.as_text(token)),
+    TIME: lambda value: parse_wire_time(strict_json.as_text(value)),
 }
 
 
-def with_json(rows: DataFrame, text: Column) -> DataFrame:
-    """Parse a text once, adding ``json_type`` (null if it isn't JSON) and an object's ``members``."""
+def with_json(rows: DataFrame, text: Column, keys: Iterable[str] | None = None) -> DataFrame:
+    """Parse a text once. Adds ``json_type`` (null if it isn't JSON) and an object's ``members``.
+
+    The members are a struct of the given keys, which is cheaper, or else a map of all of them.
+    """
+    strict_json.allow_repeated_keys(rows.sparkSession)
     parsed = F.col("_parsed")
-    rows = with_computed_once(rows, _parsed=strict_json.parse(text))
-    return with_computed_once(
-        rows,
-        json_type=strict_json.document_type(text, parsed),
-        members=strict_json.members(parsed),
-    ).drop("_parsed")
+    members = strict_json.members(parsed)
+    return with_computed_once(rows, _parsed=strict_json.parse(text, keys)).select(
+        *rows.columns,
+        strict_json.document_type(parsed).alias("json_type"),
+        (strict_json.last_of_repeated(members) if keys is None else members).alias("members"),
+    )
 
 
-def token(key: str) -> Column:
-    """The token under a top-level key of a parsed row."""
-    return strict_json.token_at(F.col("members"), key)
+def member(key: str) -> Column:
+    """The value under a top-level key of a parsed row; null if the key is absent."""
+    return F.col("members")[key]
 
 
-def with_reading_fields(parsed: DataFrame, names: Sequence[str] = READING.names) -> DataFrame:
-    """Add typed reading fields. One that is absent, non-finite or of another JSON type is null."""
-    # Looking each token up once keeps the generated method short enough for the JVM to compile.
-    tokens = {f"_{name}": token(name) for name in names}
-    fields = {name: _TOKEN_READERS[READING[name].dataType](F.col(f"_{name}")) for name in names}
-    return with_computed_once(parsed.withColumns(tokens), **fields).drop(*tokens)
+def reading_field(name: str) -> Column:
+    """A parsed row's field, typed. One that is absent, non-finite or of another type is null."""
+    return _READERS[READING[name].dataType](member(name))
 
 
 def in_topic(messages: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:
@@ -53,39 +55,45 @@ def payload_bytes() -> Column:
     return F.zeroifnull(F.octet_length("payload")).cast("bigint")
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Add ``outcome`` (empty, undecodable or the JSON type) and ``members``. No payload can fail it."""
+def _payload_text() -> Column:
+    return F.col("payload").cast("string")
+
+
+def decode(messages: DataFrame, keys: Iterable[str] | None = None) -> DataFrame:
+    """Add ``outcome`` (empty, undecodable or the JSON type) and ``members``. Nothing fails it."""
     outcome = F.when(payload_bytes() == 0, "empty").otherwise(
         F.coalesce("json_type", F.lit("undecodable"))
     )
-    parsed = with_json(messages, F.col("payload").cast("string"))
-    return parsed.withColumn("outcome", outcome).drop("json_type")
+    return with_json(messages, _payload_text(), keys).withColumn("outcome", outcome)
 
 
-def gate(messages: DataFrame) -> DataFrame:
+def gate(messages: DataFrame, fields: Sequence[str] = (), all_members: bool = False) -> DataFrame:
     """Judge every message and bring Fahrenheit temperatures to Celsius.
 
-    Adds ``reason`` (why the message is rejected; null if it is accepted), ``sent_unit``, and
-    ``members`` after conversion. The two ids need only be present: a null id passes here and is
-    dropped later, with the other incomplete readings. Only the exact unit 'F' is converted.
+    Adds ``reason`` (why the message is rejected; null if it is accepted), ``sent_unit``, the
+    converted ``temperature`` and ``temperature_unit``, and any further reading ``fields``. The two
+    ids need only be present: a null id passes here and is dropped later, with the other incomplete
+    readings. Only the exact unit 'F' is converted.
     """
-    members, outcome = F.col("members"), F.col("outcome")
-    temperature = strict_json.as_number(token("temperature"))
-    sent_unit = strict_json.as_text(token("temperature_unit"))
-    reason = (
+    keys = None if all_members else dict.fromkeys((*_GATE_KEYS, *fields))
+    typed = {name: reading_field(name) for name in ("temperature", "temperature_unit", *fields)}
+    outcome, temperature, unit = F.col("outcome"), F.col("temperature"), F.col("temperature_unit")
+    flaw = (
         F.when(outcome.isin("empty", "undecodable"), outcome)
         .when(outcome != "object", "not_object")
-        .when(~strict_json.has_key(members, "cow_id"), "missing_cow_id")
-        .when(~strict_json.has_key(members, "sensor_id_transformed"), "missing_sensor_id")
-        .when((sent_unit == "F") & temperature.isNull(), "bad_temperature")
+        .when(member("cow_id").isNull(), "missing_cow_id")
+        .when(member("sensor_id_transformed").isNull(), "missing_sensor_id")
     )
-    in_celsius = strict_json.replace_tokens(
-        members,
-        temperature=strict_json.number_token((temperature - 32) * 5.0 / 9.0),
-        temperature_unit=strict_json.text_token("C"),
+    is_fahrenheit, in_celsius = unit == "F", (temperature - 32) * 5.0 / 9.0
+    bad_temperature = F.when(is_fahrenheit & temperature.isNull(), "bad_temperature")
+    return with_computed_once(decode(spread(messages), keys), reason=flaw, **typed).withColumns(
+        {
+            "reason": F.coalesce("reason", bad_temperature),
+            "sent_unit": unit,
+            "temperature": F.when(is_fahrenheit, in_celsius).otherwise(temperature),
+            "temperature_unit": F.when(is_fahrenheit, "C").otherwise(unit),
+        }
     )
-    judged = with_computed_once(decode(spread(messages)), reason=reason, sent_unit=sent_unit)
-    return judged.withColumn("members", F.when(is_converted(), in_celsius).otherwise(members))
 
 
 def is_accepted() -> Column:
@@ -98,9 +106,11 @@ def is_converted() -> Column:
     return is_accepted() & F.col("sent_unit").eqNullSafe("F")
 
 
-def accepted(messages: DataFrame) -> DataFrame:
-    """The messages that pass the gate, converted."""
-    return gate(messages).where(is_accepted())
+def accepted(
+    messages: DataFrame, fields: Sequence[str] = (), all_members: bool = False
+) -> DataFrame:
+    """The messages that pass the ``gate``."""
+    return gate(messages, fields, all_members).where(is_accepted())
 
 
 def record_line() -> Column:
@@ -109,11 +119,13 @@ def record_line() -> Column:
     A message that needed no conversion keeps its spelling. Its line breaks can only be white
     space between tokens, so they become spaces.
     """
-    as_sent = F.col("payload").cast("string")
+    as_sent = _payload_text()
+    converted = strict_json.replace_members(
+        as_sent, temperature=F.col("temperature"), temperature_unit=F.col("temperature_unit")
+    )
     for line_break in "\r\n":
         as_sent = F.replace(as_sent, F.lit(line_break), F.lit(" "))
-    rewritten = strict_json.to_text(F.col("members"))
-    return F.when(is_converted(), rewritten).when(is_accepted(), as_sent)
+    return F.when(is_converted(), converted).when(is_accepted(), as_sent)
 
 
 def describe_payloads(messages: DataFrame) -> DataFrame:
@@ -132,9 +144,9 @@ def peek(messages: DataFrame, limit: int) -> DataFrame:
     """The first messages in log order. Those with nothing to show count toward the limit too."""
     log_order = ("partition_id", "msg_offset")
     is_shown = ~F.col("outcome").isin("empty", "undecodable", "null")
-    return decode(messages.orderBy(*log_order).limit(limit)).select(
+    return decode(messages.orderBy(*log_order).limit(limit), keys=()).select(
         F.row_number().over(Window.partitionBy("topic").orderBy(*log_order)).alias("message_no"),
         *log_order,
         F.when(is_shown, "shown").otherwise("skipped").alias("status"),
-        F.when(is_shown, F.col("payload").cast("string")).alias("payload_text"),
+        F.when(is_shown, _payload_text()).alias("payload_text"),
     )

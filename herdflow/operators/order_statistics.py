@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from herdflow.functions.numbers import finite_or_null, is_finite
+from herdflow.functions.numbers import TOLERANCE, finite_or_null, is_finite
 from herdflow.schemas import BIGINT, DOUBLE, INT, schema_of
 from herdflow.sources.tables import small_frame
 
@@ -31,6 +31,11 @@ class Summary(NamedTuple):
     variance: float | None
     near_median: float | None = None
 
+    @property
+    def varies(self) -> bool:
+        """Whether the values differ by more than the noise that summing leaves in a mean."""
+        return self.count > 0 and self.high - self.low > TOLERANCE
+
 
 class _Search(NamedTuple):
     """The wanted value is number ``rank`` among a column's values from ``low`` to ``high``."""
@@ -101,6 +106,6 @@ def _narrow(values: DataFrame, searches: Sequence[_Search]) -> dict[_Search, _Se
         .where(F.col("rank").between(1, F.col("size")))
     )
     return {
-        searches[hit.search]: searches[hit.search]._replace(low=hit.low, high=hit.high, rank=hit.rank)
+        searches[hit.search]: _Search(searches[hit.search].column, hit.low, hit.high, hit.rank)
         for hit in hits.collect()
     }

@@ -1,10 +1,11 @@
 """The prediction log: which answers are current, which raise alerts, and their export format."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdflow.functions.numbers import finite_or_null
-from herdflow.functions.times import iso_text
+from herdflow.functions.times import epoch_micros, iso_text
+from herdflow.operators.running import even_cuts, with_earlier_max
 from herdflow.schemas import AT_RISK, FERTILE, LOGGED_PREDICTION, UNWELL
 
 CLASSIFIERS = ("health", "fertility")
@@ -36,13 +37,14 @@ def current_labels(log: DataFrame, *models: str) -> DataFrame:
 
 def alerts(log: DataFrame) -> DataFrame:
     """The predictions at which a cow's label turns to one that needs attention."""
-    label = F.col("predicted_label")
-    timeline = Window.partitionBy("model_name", "cow_id").orderBy("feature_hour")
+    key, label = ("model_name", "cow_id"), F.col("predicted_label")
+    moment = epoch_micros(F.col("feature_hour"))
+    labels, answer = current_labels(log, *CLASSIFIERS), F.struct("feature_hour", label)
     return (
-        current_labels(log, *CLASSIFIERS)
-        .withColumn("previous_label", F.lag(label).over(timeline))
+        with_earlier_max(labels, "previous", answer, key, moment, even_cuts(log, moment))
+        .withColumn("previous_label", F.col("previous.predicted_label"))
         .where(label.isin(*ALERT_LABELS) & ~label.eqNullSafe(F.col("previous_label")))
-        .select("model_name", "cow_id", "feature_hour", label, "previous_label", "prediction_time")
+        .select(*key, "feature_hour", label, "previous_label", "prediction_time")
     )
 
 

@@ -1,23 +1,24 @@
 """Daily data-quality reports on the readings table."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdflow.functions.numbers import finite_or_null
 from herdflow.functions.times import day_of
-from herdflow.operators.readings import REQUIRED_CONTEXT, is_sound
+from herdflow.operators.readings import REQUIRED_FIELDS, is_sound
 from herdflow.schemas import MEASURES
 
 SENSOR_COLUMNS = (*MEASURES, "location_x", "location_y")
 
 
 def null_profile(readings: DataFrame) -> DataFrame:
-    """Per load day and required field: how often it is faulty, and how often it alone drops a row."""
-    fields = (*REQUIRED_CONTEXT, *MEASURES)
+    """Per load day and required field: how often it is faulty, and how often the only one."""
+    fields = list(REQUIRED_FIELDS)
 
-    def bit_per_field(is_set) -> Column:
+    def bit_per_field(is_set: Callable[[str], Column]) -> Column:
         return sum(is_set(name).cast("int") * (1 << bit) for bit, name in enumerate(fields))
 
     # Rows are counted by their pattern of faults, so only the few patterns are unpivoted.
@@ -33,7 +34,7 @@ def null_profile(readings: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (
-        patterns.select("*", F.posexplode(F.lit(list(fields))).alias("bit", "field_name"))
+        patterns.select("*", F.posexplode(F.lit(fields)).alias("bit", "field_name"))
         .groupBy("load_day", "field_name")
         .agg(
             F.sum("count").alias("row_count"),
@@ -50,8 +51,8 @@ def range_violations(readings: DataFrame, sensor_types: DataFrame) -> DataFrame:
     # Sensor names are unique, so this is at most one row per sensor column.
     configured = sensor_types.where(F.col("sensor_name").isin(*SENSOR_COLUMNS)).collect()
     limits = dict.fromkeys(SENSOR_COLUMNS, (-math.inf, math.inf)) | {
-        sensor.sensor_name: (_limit(sensor.min_valid, -math.inf), _limit(sensor.max_valid, math.inf))
-        for sensor in configured
+        row.sensor_name: (_limit(row.min_valid, -math.inf), _limit(row.max_valid, math.inf))
+        for row in configured
     }
 
     def counts(name: str) -> Column:

@@ -1,4 +1,4 @@
-"""The readings table: completeness, identity, versions of a reading, and the formats it leaves in."""
+"""The readings table: completeness, identity, versions of a reading, and its export formats."""
 
 import operator
 from collections.abc import Sequence
@@ -8,18 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdflow.functions.numbers import finite_or_null, is_finite
-from herdflow.functions.times import (
-    event_time,
-    from_epoch_seconds,
-    hour_of,
-    wire_hour_text,
-)
+from herdflow.functions.times import event_time, from_epoch_seconds, hour_of, wire_hour_text
+from herdflow.operators.layout import broadcast_if_small
 from herdflow.schemas import DOUBLE, MEASURES, MODEL_INPUT, READING, STORED_READING
 
 # Two rows are versions of one reading if they agree on these columns exactly.
 IDENTITY = ("cow_id", "timestamp")
 # Besides the measures, a reading needs these fields to enter the features.
 REQUIRED_CONTEXT = ("cow_id", "sensor_id_transformed", "timestamp", "hour_ts", "is_ruminating")
+REQUIRED_FIELDS = (*REQUIRED_CONTEXT, *MEASURES)
 
 
 def has_identity() -> Column:
@@ -103,11 +100,15 @@ def last_lines(lines: DataFrame) -> DataFrame:
 def replace_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Upsert readings that are unique by identity. Each replaces all stored rows of its identity.
 
-    Stored rows keep their ``origin``; a delivered row's is 'updated' or 'inserted'.
+    Stored rows keep their ``origin``; a delivered row's is 'updated' or 'inserted'. The delivered
+    rows are read several times, so they should be stored. A small delivery moves no stored row.
     """
-    known = stored.select(*IDENTITY, F.lit("updated").alias("origin")).distinct()
-    arrivals = delivered.join(known, list(IDENTITY), "left").fillna({"origin": "inserted"})
-    kept = stored.join(delivered, list(IDENTITY), "left_anti")
+    key, size = list(IDENTITY), delivered.count()
+    identities = broadcast_if_small(delivered.select(*key), at_most=size)
+    known = stored.join(identities, key, "left_semi").select(*key).distinct()
+    known = broadcast_if_small(known.withColumn("origin", F.lit("updated")), at_most=size)
+    arrivals = delivered.join(known, key, "left").fillna({"origin": "inserted"})
+    kept = stored.join(identities, key, "left_anti")
     return kept.unionByName(arrivals).select(*stored.columns)
 
 
@@ -117,7 +118,7 @@ def model_input(readings: DataFrame) -> DataFrame:
 
 
 def as_wire_messages(readings: DataFrame, topic: str) -> DataFrame:
-    """Readings as keyless UTF-8 JSON messages. Senders always stamp an hour; rows without are skipped."""
+    """Readings as keyless UTF-8 JSON messages. Rows without an hour stamp are skipped."""
     fields = [name for name in READING.names if name != "temperature_unit"]
     keep_nulls = {"ignoreNullFields": "false"}
     message = F.when(

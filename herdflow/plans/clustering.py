@@ -48,7 +48,7 @@ def fit_models(readings: DataFrame) -> tuple[Scaler, kmeans.ClusterModel]:
 
 
 def assign(readings: DataFrame, scaler_path: str, model_path: str, output: str) -> DataFrame:
-    """Write and return each reading's cluster and distance, by a stored scaler and a stored model."""
+    """Write and return each reading's cluster and distance, by a stored scaler and model."""
     spark = readings.sparkSession
     scaled = Scaler.load(spark, scaler_path).transform(spread(readings.select(*MODEL_INPUT.names)))
     assigned = kmeans.ClusterModel.load(spark, model_path).assign(kmeans.as_points(scaled))

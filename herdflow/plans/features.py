@@ -2,15 +2,21 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdflow.functions.times import time_literal
 from herdflow.operators import health
+from herdflow.schemas import FEATURES
 from herdflow.sources.day_table import DayTable
 from herdflow.sources.feature_store import FeatureStore
 
 
+def feature_table(spark: SparkSession, path: str) -> DayTable:
+    """A stored feature table for reading, whichever of these jobs keeps it."""
+    return DayTable(spark, path, FEATURES, F.col("feature_hour"))
+
+
 def _store(features: DataFrame, output: str) -> DayTable:
     table = DayTable(features.sparkSession, output, features.schema, F.col("feature_hour"))
     table.overwrite(features)

@@ -5,19 +5,18 @@ anywhere and started again with the same arguments.
 """
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdflow.ml.models import FERTILITY, HEALTH, MILK, History
+from herdflow.ml.models import FERTILITY, HEALTH, MILK
 from herdflow.plans.features import build_features
 from herdflow.plans.predictions import prediction_table, run_daily
 from herdflow.schemas import BIGINT, STRING
 from herdflow.sources.day_table import DayTable
 from herdflow.sources.landing import LandingZone
 from herdflow.sources.ndjson import stream_batch_folder
-from herdflow.sources.tables import AppendTable
+from herdflow.sources.tables import AppendTable, stacked
 from herdflow.streaming.ingest import land_topic, load_files
 
 _EARLIER_READINGS = "earlier"
@@ -30,7 +29,7 @@ def _land_and_load(topic: DataFrame, root: str) -> tuple[LandingZone, AppendTabl
 
 
 def topic_to_features(topic: DataFrame, root: str) -> DayTable:
-    """Land a stream of messages, load the batch files, and build the features of all loaded so far."""
+    """Land a stream of messages, load the batch files, and build the features of all of them."""
     _, readings = _land_and_load(topic, root)
     return build_features(readings.read(), f"{root}/features")
 
@@ -51,21 +50,18 @@ def run_daily_flow(
     if not readings.has_load(_EARLIER_READINGS):
         no_file = {"file_path": F.lit(None).cast(STRING), "line_no": F.lit(None).cast(BIGINT)}
         readings.write_load(_EARLIER_READINGS, earlier_readings.withColumns(no_file))
-    features = build_features(readings.read(), f"{root}/features").read()
-    run_daily(History(features, checks), root, day, retrain)
+    features = build_features(readings.read(), f"{root}/features")
+    run_daily(features, checks, root, day, retrain)
 
     spark = topic.sparkSession
     stages = {
         "accepted": zone.accepted.read(),
         "quarantined": zone.quarantine.read(),
         "readings": readings.read(),
-        "features": features,
+        "features": features.read(),
         "health_predictions": prediction_table(spark, root, HEALTH).read([day]),
         "milk_predictions": prediction_table(spark, root, MILK).read([day]),
         "fertility_predictions": prediction_table(spark, root, FERTILITY).read([day]),
     }
-    counts = (
-        rows.agg(F.lit(stage).alias("stage"), F.count("*").alias("row_count"))
-        for stage, rows in stages.items()
-    )
-    return reduce(DataFrame.unionByName, counts)
+    count = F.count("*").alias("row_count")
+    return stacked("stage", {stage: rows.agg(count) for stage, rows in stages.items()})

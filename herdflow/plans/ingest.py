@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from herdflow.functions.times import time_literal, utc_now
 from herdflow.operators import broker, messages
-from herdflow.operators.layout import broadcast_if_small, cached, spread
+from herdflow.operators.layout import broadcast_if_small, cached, compacted, spread
 from herdflow.operators.readings import as_wire_messages
 from herdflow.schemas import BATCH_SUFFIX, BIGINT, BOOLEAN, COMMIT, SENSOR_TOPIC, TIME, schema_of
 from herdflow.sources import landing, storage
-from herdflow.sources.tables import AppendTable, materialize
+from herdflow.sources.tables import AppendTable, write_parquet
 
 log = logging.getLogger(__name__)
 
 RECORDS_PER_RUN = 30_000
 
+_BATCH = ("run_no", "batch_no")
 _PROGRESS = schema_of(
     partition_id=BIGINT,
     had_commit=BOOLEAN,
@@ -41,41 +42,39 @@ def drain_in_runs(
     """Write a topic's accepted messages, in log order, as runs of numbered batch files.
 
     Every call gets its own folder, with the files at ``run_<n>/batch_<n>.ndjson`` in it. Returns
-    the manifest, which is stored there too: one row per file, with its first and last offset.
+    the manifest, which is stored there last: one row per file, with its first and last offset.
     """
-    spark = topic.sparkSession
     minute = utc_now().strftime(landing.MINUTE_FORMAT)
     folder = f"{output}/{landing.BATCH_FOLDER}/{minute}/drain_{uuid.uuid4().hex[:12]}"
-    staging, manifest_path = f"{folder}/_work/staged", f"{folder}/_work/manifest"
-    batch, place = ("run_no", "batch_no"), F.struct("partition_id", "msg_offset")
+    staging = f"{folder}/_work/staged"
+
+    def final_name(part: str) -> str:
+        run_no, batch_no = (level.partition("=")[2] for level in part.split("/")[-3:-1])
+        return f"{folder}/run_{run_no}/batch_{batch_no}{BATCH_SUFFIX}"
+
     records = messages.accepted(topic).select(
         "topic", "partition_id", "msg_offset", messages.record_line().alias("record")
     )
-    with (
-        cached(records),
-        cached(broker.with_batch_numbers(records, run_size, batch_size).repartition(*batch)) as cut,
-    ):
-        in_order = cut.sortWithinPartitions(*batch, "position").select(*batch, "record")
-        in_order.write.partitionBy(*batch).option("maxRecordsPerFile", 0).text(staging)
-        manifest = (
-            cut.groupBy(*batch)
-            .agg(F.count("*").alias("size"), F.min(place).alias("first"), F.max(place).alias("last"))
-            .select(
-                *batch,
-                F.format_string(f"batch_%d{BATCH_SUFFIX}", "batch_no").alias("batch_name"),
-                F.col("size").alias("record_count"),
-                F.col("first.partition_id").alias("first_partition_id"),
-                F.col("first.msg_offset").alias("first_offset"),
-                F.col("last.partition_id").alias("last_partition_id"),
-                F.col("last.msg_offset").alias("last_offset"),
-            )
-        )
-        manifest.write.parquet(manifest_path)
-    for run in storage.find(spark, staging, "run_no=*"):
-        for part in storage.find(spark, run, "batch_no=*/part-*"):
-            run_no, batch_no = (name.partition("=")[2] for name in part.split("/")[-3:-1])
-            storage.move(spark, part, f"{folder}/run_{run_no}/batch_{batch_no}{BATCH_SUFFIX}")
-    return spark.read.schema(manifest.schema).parquet(manifest_path)
+    with cached(records):
+        numbered = broker.with_batch_numbers(records, run_size, batch_size)
+        in_order = numbered.repartition(*_BATCH).sortWithinPartitions(*_BATCH, "position")
+        writer = in_order.select(*_BATCH, "record").write.option("maxRecordsPerFile", 0)
+        writer.partitionBy(*_BATCH).text(staging)
+        storage.move_all(topic.sparkSession, staging, "run_no=*/batch_no=*/part-*", final_name)
+        return write_parquet(_manifest(numbered), f"{folder}/_work/manifest")
+
+
+def _manifest(numbered: DataFrame) -> DataFrame:
+    place = F.struct("partition_id", "msg_offset")
+    first, last = F.min(place), F.max(place)
+    return numbered.groupBy(*_BATCH).agg(
+        F.format_string(f"batch_%d{BATCH_SUFFIX}", "batch_no").alias("batch_name"),
+        F.count("*").alias("record_count"),
+        first.partition_id.alias("first_partition_id"),
+        first.msg_offset.alias("first_offset"),
+        last.partition_id.alias("last_partition_id"),
+        last.msg_offset.alias("last_offset"),
+    )
 
 
 def resume_from_commits(
@@ -108,7 +107,7 @@ def resume_from_commits(
         starts = broadcast_if_small(positions.select("partition_id", "start_offset"))
         unread = topic_log.join(starts, "partition_id").where("msg_offset >= start_offset")
         with cached(landing.prepare(unread)) as prepared:
-            runs.write_load(str(run), _progress(positions, prepared))
+            runs.write_load(str(run), compacted(_progress(positions, prepared)))
             zone.land(run, prepared)
     commit(run)
     return runs.read_load(str(run)).drop("committed_at")
@@ -141,7 +140,7 @@ class PublishCounts(NamedTuple):
 def publish(
     readings: DataFrame, sink: str, options: Mapping[str, str], topic: str = SENSOR_TOPIC
 ) -> PublishCounts:
-    """Send readings as messages to any Spark sink that takes ``topic`` and ``value``, Kafka included."""
+    """Send readings as messages to Kafka, or any other sink that takes ``topic`` and ``value``."""
     writer = as_wire_messages(spread(readings), topic).write.format(sink).options(**options)
     writer.mode("append").save()
     sent, total = readings.agg(F.count("hour_ts"), F.count("*")).first()

@@ -1,20 +1,19 @@
 """Jobs that train models, predict, and store or export predictions."""
 
-from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdflow.functions.times import day_of, time_literal, utc_now
+from herdflow.functions.times import time_literal, utc_now
 from herdflow.ml.models import TASKS, History, ModelStore, Task, predict, train
 from herdflow.operators import predictions
-from herdflow.operators.layout import run_concurrently
+from herdflow.operators.layout import cached, run_concurrently
 from herdflow.schemas import LOGGED_PREDICTION, PREDICTION, STRING, schema_of
 from herdflow.sources.day_table import DayTable
 from herdflow.sources.ndjson import read_ndjson, write_ndjson
+from herdflow.sources.tables import stacked
 
 _EXPORT_RECORD = schema_of(
     cow_id=STRING, feature_hour=STRING, predicted_label=STRING, prediction_time=STRING
@@ -33,18 +32,15 @@ def prediction_table(spark: SparkSession, root: str, task: Task) -> DayTable:
 
 def stored_predictions(spark: SparkSession, root: str) -> DataFrame:
     """The three prediction tables stacked, each row naming its ``target_table``."""
-    tables = (
-        prediction_table(spark, root, task).read().select(F.lit(task.table).alias("target_table"), "*")
-        for task in TASKS
-    )
-    return reduce(DataFrame.unionByName, tables)
+    tables = {task.table: prediction_table(spark, root, task).read() for task in TASKS}
+    return stacked("target_table", tables)
 
 
 def train_and_store(task: Task, history: History, root: str, cutoff: date | None = None) -> Model:
     """Train a task's model on what was known before the cutoff, and make it the current one."""
-    model = train(task, task.examples(history), cutoff)
-    store = model_store(history.features.sparkSession, root)
-    store.save(task, model, cutoff=cutoff and cutoff.isoformat())
+    examples = task.examples(history)
+    model = train(task, examples, cutoff)
+    model_store(examples.sparkSession, root).save(task, model, cutoff=cutoff and cutoff.isoformat())
     return model
 
 
@@ -54,33 +50,33 @@ def predict_from_cutoff(task: Task, history: History, root: str, cutoff: date) -
     Returns those cases with their predictions. A rerun replaces the predictions of the same days.
     """
     model = train_and_store(task, history, root, cutoff)
-    fresh = history.features.where(F.col("feature_hour") >= time_literal(cutoff))
-    predicted = predict(task, model, task.cases(History(fresh)), utc_now())
+    fresh = task.cases(history).where(F.col("feature_hour") >= time_literal(cutoff))
+    predicted = predict(task, model, fresh, utc_now())
     prediction_table(fresh.sparkSession, root, task).replace_days(predicted)
     return predicted
 
 
-def run_daily(
-    history: History, root: str, day: date, retrain: bool, tasks: Sequence[Task] = TASKS
-) -> None:
+def run_daily(features: DayTable, checks: DataFrame, root: str, day: date, retrain: bool) -> None:
     """Replace one day's predictions in every prediction table, and keep the other days.
 
     With ``retrain``, the models are first trained on what was known before that day. Without it
     the stored ones are used, and a missing one fails the run before anything is written.
     """
-    spark, now = history.features.sparkSession, utc_now()
-
-    def obtain(task: Task) -> tuple[Task, Model]:
-        if retrain:
-            return task, train_and_store(task, history, root, day)
-        return task, model_store(spark, root).load(task)
+    spark, now = features.spark, utc_now()
+    if retrain:
+        past = History.of_features(features.read(), checks)
+        with cached(past.cow_days):
+            models = run_concurrently(spark, lambda t: train_and_store(t, past, root, day), TASKS)
+    else:
+        models = run_concurrently(spark, model_store(spark, root).load, TASKS)
+    fresh = History.of_features(features.read([day]))
 
     def store_predictions(job: tuple[Task, Model]) -> None:
         task, model = job
-        cases = task.cases(History(history.features.where(day_of("feature_hour") == F.lit(day))))
-        prediction_table(spark, root, task).replace_days(predict(task, model, cases, now), [day])
+        predicted = predict(task, model, task.cases(fresh), now)
+        prediction_table(spark, root, task).replace_days(predicted, [day])
 
-    run_concurrently(spark, store_predictions, run_concurrently(spark, obtain, tasks))
+    run_concurrently(spark, store_predictions, zip(TASKS, models))
 
 
 def current_prediction_tables(spark: SparkSession, root: str) -> DayTable:
@@ -106,10 +102,8 @@ def export_labels(log: DataFrame, output: str) -> None:
 
 def read_exported_labels(spark: SparkSession, output: str) -> DataFrame:
     """The exported records, each with the ``model_name`` of its folder."""
-    folders = (
-        read_ndjson(spark, f"{output}/{model}", _EXPORT_RECORD).select(
-            F.lit(model).alias("model_name"), "*"
-        )
+    folders = {
+        model: read_ndjson(spark, f"{output}/{model}", _EXPORT_RECORD)
         for model in predictions.CLASSIFIERS
-    )
-    return reduce(DataFrame.unionByName, folders)
+    }
+    return stacked("model_name", folders)

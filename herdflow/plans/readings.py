@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdflow.operators import batch_lines, readings
-from herdflow.operators.layout import cached
+from herdflow.operators.layout import cached, compacted
 from herdflow.schemas import REJECTED_LINE, STORED_READING, STRING, schema_of
 from herdflow.sources.day_table import DayTable
 from herdflow.sources.ndjson import read_batch_folder
-from herdflow.sources.tables import AppendTable
+from herdflow.sources.tables import AppendTable, materialize, write_parquet
 
 
 def validate_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A verdict for each ``.ndjson`` file directly inside a folder; none if the folder is missing."""
+    """A verdict for each ``.ndjson`` file directly inside a folder; none for a missing folder."""
     return batch_lines.file_verdicts(read_batch_folder(spark, folder))
 
 
@@ -28,15 +28,14 @@ def merge_delivery(stored: DataFrame, files: DataFrame, output: str, delivery: s
     reason = F.coalesce("reason", F.when(~readings.has_identity(), "no_identity"))
 
     with cached(batch_lines.type_lines(files).withColumn("reason", reason)) as lines:
-        quarantine.write_load(delivery, lines.where(F.col("reason").isNotNull()))
-        usable = lines.where(F.col("reason").isNull())
-        winners = readings.last_lines(usable)
-        copy = stored.withColumn("origin", F.lit("stored"))
-        table.apply(
-            delivery,
-            create=lambda: readings.replace_versions(copy, winners),
-            revise=lambda: readings.replace_versions(table.read(table.days_of(usable)), winners),
-        )
+        quarantine.write_load(delivery, compacted(lines.where(F.col("reason").isNotNull())))
+        winners = materialize(readings.last_lines(lines.where(F.col("reason").isNull())), "winners")
+    copy = stored.withColumn("origin", F.lit("stored"))
+    table.apply(
+        delivery,
+        create=lambda: readings.replace_versions(copy, winners),
+        revise=lambda: readings.replace_versions(table.read(table.days_of(winners)), winners),
+    )
     return table
 
 
@@ -45,8 +44,6 @@ def deduplicate(stored: DataFrame, output: str) -> DataFrame:
 
     Rows without identity go to ``<output>/no_identity`` unchanged.
     """
-    newest = readings.newest_versions(stored)
-    newest.write.mode("overwrite").parquet(f"{output}/readings")
     is_identified = readings.is_sound(stored, "cow_id") & readings.is_sound(stored, "timestamp")
-    stored.where(~is_identified).write.mode("overwrite").parquet(f"{output}/no_identity")
-    return stored.sparkSession.read.schema(newest.schema).parquet(f"{output}/readings")
+    write_parquet(compacted(stored.where(~is_identified)), f"{output}/no_identity")
+    return write_parquet(readings.newest_versions(stored), f"{output}/readings")

@@ -17,7 +17,7 @@ from herdflow.operators import health
 from herdflow.operators.layout import spread
 from herdflow.plans import clustering
 from herdflow.queries.defaults import CUTOFF_TIME
-from herdflow.schemas import BIGINT, BOOLEAN, DOUBLE, INT, MEASURES, MODEL_INPUT, schema_of
+from herdflow.schemas import BIGINT, BOOLEAN, DOUBLE, FLAGS, INT, MEASURES, MODEL_INPUT, schema_of
 from herdflow.sources.ndjson import read_ndjson, write_ndjson
 from herdflow.sources.storage import new_work_folder
 from herdflow.sources.tables import materialize, read_table, small_frame
@@ -128,7 +128,7 @@ def kmeans_refine_centres(
     start: Sequence[Sequence[float]] = ACTIVITY_CENTRES,
     iterations: int = 20,
 ) -> DataFrame:
-    """Given centres refined on all readings, which keeps cluster numbers stable across retraining."""
+    """Given centres refined on all readings, so that retraining keeps the cluster numbers."""
     fit = kmeans.refine(kmeans.as_points(_scaled(spark, data_dir)), np.array(start), iterations)
     clusters = zip(fit.centres.tolist(), fit.sizes.tolist())
     rows = [(cluster, *centre, size) for cluster, (centre, size) in enumerate(clusters)]
@@ -139,7 +139,7 @@ def kmeans_refine_centres(
 def assign_fresh_readings_to_clusters(
     spark: SparkSession, data_dir: str, loaded_before: datetime = CUTOFF_TIME
 ) -> DataFrame:
-    """Fresh readings with their nearest centre, by a scaler and a model stored from earlier ones."""
+    """Fresh readings with their nearest centre, by a scaler and model stored from earlier ones."""
     past, fresh = _past_and_fresh(spark, data_dir, loaded_before)
     work = new_work_folder(spark, "assignment")
     scaler, model = clustering.fit_models(past)
@@ -159,4 +159,4 @@ def cluster_health_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def health_label_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the health statuses separate among the hourly means."""
     features = health.features(read_table(spark, data_dir, "readings"))
-    return silhouette.status_separation(materialize(features, "features"))
+    return silhouette.status_separation(materialize(features.drop(*FLAGS), "cow-hours"))

@@ -1,4 +1,4 @@
-"""Queries that aggregate readings into health features, in batch and on streams, and report on them."""
+"""Queries that build health features, in batch and on streams, and report on them."""
 
 from datetime import datetime
 
@@ -10,7 +10,7 @@ from herdflow.plans.features import build_features, build_multi_grain_features,
 from herdflow.plans.flow import topic_to_features
 from herdflow.queries.defaults import CUTOFF_TIME
 from herdflow.queries.ingest import sensor_stream
-from herdflow.schemas import FEATURES, HOURLY_MEANS
+from herdflow.schemas import FEATURES
 from herdflow.sources.feature_store import FeatureStore
 from herdflow.sources.storage import new_work_folder
 from herdflow.sources.tables import read_table, stream_table
@@ -48,7 +48,7 @@ def herd_hourly_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cow_vs_herd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cow's hourly means beside the herd's benchmark."""
-    return aggregates.beside_herd(_hourly(spark, data_dir).select("cow_id", "hour_ts", *HOURLY_MEANS))
+    return aggregates.beside_herd(read_table(spark, data_dir, "readings"))
 
 
 def hourly_vital_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +138,18 @@ def stream_hourly_with_deadline(spark: SparkSession, data_dir: str) -> DataFrame
     return aggregate_streams.maintain_hourly_with_deadline(readings, output).read()
 
 
+def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An append-only feed of the cow-hours that no on-time reading can change any more."""
+    readings, output = stream_table(spark, data_dir, "readings"), new_work_folder(spark, "closed")
+    return aggregate_streams.emit_closed_hours(readings, output).read()
+
+
+def stream_closed_six_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same feed rolled up to six-hour windows on the stream."""
+    readings, output = stream_table(spark, data_dir, "readings"), new_work_folder(spark, "closed")
+    return aggregate_streams.emit_closed_six_hours(readings, output).read()
+
+
 def stream_sudden_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing alerts for sharp falls in heart rate or rumination on a stream of readings."""
     readings = stream_table(spark, data_dir, "readings")

@@ -47,7 +47,7 @@ FROM ({hours}) GROUP BY ALL"""
 HOURLY_COW_AGGREGATES = hourly_means("readings")
 STREAM_HOURLY_AGGREGATES = HOURLY_COW_AGGREGATES
 
-_SIX_HOURS = "make_timestamp(epoch_us(hour_ts) - epoch_us(hour_ts) % 21600000000) AS six_hour_window"
+_SIX_HOURS = "make_timestamp(epoch_us(hour_ts) - epoch_us(hour_ts) % 21600000000) six_hour_window"
 SIX_HOUR_COW_ROLLUP = _rollup("six_hour", _SIX_HOURS, HOURLY_COW_AGGREGATES)
 STREAM_SIX_HOUR_ROLLUP = SIX_HOUR_COW_ROLLUP
 DAILY_COW_ROLLUP = _rollup("daily", "hour_ts::DATE AS day", HOURLY_COW_AGGREGATES)
@@ -169,6 +169,16 @@ LEFT JOIN ({hourly_means(f"(FROM readings WHERE NOT ({_ON_TIME}))")}) l
     ON l.cow_id = f.cow_id AND l.hour_ts = f.feature_hour
 WHERE o.health_status IS DISTINCT FROM f.health_status"""
 
+_CURRENT_HOURS = hourly_means(
+    f"(FROM readings WHERE {_ON_TIME} AND date_trunc('hour', hour_ts) <= loaded_at)"
+)
+_WATERMARK = f"(SELECT max(hour_ts) - INTERVAL 2 HOUR FROM ({_CURRENT_HOURS}))"
+STREAM_CLOSED_HOURS = f"""
+SELECT * FROM ({_CURRENT_HOURS}) WHERE hour_ts + INTERVAL 1 HOUR <= {_WATERMARK}"""
+STREAM_CLOSED_SIX_HOURS = f"""
+SELECT * FROM ({_rollup("six_hour", _SIX_HOURS, _CURRENT_HOURS)})
+WHERE six_hour_window + INTERVAL 6 HOUR <= {_WATERMARK}"""
+
 STREAM_HOURLY_WITH_DEADLINE = f"""
 SELECT cow_id, hour_ts, COLUMNS('^avg_'), coalesce(ruminating_count, 0) AS ruminating_count,
     coalesce(o.records_count, 0) AS records_count, total - coalesce(o.records_count, 0) AS late_count

@@ -12,18 +12,26 @@ from herdflow.ml.models import FERTILITY, HEALTH, MILK, History
 from herdflow.ml.retraining import retrain_degraded
 from herdflow.operators import examples, health
 from herdflow.plans import predictions
+from herdflow.plans.features import build_features
 from herdflow.plans.flow import run_daily_flow
 from herdflow.queries.defaults import CUTOFF_DAY, FLOW_DAY, MODEL_RUN_DAY, SECOND_PREDICTION_LOAD
 from herdflow.queries.features import daily_cow_rollup
 from herdflow.queries.ingest import sensor_stream
+from herdflow.schemas import FLAGS
 from herdflow.sources.storage import new_work_folder
 from herdflow.sources.tables import materialize, read_table
 from herdflow.streaming.health import score_topic
 
 
-def _history(spark: SparkSession, data_dir: str) -> History:
-    features = materialize(health.features(read_table(spark, data_dir, "readings")), "features")
-    return History(features, read_table(spark, data_dir, "fertility_checks"))
+def _hourly_history(spark: SparkSession, data_dir: str) -> History:
+    features = health.features(read_table(spark, data_dir, "readings"))
+    checks = read_table(spark, data_dir, "fertility_checks")
+    return History.of_features(materialize(features.drop(*FLAGS), "cow-hours"), checks)
+
+
+def _daily_history(spark: SparkSession, data_dir: str) -> History:
+    cow_days = materialize(daily_cow_rollup(spark, data_dir), "cow-days")
+    return History(cow_days=cow_days, checks=read_table(spark, data_dir, "fertility_checks"))
 
 
 def next_day_milk_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,15 +41,15 @@ def next_day_milk_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fertility_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fertility model's training set."""
-    checks = read_table(spark, data_dir, "fertility_checks")
-    return examples.fertility_pairs(daily_cow_rollup(spark, data_dir), checks)
+    history = _daily_history(spark, data_dir)
+    return examples.fertility_pairs(history.cow_days, history.checks)
 
 
 def predict_health_status(
     spark: SparkSession, data_dir: str, cutoff: date = CUTOFF_DAY
 ) -> DataFrame:
     """The health classifier's label, beside the actual one, for each cow-hour from the cutoff on."""
-    history, root = _history(spark, data_dir), new_work_folder(spark, "health")
+    history, root = _hourly_history(spark, data_dir), new_work_folder(spark, "health")
     return predictions.predict_from_cutoff(HEALTH, history, root, cutoff).select(
         "cow_id",
         "feature_hour",
@@ -53,7 +61,7 @@ def predict_health_status(
 
 def forecast_milk_yield(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF_DAY) -> DataFrame:
     """The next day's forecast and actual yield for each cow-day from the cutoff on."""
-    history, root = _history(spark, data_dir), new_work_folder(spark, "milk")
+    history, root = _daily_history(spark, data_dir), new_work_folder(spark, "milk")
     forecasts = predictions.predict_from_cutoff(MILK, history, root, cutoff)
     return examples.with_next_day_yield(forecasts).select(
         "cow_id",
@@ -67,16 +75,18 @@ def forecast_milk_yield(spark: SparkSession, data_dir: str, cutoff: date = CUTOF
 
 def predict_fertility(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF_DAY) -> DataFrame:
     """The fertility classifier's label for each cow-day from the cutoff on."""
-    history, root = _history(spark, data_dir), new_work_folder(spark, "fertility")
+    history, root = _daily_history(spark, data_dir), new_work_folder(spark, "fertility")
     predicted = predictions.predict_from_cutoff(FERTILITY, history, root, cutoff)
     return predicted.select("cow_id", "day", "predicted_label", "prediction_time")
 
 
 def daily_model_run(spark: SparkSession, data_dir: str, day: date = MODEL_RUN_DAY) -> DataFrame:
-    """The three prediction tables after a run with retraining and a rerun with the stored models."""
-    history, root = _history(spark, data_dir), new_work_folder(spark, "daily-run")
-    predictions.run_daily(history, root, day, retrain=True)
-    predictions.run_daily(history, root, day, retrain=False)
+    """The three prediction tables after a run with retraining and a rerun without it."""
+    root = new_work_folder(spark, "daily-run")
+    features = build_features(read_table(spark, data_dir, "readings"), f"{root}/features")
+    checks = read_table(spark, data_dir, "fertility_checks")
+    predictions.run_daily(features, checks, root, day, retrain=True)
+    predictions.run_daily(features, checks, root, day, retrain=False)
     return predictions.stored_predictions(spark, root)
 
 
@@ -94,8 +104,7 @@ def daily_flow_end_to_end(spark: SparkSession, data_dir: str, day: date = FLOW_D
 def stream_health_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor topic's cow-hours, scored by a health model trained on the stored readings."""
     root = new_work_folder(spark, "scoring")
-    features = health.features(read_table(spark, data_dir, "readings"))
-    predictions.train_and_store(HEALTH, History(features), root)
+    predictions.train_and_store(HEALTH, _hourly_history(spark, data_dir), root)
     models = predictions.model_store(spark, root)
     return score_topic(sensor_stream(spark, data_dir), models, f"{root}/live").read()
 
@@ -103,7 +112,7 @@ def stream_health_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_predictions(
     spark: SparkSession, data_dir: str, second_load_from: date = SECOND_PREDICTION_LOAD
 ) -> DataFrame:
-    """The newest answer per model, cow and hour, after applying the log to the tables in two loads."""
+    """The newest answer per model, cow and hour, after applying the log in two loads."""
     log = read_table(spark, data_dir, "prediction_log")
     tables = predictions.current_prediction_tables(spark, new_work_folder(spark, "predictions"))
     is_recent = F.col("prediction_time") >= time_literal(second_load_from)
@@ -123,8 +132,8 @@ def milk_retrain_backtest(
     spark: SparkSession, data_dir: str, start: date = CUTOFF_DAY
 ) -> DataFrame:
     """Per day, the milk model's error with daily retraining, without it, and of a constant."""
-    features = health.features(read_table(spark, data_dir, "readings"))
-    return backtest_milk(materialize(MILK.examples(History(features)), "milk-examples"), start)
+    pairs = MILK.examples(History(cow_days=daily_cow_rollup(spark, data_dir)))
+    return backtest_milk(materialize(pairs, "milk-examples"), start)
 
 
 def fertility_cycle_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,4 +147,4 @@ def drift_triggered_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: its early and recent error, and whether a retrained one was tried and promoted."""
     store = predictions.model_store(spark, new_work_folder(spark, "retraining"))
     log = read_table(spark, data_dir, "prediction_log")
-    return retrain_degraded(_history(spark, data_dir), log, store)
+    return retrain_degraded(_hourly_history(spark, data_dir), log, store)

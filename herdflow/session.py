@@ -11,11 +11,25 @@ DEFAULTS = {
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Hadoop's local file system starts a process for every file that it creates or renames. These
+# settings spare a local session the checksum files and the processes behind checkpoint renames.
+LOCAL_DEFAULTS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.shuffle.partitions": "8",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or fetch a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("herdflow").config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("herdflow").config(map=DEFAULTS)
+    if master:
+        builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_DEFAULTS)
+    return builder.config(map=dict(settings or {})).getOrCreate()

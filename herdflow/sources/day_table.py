@@ -4,14 +4,14 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from herdflow.operators.layout import cached
 from herdflow.schemas import DATE, STRING, schema_of
 from herdflow.sources import storage
-from herdflow.sources.tables import read_if_present
+from herdflow.sources.tables import read_if_present, read_parquet, replacing
 
 PARTITION_DAY = "partition_day"
 # Times from faulty clocks share the two outermost partitions. That keeps them from scattering
@@ -68,7 +68,7 @@ class DayTable:
         self._journal = storage.Journal(spark, f"{path}/_changes")
 
     def scan(self) -> DataFrame:
-        """All rows with their partition columns, including a change that is staged but not copied."""
+        """All rows with their partition columns, including a change that is only staged yet."""
         stored = read_if_present(self.spark, self.path, self._stored)
         if self._journal.latest().get("state") != "staged":
             return stored
@@ -91,7 +91,8 @@ class DayTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._writer(self._arrange(rows), "static").parquet(self.path)
+        writer = replacing(self._arrange(rows), self.path)
+        writer.partitionBy(*self._partitions).format("parquet").save()
 
     def replace_days(self, rows: DataFrame, days: Sequence[date] = ()) -> None:
         """Replace the days that occur in ``rows``, and empty those of ``days`` that don't.
@@ -101,11 +102,11 @@ class DayTable:
         folders = storage.find(self.spark, self.path, self._day_folders) if days else []
         due = [folder for folder in folders if _day_of_folder(folder) in days]
         if not due:
-            self._writer(self._arrange(rows), "dynamic").parquet(self.path)
+            self._write_days(self._arrange(rows))
             return
         with cached(rows.select(*self.schema.names)) as kept:
             filled = self.days_of(kept)
-            self._writer(self._arrange(kept), "dynamic").parquet(self.path)
+            self._write_days(self._arrange(kept))
             for folder in due:
                 if _day_of_folder(folder) not in filled:
                     kept.limit(0).write.mode("overwrite").parquet(folder)
@@ -146,24 +147,24 @@ class DayTable:
 
     def _create(self, note: dict[str, Any], rows: DataFrame) -> dict[str, Any]:
         self._journal.append({**note, "state": "creating"})
-        self._writer(self._arrange(rows), "dynamic").parquet(self.path)
+        self.replace_days(rows, self._days_in(self.path))
         days = [day.isoformat() for day in self._days_in(self.path)]
         return self._journal.append({**note, "state": "applied", "days": days})
 
     def _revise(self, note: dict[str, Any], rows: DataFrame) -> dict[str, Any]:
-        self._writer(self._arrange(rows), "static").parquet(self._staging)
+        writer = self._arrange(rows).write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._staging, "overwrite", list(self._partitions))
         days = [day.isoformat() for day in self._days_in(self._staging)]
         return self._finish(self._journal.append({**note, "state": "staged", "days": days}))
 
     def _finish(self, note: dict[str, Any]) -> dict[str, Any]:
         if note.get("state") != "staged":
             return note
-        staged = self._staged_rows().sortWithinPartitions(*self._partitions, *self._sort_by)
-        self._writer(staged, "dynamic").parquet(self.path)
+        self._write_days(self._sorted(self._staged_rows()))
         return self._journal.append({**note, "state": "applied"})
 
     def _staged_rows(self) -> DataFrame:
-        return self.spark.read.schema(self._stored).parquet(self._staging)
+        return read_parquet(self.spark, self._staging, self._stored)
 
     def _days_in(self, root: str) -> list[date]:
         return sorted(set(map(_day_of_folder, storage.find(self.spark, root, self._day_folders))))
@@ -171,12 +172,14 @@ class DayTable:
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each day's rows into files of even size; a large day is split over many tasks."""
         placed = rows.select(*self.schema.names).withColumns(self._partitions)
-        balanced = placed.hint("rebalance", *self._partitions)
-        return balanced.sortWithinPartitions(*self._partitions, *self._sort_by)
+        return self._sorted(placed.hint("rebalance", *self._partitions))
 
-    def _writer(self, rows: DataFrame, scope: str) -> DataFrameWriter:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
-        return writer.partitionBy(*self._partitions)
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self._partitions, *self._sort_by)
+
+    def _write_days(self, rows: DataFrame) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, "overwrite", list(self._partitions))
 
 
 def _day_of_folder(folder: str) -> date:

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from herdflow.operators import aggregates, health
 from herdflow.schemas import BIGINT, BOOLEAN, DOUBLE, FEATURES, FLAGS, STRING, TIME, schema_of
-from herdflow.sources.day_table import PARTITION_DAY, DayTable, distinct_days, on_days, partition_day
+from herdflow.sources.day_table import (
+    PARTITION_DAY,
+    DayTable,
+    distinct_days,
+    on_days,
+    partition_day,
+)
 
 # Next to its features, a row keeps what later changes need: the counts behind its means, whether
 # it is its cow's last hour of the day, and the changes that inserted it and last altered it.
@@ -42,13 +48,13 @@ class FeatureStore:
         return self.table.read().select(*FEATURES.names)
 
     def add_readings(self, change: str, readings: DataFrame, **facts: Any) -> list[date]:
-        """Add readings as one named change, exactly once. Returns the days that were rewritten."""
+        """Add readings as one named change, exactly once, and return the rewritten days."""
         new_hours = aggregates.hourly(readings)
-        stamps = {"inserted_by": F.lit(change), "updated_by": F.lit(change)}
+        stamped = new_hours.withColumns({"inserted_by": F.lit(change), "updated_by": F.lit(change)})
         try:
             return self.table.apply(
                 change,
-                create=lambda: _assess(new_hours.withColumns(stamps)),
+                create=lambda: _assess(stamped, aggregates.count_hours(readings)),
                 revise=lambda: self._revised_days(change, new_hours.persist()),
                 **facts,
             )
@@ -61,31 +67,33 @@ class FeatureStore:
         pieces = (
             stored.where(on_days(days))
             .unionByName(_hours_leading_into(stored, days))
-            .withColumn("old_flags", _flag_bits())
+            .withColumns({"old_flags": _flag_bits(), "is_context": ~on_days(days)})
             .unionByName(new_hours, allowMissingColumns=True)
         )
+        carried = ("old_flags", "is_context", "inserted_by", "updated_by")
         merged = pieces.groupBy("cow_id", "hour_ts").agg(
             *aggregates.combined_columns(pieces),
             F.bool_or(F.isnull("old_flags")).alias("gained"),
-            *(F.max(name).alias(name) for name in ("old_flags", "inserted_by", "updated_by")),
+            *(F.max(name).alias(name) for name in carried),
         )
         is_altered = F.col("gained") | (F.col("old_flags") != _flag_bits())
         stamps = {
             "inserted_by": F.coalesce("inserted_by", F.lit(change)),
             "updated_by": F.when(is_altered, change).otherwise(F.col("updated_by")),
         }
-        revised = _assess(merged).withColumns({**stamps, PARTITION_DAY: self.table.day})
-        return revised.where(on_days(days))
+        in_reach = stored.where(F.col("closes_day") | on_days(days)).select("hour_ts")
+        hour_count = aggregates.count_hours(in_reach.union(new_hours.select("hour_ts")))
+        return _assess(merged, hour_count).withColumns(stamps).where("is_context IS NOT TRUE")
 
 
 def _flag_bits() -> Column:
     return sum(F.col(flag).cast("int") * (1 << bit) for bit, flag in enumerate(FLAGS))
 
 
-def _assess(hours: DataFrame) -> DataFrame:
+def _assess(hours: DataFrame, hour_count: int) -> DataFrame:
     next_hour = F.lead("hour_ts").over(health.cow_timeline())
     closes_day = ~next_hour.cast("date").eqNullSafe(F.col("hour_ts").cast("date"))
-    assessed = health.assess(hours, closes_day=closes_day)
+    assessed = health.assess(hours, hour_count, closes_day=closes_day)
     return assessed.withColumnRenamed("hour_ts", "feature_hour")
 
 

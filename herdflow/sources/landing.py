@@ -1,4 +1,4 @@
-"""The landing zone: where accepted messages become NDJSON batch files and rejected ones are kept."""
+"""The landing zone, where accepted messages become NDJSON files and rejected ones are kept."""
 
 import logging
 from typing import NamedTuple
@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdflow.functions.times import utc_now
-from herdflow.operators.layout import run_concurrently
-from herdflow.operators.messages import gate, is_accepted, record_line, with_reading_fields
+from herdflow.operators.layout import compacted, run_concurrently
+from herdflow.operators.messages import gate, is_accepted, record_line
 from herdflow.schemas import ACCEPTED_MESSAGE, BATCH_SUFFIX, READING, REJECTED_MESSAGE
 from herdflow.sources import storage
 from herdflow.sources.tables import AppendTable
@@ -31,7 +31,7 @@ class IngestCounts(NamedTuple):
 def prepare(messages: DataFrame) -> DataFrame:
     """Judge messages and keep what landing needs: the record if accepted, the payload if not."""
     return (
-        with_reading_fields(gate(messages))
+        gate(messages, READING.names)
         .withColumns({"record": record_line(), "payload": F.when(~is_accepted(), F.col("payload"))})
         .select(*REJECTED_MESSAGE.names, "record", *READING.names)
     )
@@ -61,13 +61,16 @@ class LandingZone:
         return IngestCounts(*self._journal.latest().get("totals", ()))
 
     def recover(self) -> int | None:
-        """Finish naming the files of the last load, and return its number; None if there is none."""
+        """Finish naming the last load's files, and return its number; None if there is none."""
         note = self._journal.latest()
+
+        def final_name(part: str) -> str:
+            unique = part.rpartition("/part-")[2].removesuffix(".txt")
+            name = f"batch_{note['load']}_{unique}{BATCH_SUFFIX}"
+            return f"{self.batch_folder}/{note['minute']}/{name}"
+
         if note.get("state") == "staged":
-            for part in storage.find(self.spark, self._staging, "part-*.txt"):
-                unique = part.rpartition("/part-")[2].removesuffix(".txt")
-                name = f"{note['minute']}/batch_{note['load']}_{unique}{BATCH_SUFFIX}"
-                storage.move(self.spark, part, f"{self.batch_folder}/{name}")
+            storage.move_all(self.spark, self._staging, "part-*.txt", final_name)
             self._journal.append({**note, "state": "landed"})
         return note.get("load")
 
@@ -76,12 +79,12 @@ class LandingZone:
         if self.recover() == load:
             return
         new = IngestCounts(*prepared.agg(F.count("record"), F.count("reason")).first())
-        kept = prepared.where(is_accepted())
+        kept, rejected = prepared.where(is_accepted()), prepared.where(~is_accepted())
         records = kept.select("record").write.option("maxRecordsPerFile", self._batch_size)
         writes = (
             lambda: records.mode("overwrite").text(self._staging),
             lambda: self.accepted.write_load(str(load), kept),
-            lambda: self.quarantine.write_load(str(load), prepared.where(~is_accepted())),
+            lambda: self.quarantine.write_load(str(load), compacted(rejected)),
         )
         run_concurrently(self.spark, lambda write: write(), writes)
         self._journal.append(

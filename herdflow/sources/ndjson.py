@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from herdflow.functions.times import from_epoch_micros
 from herdflow.schemas import BATCH_FILE, BATCH_SUFFIX
 from herdflow.sources import storage
-from herdflow.sources.tables import FILE_STREAM_OPTIONS, small_frame
+from herdflow.sources.tables import FILE_STREAM_OPTIONS, replacing, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -18,9 +18,9 @@ _WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content b
 
 def write_ndjson(rows: DataFrame, path: str) -> None:
     """Write one JSON object per row, null fields included, replacing earlier output."""
-    rows.write.mode("overwrite").options(
+    replacing(rows, path).format("json").save(
         ignoreNullFields="false", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-    ).json(path)
+    )
 
 
 def read_ndjson(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -37,7 +37,7 @@ def _batch_file_columns() -> list[Column]:
 
 
 def read_batch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per batch file directly inside a folder. A missing folder is logged and gives none."""
+    """One row per batch file directly inside a folder. A missing folder is logged and has none."""
     if not storage.exists(spark, folder):
         log.warning("The folder %s does not exist", folder)
         return small_frame(spark, [], BATCH_FILE)
@@ -51,8 +51,6 @@ def read_batch_folder(spark: SparkSession, folder: str) -> DataFrame:
 def stream_batch_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The batch files in a folder and its subfolders as a stream that delivers each file once."""
     reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILE)
-    reader = reader.options(
-        pathGlobFilter=f"*{BATCH_SUFFIX}", recursiveFileLookup="true", **FILE_STREAM_OPTIONS
-    )
+    reader = reader.options(pathGlobFilter=f"*{BATCH_SUFFIX}", **FILE_STREAM_OPTIONS)
     # As a pattern, the path may match nothing until the first file lands.
     return reader.load(f"{storage.escape_glob(folder)}/*").select(_batch_file_columns())

@@ -4,11 +4,17 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_CONCURRENT_RENAMES = 16
+# What Spark and this library leave directly inside an output folder.
+_OUTPUT_ENTRIES = "{part-*,partition_day=*,_SUCCESS,_temporary,_changes,.*.crc,.spark-staging-*}"
+
 
 def escape_glob(path: str) -> str:
     """The path as a pattern that matches only itself."""
@@ -36,6 +42,11 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in _matches(spark, folder, pattern))
 
 
+def count(spark: SparkSession, folder: str, pattern: str) -> int:
+    """The number of matching paths."""
+    return len(_matches(spark, folder, pattern))
+
+
 def find_empty(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Those of the matching paths that are files of zero bytes."""
     matches = _matches(spark, folder, pattern)
@@ -53,6 +64,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_all(spark: SparkSession, folder: str, pattern: str, target: Callable[[str], str]) -> None:
+    """Give every matching file the name that ``target`` derives from its path, many at a time."""
+    paths = find(spark, folder, pattern)
+    with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+        list(pool.map(lambda path: move(spark, path, target(path)), paths))
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail if a location holds anything but an earlier output, as a mistyped one would."""
+    file_system, target = _resolve(spark, path)
+    if file_system.isFile(target) or count(spark, path, "*") > count(spark, path, _OUTPUT_ENTRIES):
+        raise FileExistsError(f"{path} holds something other than an earlier output")
+
+
 @cache
 def _local_work_root() -> str:
     return tempfile.mkdtemp(prefix="herdflow-")
@@ -73,7 +98,7 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class Journal:
-    """Numbered JSON notes in which a job records how far it got. A note appears whole or not at all."""
+    """Numbered JSON notes on how far a job got. A note appears whole or not at all."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -81,8 +106,7 @@ class Journal:
         self._drafts = f"{folder}/drafts"
 
     def _count(self) -> int:
-        file_system, notes = _resolve(self._spark, self._notes)
-        return len(file_system.listStatus(notes)) if file_system.exists(notes) else 0
+        return count(self._spark, self._notes, "*.json")
 
     def latest(self) -> dict[str, Any]:
         """The newest note; empty if there is none."""

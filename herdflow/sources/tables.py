@@ -1,46 +1,80 @@
 """Parquet tables, always read with a declared schema."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from herdflow.schemas import INPUT_TABLES, STRING, schema_of
+from herdflow.schemas import INPUT_TABLES
 from herdflow.sources import storage
 
 # A backlog is drained in micro-batches of about this much input.
 BYTES_PER_TRIGGER = 256 * 2**30
-# File streams skip files that are a week older than the newest one unless told otherwise.
-FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(BYTES_PER_TRIGGER)}
+FILE_STREAM_OPTIONS = {
+    "maxBytesPerTrigger": str(BYTES_PER_TRIGGER),
+    "recursiveFileLookup": "true",
+    # Otherwise a file that is a week older than the newest one would be skipped.
+    "maxFileAge": "36500d",
+}
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The declared columns of a Parquet file or folder."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The same as a stream that delivers each file once."""
+    parent, separator, name = storage.escape_glob(path.rstrip("/")).rpartition("/")
+    reader = spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS)
+    # A stream's path must be a folder or a pattern; the braces let it be a single file too.
+    return reader.parquet(f"{parent}{separator}{{{name}}}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
-    schema = INPUT_TABLES[name]
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    """The input table ``<data_dir>/<name>.parquet``."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The same table as a stream that delivers each of its files once."""
-    reader = spark.readStream.schema(INPUT_TABLES[name]).options(**FILE_STREAM_OPTIONS)
-    # A stream's path must be a folder or a pattern; the braces let it be a single file too.
-    return reader.parquet(f"{storage.escape_glob(data_dir)}/{{{name}.parquet}}")
+    """The same table as a stream."""
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name])
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A few rows, such as fitted parameters, as a local relation whose size the optimiser knows."""
+    """A few rows, such as fitted parameters, as a relation whose size the optimiser knows."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def stacked(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of several tables together, each with its table's name in a first column."""
+    named = (rows.select(F.lit(name).alias(column), "*") for name, rows in tables.items())
+    return reduce(DataFrame.unionByName, named)
+
+
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stored table; no rows if nothing has been stored there yet."""
     if not storage.exists(spark, path):
         return small_frame(spark, [], schema)
-    return spark.read.schema(schema).parquet(path)
+    return read_parquet(spark, path, schema)
+
+
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer whose output takes the place of an earlier one at ``path``, and of nothing else."""
+    storage.check_replaceable(rows.sparkSession, path)
+    return rows.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")
+
+
+def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Store rows in place of an earlier output, and return them as stored."""
+    replacing(rows, path).format("parquet").save()
+    return read_parquet(rows.sparkSession, path, rows.schema)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -48,15 +82,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     Later jobs start from the stored rows, also after executors have been lost.
     """
-    spark = rows.sparkSession
-    path = storage.new_work_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_parquet(rows, storage.new_work_folder(rows.sparkSession, purpose))
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that grows by named loads. Writing a load again replaces it, so retries add nothing."""
+    """A table that grows by named loads. A load that is written again is not doubled."""
 
     spark: SparkSession
     path: str
@@ -76,5 +107,4 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The rows of all loads."""
-        stored = read_if_present(self.spark, self.path, schema_of(self.schema, load=STRING))
-        return stored.drop("load")
+        return read_if_present(self.spark, self.path, self.schema)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from herdflow.functions.times import utc_now
 from herdflow.ml.models import HEALTH, ModelStore, predict
 from herdflow.operators import batch_lines, messages
-from herdflow.operators.layout import cached
+from herdflow.operators.layout import cached, compacted
+from herdflow.operators.readings import REQUIRED_FIELDS
 from herdflow.schemas import BIGINT, DOUBLE, FEATURE_MEANS, REJECTED_LINE, STRING, TIME, schema_of
 from herdflow.sources.day_table import DayTable
 from herdflow.sources.feature_store import FeatureStore
@@ -25,7 +26,7 @@ _SCORED_HOUR = schema_of(FEATURE_MEANS, predicted_label=STRING, prediction_time=
 
 
 def maintain_drop_alerts(readings: DataFrame, output: str) -> DayTable:
-    """Keep ``<output>/alerts`` at the sudden drops that hold now. Late readings can withdraw one."""
+    """Keep ``<output>/alerts`` at the sudden drops that hold now. Late data can withdraw one."""
     store = FeatureStore(readings.sparkSession, f"{output}/features")
     alerts = DayTable(readings.sparkSession, f"{output}/alerts", _ALERT, F.col("hour_ts"))
 
@@ -39,7 +40,7 @@ def maintain_drop_alerts(readings: DataFrame, output: str) -> DayTable:
 
 
 def maintain_features(stored_readings: DataFrame, files: DataFrame, output: str) -> FeatureStore:
-    """Build ``<output>/features`` from the stored readings once, then add each arriving batch file.
+    """Build ``<output>/features`` from the stored readings once, then add each arriving file.
 
     Lines that aren't JSON objects go to ``<output>/quarantine``.
     """
@@ -50,21 +51,21 @@ def maintain_features(stored_readings: DataFrame, files: DataFrame, output: str)
 
     def add(batch: DataFrame, number: int) -> None:
         with cached(batch_lines.type_lines(batch)) as lines:
-            quarantine.write_load(str(number), lines.where(F.col("reason").isNotNull()))
-            store.add_readings(f"batch-{number}", lines.where(F.col("reason").isNull()))
+            quarantine.write_load(str(number), compacted(lines.where(~batch_lines.is_readable())))
+            store.add_readings(f"batch-{number}", lines.where(batch_lines.is_readable()))
 
     drain(files, f"{output}/_checkpoint", add)
     return store
 
 
 def score_topic(topic: DataFrame, models: ModelStore, output: str) -> DayTable:
-    """Keep ``<output>/predictions`` at the stored health model's answer for each cow-hour's means."""
+    """Keep ``<output>/predictions`` at the stored health model's answer for each cow-hour."""
     spark, model = topic.sparkSession, models.load(HEALTH)
     hours = hourly_table(spark, output)
     scored = DayTable(spark, f"{output}/predictions", _SCORED_HOUR, F.col("feature_hour"))
 
     def score(batch: DataFrame, number: int) -> None:
-        days = add_to_hourly(hours, messages.with_reading_fields(messages.accepted(batch)), number)
+        days = add_to_hourly(hours, messages.accepted(batch, REQUIRED_FIELDS), number)
         cases = hours.read(days).withColumnRenamed("hour_ts", "feature_hour")
         scored.replace_days(predict(HEALTH, model, cases, utc_now()))
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdflow.operators import batch_lines, messages, readings
-from herdflow.operators.layout import cached
+from herdflow.operators.layout import cached, compacted
 from herdflow.operators.message_audits import gate_counts_hourly
-from herdflow.schemas import ACCEPTED_MESSAGE, LOADED_LINE, REJECTED_LINE, TIME, schema_of
+from herdflow.schemas import ACCEPTED_MESSAGE, LOADED_LINE, READING, REJECTED_LINE, TIME, schema_of
 from herdflow.sources import landing
 from herdflow.sources.day_table import DayTable
 from herdflow.sources.tables import AppendTable
@@ -35,15 +35,15 @@ def load_files(files: DataFrame, output: str) -> AppendTable:
 
     def load(batch: DataFrame, number: int) -> None:
         with cached(batch_lines.type_lines(batch)) as lines:
-            loaded.write_load(str(number), lines.where(F.col("reason").isNull()))
-            quarantine.write_load(str(number), lines.where(F.col("reason").isNotNull()))
+            loaded.write_load(str(number), lines.where(batch_lines.is_readable()))
+            quarantine.write_load(str(number), compacted(lines.where(~batch_lines.is_readable())))
 
     drain(files, f"{output}/_checkpoint", load)
     return loaded
 
 
 def count_messages(topics: DataFrame, output: str) -> DayTable:
-    """Keep ``<output>/counters`` current: messages per topic and hour by their fate at the gate."""
+    """Keep ``<output>/counters`` at the messages per topic and hour by their fate at the gate."""
     schema = gate_counts_hourly(topics).schema
     table = DayTable(topics.sparkSession, f"{output}/counters", schema, F.col("broker_hour"))
     key, counters = schema.names[:2], schema.names[2:]
@@ -69,9 +69,9 @@ def deduplicate_topic(topic: DataFrame, output: str) -> DayTable:
     set_aside = AppendTable(spark, f"{output}/no_identity", schema)
 
     def merge(batch: DataFrame, number: int) -> None:
-        typed = messages.with_reading_fields(messages.accepted(batch)).select(*schema.names)
+        typed = messages.accepted(batch, READING.names).select(*schema.names)
         with cached(typed):
-            set_aside.write_load(str(number), typed.where(~readings.has_identity()))
+            set_aside.write_load(str(number), compacted(typed.where(~readings.has_identity())))
             firsts = readings.first_deliveries(typed.where(readings.has_identity()))
             table.upsert(f"batch-{number}", firsts, readings.first_deliveries)
 

@@ -5,17 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 
-def drain(
-    stream: DataFrame,
-    checkpoint: str,
-    handle: Callable[[DataFrame, int], object],
-    output_mode: str = "append",
-) -> None:
+def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], object]) -> None:
     """Hand every micro-batch that is available now to ``handle``, then stop.
 
     After a failure the last micro-batch comes again with the same number and the same rows, so
     ``handle`` must give the same outcome when repeated. The checkpoint belongs to the tables that
     ``handle`` writes: keep or discard them together.
     """
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
     writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
