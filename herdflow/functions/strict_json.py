@@ -25,7 +25,13 @@ _OPTIONS = {
 _STARTS_OBJECT = r"\A[ \t\r\n]*+\{"
 _STRING_LITERAL = r'"(?:[^"\\]++|\\(?s:.))*+"?'
 # The JSON types of variants that aren't numbers.
-_JSON_TYPES = "VOID:null,STRING:string,BOOLEAN:boolean,OBJECT:object,ARRAY:array"
+_JSON_TYPES = {
+    "VOID": "null",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "OBJECT": "object",
+    "ARRAY": "array",
+}
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -87,7 +93,8 @@ def last_of_repeated(all_members: Column) -> Column:
 def type_of(value: Column) -> Column:
     """A value's JSON type: object, array, string, number, boolean or null."""
     variant_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.str_to_map(F.lit(_JSON_TYPES))[variant_type], F.lit("number"))
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return F.coalesce(names[variant_type], F.lit("number"))
 
 
 def _if_it_is(sql_type: str, value: Column) -> Column:

@@ -66,7 +66,10 @@ def from_epoch_seconds(seconds: Column) -> Column:
 def event_time(seconds: Column) -> Column:
     """Epoch seconds to the nearest second, halves away from zero; null beyond the calendar."""
     in_calendar = (seconds > YEAR_1 - 0.5) & (seconds < YEAR_10000 - 0.5)
-    return F.when(in_calendar, from_epoch_seconds(F.round(seconds)))
+    # Exact like ``round``, which is several times slower because it goes through decimals.
+    whole = seconds.cast("bigint")
+    nearest = whole + ((seconds - whole) * 2).cast("bigint")
+    return F.when(in_calendar, from_epoch_seconds(nearest))
 
 
 def six_hour_window(hour: str) -> Column:

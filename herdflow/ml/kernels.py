@@ -24,6 +24,22 @@ class Groups(NamedTuple):
     errors: np.ndarray
 
 
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as a single row: its number of points and its bytes."""
+    for batch in batches:
+        block = pa.BufferOutputStream()
+        with pa.ipc.new_stream(block, batch.schema) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"points": [len(batch)], "block": [block.getvalue().to_pybytes()]})
+
+
+def unpack(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches that were packed."""
+    for rows in packed:
+        for block in rows["block"]:
+            yield from pa.ipc.open_stream(block.as_buffer())
+
+
 def _matrix(rows: pa.Table | pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
     return np.array([rows[name].to_numpy() for name in names], dtype=float).T
 
@@ -43,6 +59,12 @@ def _cluster_sums(columns: Sequence[np.ndarray], clusters: np.ndarray, k: int) -
     return np.column_stack([np.bincount(clusters, minlength=k), *sums])
 
 
+def uniform_sample(fraction: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """That share of the points which have the highest draws."""
+    for batch in batches:
+        yield batch.filter(batch["draw"].to_numpy() >= 1 - fraction).drop_columns("draw")
+
+
 def start_centres(coordinates: Sequence[str], seed: int, sample: pa.Table) -> pa.Table:
     """Centres to start from, by k-means++ and local refinement on a sample with a column ``k``.
 
@@ -68,18 +90,16 @@ def start_centres(coordinates: Sequence[str], seed: int, sample: pa.Table) -> pa
 
 
 def cluster_totals(
-    models: Sequence[np.ndarray], names: Sequence[str], batches: Iterator[pa.RecordBatch]
+    coordinates: Sequence[str], models: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For every cluster of every model: its slot, size, squared error and coordinate sums."""
-    totals = np.zeros((sum(map(len, models)), 2 + models[0].shape[1]))
+    """For every cluster of every model: its slot, size, sum of squares and coordinate sums."""
+    totals = np.zeros((sum(map(len, models)), 2 + len(coordinates)))
     for batch in batches:
-        points, parts = _matrix(batch, batch.schema.names), []
-        for centres in models:
-            clusters = _nearest(points, centres)
-            errors = _squared_distances(points, centres[clusters])
-            parts.append(_cluster_sums([errors, *points.T], clusters, len(centres)))
-        totals += np.vstack(parts)
-    yield pa.record_batch([np.arange(len(totals), dtype=float), *totals.T], names=list(names))
+        points = _matrix(batch, coordinates)
+        columns = [(points**2).sum(axis=1), *points.T]
+        totals += np.vstack([_cluster_sums(columns, _nearest(points, m), len(m)) for m in models])
+    slots = np.arange(len(totals), dtype=float)
+    yield pa.record_batch([slots, *totals.T], names=["slot", "size", "squares", *coordinates])
 
 
 def weighted_sample(

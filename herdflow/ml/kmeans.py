@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdflow.errors import NotEnoughDataError
-from herdflow.ml import kernels
+from herdflow.ml import blocks, kernels
 from herdflow.ml.silhouette import group_silhouettes
-from herdflow.operators.layout import cached, spread
+from herdflow.operators.layout import cached
 from herdflow.schemas import DOUBLE, INT, MEASURES, schema_of
 from herdflow.sources.tables import read_parquet, small_frame, write_parquet
 
@@ -30,7 +30,9 @@ SEEDING_SAMPLE_SIZE = 20_000
 MIN_GAIN = 5e-4
 MAX_ITERATIONS = 300
 
-CENTRES = schema_of(cluster_id=INT, **dict.fromkeys(COORDINATES, DOUBLE))
+_POINT = schema_of(**dict.fromkeys(COORDINATES, DOUBLE))
+_TOTALS = schema_of(schema_of(slot=DOUBLE, size=DOUBLE, squares=DOUBLE), _POINT)
+CENTRES = schema_of(schema_of(cluster_id=INT), _POINT)
 
 
 def as_points(scaled: DataFrame) -> DataFrame:
@@ -107,59 +109,64 @@ class Candidate(NamedTuple):
 
 
 def _coordinates(points: DataFrame) -> DataFrame:
-    return spread(points.select(*(F.col(name).cast("double") for name in COORDINATES)))
+    return points.select(*(F.col(name).cast("double") for name in COORDINATES))
 
 
-def _measure(coordinates: DataFrame, models: Sequence[np.ndarray]) -> list[Fit]:
+def _fit_from_totals(centres: np.ndarray, totals: np.ndarray) -> Fit:
+    sizes, squares, sums = totals[:, 1:2], totals[:, 2], totals[:, 3:]
+    errors = np.maximum(squares + (centres * (sizes * centres - 2 * sums)).sum(axis=1), 0)
+    means = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
+    return Fit(centres, sizes.ravel().astype(int), errors, means)
+
+
+def _measure(packed: DataFrame, models: Sequence[np.ndarray]) -> list[Fit]:
     """One pass for all models. Each task returns one row per cluster, whatever its size."""
-    schema = schema_of(**dict.fromkeys(("slot", "size", "error", *COORDINATES), DOUBLE))
-    partials = coordinates.mapInArrow(partial(kernels.cluster_totals, models, schema.names), schema)
-    totals = np.array(sorted(partials.groupBy("slot").sum(*schema.names[1:]).collect()))
-    fits = []
-    for centres, rows in zip(models, np.split(totals, np.cumsum([len(m) for m in models]))):
-        sizes, errors, sums = rows[:, 1:2], rows[:, 2], rows[:, 3:]
-        means = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
-        fits.append(Fit(centres, sizes.ravel().astype(int), errors, means))
-    return fits
+    partials = blocks.scan(packed, partial(kernels.cluster_totals, COORDINATES, models), _TOTALS)
+    totals = np.array(sorted(partials.groupBy("slot").sum(*_TOTALS.names[1:]).collect()))
+    per_model = np.split(totals, np.cumsum([len(centres) for centres in models]))
+    return list(map(_fit_from_totals, models, per_model))
 
 
 def refine(points: DataFrame, start: np.ndarray, iterations: int) -> Fit:
     """Move given centres to their means a number of times. A centre without points stays."""
-    with cached(_coordinates(points)) as coordinates:
-        (fit,) = _measure(coordinates, [np.asarray(start, dtype=float)])
+    with cached(blocks.pack(_coordinates(points), SEED)) as packed:
+        (fit,) = _measure(packed, [np.asarray(start, dtype=float)])
         for _ in range(iterations):
             if fit.is_at_rest:
                 break
-            (fit,) = _measure(coordinates, [fit.means])
+            (fit,) = _measure(packed, [fit.means])
         return fit
 
 
-def _start_centres(coordinates: DataFrame, counts: Sequence[int], seed: int) -> list[np.ndarray]:
-    """Start centres for every k that is below the number of distinct points."""
-
-    def seed_from(sample: DataFrame) -> list[np.ndarray]:
-        seeded = (
-            sample.select(F.explode(F.lit(list(counts))).alias("k"), *COORDINATES)
-            .repartitionById(len(counts), F.col("k"))
-            .groupBy("k")
-            .applyInArrow(
-                lambda table: kernels.start_centres(COORDINATES, seed, table),
-                "k int, centres array<array<double>>",
-            )
+def _seed_from(sample: DataFrame, counts: Sequence[int], seed: int) -> list[np.ndarray]:
+    seeded = (
+        sample.select(F.explode(F.lit(list(counts))).alias("k"), *COORDINATES)
+        .repartitionById(len(counts), F.col("k"))
+        .groupBy("k")
+        .applyInArrow(
+            lambda table: kernels.start_centres(COORDINATES, seed, table),
+            "k int, centres array<array<double>>",
         )
-        return [np.array(row.centres) for row in sorted(seeded.collect())]
+    )
+    return [np.array(row.centres) for row in sorted(seeded.collect())]
+
 
-    fraction = min(1.0, SEEDING_SAMPLE_SIZE / max(1, coordinates.count()))
-    sample = coordinates.sample(fraction=fraction, seed=seed)
-    starts = seed_from(sample)
+def _start_centres(
+    points: DataFrame, packed: DataFrame, counts: Sequence[int], seed: int
+) -> list[np.ndarray]:
+    """Start centres for every k that is below the number of distinct points."""
+    fraction = SEEDING_SAMPLE_SIZE / max(1, blocks.count_points(packed))
+    sample = blocks.scan(packed, partial(kernels.uniform_sample, fraction), _POINT)
+    starts = _seed_from(sample, counts, seed)
     if len(starts) < len(counts):
         # Nearly all points are copies, and the sample may have missed the few that differ.
-        starts = seed_from(sample.union(coordinates.distinct().limit(max(counts) + 1)))
+        different = _coordinates(points).distinct().limit(max(counts) + 1)
+        starts = _seed_from(sample.union(different), counts, seed)
     return starts
 
 
-def _converge(coordinates: DataFrame, starts: Sequence[np.ndarray]) -> list[Fit]:
-    fits = _measure(coordinates, starts)
+def _converge(packed: DataFrame, starts: Sequence[np.ndarray]) -> list[Fit]:
+    fits = _measure(packed, starts)
     for _ in range(MAX_ITERATIONS):
         moving = [
             index
@@ -168,14 +175,14 @@ def _converge(coordinates: DataFrame, starts: Sequence[np.ndarray]) -> list[Fit]
         ]
         if not moving:
             break
-        for index, fit in zip(moving, _measure(coordinates, [fits[i].means for i in moving])):
+        for index, fit in zip(moving, _measure(packed, [fits[i].means for i in moving])):
             fits[index] = fit
     return fits
 
 
-def _silhouettes(coordinates: DataFrame, fits: Sequence[Fit], seed: int) -> list[float]:
+def _silhouettes(packed: DataFrame, fits: Sequence[Fit]) -> list[float]:
     groupings = [kernels.Groups(fit.centres, fit.sizes, fit.errors) for fit in fits]
-    scores = group_silhouettes(coordinates, COORDINATES, groupings, seed=seed)
+    scores = group_silhouettes(packed, COORDINATES, groupings)
     return [float(np.average(own, weights=fit.sizes)) for fit, own in zip(fits, scores)]
 
 
@@ -183,12 +190,12 @@ def sweep(
     points: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS, seed: int = SEED
 ) -> list[Candidate]:
     """Fit and score a model for each k, skipping any k not below the number of distinct points."""
-    with cached(_coordinates(points)) as coordinates:
-        starts = _start_centres(coordinates, counts, seed)
+    with cached(blocks.pack(_coordinates(points), seed)) as packed:
+        starts = _start_centres(points, packed, counts, seed)
         if not starts:
             return []
-        fits = _converge(coordinates, starts)
-        return list(map(Candidate, fits, _silhouettes(coordinates, fits, seed)))
+        fits = _converge(packed, starts)
+        return list(map(Candidate, fits, _silhouettes(packed, fits)))
 
 
 def best(candidates: Sequence[Candidate]) -> Candidate:

@@ -1,7 +1,6 @@
 """The health, milk and fertility models: what they learn from, training, scoring and storage."""
 
 import math
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -204,7 +203,7 @@ class ModelStore:
 
     def save(self, task: Task, model: Model, **facts: Any) -> None:
         """Store a model as the task's current one. Earlier versions stay."""
-        version = f"version-{uuid.uuid4().hex[:12]}"
+        version = storage.unique_name("version")
         model.write().save(f"{self._folder}/{task.name}/{version}")
         self._journal(task).append({**facts, "version": version})
 

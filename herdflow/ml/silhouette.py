@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdflow.ml import kernels
+from herdflow.ml import blocks, kernels
 from herdflow.operators.order_statistics import summarize
 from herdflow.schemas import BIGINT, DOUBLE, HOURLY_MEANS, INT, STRING, schema_of
 from herdflow.sources.tables import small_frame
@@ -25,23 +25,24 @@ SAMPLE_SIZE = 9_000
 # The score of each single group needs more, because its errors don't average out.
 PER_GROUP_SAMPLE_SIZE = 24_000
 MIN_SCORING_TASKS = 8
+SEED = 0
 
 _SAMPLED = schema_of(grouping=INT, label=INT, weight=DOUBLE)
 _SEPARATION = schema_of(health_status=STRING, point_count=BIGINT, silhouette=DOUBLE)
 
 
 def group_silhouettes(
-    points: DataFrame,
+    packed: DataFrame,
     coordinates: Sequence[str],
     groupings: Sequence[kernels.Groups],
     sample_size: int = SAMPLE_SIZE,
-    seed: int = 0,
 ) -> list[np.ndarray]:
-    """For each way of grouping the points, the mean silhouette of each group; 0 for an empty one.
+    """For each way of grouping packed points, the mean silhouette of each group; 0 if it is empty.
 
     A point belongs to the group in its ``label`` column or, without one, to the nearest centre.
     """
-    sample = points.withColumn("draw", F.rand(seed)).mapInArrow(
+    sample = blocks.scan(
+        packed,
         partial(kernels.weighted_sample, coordinates, groupings, sample_size),
         schema_of(_SAMPLED, **dict.fromkeys(("draw", *coordinates), DOUBLE)),
     )
@@ -93,7 +94,7 @@ def status_separation(features: DataFrame) -> DataFrame:
     scores = [None] * (len(found) + 1)
     if len(found) > 1:
         label = F.array_position(F.lit(statuses), F.col("health_status")) - 1
-        labelled = points.select(label.alias("label"), *HOURLY_MEANS)
+        labelled = blocks.pack(points.select(label.alias("label"), *HOURLY_MEANS), SEED)
         groups = kernels.Groups(np.array(centres), np.array(sizes), np.array(errors))
         (own,) = group_silhouettes(labelled, HOURLY_MEANS, [groups], PER_GROUP_SAMPLE_SIZE)
         scores = [*own.tolist(), float(np.average(own, weights=sizes))]

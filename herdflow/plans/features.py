@@ -10,6 +10,7 @@ from herdflow.operators import health
 from herdflow.schemas import FEATURES
 from herdflow.sources.day_table import DayTable
 from herdflow.sources.feature_store import FeatureStore
+from herdflow.sources.tables import AppendTable
 
 
 def feature_table(spark: SparkSession, path: str) -> DayTable:
@@ -52,3 +53,10 @@ def refresh_features(
     due = fresh.where(F.col("loaded_at") < time_literal(until))
     store.add_readings(change, due, loaded_before=until.isoformat())
     return change
+
+
+def add_new_loads(readings: AppendTable, store: FeatureStore) -> None:
+    """Add those loads of a readings table that the features don't cover yet, each exactly once."""
+    covered, loads = set(store.table.last_change().get("loads", ())), readings.loads()
+    if fresh := [load for load in loads if load not in covered]:
+        store.add_readings(f"first-{len(loads)}-loads", readings.read(fresh), loads=loads)

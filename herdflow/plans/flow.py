@@ -1,6 +1,7 @@
 """The chain from the topic to features and predictions.
 
-Every stage either resumes from a checkpoint or replaces its own output, so the flow can be stopped
+Up to the features, each stage takes in only what is new to it, so a day's run costs in proportion
+to that day's messages. The models replace their own output. The flow can therefore be stopped
 anywhere and started again with the same arguments.
 """
 
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdflow.ml.models import FERTILITY, HEALTH, MILK
-from herdflow.plans.features import build_features
+from herdflow.plans.features import add_new_loads, feature_table
 from herdflow.plans.predictions import prediction_table, run_daily
 from herdflow.schemas import BIGINT, STRING
 from herdflow.sources.day_table import DayTable
+from herdflow.sources.feature_store import FeatureStore
 from herdflow.sources.landing import LandingZone
 from herdflow.sources.ndjson import stream_batch_folder
 from herdflow.sources.tables import AppendTable, stacked
@@ -28,10 +30,15 @@ def _land_and_load(topic: DataFrame, root: str) -> tuple[LandingZone, AppendTabl
     return zone, load_files(files, f"{root}/warehouse")
 
 
+def _update_features(readings: AppendTable, root: str) -> DayTable:
+    add_new_loads(readings, FeatureStore(readings.spark, f"{root}/features"))
+    return feature_table(readings.spark, f"{root}/features")
+
+
 def topic_to_features(topic: DataFrame, root: str) -> DayTable:
-    """Land a stream of messages, load the batch files, and build the features of all of them."""
+    """Land a stream of messages, load the batch files, and bring the features up to date."""
     _, readings = _land_and_load(topic, root)
-    return build_features(readings.read(), f"{root}/features")
+    return _update_features(readings, root)
 
 
 def run_daily_flow(
@@ -47,10 +54,10 @@ def run_daily_flow(
     The readings table starts from ``earlier_readings``, which are copied on the first run only.
     """
     zone, readings = _land_and_load(topic, root)
-    if not readings.has_load(_EARLIER_READINGS):
+    if _EARLIER_READINGS not in readings.loads():
         no_file = {"file_path": F.lit(None).cast(STRING), "line_no": F.lit(None).cast(BIGINT)}
         readings.write_load(_EARLIER_READINGS, earlier_readings.withColumns(no_file))
-    features = build_features(readings.read(), f"{root}/features")
+    features = _update_features(readings, root)
     run_daily(features, checks, root, day, retrain)
 
     spark = topic.sparkSession

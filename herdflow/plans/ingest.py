@@ -1,7 +1,6 @@
 """Batch jobs on a topic: numbered runs, resuming from committed offsets, and publishing."""
 
 import logging
-import uuid
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -45,8 +44,8 @@ def drain_in_runs(
     the manifest, which is stored there last: one row per file, with its first and last offset.
     """
     minute = utc_now().strftime(landing.MINUTE_FORMAT)
-    folder = f"{output}/{landing.BATCH_FOLDER}/{minute}/drain_{uuid.uuid4().hex[:12]}"
-    staging = f"{folder}/_work/staged"
+    folder = f"{output}/{landing.BATCH_FOLDER}/{minute}/{storage.unique_name('drain')}"
+    spark, work = topic.sparkSession, f"{folder}/_work"
 
     def final_name(part: str) -> str:
         run_no, batch_no = (level.partition("=")[2] for level in part.split("/")[-3:-1])
@@ -55,13 +54,13 @@ def drain_in_runs(
     records = messages.accepted(topic).select(
         "topic", "partition_id", "msg_offset", messages.record_line().alias("record")
     )
-    with cached(records):
+    with cached(records), storage.staging_folder(spark, work) as staged:
         numbered = broker.with_batch_numbers(records, run_size, batch_size)
         in_order = numbered.repartition(*_BATCH).sortWithinPartitions(*_BATCH, "position")
         writer = in_order.select(*_BATCH, "record").write.option("maxRecordsPerFile", 0)
-        writer.partitionBy(*_BATCH).text(staging)
-        storage.move_all(topic.sparkSession, staging, "run_no=*/batch_no=*/part-*", final_name)
-        return write_parquet(_manifest(numbered), f"{folder}/_work/manifest")
+        writer.partitionBy(*_BATCH).text(f"{work}/{staged}")
+        storage.move_all(spark, f"{work}/{staged}", "run_no=*/batch_no=*/part-*", final_name)
+        return write_parquet(_manifest(numbered), f"{work}/manifest")
 
 
 def _manifest(numbered: DataFrame) -> DataFrame:
@@ -92,11 +91,11 @@ def resume_from_commits(
 
     def commit(run: int) -> None:
         names = {"consumer_group": F.lit(group), "topic": F.lit(topic)}
-        done = runs.read_load(str(run)).withColumnRenamed("next_offset", "committed_offset")
+        done = runs.read([str(run)]).withColumnRenamed("next_offset", "committed_offset")
         own_commits.write_load(str(run), done.withColumns(names))
 
     last_run = zone.recover()
-    if last_run is not None and not own_commits.has_load(str(last_run)):
+    if last_run is not None and str(last_run) not in own_commits.loads():
         commit(last_run)
     run = 0 if last_run is None else last_run + 1
 
@@ -110,7 +109,7 @@ def resume_from_commits(
             runs.write_load(str(run), compacted(_progress(positions, prepared)))
             zone.land(run, prepared)
     commit(run)
-    return runs.read_load(str(run)).drop("committed_at")
+    return runs.read([str(run)]).drop("committed_at")
 
 
 def _progress(positions: DataFrame, prepared: DataFrame) -> DataFrame:

@@ -10,6 +10,10 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and caches run in copies of the session. With one class loader for all copies, and
+    # room to keep it, generated code is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 # Hadoop's local file system starts a process for every file that it creates or renames. These
 # settings spare a local session the checksum files and the processes behind checkpoint renames.
@@ -20,6 +24,7 @@ LOCAL_DEFAULTS = {
         "FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.shuffle.partitions": "8",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
 }
 
 

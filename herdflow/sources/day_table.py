@@ -64,16 +64,15 @@ class DayTable:
         self._sort_by = sort_by
         self._stored = schema_of(schema, **dict.fromkeys(splits, STRING), **{PARTITION_DAY: DATE})
         self._day_folders = "/".join(f"{name}=*" for name in self._partitions)
-        self._staging = f"{path}/_changes/staged"
-        self._journal = storage.Journal(spark, f"{path}/_changes")
+        self._changes = f"{path}/_changes"
+        self._journal = storage.Journal(spark, self._changes)
 
     def scan(self) -> DataFrame:
         """All rows with their partition columns, including a change that is only staged yet."""
-        stored = read_if_present(self.spark, self.path, self._stored)
-        if self._journal.latest().get("state") != "staged":
+        stored, note = read_if_present(self.spark, self.path, self._stored), self._journal.latest()
+        if note.get("state") != "staged":
             return stored
-        staged = self._staged_rows()
-        return stored.where(~on_days(self._days_in(self._staging))).unionByName(staged)
+        return stored.where(~on_days(_days_noted(note))).unionByName(self._staged_rows(note))
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The rows of the whole table, or of some days."""
@@ -128,7 +127,7 @@ class DayTable:
             is_new = note.get("state") == "creating" or not self._days_in(self.path)
             note = {**facts, "change": change}
             note = self._create(note, create()) if is_new else self._revise(note, revise())
-        return [date.fromisoformat(day) for day in note["days"]]
+        return _days_noted(note)
 
     def upsert(
         self, change: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -152,19 +151,21 @@ class DayTable:
         return self._journal.append({**note, "state": "applied", "days": days})
 
     def _revise(self, note: dict[str, Any], rows: DataFrame) -> dict[str, Any]:
-        writer = self._arrange(rows).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._staging, "overwrite", list(self._partitions))
-        days = [day.isoformat() for day in self._days_in(self._staging)]
-        return self._finish(self._journal.append({**note, "state": "staged", "days": days}))
+        with storage.staging_folder(self.spark, self._changes) as staged:
+            folder = f"{self._changes}/{staged}"
+            self._arrange(rows).write.partitionBy(*self._partitions).parquet(folder)
+            days = [day.isoformat() for day in self._days_in(folder)]
+            note = {**note, "state": "staged", "folder": staged, "days": days}
+            return self._finish(self._journal.append(note))
 
     def _finish(self, note: dict[str, Any]) -> dict[str, Any]:
         if note.get("state") != "staged":
             return note
-        self._write_days(self._sorted(self._staged_rows()))
+        self._write_days(self._sorted(self._staged_rows(note)))
         return self._journal.append({**note, "state": "applied"})
 
-    def _staged_rows(self) -> DataFrame:
-        return read_parquet(self.spark, self._staging, self._stored)
+    def _staged_rows(self, note: dict[str, Any]) -> DataFrame:
+        return read_parquet(self.spark, f"{self._changes}/{note['folder']}", self._stored)
 
     def _days_in(self, root: str) -> list[date]:
         return sorted(set(map(_day_of_folder, storage.find(self.spark, root, self._day_folders))))
@@ -182,5 +183,9 @@ class DayTable:
         writer.parquet(self.path, "overwrite", list(self._partitions))
 
 
+def _days_noted(note: dict[str, Any]) -> list[date]:
+    return [date.fromisoformat(day) for day in note["days"]]
+
+
 def _day_of_folder(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])

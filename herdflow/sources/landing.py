@@ -53,8 +53,8 @@ class LandingZone:
         self.accepted = AppendTable(spark, f"{root}/accepted", ACCEPTED_MESSAGE)
         self.quarantine = AppendTable(spark, f"{root}/quarantine", REJECTED_MESSAGE)
         self._batch_size = batch_size
-        self._staging = f"{root}/_landing/staged"
-        self._journal = storage.Journal(spark, f"{root}/_landing")
+        self._work = f"{root}/_landing"
+        self._journal = storage.Journal(spark, self._work)
 
     def counts(self) -> IngestCounts:
         """The totals of all loads so far."""
@@ -70,7 +70,7 @@ class LandingZone:
             return f"{self.batch_folder}/{note['minute']}/{name}"
 
         if note.get("state") == "staged":
-            storage.move_all(self.spark, self._staging, "part-*.txt", final_name)
+            storage.move_all(self.spark, f"{self._work}/{note['folder']}", "part-*.txt", final_name)
             self._journal.append({**note, "state": "landed"})
         return note.get("load")
 
@@ -79,21 +79,26 @@ class LandingZone:
         if self.recover() == load:
             return
         new = IngestCounts(*prepared.agg(F.count("record"), F.count("reason")).first())
+        with storage.staging_folder(self.spark, self._work) as staged:
+            self._write(str(load), prepared, f"{self._work}/{staged}")
+            self._journal.append(
+                {
+                    "load": load,
+                    "state": "staged" if new.accepted else "landed",
+                    "folder": staged,
+                    "minute": utc_now().strftime(MINUTE_FORMAT),
+                    "totals": [before + more for before, more in zip(self.counts(), new)],
+                }
+            )
+            self.recover()
+        log.info("Load %d: %d messages accepted, %d rejected", load, *new)
+
+    def _write(self, load: str, prepared: DataFrame, staging: str) -> None:
         kept, rejected = prepared.where(is_accepted()), prepared.where(~is_accepted())
         records = kept.select("record").write.option("maxRecordsPerFile", self._batch_size)
         writes = (
-            lambda: records.mode("overwrite").text(self._staging),
-            lambda: self.accepted.write_load(str(load), kept),
-            lambda: self.quarantine.write_load(str(load), compacted(rejected)),
+            lambda: records.text(staging),
+            lambda: self.accepted.write_load(load, kept),
+            lambda: self.quarantine.write_load(load, compacted(rejected)),
         )
         run_concurrently(self.spark, lambda write: write(), writes)
-        self._journal.append(
-            {
-                "load": load,
-                "state": "staged" if new.accepted else "landed",
-                "minute": utc_now().strftime(MINUTE_FORMAT),
-                "totals": [before + more for before, more in zip(self.counts(), new)],
-            }
-        )
-        self.recover()
-        log.info("Load %d: %d messages accepted, %d rejected", load, *new)

@@ -4,8 +4,9 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
@@ -78,6 +79,11 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds something other than an earlier output")
 
 
+def unique_name(purpose: str) -> str:
+    """A file or folder name that no other run uses."""
+    return f"{purpose}-{uuid.uuid4().hex[:12]}"
+
+
 @cache
 def _local_work_root() -> str:
     return tempfile.mkdtemp(prefix="herdflow-")
@@ -94,7 +100,19 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = _local_work_root()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{root.rstrip('/')}/{unique_name(purpose)}"
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The name of a new folder under ``parent``, which is removed when the block has succeeded.
+
+    After a failure the folder stays, so that a later run can finish the work from it.
+    """
+    name = unique_name("staged")
+    yield name
+    file_system, folder = _resolve(spark, f"{parent}/{name}")
+    file_system.delete(folder, True)
 
 
 class Journal:
@@ -110,10 +128,10 @@ class Journal:
 
     def latest(self) -> dict[str, Any]:
         """The newest note; empty if there is none."""
-        count = self._count()
-        if not count:
+        number = self._count()
+        if not number:
             return {}
-        file_system, note = _resolve(self._spark, f"{self._notes}/{count}.json")
+        file_system, note = _resolve(self._spark, f"{self._notes}/{number}.json")
         stream = file_system.open(note)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -122,7 +140,7 @@ class Journal:
 
     def append(self, note: dict[str, Any]) -> dict[str, Any]:
         """Add a note and return it."""
-        draft = f"{self._drafts}/{uuid.uuid4().hex}.json"
+        draft = f"{self._drafts}/{unique_name('note')}.json"
         file_system, draft_path = _resolve(self._spark, draft)
         stream = file_system.create(draft_path, False)
         try:

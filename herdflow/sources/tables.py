@@ -30,6 +30,8 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The same as a stream that delivers each file once."""
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"there is no table at {path}")
     parent, separator, name = storage.escape_glob(path.rstrip("/")).rpartition("/")
     reader = spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS)
     # A stream's path must be a folder or a pattern; the braces let it be a single file too.
@@ -97,14 +99,14 @@ class AppendTable:
         """Store the rows of one load."""
         rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/load={load}")
 
-    def has_load(self, load: str) -> bool:
-        """Whether a load has been stored completely."""
-        return storage.exists(self.spark, f"{self.path}/load={load}/_SUCCESS")
-
-    def read_load(self, load: str) -> DataFrame:
-        """The rows of one load."""
-        return read_if_present(self.spark, f"{self.path}/load={load}", self.schema)
-
-    def read(self) -> DataFrame:
-        """The rows of all loads."""
-        return read_if_present(self.spark, self.path, self.schema)
+    def loads(self) -> list[str]:
+        """The names of the loads that have been stored completely."""
+        markers = storage.find(self.spark, self.path, "load=*/_SUCCESS")
+        return [marker.split("/")[-2].removeprefix("load=") for marker in markers]
+
+    def read(self, loads: Sequence[str] = ()) -> DataFrame:
+        """The rows of the named loads, or of all."""
+        if not loads:
+            return read_if_present(self.spark, self.path, self.schema)
+        folders = (f"{self.path}/load={load}" for load in loads)
+        return self.spark.read.schema(self.schema).parquet(*folders)
