@@ -1,7 +1,6 @@
 """Batch jobs on a topic: numbered runs, resuming from committed offsets, and publishing."""
 
 import logging
-from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from herdflow.operators import broker, messages
 from herdflow.operators.layout import broadcast_if_small, cached, compacted, spread
 from herdflow.operators.readings import as_wire_messages
 from herdflow.schemas import BATCH_SUFFIX, BIGINT, BOOLEAN, COMMIT, SENSOR_TOPIC, TIME, schema_of
-from herdflow.sources import landing, storage
+from herdflow.sources import landing, storage, topics
 from herdflow.sources.tables import AppendTable, write_parquet
 
 log = logging.getLogger(__name__)
@@ -136,12 +135,9 @@ class PublishCounts(NamedTuple):
     skipped: int
 
 
-def publish(
-    readings: DataFrame, sink: str, options: Mapping[str, str], topic: str = SENSOR_TOPIC
-) -> PublishCounts:
-    """Send readings as messages to Kafka, or any other sink that takes ``topic`` and ``value``."""
-    writer = as_wire_messages(spread(readings), topic).write.format(sink).options(**options)
-    writer.mode("append").save()
+def publish(readings: DataFrame, sink: str, topic: str = SENSOR_TOPIC) -> PublishCounts:
+    """Send readings as keyless JSON messages to ``kafka://<servers>`` or to a Parquet outbox."""
+    topics.send(as_wire_messages(spread(readings), topic), sink)
     sent, total = readings.agg(F.count("hour_ts"), F.count("*")).first()
     log.info("Sent %d messages to %s, skipped %d readings", sent, topic, total - sent)
     return PublishCounts(sent, total - sent)

@@ -13,10 +13,10 @@ from herdflow.functions.times import time_literal
 from herdflow.ml import kmeans, silhouette
 from herdflow.ml.cluster_profile import clusters_by_status
 from herdflow.ml.scaler import Scaler
-from herdflow.operators import health
 from herdflow.operators.layout import spread
 from herdflow.plans import clustering
 from herdflow.queries.defaults import CUTOFF_TIME
+from herdflow.queries.inputs import feature_rows
 from herdflow.schemas import BIGINT, BOOLEAN, DOUBLE, FLAGS, INT, MEASURES, MODEL_INPUT, schema_of
 from herdflow.sources.ndjson import read_ndjson, write_ndjson
 from herdflow.sources.storage import new_work_folder
@@ -153,10 +153,10 @@ def cluster_health_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_table(spark, data_dir, "readings")
     scaler, model = clustering.fit_models(readings)
     assigned = model.assign(kmeans.as_points(scaler.transform(readings)))
-    return clusters_by_status(assigned, health.features(readings), len(model.centres))
+    return clusters_by_status(assigned, feature_rows(spark, data_dir), len(model.centres))
 
 
 def health_label_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the health statuses separate among the hourly means."""
-    features = health.features(read_table(spark, data_dir, "readings"))
-    return silhouette.status_separation(materialize(features.drop(*FLAGS), "cow-hours"))
+    features = materialize(feature_rows(spark, data_dir).drop(*FLAGS), "cow-hours")
+    return silhouette.status_separation(features)

@@ -9,7 +9,7 @@ from herdflow.operators import aggregates, health, herd_reports
 from herdflow.plans.features import build_features, build_multi_grain_features, refresh_features
 from herdflow.plans.flow import topic_to_features
 from herdflow.queries.defaults import CUTOFF_TIME
-from herdflow.queries.ingest import sensor_stream
+from herdflow.queries.inputs import cow_hours, feature_rows, sensor_stream
 from herdflow.schemas import FEATURES
 from herdflow.sources.feature_store import FeatureStore
 from herdflow.sources.storage import new_work_folder
@@ -18,32 +18,24 @@ from herdflow.streaming import aggregates as aggregate_streams
 from herdflow.streaming import health as health_streams
 
 
-def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.hourly(read_table(spark, data_dir, "readings"))
-
-
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return health.features(read_table(spark, data_dir, "readings"))
-
-
 def hourly_cow_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cow's six means and its counts per hour."""
-    return _hourly(spark, data_dir)
+    return cow_hours(spark, data_dir)
 
 
 def six_hour_cow_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cow's hourly means rolled up to six-hour windows."""
-    return aggregates.six_hourly(_hourly(spark, data_dir))
+    return aggregates.six_hourly(cow_hours(spark, data_dir))
 
 
 def daily_cow_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cow's hourly means rolled up to days."""
-    return aggregates.daily(_hourly(spark, data_dir))
+    return aggregates.daily(cow_hours(spark, data_dir))
 
 
 def herd_hourly_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The herd's benchmark per hour, with one vote per cow."""
-    return aggregates.herd_hourly(_hourly(spark, data_dir))
+    return aggregates.herd_hourly(cow_hours(spark, data_dir))
 
 
 def cow_vs_herd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +46,7 @@ def cow_vs_herd(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_vital_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each cow's heart rate and rumination changed since its previous observed hour."""
     vitals = ("cow_id", "hour_ts", "avg_heart_rate", "avg_rumination_minutes")
-    return health.with_vital_changes(_hourly(spark, data_dir).select(*vitals))
+    return health.with_vital_changes(cow_hours(spark, data_dir).select(*vitals))
 
 
 def health_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,22 +84,22 @@ def topic_to_health_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The herd's cow-hours per day, by status and by flag."""
-    return herd_reports.daily_summary(_features(spark, data_dir))
+    return herd_reports.daily_summary(feature_rows(spark, data_dir))
 
 
 def current_cow_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cow's latest features, since when its status has held and how stale it is."""
-    return herd_reports.latest_status(_features(spark, data_dir))
+    return herd_reports.latest_status(feature_rows(spark, data_dir))
 
 
 def health_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cow's runs of at-risk or unwell hours, so that one illness raises one alert."""
-    return herd_reports.episodes(_features(spark, data_dir))
+    return herd_reports.episodes(feature_rows(spark, data_dir))
 
 
 def daily_watchlist(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
     """The cows that most need attention each day."""
-    return herd_reports.watchlist(_features(spark, data_dir), size)
+    return herd_reports.watchlist(feature_rows(spark, data_dir), size)
 
 
 def cow_reporting_gaps(spark: SparkSession, data_dir: str, min_silent_hours: int = 6) -> DataFrame:

@@ -5,21 +5,13 @@ from pyspark.sql import functions as F
 
 from herdflow.operators import broker, message_audits, messages
 from herdflow.plans import ingest
+from herdflow.queries.inputs import sensor_stream, sensor_topic
 from herdflow.schemas import HEALTH_TOPIC, READING, REJECTED_MESSAGE, STRING, schema_of
 from herdflow.sources.storage import new_work_folder
 from herdflow.sources.tables import materialize, read_table, stream_table
 from herdflow.streaming.ingest import count_messages, deduplicate_topic, land_topic
 
 
-def _sensor_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.in_topic(read_table(spark, data_dir, "sensor_messages"))
-
-
-def sensor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensor topic as a stream."""
-    return messages.in_topic(stream_table(spark, data_dir, "sensor_messages"))
-
-
 def ingest_sensor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the sensor topic as NDJSON batch files; one typed row per accepted message."""
     zone = land_topic(sensor_stream(spark, data_dir), new_work_folder(spark, "landing"))
@@ -28,7 +20,7 @@ def ingest_sensor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_run_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sensor topic as runs of numbered batch files; one row per file."""
-    return ingest.drain_in_runs(_sensor_topic(spark, data_dir), new_work_folder(spark, "runs"))
+    return ingest.drain_in_runs(sensor_topic(spark, data_dir), new_work_folder(spark, "runs"))
 
 
 def ingest_resume_from_commits(
@@ -45,7 +37,7 @@ def ingest_resume_from_commits(
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rejected sensor messages for replay; one row each, with its reason."""
-    rejected = messages.gate(_sensor_topic(spark, data_dir)).where(~messages.is_accepted())
+    rejected = messages.gate(sensor_topic(spark, data_dir)).where(~messages.is_accepted())
     return materialize(rejected.select(*REJECTED_MESSAGE.names), "quarantine").select(
         "partition_id",
         "msg_offset",
@@ -58,7 +50,7 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored readings to an outbox table; each message with the fields it parses to."""
     outbox = new_work_folder(spark, "outbox")
-    ingest.publish(read_table(spark, data_dir, "readings"), "parquet", {"path": outbox})
+    ingest.publish(read_table(spark, data_dir, "readings"), outbox)
     on_the_wire = schema_of(**{**{f.name: f.dataType for f in READING}, "hour_ts": STRING})
     return (
         spark.read.schema("topic string, value binary")
@@ -84,12 +76,12 @@ def peek_topic(
 
 def temperature_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature units that arrive, and the values they leave after conversion."""
-    return message_audits.temperatures_by_unit(_sensor_topic(spark, data_dir))
+    return message_audits.temperatures_by_unit(sensor_topic(spark, data_dir))
 
 
 def hour_stamp_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted messages whose hour stamp is missing, malformed or wrong."""
-    return message_audits.faulty_hour_stamps(_sensor_topic(spark, data_dir))
+    return message_audits.faulty_hour_stamps(sensor_topic(spark, data_dir))
 
 
 def message_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +92,7 @@ def message_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def configured_sensor_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly statistics per cow of the sensors that the configuration enables."""
     sensor_types = read_table(spark, data_dir, "sensor_types")
-    return message_audits.enabled_sensors_hourly(_sensor_topic(spark, data_dir), sensor_types)
+    return message_audits.enabled_sensors_hourly(sensor_topic(spark, data_dir), sensor_types)
 
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:

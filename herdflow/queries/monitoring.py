@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from herdflow.operators import accuracy, drift, health, predictions
+from herdflow.operators import accuracy, drift, predictions
 from herdflow.queries.defaults import DRIFT_BASELINE_END
-from herdflow.queries.features import daily_cow_rollup
+from herdflow.queries.inputs import cow_days, feature_rows
 from herdflow.sources.tables import materialize, read_table
 
 
@@ -29,14 +29,14 @@ def feature_drift_daily(
 
 def health_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily confusion matrix of logged health predictions."""
-    features = health.features(read_table(spark, data_dir, "readings"))
-    return accuracy.health_confusion(read_table(spark, data_dir, "prediction_log"), features)
+    log = read_table(spark, data_dir, "prediction_log")
+    return accuracy.health_confusion(log, feature_rows(spark, data_dir))
 
 
 def milk_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily error of logged milk forecasts."""
     log = read_table(spark, data_dir, "prediction_log")
-    return accuracy.milk_errors(log, daily_cow_rollup(spark, data_dir))
+    return accuracy.milk_errors(log, cow_days(spark, data_dir))
 
 
 def fertility_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,46 +10,46 @@ from herdflow.ml import cycles
 from herdflow.ml.backtest import backtest_milk
 from herdflow.ml.models import FERTILITY, HEALTH, MILK, History
 from herdflow.ml.retraining import retrain_degraded
-from herdflow.operators import examples, health
+from herdflow.operators import examples
 from herdflow.plans import predictions
 from herdflow.plans.features import build_features
 from herdflow.plans.flow import run_daily_flow
 from herdflow.queries.defaults import CUTOFF_DAY, FLOW_DAY, MODEL_RUN_DAY, SECOND_PREDICTION_LOAD
-from herdflow.queries.features import daily_cow_rollup
-from herdflow.queries.ingest import sensor_stream
+from herdflow.queries.inputs import cow_days, feature_rows, sensor_stream
 from herdflow.schemas import FLAGS
 from herdflow.sources.storage import new_work_folder
 from herdflow.sources.tables import materialize, read_table
 from herdflow.streaming.health import score_topic
 
 
-def _hourly_history(spark: SparkSession, data_dir: str) -> History:
-    features = health.features(read_table(spark, data_dir, "readings"))
-    checks = read_table(spark, data_dir, "fertility_checks")
-    return History.of_features(materialize(features.drop(*FLAGS), "cow-hours"), checks)
+def _stored_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(feature_rows(spark, data_dir).drop(*FLAGS), "cow-hours")
 
 
-def _daily_history(spark: SparkSession, data_dir: str) -> History:
-    cow_days = materialize(daily_cow_rollup(spark, data_dir), "cow-days")
-    return History(cow_days=cow_days, checks=read_table(spark, data_dir, "fertility_checks"))
+def _stored_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(cow_days(spark, data_dir), "cow-days")
+
+
+def _checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "fertility_checks")
 
 
 def next_day_milk_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The milk model's training set."""
-    return examples.milk_pairs(daily_cow_rollup(spark, data_dir))
+    return examples.milk_pairs(cow_days(spark, data_dir))
 
 
 def fertility_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fertility model's training set."""
-    history = _daily_history(spark, data_dir)
-    return examples.fertility_pairs(history.cow_days, history.checks)
+    return examples.fertility_pairs(_stored_days(spark, data_dir), _checks(spark, data_dir))
 
 
 def predict_health_status(
     spark: SparkSession, data_dir: str, cutoff: date = CUTOFF_DAY
 ) -> DataFrame:
     """The health classifier's label, beside the actual one, for each cow-hour from the cutoff on."""
-    history, root = _hourly_history(spark, data_dir), new_work_folder(spark, "health")
+    history = History(cow_hours=_stored_hours(spark, data_dir))
+    root = new_work_folder(spark, "health")
     return predictions.predict_from_cutoff(HEALTH, history, root, cutoff).select(
         "cow_id",
         "feature_hour",
@@ -61,7 +61,7 @@ def predict_health_status(
 
 def forecast_milk_yield(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF_DAY) -> DataFrame:
     """The next day's forecast and actual yield for each cow-day from the cutoff on."""
-    history, root = _daily_history(spark, data_dir), new_work_folder(spark, "milk")
+    history, root = History(cow_days=_stored_days(spark, data_dir)), new_work_folder(spark, "milk")
     forecasts = predictions.predict_from_cutoff(MILK, history, root, cutoff)
     return examples.with_next_day_yield(forecasts).select(
         "cow_id",
@@ -75,7 +75,8 @@ def forecast_milk_yield(spark: SparkSession, data_dir: str, cutoff: date = CUTOF
 
 def predict_fertility(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF_DAY) -> DataFrame:
     """The fertility classifier's label for each cow-day from the cutoff on."""
-    history, root = _daily_history(spark, data_dir), new_work_folder(spark, "fertility")
+    history = History(cow_days=_stored_days(spark, data_dir), checks=_checks(spark, data_dir))
+    root = new_work_folder(spark, "fertility")
     predicted = predictions.predict_from_cutoff(FERTILITY, history, root, cutoff)
     return predicted.select("cow_id", "day", "predicted_label", "prediction_time")
 
@@ -84,7 +85,7 @@ def daily_model_run(spark: SparkSession, data_dir: str, day: date = MODEL_RUN_DA
     """The three prediction tables after a run with retraining and a rerun without it."""
     root = new_work_folder(spark, "daily-run")
     features = build_features(read_table(spark, data_dir, "readings"), f"{root}/features")
-    checks = read_table(spark, data_dir, "fertility_checks")
+    checks = _checks(spark, data_dir)
     predictions.run_daily(features, checks, root, day, retrain=True)
     predictions.run_daily(features, checks, root, day, retrain=False)
     return predictions.stored_predictions(spark, root)
@@ -95,7 +96,7 @@ def daily_flow_end_to_end(spark: SparkSession, data_dir: str, day: date = FLOW_D
     return run_daily_flow(
         sensor_stream(spark, data_dir),
         read_table(spark, data_dir, "readings"),
-        read_table(spark, data_dir, "fertility_checks"),
+        _checks(spark, data_dir),
         new_work_folder(spark, "flow"),
         day,
     )
@@ -104,7 +105,7 @@ def daily_flow_end_to_end(spark: SparkSession, data_dir: str, day: date = FLOW_D
 def stream_health_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor topic's cow-hours, scored by a health model trained on the stored readings."""
     root = new_work_folder(spark, "scoring")
-    predictions.train_and_store(HEALTH, _hourly_history(spark, data_dir), root)
+    predictions.train_and_store(HEALTH, History(cow_hours=_stored_hours(spark, data_dir)), root)
     models = predictions.model_store(spark, root)
     return score_topic(sensor_stream(spark, data_dir), models, f"{root}/live").read()
 
@@ -132,19 +133,19 @@ def milk_retrain_backtest(
     spark: SparkSession, data_dir: str, start: date = CUTOFF_DAY
 ) -> DataFrame:
     """Per day, the milk model's error with daily retraining, without it, and of a constant."""
-    pairs = MILK.examples(History(cow_days=daily_cow_rollup(spark, data_dir)))
+    pairs = MILK.examples(History(cow_days=cow_days(spark, data_dir)))
     return backtest_milk(materialize(pairs, "milk-examples"), start)
 
 
 def fertility_cycle_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cow's cycle length, last heat and next fertile days after the herd's latest day."""
-    days = materialize(cycles.departures(daily_cow_rollup(spark, data_dir)), "departures")
+    days = materialize(cycles.departures(cow_days(spark, data_dir)), "departures")
     today = days.agg(F.max("day")).first()[0]
-    return cycles.forecast_cycles(days, read_table(spark, data_dir, "fertility_checks"), today)
+    return cycles.forecast_cycles(days, _checks(spark, data_dir), today)
 
 
 def drift_triggered_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: its early and recent error, and whether a retrained one was tried and promoted."""
     store = predictions.model_store(spark, new_work_folder(spark, "retraining"))
-    log = read_table(spark, data_dir, "prediction_log")
-    return retrain_degraded(_hourly_history(spark, data_dir), log, store)
+    history = History.of_features(_stored_hours(spark, data_dir), _checks(spark, data_dir))
+    return retrain_degraded(history, read_table(spark, data_dir, "prediction_log"), store)

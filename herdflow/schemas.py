@@ -95,6 +95,12 @@ PREDICTION = schema_of(
     prediction_time=TIME,
 )
 LOGGED_PREDICTION = schema_of(schema_of(model_name=STRING), PREDICTION)
+FERTILITY_CHECK = schema_of(
+    check_id=BIGINT, cow_id=BIGINT, checked_at=TIME, fertility_status=STRING, note=STRING
+)
+SENSOR_TYPE = schema_of(
+    sensor_name=STRING, unit=STRING, min_valid=DOUBLE, max_valid=DOUBLE, enabled=BOOLEAN
+)
 
 INPUT_TABLES = {
     "readings": STORED_READING,
@@ -102,10 +108,6 @@ INPUT_TABLES = {
     "consumer_commits": COMMIT,
     "batch_files": BATCH_FILE,
     "prediction_log": LOGGED_PREDICTION,
-    "fertility_checks": schema_of(
-        check_id=BIGINT, cow_id=BIGINT, checked_at=TIME, fertility_status=STRING, note=STRING
-    ),
-    "sensor_types": schema_of(
-        sensor_name=STRING, unit=STRING, min_valid=DOUBLE, max_valid=DOUBLE, enabled=BOOLEAN
-    ),
+    "fertility_checks": FERTILITY_CHECK,
+    "sensor_types": SENSOR_TYPE,
 }

@@ -40,12 +40,14 @@ def read_batch_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per batch file directly inside a folder. A missing folder is logged and has none."""
     if not storage.exists(spark, folder):
         log.warning("The folder %s does not exist", folder)
-        return small_frame(spark, [], BATCH_FILE)
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{BATCH_SUFFIX}")
-    files = reader.load(storage.escape_glob(folder))
+    sizes = storage.file_sizes(spark, folder, f"*{BATCH_SUFFIX}")
     # A scan yields nothing for a file of zero bytes, so those come from the listing.
-    empty = [(path, None, "") for path in storage.find_empty(spark, folder, f"*{BATCH_SUFFIX}")]
-    return files.select(_batch_file_columns()).unionByName(small_frame(spark, empty, BATCH_FILE))
+    empty = [(path, None, "") for path, size in sizes.items() if not size]
+    files = small_frame(spark, empty, BATCH_FILE)
+    if filled := [storage.escape_glob(path) for path, size in sizes.items() if size]:
+        scanned = spark.read.format("binaryFile").load(filled)
+        files = scanned.select(_batch_file_columns()).unionByName(files)
+    return files
 
 
 def stream_batch_folder(spark: SparkSession, folder: str) -> DataFrame:

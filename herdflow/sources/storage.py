@@ -48,10 +48,10 @@ def count(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(_matches(spark, folder, pattern))
 
 
-def find_empty(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Those of the matching paths that are files of zero bytes."""
+def file_sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """Those of the matching paths that are files, with their sizes in bytes."""
     matches = _matches(spark, folder, pattern)
-    return [m.getPath().toString() for m in matches if m.getLen() == 0 and m.isFile()]
+    return {match.getPath().toString(): match.getLen() for match in matches if match.isFile()}
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

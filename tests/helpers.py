@@ -1,16 +1,20 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from herdflow.schemas import INPUT_TABLES
+from herdflow.schemas import INPUT_TABLES, MEASURES
 
 START = datetime(2025, 3, 3)
 
@@ -42,6 +46,13 @@ def reading(cow: int | None = 1, at: float = 0, **changes) -> dict:
     }
 
 
+def wire(cow: int = 1, at: float = 0, **changes) -> str:
+    """The same reading as its sensor would send it."""
+    fields = reading(cow, at, hour_ts=f"{hour(at):%Y-%m-%d %H:00:00}")
+    del fields["loaded_at"], fields["temperature_unit"]
+    return json.dumps(fields | changes)
+
+
 def message(offset: int, payload: str | bytes | None, **changes) -> dict:
     """A message of the sensor topic."""
     return {
@@ -75,6 +86,43 @@ def stored_rows(folder, table: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
 
 
+def records_in(folder, pattern: str = "*.json") -> list[dict]:
+    """The objects on the lines of all matching files under a folder."""
+    files = sorted(Path(folder).rglob(pattern))
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
+def matrix(rows: list[dict], names=MEASURES) -> np.ndarray:
+    """Some columns as numbers, with NaN for every null or non-finite value."""
+    values = np.array([[row[name] for name in names] for row in rows], dtype=float)
+    return np.where(np.isfinite(values), values, np.nan)
+
+
+def assert_near_quantile(result: float, values, fraction: float, error: float) -> None:
+    """The result is one of the values, and its rank is within the error of the fraction."""
+    values = np.asarray(values)
+    assert result in values
+    assert (values < result).sum() <= (fraction + error) * len(values) + 1
+    assert (values <= result).sum() >= (fraction - error) * len(values) - 1
+
+
+@contextmanager
+def stopped_at(owner, name: str, call: int = 1):
+    """Expect a block to be cut short just before the given call of a function or method."""
+    original, calls = getattr(owner, name), []
+
+    def interrupt(*arguments, **options):
+        calls.append(arguments)
+        if len(calls) >= call:
+            raise RuntimeError("stopped by the test")
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, interrupt)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def run_sql(folder, statement: str) -> pa.Table:
     """Run DuckDB SQL over those input tables that the folder has."""
     with duckdb.connect() as database:

@@ -1,36 +1,16 @@
 """Every query that SQL can state returns the same columns, types and rows as DuckDB."""
 
+from importlib import import_module
+
 import pytest
 
-from herdflow.queries import (
-    clustering,
-    clustering_sql,
-    features,
-    features_sql,
-    ingest,
-    ingest_sql,
-    monitoring,
-    monitoring_sql,
-    predictions,
-    predictions_sql,
-    readings,
-    readings_sql,
-)
+from herdflow.queries.catalog import QUERIES
 from tests.helpers import assert_same_rows, run_sql
 
-MODULES = [
-    (ingest, ingest_sql),
-    (readings, readings_sql),
-    (features, features_sql),
-    (clustering, clustering_sql),
-    (predictions, predictions_sql),
-    (monitoring, monitoring_sql),
-]
 CASES = [
-    pytest.param(query, getattr(statements, name.upper()), id=name)
-    for module, statements in MODULES
-    for name, query in vars(module).items()
-    if getattr(query, "__module__", None) == module.__name__ and hasattr(statements, name.upper())
+    pytest.param(query, statement, id=name)
+    for name, query in QUERIES.items()
+    if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 ]
 
 
