@@ -104,7 +104,7 @@ def load(spark: SparkSession, folder: str, output: str) -> None:
 
 
 def merge(spark: SparkSession, readings: str, folder: str, delivery: str, output: str) -> None:
-    """Upsert a named delivery of batch files into <output>/readings, at first a copy of readings."""
+    """Upsert a named delivery of batch files into <output>/readings, a copy of the readings."""
     stored, files = read_parquet(spark, readings, STORED_READING), read_batch_folder(spark, folder)
     reading_jobs.merge_delivery(stored, files, output, delivery)
 
@@ -129,7 +129,7 @@ def refresh_features(
 
 
 def follow_files(spark: SparkSession, readings: str, folder: str, output: str) -> None:
-    """Keep <output>/features current with the stored readings and all batch files under a folder."""
+    """Keep <output>/features current with the stored readings and a folder's batch files."""
     stored = read_parquet(spark, readings, STORED_READING)
     health_streams.maintain_features(stored, stream_batch_folder(spark, folder), output)
 

@@ -24,6 +24,11 @@ def snap_to_zero(value: Column) -> Column:
     return F.when(F.abs(value) < TOLERANCE, 0.0).otherwise(value)
 
 
+def clamp(value: Column, size: float) -> Column:
+    """The value, kept within ``size`` of zero."""
+    return F.when(value > size, size).when(value < -size, -size).otherwise(value)
+
+
 def is_above(value: Column, limit: Column | float) -> Column:
     """Whether the value exceeds the limit by more than the tolerance."""
     return value - limit > TOLERANCE

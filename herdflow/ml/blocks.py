@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from herdflow.ml import kernels
+from herdflow.operators.layout import spread
 from herdflow.schemas import BIGINT, BINARY, schema_of
 
 Kernel = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -21,7 +22,7 @@ Kernel = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 def pack(points: DataFrame, seed: int) -> DataFrame:
     """The points as blocks. Each point gets a random ``draw`` from 0 to 1 for later sampling."""
     with_draws = points.withColumn("draw", F.rand(seed))
-    return with_draws.mapInArrow(kernels.pack, schema_of(points=BIGINT, block=BINARY))
+    return spread(with_draws.mapInArrow(kernels.pack, schema_of(points=BIGINT, block=BINARY)))
 
 
 def count_points(blocks: DataFrame) -> int:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdflow.errors import NotEnoughDataError
+from herdflow.functions.numbers import clamp
 from herdflow.operators.examples import FERTILITY_INPUTS, fertility_pairs
 from herdflow.operators.layout import cached
 from herdflow.schemas import FERTILE
@@ -47,7 +48,7 @@ def _heat_evidence(centred_days: DataFrame, checks: DataFrame) -> Column:
         model = LogisticRegression(regParam=0.01, tol=1e-3).fit(training)
     terms = (F.col(name) * float(w) for name, w in zip(FERTILITY_INPUTS, model.coefficients))
     evidence = sum(terms) + model.intercept - math.log(share / (1 - share))
-    return F.least(F.greatest(evidence, F.lit(-MAX_DAILY_EVIDENCE)), F.lit(MAX_DAILY_EVIDENCE))
+    return clamp(evidence, MAX_DAILY_EVIDENCE)
 
 
 def forecast_cycles(centred_days: DataFrame, checks: DataFrame, today: date) -> DataFrame:
@@ -65,7 +66,8 @@ def forecast_cycles(centred_days: DataFrame, checks: DataFrame, today: date) ->
 
     # A cycle is its length and the days to wait for its next heat.
     def if_expected(day: Column) -> Column:
-        return F.when(F.pmod(-day.age - F.col("wait"), length) < HEAT_DAYS, day.evidence).otherwise(0)
+        days_into_cycle = F.pmod(-day.age - F.col("wait"), length)
+        return F.when(days_into_cycle < HEAT_DAYS, day.evidence).otherwise(0)
 
     support = F.aggregate("days", F.lit(0.0), lambda total, day: total + if_expected(day))
     starts = (
@@ -86,11 +88,11 @@ def forecast_cycles(centred_days: DataFrame, checks: DataFrame, today: date) ->
         "last_heat_day": F.date_sub(start, F.col("best.cycle.cycle_days")),
         "next_fertile_from": start,
         "next_fertile_to": F.date_add(start, HEAT_DAYS - 1),
-        "confidence": F.col("best.odds") / F.col("all_odds"),
+        "confidence": F.col("best.odds") / F.col("total"),
     }
     is_cycling = F.col("best.cycle.support") > 0
     return (
         starts.groupBy("cow_id")
-        .agg(F.max(F.struct("odds", "wait", "cycle")).alias("best"), F.sum("odds").alias("all_odds"))
+        .agg(F.max(F.struct("odds", "wait", "cycle")).alias("best"), F.sum("odds").alias("total"))
         .select("cow_id", *(F.when(is_cycling, value).alias(n) for n, value in answers.items()))
     )

@@ -36,7 +36,7 @@ CENTRES = schema_of(schema_of(cluster_id=INT), _POINT)
 
 
 def as_points(scaled: DataFrame) -> DataFrame:
-    """Scaled readings with ``is_ruminating`` as the seventh coordinate: 1, or 0 if false or null."""
+    """Scaled readings with ``is_ruminating`` as the seventh coordinate: 1 if true, else 0."""
     return scaled.withColumn("is_ruminating", F.zeroifnull(F.col("is_ruminating").cast("int")))
 
 
@@ -58,7 +58,7 @@ class ClusterModel:
         write_parquet(small_frame(spark, rows, CENTRES).coalesce(1), path)
 
     def assign(self, points: DataFrame) -> DataFrame:
-        """Add ``cluster_id`` and ``distance``: the nearest centre, the lowest of equally near ones."""
+        """Add ``cluster_id`` and ``distance`` of the nearest centre. Ties go to the lowest id."""
         squared = [
             " + ".join(f"pow({name} - ({at!r}D), 2)" for name, at in zip(COORDINATES, centre))
             for centre in self.centres.tolist()

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdflow.errors import MissingModelError, NotEnoughDataError
+from herdflow.functions.numbers import clamp
 from herdflow.functions.times import day_of, time_literal
 from herdflow.operators import aggregates, examples
 from herdflow.operators.layout import cached
@@ -28,6 +29,7 @@ from herdflow.sources import storage
 SEED = 42
 # Training uses more tasks from the smaller size on, and never gives a task more than the larger.
 MIN_EXAMPLES_PER_TASK, MAX_EXAMPLES_PER_TASK = 10_000, 1_000_000
+_MAX_FLOAT = 3.4e38
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,7 @@ class Task:
     """One prediction task. Without ``labels`` it is a regression.
 
     ``cases`` gives the rows to predict for, keyed by ``cow_id`` and ``feature_hour``. ``examples``
-    gives such rows with the ``actual`` answer, the day it became ``known_on`` and an ``example_id``.
+    adds to such rows the ``actual`` answer, the day it became ``known_on`` and an ``example_id``.
     """
 
     name: str
@@ -91,6 +93,11 @@ class Task:
     estimator: Callable[[], Estimator]
     model_class: type
 
+    @property
+    def answer(self) -> str:
+        """The column of a prediction that holds this task's answer."""
+        return "predicted_label" if self.labels else "predicted_value"
+
 
 HEALTH = Task(
     name="health",
@@ -132,7 +139,7 @@ TASKS = (HEALTH, MILK, FERTILITY)
 
 def _with_vectors(task: Task, rows: DataFrame) -> DataFrame:
     """Add the input vector. Single precision hides the order in which a mean was summed."""
-    rounded = {f"_{name}": F.col(name).cast("float") for name in task.inputs}
+    rounded = {f"_{name}": clamp(F.col(name), _MAX_FLOAT).cast("float") for name in task.inputs}
     assembler = VectorAssembler(inputCols=list(rounded), outputCol="features")
     return assembler.transform(rows.withColumns(rounded)).drop(*rounded)
 
@@ -175,7 +182,7 @@ def _with_target(task: Task, examples: DataFrame, per_label: list[int]) -> DataF
 
 
 def predict(task: Task, model: Model, cases: DataFrame, at: datetime | None = None) -> DataFrame:
-    """Add ``predicted_label`` and ``predicted_value``, one of them null, and ``prediction_time``."""
+    """Add ``predicted_label`` and ``predicted_value``, one of them null, and the time if given."""
     label, value = F.lit(None), F.col("prediction")
     if task.labels:
         label, value = F.get(F.lit(list(task.labels)), value.cast("int")), F.lit(None)

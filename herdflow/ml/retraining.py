@@ -5,9 +5,11 @@ from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.ml import Model
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.functions.numbers import TOLERANCE
+from herdflow.ml.evaluation import error, metric_name
 from herdflow.ml.models import TASKS, History, ModelStore, Task, predict, train
 from herdflow.operators import predictions
 from herdflow.operators.layout import cached, run_concurrently
@@ -58,29 +60,22 @@ _DECISIONS = schema_of(
 )
 
 
-def _error(task: Task, counts: Column) -> Column:
-    """The error rate or the RMSE over the rows that count."""
-    actual = F.col("actual")
-    if task.labels:
-        return F.avg(F.when(counts, (F.col("predicted_label") != actual).cast("double")))
-    return F.sqrt(F.avg(F.when(counts, (F.col("predicted_value") - actual) ** 2)))
-
-
 def _error_of(task: Task, model: Model, cases: DataFrame) -> float:
-    return predict(task, model, cases).agg(_error(task, F.lit(True))).first()[0]
+    return predict(task, model, cases).agg(error(task, F.col(task.answer))).first()[0]
 
 
 def _diagnose(task: Task, judged: DataFrame, policy: DriftPolicy) -> Decision:
     """Compare the logged predictions' recent error with their early one."""
-    decision = Decision(task.name, "error_rate" if task.labels else "rmse", "too_little_evidence")
+    decision = Decision(task.name, metric_name(task), "too_little_evidence")
     first, last = judged.agg(F.min("known_on"), F.max("known_on")).first()
     if first is None:
         return decision
     baseline_end = first + timedelta(policy.baseline_days)
     recent_from = max(baseline_end, last - timedelta(policy.recent_days - 1))
     early, recent = F.col("known_on") < F.lit(baseline_end), F.col("known_on") >= F.lit(recent_from)
+    errors = (error(task, F.when(period, F.col(task.answer))) for period in (early, recent))
     early_count, recent_count, baseline_error, recent_error = judged.agg(
-        F.count_if(early), F.count_if(recent), _error(task, early), _error(task, recent)
+        F.count_if(early), F.count_if(recent), *errors
     ).first()
     return decision._replace(
         action="kept" if min(early_count, recent_count) >= policy.min_examples else decision.action,
@@ -95,7 +90,7 @@ def _maintain(
     task: Task, history: History, log: DataFrame, store: ModelStore, policy: DriftPolicy
 ) -> Decision:
     answers = predictions.current(log.where(F.col("model_name") == task.name))
-    answers = answers.dropna(subset=["predicted_label" if task.labels else "predicted_value"])
+    answers = answers.dropna(subset=[task.answer])
     with (
         cached(task.examples(history)) as examples,
         cached(examples.join(answers, ["cow_id", "feature_hour"])) as judged,
@@ -109,19 +104,19 @@ def _maintain(
         challenger = train(task, examples, found.recent_from)
         recent = judged.where(F.col("known_on") >= F.lit(found.recent_from))
         trial = recent.select(*task.inputs, "actual")
-        error, to_beat = _error_of(task, challenger, trial), found.recent_error
+        reached, to_beat = _error_of(task, challenger, trial), found.recent_error
         if store.has(task):
             to_beat = min(to_beat, _error_of(task, store.load(task), trial))
-    if error >= to_beat - 1e-9:
-        return found._replace(action="challenger_rejected", challenger_error=error)
-    store.save(task, challenger, cutoff=found.recent_from.isoformat(), trial_error=error)
-    return found._replace(action="promoted", challenger_error=error)
+    if reached >= to_beat - TOLERANCE:
+        return found._replace(action="challenger_rejected", challenger_error=reached)
+    store.save(task, challenger, cutoff=found.recent_from.isoformat(), trial_error=reached)
+    return found._replace(action="promoted", challenger_error=reached)
 
 
 def retrain_degraded(
     history: History, log: DataFrame, store: ModelStore, policy: DriftPolicy = DriftPolicy()
 ) -> DataFrame:
-    """Retrain each model that has degraded and store it if it does better. One decision per model."""
+    """Retrain each degraded model and store it if it does better. One decision per model."""
     spark = log.sparkSession
     decisions = run_concurrently(spark, lambda t: _maintain(t, history, log, store, policy), TASKS)
     return small_frame(spark, decisions, _DECISIONS)

@@ -18,7 +18,7 @@ PREDICTION_SHELF_LIFE = timedelta(hours=48)
 
 def health_confusion(log: DataFrame, features: DataFrame) -> DataFrame:
     """Per day, current health predictions counted by actual and predicted label."""
-    same_actual = Window.partitionBy("day", "actual_label")
+    with_same_actual = F.sum("predictions").over(Window.partitionBy("day", "actual_label"))
     return (
         predictions.current_labels(log, "health")
         .join(features, ["cow_id", "feature_hour"], "left")
@@ -28,7 +28,7 @@ def health_confusion(log: DataFrame, features: DataFrame) -> DataFrame:
             "predicted_label",
         )
         .agg(F.count("*").alias("predictions"))
-        .withColumn("share_of_actual", F.col("predictions") / F.sum("predictions").over(same_actual))
+        .withColumn("share_of_actual", F.col("predictions") / with_same_actual)
     )
 
 

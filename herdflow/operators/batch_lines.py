@@ -56,7 +56,7 @@ def _parse_lines(files: DataFrame, keys: Sequence[str], keep_empty_files: bool)
             F.col("col").alias("line"),
         )
     )
-    return with_json(spread(lines), F.col("line"), keys)
+    return with_json(spread(lines, "file_path", "line_no"), F.col("line"), keys)
 
 
 def _check_lines(files: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ _PARTITION = ("topic", "partition_id")
 
 
 def throughput(messages: DataFrame) -> DataFrame:
-    """Messages and bytes per partition and hour, with the peak minute and the share of the topic."""
+    """Messages and bytes per partition and hour, with the peak minute and share of the topic."""
     minute = F.window("broker_time", "1 minute").start
     topic_hour = Window.partitionBy("topic", "broker_hour")
     return (

@@ -58,7 +58,7 @@ def _decile_cuts(baseline: DataFrame) -> dict[str, list[float]]:
 
 
 def population_stability(readings: DataFrame, baseline_end: date) -> DataFrame:
-    """Per measure and later day, the population stability index against the deciles before a date."""
+    """Per measure and later day, the population stability index against the earlier deciles."""
     is_baseline = F.col("hour_ts") < time_literal(baseline_end)
     cuts = _decile_cuts(readings.where(is_baseline))
 

@@ -25,7 +25,7 @@ def milk_pairs(cow_days: DataFrame) -> DataFrame:
 
 
 def usable_checks(checks: DataFrame) -> DataFrame:
-    """The checks with a cow, a time and a clear result, with their ``day`` and cleaned ``label``."""
+    """The checks with a cow, a time and a clear result, with their ``day`` and ``label``."""
     return (
         checks.dropna(subset=["cow_id", "checked_at"])
         .withColumn("label", F.lower(F.trim("fertility_status")))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from herdflow.functions.numbers import snap_to_zero
 from herdflow.functions.times import day_of, hours_between
 from herdflow.operators import aggregates
 from herdflow.operators.health import cow_timeline, with_status
@@ -97,6 +98,28 @@ def episodes(features: DataFrame) -> DataFrame:
     )
 
 
+def milk_losses(features: DataFrame, usual_days: int) -> DataFrame:
+    """Cow-days with an hour that wasn't healthy, and how far the yield fell below the usual one.
+
+    The usual yield is the mean over the cow's healthy hours in the calendar days before, if any.
+    """
+    is_healthy, litres = F.col("health_status") == HEALTHY, F.col("avg_milk_yield")
+    before = Window.partitionBy("cow_id").orderBy(F.unix_date("day")).rangeBetween(-usual_days, -1)
+    usual = F.try_divide(F.sum("healthy_litres").over(before), F.sum("healthy_hours").over(before))
+    return (
+        features.groupBy("cow_id", day_of("feature_hour").alias("day"))
+        .agg(
+            F.count_if(~is_healthy).alias("sick_hours"),
+            F.avg(litres).alias("milk_yield"),
+            F.count_if(is_healthy).alias("healthy_hours"),
+            F.sum(F.when(is_healthy, litres)).alias("healthy_litres"),
+        )
+        .select("cow_id", "day", "sick_hours", "milk_yield", usual.alias("usual_milk_yield"))
+        .where(F.col("sick_hours") > 0)
+        .withColumn("litres_lost", snap_to_zero(F.col("usual_milk_yield") - F.col("milk_yield")))
+    )
+
+
 def reporting_gaps(readings: DataFrame, min_silent_hours: int) -> DataFrame:
     """Long stretches without a complete reading from a cow, up to the herd's latest hour."""
     seen = complete(readings).select("cow_id", F.col("hour_ts").alias("last_seen")).distinct()

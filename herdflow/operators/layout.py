@@ -17,15 +17,17 @@ MAX_BROADCAST_ROWS = 500_000
 MAX_CONCURRENT_JOBS = 4
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of costly per-row work.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a small scan, ahead of costly per-row work.
 
-    Large inputs have enough splits and are not shuffled.
+    A small input has about one split per core, but its rows may all lie in one Parquet row group
+    and so in one task. Large inputs have enough full splits and are not shuffled. Dealing the rows
+    out by ``keys`` that identify them is cheaper than without.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+    if rows.isStreaming or rows.rdd.getNumPartitions() >= 2 * cores:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores, *keys)
 
 
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

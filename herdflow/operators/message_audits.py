@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from herdflow.functions import strict_json
 from herdflow.functions.times import YEAR_10000, from_epoch_seconds, hour_of, wire_hour_text
 from herdflow.operators.layout import shared, spread, with_computed_once
-from herdflow.operators.messages import accepted, decode, gate, is_accepted, is_converted, member
+from herdflow.operators.messages import (
+    LOG_ORDER,
+    accepted,
+    decode,
+    gate,
+    is_accepted,
+    is_converted,
+    member,
+)
 
 
 def temperatures_by_unit(messages: DataFrame) -> DataFrame:
@@ -45,7 +53,7 @@ def faulty_hour_stamps(messages: DataFrame) -> DataFrame:
 
 def field_census(messages: DataFrame) -> DataFrame:
     """How often, and when, each topic's objects carry each top-level field with each JSON type."""
-    objects = decode(spread(messages)).where(F.col("outcome") == "object")
+    objects = decode(spread(messages, *LOG_ORDER)).where(F.col("outcome") == "object")
     # An extra entry without a name counts the objects themselves in the same pass.
     entries = F.array_append(F.map_entries("members"), F.lit(None))
     counts = shared(

@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdflow.functions import strict_json
+from herdflow.functions.numbers import finite_or_null
 from herdflow.functions.times import parse_wire_time
 from herdflow.operators.layout import spread, with_computed_once
 from herdflow.schemas import BIGINT, BOOLEAN, DOUBLE, READING, SENSOR_TOPIC, STRING, TIME
 
+LOG_ORDER = ("partition_id", "msg_offset")
+
 _GATE_KEYS = ("cow_id", "sensor_id_transformed", "temperature", "temperature_unit")
 _READERS = {
     BIGINT: strict_json.as_integer,
@@ -84,9 +87,10 @@ def gate(messages: DataFrame, fields: Sequence[str] = (), all_members: bool = Fa
         .when(member("cow_id").isNull(), "missing_cow_id")
         .when(member("sensor_id_transformed").isNull(), "missing_sensor_id")
     )
-    is_fahrenheit, in_celsius = unit == "F", (temperature - 32) * 5.0 / 9.0
+    is_fahrenheit, in_celsius = unit == "F", finite_or_null((temperature - 32) * 5.0 / 9.0)
     bad_temperature = F.when(is_fahrenheit & temperature.isNull(), "bad_temperature")
-    return with_computed_once(decode(spread(messages), keys), reason=flaw, **typed).withColumns(
+    decoded = decode(spread(messages, *LOG_ORDER), keys)
+    return with_computed_once(decoded, reason=flaw, **typed).withColumns(
         {
             "reason": F.coalesce("reason", bad_temperature),
             "sent_unit": unit,
@@ -130,7 +134,7 @@ def record_line() -> Column:
 
 def describe_payloads(messages: DataFrame) -> DataFrame:
     """What each message holds: its outcome, its number of distinct keys and its size."""
-    return decode(spread(messages)).select(
+    return decode(spread(messages, *LOG_ORDER)).select(
         "topic",
         "partition_id",
         "msg_offset",
@@ -142,11 +146,10 @@ def describe_payloads(messages: DataFrame) -> DataFrame:
 
 def peek(messages: DataFrame, limit: int) -> DataFrame:
     """The first messages in log order. Those with nothing to show count toward the limit too."""
-    log_order = ("partition_id", "msg_offset")
     is_shown = ~F.col("outcome").isin("empty", "undecodable", "null")
-    return decode(messages.orderBy(*log_order).limit(limit), keys=()).select(
-        F.row_number().over(Window.partitionBy("topic").orderBy(*log_order)).alias("message_no"),
-        *log_order,
+    return decode(messages.orderBy(*LOG_ORDER).limit(limit), keys=()).select(
+        F.row_number().over(Window.partitionBy("topic").orderBy(*LOG_ORDER)).alias("message_no"),
+        *LOG_ORDER,
         F.when(is_shown, "shown").otherwise("skipped").alias("status"),
         F.when(is_shown, _payload_text()).alias("payload_text"),
     )

@@ -47,7 +47,7 @@ def null_profile(readings: DataFrame) -> DataFrame:
 
 
 def range_violations(readings: DataFrame, sensor_types: DataFrame) -> DataFrame:
-    """Per load day and configured sensor: values outside its limits, and the cows they came from."""
+    """Per load day and configured sensor: values outside its limits, and the cows affected."""
     # Sensor names are unique, so this is at most one row per sensor column.
     configured = sensor_types.where(F.col("sensor_name").isin(*SENSOR_COLUMNS)).collect()
     limits = dict.fromkeys(SENSOR_COLUMNS, (-math.inf, math.inf)) | {

@@ -41,7 +41,7 @@ def sensor_bands(readings: DataFrame) -> DataFrame:
 
 
 def load_delays(readings: DataFrame) -> DataFrame:
-    """Per load day: the 50th, 95th and 99th percentiles of the seconds from measuring to loading."""
+    """Per load day: the 50th, 95th and 99th percentiles of seconds from measuring to loading."""
     delay = epoch_micros(F.col("loaded_at")) / 1e6 - F.col("timestamp")
     names = ("p50_seconds", "p95_seconds", "p99_seconds")
     percentiles = F.percentile_approx(delay, [0.5, 0.95, 0.99], DELAY_ACCURACY)

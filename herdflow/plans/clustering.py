@@ -1,4 +1,4 @@
-"""The unsupervised chain, handed on as NDJSON: export, scale, cluster, and assign fresh readings."""
+"""The unsupervised chain, handed on as NDJSON: export, scale, cluster and assign."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def scale(spark: SparkSession, source: str, output: str, scaler_path: str) -> No
 def cluster(spark: SparkSession, source: str, model_path: str, output: str) -> DataFrame:
     """Cluster scaled readings with the best k, store the model and write each reading's cluster.
 
-    Returns the readings with their coordinates, ``cluster_id`` and the model's ``silhouette_score``.
+    Returns the readings with their coordinates, ``cluster_id`` and ``silhouette_score``.
     """
     with cached(kmeans.as_points(read_ndjson(spark, source, MODEL_INPUT))) as points:
         chosen = kmeans.best(kmeans.sweep(points))

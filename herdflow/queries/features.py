@@ -102,6 +102,11 @@ def daily_watchlist(spark: SparkSession, data_dir: str, size: int = 20) -> DataF
     return herd_reports.watchlist(feature_rows(spark, data_dir), size)
 
 
+def milk_loss_on_sick_days(spark: SparkSession, data_dir: str, usual_days: int = 7) -> DataFrame:
+    """What each cow's sick days cost, in litres below her yield in recent healthy hours."""
+    return herd_reports.milk_losses(feature_rows(spark, data_dir), usual_days)
+
+
 def cow_reporting_gaps(spark: SparkSession, data_dir: str, min_silent_hours: int = 6) -> DataFrame:
     """Long stretches in which a cow has no usable reading, and so no health status."""
     return herd_reports.reporting_gaps(read_table(spark, data_dir, "readings"), min_silent_hours)

@@ -94,8 +94,9 @@ WITH earlier AS ({_features("(FROM readings WHERE loaded_at < TIMESTAMP '2025-03
 gained AS ({hourly_means("(FROM readings WHERE loaded_at >= TIMESTAMP '2025-03-24')")})
 SELECT f.*, CASE
     WHEN e.cow_id IS NULL THEN 'inserted'
-    WHEN g.cow_id IS NOT NULL OR f.temp_flag <> e.temp_flag OR f.heart_rate_flag <> e.heart_rate_flag
-        OR f.rumination_flag <> e.rumination_flag OR f.low_activity_flag <> e.low_activity_flag
+    WHEN g.cow_id IS NOT NULL OR f.temp_flag <> e.temp_flag
+        OR f.heart_rate_flag <> e.heart_rate_flag OR f.rumination_flag <> e.rumination_flag
+        OR f.low_activity_flag <> e.low_activity_flag
         OR f.sudden_drop_flag <> e.sudden_drop_flag THEN 'updated'
     ELSE 'unchanged' END AS change
 FROM ({HEALTH_FEATURES}) f
@@ -181,6 +182,20 @@ WHERE six_hour_window + INTERVAL 6 HOUR <= {_WATERMARK}"""
 
 STREAM_HOURLY_WITH_DEADLINE = f"""
 SELECT cow_id, hour_ts, COLUMNS('^avg_'), coalesce(ruminating_count, 0) AS ruminating_count,
-    coalesce(o.records_count, 0) AS records_count, total - coalesce(o.records_count, 0) AS late_count
+    coalesce(o.records_count, 0) AS records_count,
+    total - coalesce(o.records_count, 0) AS late_count
 FROM (SELECT cow_id, hour_ts, records_count AS total FROM ({HOURLY_COW_AGGREGATES}))
 LEFT JOIN ({hourly_means(f"(FROM readings WHERE {_ON_TIME})")}) o USING (cow_id, hour_ts)"""
+
+MILK_LOSS_ON_SICK_DAYS = f"""
+WITH hours AS MATERIALIZED (SELECT *, feature_hour::DATE AS day FROM ({HEALTH_FEATURES})),
+sick AS (
+    SELECT cow_id, day, count(*) FILTER (health_status <> 'healthy') AS sick_hours,
+        avg(avg_milk_yield) AS milk_yield
+    FROM hours GROUP BY ALL HAVING sick_hours > 0
+)
+SELECT s.cow_id, s.day, sick_hours, milk_yield, avg(h.avg_milk_yield) AS usual_milk_yield,
+    avg(h.avg_milk_yield - milk_yield) AS litres_lost
+FROM sick s LEFT JOIN hours h
+    ON h.cow_id = s.cow_id AND h.day BETWEEN s.day - 7 AND s.day - 1 AND h.health_status = 'healthy'
+GROUP BY ALL"""

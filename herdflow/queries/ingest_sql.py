@@ -88,8 +88,8 @@ SELECT temperature_unit AS sent_unit, * REPLACE (
     if(temperature_unit = 'F', 'C', temperature_unit) AS temperature_unit)
 FROM ({_JUDGED}) WHERE topic = 'sensor-data' AND reason IS NULL"""
 
-_ACCEPTED_COLUMNS = """partition_id, msg_offset, cow_id, temperature, humidity, "timestamp", hour_ts,
-    activity_level, heart_rate, rumination_minutes, location_x, location_y, milk_yield,
+_ACCEPTED_COLUMNS = """partition_id, msg_offset, cow_id, temperature, humidity, "timestamp",
+    hour_ts, activity_level, heart_rate, rumination_minutes, location_x, location_y, milk_yield,
     is_ruminating, sensor_id_transformed, temperature_unit"""
 
 INGEST_SENSOR_STREAM = f"SELECT {_ACCEPTED_COLUMNS} FROM ({_ACCEPTED})"
@@ -208,11 +208,13 @@ WITH minutes AS (
         sum(coalesce(octet_length(payload), 0)) AS bytes
     FROM sensor_messages GROUP BY ALL
 ), hours AS (
-    SELECT topic, partition_id, date_trunc('hour', minute) AS broker_hour, sum(n)::BIGINT AS messages,
+    SELECT topic, partition_id, date_trunc('hour', minute) AS broker_hour,
+        sum(n)::BIGINT AS messages,
         sum(bytes)::BIGINT AS payload_bytes, max(n) AS peak_minute_messages
     FROM minutes GROUP BY ALL
 )
-SELECT *, messages / sum(messages) OVER (PARTITION BY topic, broker_hour) AS topic_share FROM hours"""
+SELECT *, messages / sum(messages) OVER (PARTITION BY topic, broker_hour) AS topic_share
+FROM hours"""
 
 CONSUMER_LAG = """
 WITH commits AS (
@@ -226,6 +228,7 @@ WITH commits AS (
 SELECT c.*, log_end AS log_end_offset,
     if(log_end IS NULL, NULL, greatest(log_end - committed_offset, 0)) AS offset_lag,
     coalesce(committed_offset < lag(committed_offset) OVER (
-        PARTITION BY consumer_group, c.topic, c.partition_id ORDER BY committed_at), false) AS rewound
+        PARTITION BY consumer_group, c.topic, c.partition_id ORDER BY committed_at
+    ), false) AS rewound
 FROM commits c ASOF LEFT JOIN ends e
     ON c.topic = e.topic AND c.partition_id = e.partition_id AND c.committed_at >= e.broker_time"""

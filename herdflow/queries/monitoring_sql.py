@@ -9,7 +9,8 @@ SELECT *, feature_hour::DATE AS day FROM ({UPSERT_PREDICTIONS}) WHERE predicted_
 
 PREDICTION_ALERTS = f"""
 SELECT model_name, cow_id, feature_hour, predicted_label,
-    lag(predicted_label) OVER (PARTITION BY model_name, cow_id ORDER BY feature_hour) previous_label,
+    lag(predicted_label) OVER (PARTITION BY model_name, cow_id ORDER BY feature_hour)
+        AS previous_label,
     prediction_time
 FROM ({_LABELS}) WHERE model_name IN ('health', 'fertility')
 QUALIFY predicted_label IN ('at-risk', 'unwell', 'fertile')
@@ -49,7 +50,8 @@ WITH cells AS MATERIALIZED (
         (count(*) FILTER (own_bin = bin) + 0.5::DOUBLE) / (count(*) + 5) AS share
     FROM binned GROUP BY feature, day, bin
 )
-SELECT feature, p.day, p.total AS value_count, sum((p.share - q.share) * ln(p.share / q.share)) AS psi
+SELECT feature, p.day, p.total AS value_count,
+    sum((p.share - q.share) * ln(p.share / q.share)) AS psi
 FROM shares p JOIN shares q USING (feature, bin)
 WHERE p.day IS NOT NULL AND q.day IS NULL GROUP BY ALL"""
 

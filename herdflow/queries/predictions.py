@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from herdflow.functions.times import time_literal
 from herdflow.ml import cycles
-from herdflow.ml.backtest import backtest_milk
+from herdflow.ml.evaluation import backtest_milk, holdout_scores
 from herdflow.ml.models import FERTILITY, HEALTH, MILK, History
 from herdflow.ml.retraining import retrain_degraded
 from herdflow.operators import examples
@@ -47,7 +47,7 @@ def fertility_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_health_status(
     spark: SparkSession, data_dir: str, cutoff: date = CUTOFF_DAY
 ) -> DataFrame:
-    """The health classifier's label, beside the actual one, for each cow-hour from the cutoff on."""
+    """The predicted and the actual health status of each cow-hour from the cutoff on."""
     history = History(cow_hours=_stored_hours(spark, data_dir))
     root = new_work_folder(spark, "health")
     return predictions.predict_from_cutoff(HEALTH, history, root, cutoff).select(
@@ -129,6 +129,14 @@ def export_predictions_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.read_exported_labels(spark, output)
 
 
+def model_holdout_scores(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF_DAY
+) -> DataFrame:
+    """Per model, its error from the cutoff on beside a constant's, and its strongest input."""
+    history = History.of_features(_stored_hours(spark, data_dir), _checks(spark, data_dir))
+    return holdout_scores(history, cutoff)
+
+
 def milk_retrain_backtest(
     spark: SparkSession, data_dir: str, start: date = CUTOFF_DAY
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the training sets, the stored predictions and the stage counts of the daily flow."""
+"""DuckDB SQL for the training sets, the stored predictions and the daily flow's counts."""
 
 from herdflow.queries.features_sql import DAILY_COW_ROLLUP, hourly_means
 from herdflow.queries.ingest_sql import INGEST_QUARANTINE, INGEST_SENSOR_STREAM

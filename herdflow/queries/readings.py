@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from herdflow.operators import batch_lines, reading_quality, readings, sketches
+from herdflow.operators import batch_lines, reading_quality, readings, sensor_audits, sketches
 from herdflow.plans.readings import deduplicate, merge_delivery
 from herdflow.schemas import MEASURES
 from herdflow.sources.storage import new_work_folder
@@ -63,6 +63,16 @@ def sensor_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reading_quality.range_violations(read_table(spark, data_dir, "readings"), sensor_types)
 
 
+def sensor_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sensor reported for which cow, to find sensors that were replaced or mixed up."""
+    return sensor_audits.wearers(read_table(spark, data_dir, "readings"))
+
+
+def faulty_sensor_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensors whose times are in milliseconds, never set, ahead or off their hour stamp."""
+    return sensor_audits.faulty_clocks(read_table(spark, data_dir, "readings"))
+
+
 def sensor_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily percentile bands of each measure across the herd."""
     return sketches.sensor_bands(read_table(spark, data_dir, "readings"))

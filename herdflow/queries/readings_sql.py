@@ -6,16 +6,18 @@ _REQUIRED_KEYS = """['temperature', 'humidity', 'timestamp', 'activity_level', '
     'rumination_minutes', 'location_x', 'location_y', 'milk_yield', 'is_ruminating',
     'sensor_id_transformed']"""
 
-_STORED_COLUMNS = """cow_id, temperature, humidity, "timestamp", hour_ts, activity_level, heart_rate,
-    rumination_minutes, location_x, location_y, milk_yield, is_ruminating, sensor_id_transformed,
+_STORED_COLUMNS = """cow_id, temperature, humidity, "timestamp", hour_ts, activity_level,
+    heart_rate, rumination_minutes, location_x, location_y, milk_yield, is_ruminating, sensor_id_transformed,
     temperature_unit, loaded_at"""
 
 _FILES = "SELECT * FROM batch_files WHERE suffix(file_path, '.ndjson')"
 
 _LINES = parsed_json(rf"""
-SELECT file_path, written_at, generate_subscripts(lines, 1)::BIGINT AS line_no, unnest(lines) AS text
+SELECT file_path, written_at, generate_subscripts(lines, 1)::BIGINT AS line_no,
+    unnest(lines) AS text
 FROM (
-    SELECT *, regexp_split_to_array(regexp_replace(content, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') lines
+    SELECT *,
+        regexp_split_to_array(regexp_replace(content, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') lines
     FROM ({_FILES}) WHERE content <> ''
 )""")
 
@@ -113,8 +115,9 @@ QUALIFY row_number() OVER (PARTITION BY cow_id, "timestamp" ORDER BY loaded_at D
 READINGS_NULL_PROFILE = """
 WITH numbers AS (
     SELECT loaded_at::DATE AS load_day,
-        [cow_id, sensor_id_transformed, "timestamp", epoch(hour_ts), is_ruminating::INT, temperature,
-         humidity, activity_level, heart_rate, rumination_minutes, milk_yield]::DOUBLE[] AS fields
+        [cow_id, sensor_id_transformed, "timestamp", epoch(hour_ts), is_ruminating::INT,
+         temperature, humidity, activity_level, heart_rate, rumination_minutes, milk_yield
+        ]::DOUBLE[] AS fields
     FROM readings
 ), cells AS (
     SELECT load_day, unnest(fields) AS value,
@@ -144,3 +147,28 @@ SELECT load_day, sensor_name, count(value) AS checked, count(*) FILTER (too_low)
     count(*) FILTER (too_high) AS above_max,
     count(DISTINCT cow_id) FILTER (too_low OR too_high) AS cows_affected
 FROM cells GROUP BY ALL"""
+
+SENSOR_ASSIGNMENTS = """
+WITH pairs AS (
+    SELECT sensor_id_transformed, cow_id, count(*) AS readings,
+        min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+    FROM readings WHERE sensor_id_transformed IS NOT NULL AND cow_id IS NOT NULL GROUP BY ALL
+)
+SELECT *, readings / sum(readings) OVER sensor AS share_of_sensor,
+    row_number() OVER (sensor ORDER BY readings DESC, cow_id) = 1 AS is_wearer
+FROM pairs WINDOW sensor AS (PARTITION BY sensor_id_transformed)"""
+
+FAULTY_SENSOR_CLOCKS = """
+WITH timed AS (
+    SELECT sensor_id_transformed, CASE
+        WHEN "timestamp" > 1e11 THEN 1
+        WHEN "timestamp" < 1e9 THEN 2
+        WHEN "timestamp" > floor(epoch(loaded_at)) + 300 THEN 3
+        WHEN floor("timestamp" / 3600) * 3600 <> epoch(date_trunc('hour', hour_ts)) THEN 4
+        END AS fault
+    FROM readings WHERE sensor_id_transformed IS NOT NULL AND isfinite("timestamp")
+)
+SELECT sensor_id_transformed, count(*) AS readings, count(*) FILTER (fault = 1) AS in_milliseconds,
+    count(*) FILTER (fault = 2) AS never_set, count(*) FILTER (fault = 3) AS ahead_of_loading,
+    count(*) FILTER (fault = 4) AS outside_stamped_hour, count(fault) / count(*) AS faulty_share
+FROM timed GROUP BY ALL HAVING faulty_share > 0"""

@@ -21,7 +21,8 @@ ODD_TIMES = [
     datetime(1970, 1, 1, 3),
     datetime(2250, 6, 1, 12),
 ]
-ODD_SECONDS = [1.5, 2.5, -1.5, -0.25, 0.0, 1.7e12, -1e18, 253402300799.4, 253402300799.5, -62135596800.5]
+CALENDAR_ENDS = [253402300799.4, 253402300799.5, -62135596800.5]
+ODD_SECONDS = [1.5, 2.5, -1.5, -0.25, 0.0, 1.7e12, -1e18, *CALENDAR_ENDS]
 NON_FINITE = [math.nan, math.inf, -math.inf]
 
 BROKEN_DOCUMENTS = [
@@ -62,8 +63,8 @@ BROKEN_DOCUMENTS = [
 ]
 ODD_TOKENS = {
     "cow_id": ["null", '"7"', "7.0", "1e2", "9223372036854775807", "9223372036854775808", "true"],
-    "temperature": ["null", '"101.3"', "NaN", "-Infinity", "1e400", "1.013E2", "[38]", "101", "false"],
-    "timestamp": ["null", '"1740960000"', "-1", "0", "253402300800", "253402300799.9", "1740960000123"],
+    "temperature": 'null "101.3" NaN -Infinity 1e400 1.013E2 [38] 101 false'.split(),
+    "timestamp": 'null "1740960000" -1 0 253402300800 253402300799.9 1740960000123'.split(),
     "hour_ts": [
         "null",
         "1740960000",
@@ -79,9 +80,13 @@ ODD_TOKENS = {
         '"2025-03-09 02:30:15"',
     ],
     "is_ruminating": ["null", "1", '"true"', "{}"],
-    "temperature_unit": ['"F"'] * 6 + ['"\\u0046"', '"C"', '"f"', '"F "', '"°F"', '""', "null", "7"],
+    "temperature_unit": ['"F"'] * 6
+    + ['"\\u0046"', '"C"', '"f"', '"F "', '"°F"', '""', "null", "7"],
     "rumen_ph": ["6.5", "7", '"6.5"', "NaN"],
-    "device": ['{"temperature": 21.5, "temperature_unit": "F", "tag": "a\\"b\\\\ 🐄"}', "[1, [2]]"],
+    "device": [
+        '{"temperature": 21.5, "temperature_unit": "F", "tag": "a\\"b\\\\ 🐄"}',
+        "[1, [2]]",
+    ],
 }
 
 
@@ -220,7 +225,8 @@ def prediction_log(rng: random.Random, count: int) -> list[dict]:
                 "feature_hour": judged,
                 "predicted_label": rng.choice(labels[model]),
                 "predicted_value": rng.choice([None, None, 18.5, 21.0, 25.25, *NON_FINITE]),
-                "prediction_time": judged + timedelta(hours=rng.choice([-24, 0, 0, 1.0001, 24, 72])),
+                "prediction_time": judged
+                + timedelta(hours=rng.choice([-24, 0, 0, 1.0001, 24, 72])),
             }
         )
     return rows + rows[:30]

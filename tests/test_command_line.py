@@ -65,7 +65,7 @@ def test_from_readings_to_clusters(run, awkward_dir, tmp_path):
     readings, count = f"{awkward_dir}/readings.parquet", len(stored_rows(awkward_dir, "readings"))
     scaler, model, output = tmp_path / "scaler", tmp_path / "model", tmp_path / "clusters"
     run("export-input", readings=readings, output=tmp_path / "input")
-    assert [list(record) for record in records_in(tmp_path / "input")] == [MODEL_INPUT.names] * count
+    assert list(map(list, records_in(tmp_path / "input"))) == [MODEL_INPUT.names] * count
     run("scale", data=tmp_path / "input", scaler=scaler, output=tmp_path / "scaled")
     run("cluster", data=tmp_path / "scaled", model=model, output=output)
     clustered = records_in(output)

@@ -79,7 +79,8 @@ def test_a_restart_neither_loses_nor_repeats_a_message(spark, tmp_path, step):
     add_part(tmp_path, "sensor_messages", numbered(range(40, 50)))
     zone = land(spark, tmp_path)
     assert landed_cows(tmp_path / "out") == list(range(50))
-    assert zone.counts() == (zone.accepted.read().count(), zone.quarantine.read().count()) == (50, 1)
+    assert zone.counts() == (50, 1)
+    assert (zone.accepted.read().count(), zone.quarantine.read().count()) == (50, 1)
 
 
 def test_runs_are_cut_in_log_order_and_never_overwrite_each_other(spark, tmp_path):

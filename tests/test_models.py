@@ -70,9 +70,9 @@ def test_the_fertility_model_recalls_both_labels(spark, sample_dir):
     rows = queries.predict_fertility(spark, sample_dir).collect()
     predicted = {(row.cow_id, row.day): row.predicted_label for row in rows}
     checks = rows_of(run_sql(sample_dir, predictions_sql.FERTILITY_EXAMPLES))
-    later = [(c["label"], predicted[c["cow_id"], c["day"]]) for c in checks if c["day"] >= CUTOFF_DAY]
+    later = [check for check in checks if check["day"] >= CUTOFF_DAY]
     recalls = [
-        np.mean([answer == label for actual, answer in later if actual == label])
+        np.mean([predicted[c["cow_id"], c["day"]] == label for c in later if c["label"] == label])
         for label in ("fertile", "not_fertile")
     ]
     assert np.mean(recalls) >= 0.7
@@ -110,6 +110,18 @@ def test_the_daily_run_predicts_every_case_of_its_day(spark, awkward_dir):
     }
 
 
+def test_holdout_scores_set_each_model_beside_a_constant(spark, sample_dir):
+    scores = {row[0]: row for row in queries.model_holdout_scores(spark, sample_dir).collect()}
+    assert list(scores) == ["health", "milk_yield", "fertility"]
+    assert all(row.model_error < row.baseline_error for row in scores.values())
+    pairs = rows_of(run_sql(sample_dir, predictions_sql.NEXT_DAY_MILK_EXAMPLES))
+    later = [pair["next_day_milk_yield"] for pair in pairs if pair["day"] + DAY >= CUTOFF_DAY]
+    earlier, milk = yields_before(sample_dir, CUTOFF_DAY), scores["milk_yield"]
+    assert (milk.train_examples, milk.test_examples) == (len(earlier), len(later))
+    assert milk.baseline_error == pytest.approx(rmse(np.mean(earlier), later))
+    assert milk.strongest_input == "daily_avg_rumination"
+
+
 def test_the_backtest_measures_each_day_against_its_past(spark, sample_dir):
     pairs = rows_of(run_sql(sample_dir, predictions_sql.NEXT_DAY_MILK_EXAMPLES))
     rows = sorted(queries.milk_retrain_backtest(spark, sample_dir).collect())
@@ -201,4 +213,5 @@ def test_prediction_loads_may_come_in_any_order_and_again(spark, tmp_path, awkwa
     apply(1)
     apply(2)
     assert_same_rows(tables.read(), run_sql(awkward_dir, predictions_sql.UPSERT_PREDICTIONS))
-    assert spark.read.parquet(f"{tmp_path}/model=health").select("model_name").distinct().count() == 1
+    health_table = spark.read.parquet(f"{tmp_path}/model=health")
+    assert {row.model_name for row in health_table.collect()} == {"health"}

@@ -72,7 +72,7 @@ def test_the_herd_benchmark_reuses_the_hourly_shuffle(spark, sample_dir, plan_of
     assert final_plan.count("Scan parquet") == final_plan.count("BroadcastHashJoin") == 1
 
 
-def test_a_benchmark_beyond_the_size_limit_is_not_broadcast(spark, awkward_dir, plan_of, monkeypatch):
+def test_an_oversized_benchmark_is_not_broadcast(spark, awkward_dir, plan_of, monkeypatch):
     monkeypatch.setattr(layout, "MAX_BROADCAST_ROWS", 10)
     features = health.features(read_table(spark, awkward_dir, "readings"))
     assert "Broadcast" not in plan_of(features)

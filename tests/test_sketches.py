@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import UTC
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -66,11 +66,11 @@ def test_sensor_bands(spark, herd, herd_dir):
 
 def test_load_delays(spark, herd, herd_dir):
     timed = [row for row in herd if row["timestamp"] is not None and np.isfinite(row["timestamp"])]
-    days = by_day(timed, "loaded_at")
+    days, epoch = by_day(timed, "loaded_at"), datetime(1970, 1, 1)
     found = queries.load_delay_quantiles_approx(spark, herd_dir).collect()
     assert len(found) == len(days)
     for day, count, *results in found:
-        delays = [r["loaded_at"].replace(tzinfo=UTC).timestamp() - r["timestamp"] for r in days[day]]
+        delays = [(r["loaded_at"] - epoch).total_seconds() - r["timestamp"] for r in days[day]]
         assert count == len(delays)
         for result, fraction in zip(results, (0.5, 0.95, 0.99)):
             assert_near_quantile(result, delays, fraction, error=0.002)

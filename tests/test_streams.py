@@ -66,7 +66,7 @@ def deduplicate_sensor_topic(log, output):
     ],
     ids=["hourly", "six-hourly", "deadline", "drop alerts", "counters", "first deliveries"],
 )
-def test_a_maintained_table_ends_like_the_batch(spark, tmp_path, awkward_dir, job, table, statement):
+def test_a_kept_table_ends_like_the_batch(spark, tmp_path, awkward_dir, job, table, statement):
     kept = feed_in_pieces(spark, tmp_path, table, stored_rows(awkward_dir, table), job)
     assert_same_rows(kept.read().drop("broker_time"), run_sql(awkward_dir, statement))
 
@@ -132,8 +132,9 @@ def test_sparse_late_readings_reach_the_days_they_affect_and_no_others(spark, tm
     def vitals(cow: int, day: int, heart_rate: float) -> dict:
         return reading(cow, 24 * day + cow, heart_rate=heart_rate)
 
+    slowing = [vitals(cow, day, 90.0 - 4 * day) for cow in (1, 2) for day in (0, 3, 6, 9)]
     deliveries = [
-        ([vitals(cow, day, 90.0 - 4 * day) for cow in (1, 2) for day in (0, 3, 6, 9)], [0, 3, 6, 9]),
+        (slowing, [0, 3, 6, 9]),
         ([vitals(1, 1, 110.0)], [1, 3]),
         ([vitals(2, 2, 60.0), vitals(2, 9, 10.0), vitals(3, 12, 70.0)], [2, 3, 9, 12]),
     ]

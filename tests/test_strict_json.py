@@ -7,8 +7,6 @@ import json
 import math
 import random
 
-from pyspark.sql import functions as F
-
 from herdflow.functions import strict_json
 from herdflow.operators import messages
 from tests import awkward_tables
@@ -86,7 +84,7 @@ def test_values_keep_their_json_type_and_every_digit(spark):
         strict_json.as_text,
     )
     decoded = messages.decode(frame(spark, "sensor_messages", log), ["value"])
-    typed = decoded.select(F.col("msg_offset"), *(read(messages.member("value")) for read in readers))
+    typed = decoded.select("msg_offset", *(read(messages.member("value")) for read in readers))
     for index, *found in typed.collect():
         value = json.loads(tokens[index])
         assert found == [

@@ -18,7 +18,8 @@ def test_event_time_rounds_halves_away_from_zero(spark):
     unusable = [1e300, -1e300, float("inf"), float("nan"), None]
     seconds = small_frame(spark, zip([*nearest, *unusable]), schema_of(seconds=DOUBLE))
     found = seconds.select(times.event_time(F.col("seconds"))).toArrow().column(0).to_pylist()
-    assert found == [EPOCH + timedelta(seconds=s) for s in nearest.values()] + [None] * len(unusable)
+    expected = [EPOCH + timedelta(seconds=whole) for whole in nearest.values()]
+    assert found == expected + [None] * len(unusable)
 
 
 def test_conversions_ignore_daylight_saving_and_hold_before_1970(spark):
