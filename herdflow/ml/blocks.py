@@ -5,6 +5,7 @@ A block is one Arrow batch kept as a single binary value, so only the first pass
 every later one copies bytes.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -14,20 +15,17 @@ from pyspark.sql.types import StructType
 
 from herdflow.ml import kernels
 from herdflow.operators.layout import spread
-from herdflow.schemas import BIGINT, BINARY, schema_of
 
 Kernel = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+# A task with fewer points than this takes longer to start than to run.
+MIN_POINTS_PER_TASK = 100_000
 
-def pack(points: DataFrame, seed: int) -> DataFrame:
-    """The points as blocks. Each point gets a random ``draw`` from 0 to 1 for later sampling."""
-    with_draws = points.withColumn("draw", F.rand(seed))
-    return spread(with_draws.mapInArrow(kernels.pack, schema_of(points=BIGINT, block=BINARY)))
 
-
-def count_points(blocks: DataFrame) -> int:
-    """The number of points in all blocks."""
-    return blocks.agg(F.sum("points")).first()[0] or 0
+def pack(points: DataFrame, count: int, seed: int) -> DataFrame:
+    """That many points as blocks. Each gets a random ``draw`` from 0 to 1 for later sampling."""
+    blocks = points.withColumn("draw", F.rand(seed)).mapInArrow(kernels.pack, "block binary")
+    return spread(blocks, max_tasks=math.ceil(count / MIN_POINTS_PER_TASK))
 
 
 def scan(blocks: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:

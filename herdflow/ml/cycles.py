@@ -1,24 +1,21 @@
 """Each cow's fertility cycle, and her next fertile days.
 
-A cow in heat moves more, runs warmer and ruminates less than she usually does. A logistic model,
-learnt from the fertility checks, turns those departures into evidence of heat for every cow-day.
-Every possible cycle of a cow (a length and a phase) then collects the evidence of the days on
-which it expects a heat. Missed days and single false alarms therefore do little harm.
+A cow in heat moves more, runs warmer and ruminates less than she usually does. A linear
+discriminant, learnt from the fertility checks, turns those departures into evidence of heat for
+every cow-day. Every possible cycle of a cow (a length and a phase) then collects the evidence of
+the days on which it expects a heat. Missed days and single false alarms therefore do little harm.
 """
 
-import math
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdflow.errors import NotEnoughDataError
 from herdflow.functions.numbers import clamp
 from herdflow.operators.examples import FERTILITY_INPUTS, fertility_pairs
-from herdflow.operators.layout import cached
-from herdflow.schemas import FERTILE
+from herdflow.schemas import FERTILE, NOT_FERTILE
 
 # Cattle come into heat every 18 to 24 days, most often every 21, for about two days.
 CYCLE_DAYS = range(18, 25)
@@ -38,19 +35,45 @@ def departures(cow_days: DataFrame) -> DataFrame:
 
 def _heat_evidence(centred_days: DataFrame, checks: DataFrame) -> Column:
     """The logarithm of how much likelier a day's departures are in heat than outside it."""
+    signs = FERTILITY_INPUTS
+    covariance = F.array(*(F.array(*(F.covar_pop(a, b) for b in signs)) for a in signs))
     pairs = fertility_pairs(centred_days, checks)
-    pairs = pairs.withColumn("label", (F.col("label") == FERTILE).cast("double"))
-    assembler = VectorAssembler(inputCols=list(FERTILITY_INPUTS), outputCol="features")
-    with cached(assembler.transform(pairs).select("features", "label")) as training:
-        share = training.agg(F.avg("label")).first()[0]
-        if share in (None, 0, 1):
-            raise NotEnoughDataError("finding cycles needs both fertile and not_fertile checks")
-        model = LogisticRegression(regParam=0.01, tol=1e-3).fit(training)
-    terms = (F.col(name) * float(w) for name, w in zip(FERTILITY_INPUTS, model.coefficients))
-    evidence = sum(terms) + model.intercept - math.log(share / (1 - share))
+    moments = pairs.groupBy("label").agg(
+        F.count("*").alias("checks"),
+        F.array(*map(F.avg, signs)).alias("mean"),
+        covariance.alias("covariance"),
+    )
+    by_label = {row.label: row for row in moments.collect()}
+    if len(by_label) < 2:
+        raise NotEnoughDataError("finding cycles needs both fertile and not_fertile checks")
+    heat, calm = by_label[FERTILE], by_label[NOT_FERTILE]
+    pooled = np.average([heat.covariance, calm.covariance], 0, [heat.checks, calm.checks])
+    weights = np.linalg.pinv(pooled) @ np.subtract(heat.mean, calm.mean)
+    midpoint = float(weights @ np.add(heat.mean, calm.mean) / 2)
+    evidence = sum(F.col(sign) * weight for sign, weight in zip(signs, weights.tolist())) - midpoint
     return clamp(evidence, MAX_DAILY_EVIDENCE)
 
 
+def _support_per_cycle(days: DataFrame) -> DataFrame:
+    """Each cow's evidence per cycle, which is a length and the days to wait for the next heat."""
+    length = F.col("cycle_days")
+    # Days without evidence make every cycle appear, also one whose heats were all missed.
+    blanks = (
+        days.select("cow_id")
+        .distinct()
+        .select("cow_id", F.explode(F.lit(list(range(max(CYCLE_DAYS))))), F.lit(0.0))
+    )
+    return (
+        days.union(blanks)
+        .repartition("cow_id")
+        .withColumn("cycle_days", F.explode(F.lit(list(CYCLE_DAYS))))
+        .withColumn("day_of_heat", F.explode(F.lit(list(range(HEAT_DAYS)))))
+        .withColumn("wait", length - F.pmod(F.col("age") + F.col("day_of_heat"), length))
+        .groupBy("cow_id", "cycle_days", "wait")
+        .agg(F.sum("evidence").alias("support"))
+    )
+
+
 def forecast_cycles(centred_days: DataFrame, checks: DataFrame, today: date) -> DataFrame:
     """One row per cow, from her ``departures`` up to ``today``; they should be stored.
 
@@ -58,23 +81,12 @@ def forecast_cycles(centred_days: DataFrame, checks: DataFrame, today: date) ->
     ``confidence`` is the probability of that start, and ``cycle_days`` and ``last_heat_day``
     describe the likeliest cycle behind it. All are null for a cow that shows no sign of heat.
     """
-    age, length = F.datediff(F.lit(today), "day"), F.col("cycle_days")
+    age = F.datediff(F.lit(today), "day")
     evidence = _heat_evidence(centred_days, checks) * F.pow(0.5, age / EVIDENCE_HALF_LIFE_DAYS)
-    prior = -(((length - USUAL_CYCLE_DAYS) / CYCLE_DAYS_DEVIATION) ** 2) / 2
-    phases = [(days, wait) for days in CYCLE_DAYS for wait in range(1, days + 1)]
-    cycles = ", ".join(f"({days}, {wait})" for days, wait in phases)
-
-    # A cycle is its length and the days to wait for its next heat.
-    def if_expected(day: Column) -> Column:
-        days_into_cycle = F.pmod(-day.age - F.col("wait"), length)
-        return F.when(days_into_cycle < HEAT_DAYS, day.evidence).otherwise(0)
-
-    support = F.aggregate("days", F.lit(0.0), lambda total, day: total + if_expected(day))
+    days = centred_days.select("cow_id", age.alias("age"), evidence.alias("evidence"))
+    prior = -(((F.col("cycle_days") - USUAL_CYCLE_DAYS) / CYCLE_DAYS_DEVIATION) ** 2) / 2
     starts = (
-        centred_days.groupBy("cow_id")
-        .agg(F.collect_list(F.struct(age.alias("age"), evidence.alias("evidence"))).alias("days"))
-        .selectExpr("cow_id", "days", f"inline(array({cycles})) AS (cycle_days, wait)")
-        .withColumn("support", support)
+        _support_per_cycle(days)
         .withColumn("odds", F.exp(F.col("support") + prior))
         .groupBy("cow_id", "wait")
         .agg(

@@ -25,12 +25,12 @@ class Groups(NamedTuple):
 
 
 def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch as a single row: its number of points and its bytes."""
+    """Each batch as a single binary value."""
     for batch in batches:
         block = pa.BufferOutputStream()
         with pa.ipc.new_stream(block, batch.schema) as writer:
             writer.write_batch(batch)
-        yield pa.record_batch({"points": [len(batch)], "block": [block.getvalue().to_pybytes()]})
+        yield pa.record_batch({"block": [block.getvalue().to_pybytes()]})
 
 
 def unpack(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -107,6 +107,15 @@ class Candidate(NamedTuple):
         """The number of clusters."""
         return len(self.fit.centres)
 
+    @property
+    def model(self) -> ClusterModel:
+        """The centres as a model that can be stored."""
+        return ClusterModel(self.fit.centres)
+
+    def label(self, points: DataFrame) -> DataFrame:
+        """Assign points to the clusters, and add the model's ``silhouette_score`` to each."""
+        return self.model.assign(points).withColumn("silhouette_score", F.lit(self.silhouette))
+
 
 def _coordinates(points: DataFrame) -> DataFrame:
     return points.select(*(F.col(name).cast("double") for name in COORDINATES))
@@ -127,9 +136,9 @@ def _measure(packed: DataFrame, models: Sequence[np.ndarray]) -> list[Fit]:
     return list(map(_fit_from_totals, models, per_model))
 
 
-def refine(points: DataFrame, start: np.ndarray, iterations: int) -> Fit:
+def refine(points: DataFrame, start: Sequence[Sequence[float]], iterations: int) -> Fit:
     """Move given centres to their means a number of times. A centre without points stays."""
-    with cached(blocks.pack(_coordinates(points), SEED)) as packed:
+    with cached(blocks.pack(_coordinates(points), points.count(), SEED)) as packed:
         (fit,) = _measure(packed, [np.asarray(start, dtype=float)])
         for _ in range(iterations):
             if fit.is_at_rest:
@@ -152,11 +161,9 @@ def _seed_from(sample: DataFrame, counts: Sequence[int], seed: int) -> list[np.n
 
 
 def _start_centres(
-    points: DataFrame, packed: DataFrame, counts: Sequence[int], seed: int
+    points: DataFrame, sample: DataFrame, counts: Sequence[int], seed: int
 ) -> list[np.ndarray]:
     """Start centres for every k that is below the number of distinct points."""
-    fraction = SEEDING_SAMPLE_SIZE / max(1, blocks.count_points(packed))
-    sample = blocks.scan(packed, partial(kernels.uniform_sample, fraction), _POINT)
     starts = _seed_from(sample, counts, seed)
     if len(starts) < len(counts):
         # Nearly all points are copies, and the sample may have missed the few that differ.
@@ -190,8 +197,10 @@ def sweep(
     points: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS, seed: int = SEED
 ) -> list[Candidate]:
     """Fit and score a model for each k, skipping any k not below the number of distinct points."""
-    with cached(blocks.pack(_coordinates(points), seed)) as packed:
-        starts = _start_centres(points, packed, counts, seed)
+    total = points.count()
+    draw_sample = partial(kernels.uniform_sample, SEEDING_SAMPLE_SIZE / max(1, total))
+    with cached(blocks.pack(_coordinates(points), total, seed)) as packed:
+        starts = _start_centres(points, blocks.scan(packed, draw_sample, _POINT), counts, seed)
         if not starts:
             return []
         fits = _converge(packed, starts)

@@ -13,7 +13,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,9 +139,8 @@ TASKS = (HEALTH, MILK, FERTILITY)
 
 def _with_vectors(task: Task, rows: DataFrame) -> DataFrame:
     """Add the input vector. Single precision hides the order in which a mean was summed."""
-    rounded = {f"_{name}": clamp(F.col(name), _MAX_FLOAT).cast("float") for name in task.inputs}
-    assembler = VectorAssembler(inputCols=list(rounded), outputCol="features")
-    return assembler.transform(rows.withColumns(rounded)).drop(*rounded)
+    rounded = (clamp(F.col(name), _MAX_FLOAT).cast("float").cast("double") for name in task.inputs)
+    return rows.withColumn("features", array_to_vector(F.array(*rounded)))
 
 
 def train(task: Task, examples: DataFrame, cutoff: date | None = None) -> Model:

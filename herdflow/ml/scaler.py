@@ -18,8 +18,8 @@ from herdflow.operators.order_statistics import Summary, summarize, values_at_ra
 from herdflow.schemas import BIGINT, DOUBLE, MEASURES, STRING, schema_of
 from herdflow.sources.tables import read_parquet, small_frame, write_parquet
 
-# An approximate median's rank is off by at most 1 / accuracy of the values.
-MEDIAN_ACCURACY = 4_000
+# The share of the values by which an approximate median's rank may be off.
+MEDIAN_RANK_ERROR = 0.001
 
 _PARAMETERS = schema_of(
     feature=STRING, row_count=BIGINT, missing_count=BIGINT, median=DOUBLE, mean=DOUBLE, std=DOUBLE
@@ -72,7 +72,7 @@ class Scaler:
     @classmethod
     def fit_approximately(cls, rows: DataFrame, measures: Sequence[str] = MEASURES) -> Self:
         """Fit in a single pass, with medians of bounded rank error."""
-        summaries = summarize(rows, measures, MEDIAN_ACCURACY)
+        summaries = summarize(rows, measures, MEDIAN_RANK_ERROR)
         return cls(tuple(_scale_after_filling(m, s, s.near_median) for m, s in summaries.items()))
 
     @classmethod

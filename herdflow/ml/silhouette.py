@@ -94,7 +94,7 @@ def status_separation(features: DataFrame) -> DataFrame:
     scores = [None] * (len(found) + 1)
     if len(found) > 1:
         label = F.array_position(F.lit(statuses), F.col("health_status")) - 1
-        labelled = blocks.pack(points.select(label.alias("label"), *HOURLY_MEANS), SEED)
+        labelled = blocks.pack(points.select(label.alias("label"), *HOURLY_MEANS), sum(sizes), SEED)
         groups = kernels.Groups(np.array(centres), np.array(sizes), np.array(errors))
         (own,) = group_silhouettes(labelled, HOURLY_MEANS, [groups], PER_GROUP_SAMPLE_SIZE)
         scores = [*own.tolist(), float(np.average(own, weights=sizes))]

@@ -68,14 +68,16 @@ def population_stability(readings: DataFrame, baseline_end: date) -> DataFrame:
         return F.when(is_finite(value), sum(passed, F.lit(0))).alias(name)
 
     # The baseline is the histogram whose day is null.
-    counts = F.array(*(F.count_if(F.col("bin") == index) for index in range(PSI_BINS)))
+    in_bins = (F.when(F.col("bin") == i, F.col("count")).otherwise(0) for i in range(PSI_BINS))
     histograms = (
         readings.where(F.col("hour_ts").isNotNull())
         .select(F.when(~is_baseline, day_of("hour_ts")).alias("day"), *map(bin_of, MEASURES))
         .unpivot("day", list(MEASURES), "feature", "bin")
+        .where(F.col("bin").isNotNull())
+        .groupBy("feature", "day", "bin")
+        .count()
         .groupBy("feature", "day")
-        .agg(F.count("bin").alias("value_count"), counts.alias("counts"))
-        .where(F.col("value_count") > 0)
+        .agg(F.sum("count").alias("value_count"), F.array(*map(F.sum, in_bins)).alias("counts"))
     )
     smoothed_total = F.col("value_count") + PSI_SMOOTHING * PSI_BINS
     shares = F.transform("counts", lambda count: (count + PSI_SMOOTHING) / smoothed_total)

@@ -17,7 +17,7 @@ MAX_BROADCAST_ROWS = 500_000
 MAX_CONCURRENT_JOBS = 4
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, max_tasks: int | None = None) -> DataFrame:
     """Give every core a share of a small scan, ahead of costly per-row work.
 
     A small input has about one split per core, but its rows may all lie in one Parquet row group
@@ -27,7 +27,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or rows.rdd.getNumPartitions() >= 2 * cores:
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(min(cores, max_tasks or cores), *keys)
 
 
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

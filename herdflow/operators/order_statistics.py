@@ -10,15 +10,19 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.functions.estimates import near_quantiles
 from herdflow.functions.numbers import TOLERANCE, finite_or_null, is_finite
-from herdflow.schemas import BIGINT, DOUBLE, INT, schema_of
+from herdflow.schemas import DOUBLE, INT, schema_of
 from herdflow.sources.tables import small_frame
 
 BINS = 16_384
 
+_SPAN = schema_of(span=INT, column=INT, low=DOUBLE, high=DOUBLE, shrink=DOUBLE)
+
 
 class Summary(NamedTuple):
     """A column's finite values: how many of the rows have one, their range and their moments."""
@@ -47,13 +51,13 @@ class _Search(NamedTuple):
 
 
 def summarize(
-    rows: DataFrame, columns: Sequence[str], median_accuracy: int | None = None
+    rows: DataFrame, columns: Sequence[str], median_error: float | None = None
 ) -> dict[str, Summary]:
-    """Summarise several columns in one pass; with an accuracy, sketch their medians as well."""
+    """Summarise several columns in one pass; with a rank error, sketch their medians as well."""
     finite = rows.select(*(finite_or_null(F.col(name)).alias(name) for name in columns))
     statistics = [F.count, F.min, F.max, F.avg, F.var_pop]
-    if median_accuracy:
-        statistics.append(lambda name: F.percentile_approx(name, 0.5, median_accuracy))
+    if median_error:
+        statistics.append(lambda name: near_quantiles(F.col(name), [0.5], median_error)[0])
     total, *summaries = finite.agg(
         F.count("*"), *(F.struct(*(compute(name) for compute in statistics)) for name in columns)
     ).first()
@@ -73,39 +77,35 @@ def values_at_ranks(
         for column, (name, wanted) in enumerate(ranks.items())
     }
     while unfinished := {s for group in searches.values() for s in group if s.low < s.high}:
-        narrowed = _narrow(values, sorted(unfinished))
+        narrowed = _narrow(values, unfinished)
         searches = {name: [narrowed.get(s, s) for s in group] for name, group in searches.items()}
     return {name: [search.low for search in group] for name, group in searches.items()}
 
 
-def _narrow(values: DataFrame, searches: Sequence[_Search]) -> dict[_Search, _Search]:
-    """One histogram pass. Searches over the same span share a histogram."""
-    spark = values.sparkSession
-    spans = sorted({search[:3] for search in searches})
+def _histograms(values: DataFrame, spans: Sequence[tuple[int, float, float]]) -> pd.DataFrame:
+    """The size, lowest and highest value of the filled bins of each span, in order."""
     # Halving keeps the width of a span between huge values of opposite sign finite.
     span_rows = [
         (span, column, low, high, 0.5 if math.isinf(high - low) else 1.0)
         for span, (column, low, high) in enumerate(spans)
     ]
-    span_schema = schema_of(span=INT, column=INT, low=DOUBLE, high=DOUBLE, shrink=DOUBLE)
-    wanted_rows = [(index, spans.index(s[:3]), s.rank) for index, s in enumerate(searches)]
-    wanted_schema = schema_of(search=INT, span=INT, rank=BIGINT)
-
     value, low, high = (F.col(name) * F.col("shrink") for name in ("value", "low", "high"))
-    histogram = (
-        values.join(F.broadcast(small_frame(spark, span_rows, span_schema)), "column")
+    bins = (
+        values.join(F.broadcast(small_frame(values.sparkSession, span_rows, _SPAN)), "column")
         .where(F.col("value").between(F.col("low"), F.col("high")))
         .groupBy("span", ((value - low) / (high - low) * BINS).cast("int").alias("bin"))
         .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
     )
-    below = F.sum("size").over(Window.partitionBy("span").orderBy("bin")) - F.col("size")
-    hits = (
-        histogram.withColumn("below", below)
-        .join(F.broadcast(small_frame(spark, wanted_rows, wanted_schema)), "span")
-        .withColumn("rank", F.col("rank") - F.col("below"))
-        .where(F.col("rank").between(1, F.col("size")))
-    )
-    return {
-        searches[hit.search]: _Search(searches[hit.search].column, hit.low, hit.high, hit.rank)
-        for hit in hits.collect()
-    }
+    return bins.toArrow().to_pandas().sort_values(["span", "bin"])
+
+
+def _narrow(values: DataFrame, searches: Iterable[_Search]) -> dict[_Search, _Search]:
+    """One pass, which narrows each search to one bin. Searches over one span share a histogram."""
+    spans = sorted({search[:3] for search in searches})
+    histograms, narrowed = _histograms(values, spans), {}
+    for search in searches:
+        bins = histograms[histograms["span"] == spans.index(search[:3])]
+        passed = bins[bins["size"].cumsum() < search.rank]
+        hit, rank = bins.iloc[len(passed)], search.rank - int(passed["size"].sum())
+        narrowed[search] = _Search(search.column, float(hit["low"]), float(hit["high"]), rank)
+    return narrowed

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from herdflow.functions.numbers import finite_or_null, is_finite
 from herdflow.functions.times import event_time, from_epoch_seconds, hour_of, wire_hour_text
 from herdflow.operators.layout import broadcast_if_small
-from herdflow.schemas import DOUBLE, MEASURES, MODEL_INPUT, READING, STORED_READING
+from herdflow.schemas import DOUBLE, MEASURES, MODEL_INPUT, READING, STORED_READING, WIRE_READING
 
 # Two rows are versions of one reading if they agree on these columns exactly.
 IDENTITY = ("cow_id", "timestamp")
@@ -129,3 +129,12 @@ def as_wire_messages(readings: DataFrame, topic: str) -> DataFrame:
         .withColumn("hour_ts", wire_hour_text(F.col("hour_ts")))
         .select(F.lit(topic).alias("topic"), message.cast("binary").alias("value"))
     )
+
+
+def parse_wire_messages(outgoing: DataFrame) -> DataFrame:
+    """Such messages as text, each with the fields that a receiver finds in it."""
+    return (
+        outgoing.withColumn("message", F.col("value").cast("string"))
+        .withColumn("fields", F.from_json("message", WIRE_READING, {"mode": "FAILFAST"}))
+        .select("topic", "message", "fields.*")
+    )

@@ -5,15 +5,15 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdflow.functions.numbers import finite_or_null, is_finite
+from herdflow.functions.estimates import distinct_estimate, distinct_sketch, near_quantiles
+from herdflow.functions.numbers import is_finite
 from herdflow.functions.times import day_of, epoch_micros
+from herdflow.operators.readings import without_non_finite
 from herdflow.schemas import MEASURES
 
-# A quantile's rank is off by at most 1 / accuracy of the values.
-BAND_ACCURACY = 1_000
-DELAY_ACCURACY = 2_000
-# 2**14 registers give distinct counts a standard error of 0.8%.
-DISTINCT_LOG2_REGISTERS = 14
+# The share of the values by which a percentile's rank may be off.
+BAND_RANK_ERROR = 0.005
+DELAY_RANK_ERROR = 0.002
 TRAILING_DAYS = 7
 
 
@@ -21,8 +21,8 @@ def sensor_bands(readings: DataFrame) -> DataFrame:
     """Per day and measure: the exact count and range, and the 5th, 50th and 95th percentiles."""
 
     def band(name: str) -> Column:
-        value = finite_or_null(F.col(name))
-        percentiles = F.percentile_approx(value, [0.05, 0.5, 0.95], BAND_ACCURACY)
+        value = F.col(name)
+        percentiles = near_quantiles(value, [0.05, 0.5, 0.95], BAND_RANK_ERROR)
         return F.struct(
             F.lit(name).alias("feature"),
             F.count(value).alias("value_count"),
@@ -32,7 +32,7 @@ def sensor_bands(readings: DataFrame) -> DataFrame:
         )
 
     return (
-        readings.where(F.col("hour_ts").isNotNull())
+        without_non_finite(readings.where(F.col("hour_ts").isNotNull()))
         .groupBy(day_of("hour_ts").alias("day"))
         .agg(F.array(*map(band, MEASURES)).alias("bands"))
         .select("day", F.inline("bands"))
@@ -44,9 +44,10 @@ def load_delays(readings: DataFrame) -> DataFrame:
     """Per load day: the 50th, 95th and 99th percentiles of seconds from measuring to loading."""
     delay = epoch_micros(F.col("loaded_at")) / 1e6 - F.col("timestamp")
     names = ("p50_seconds", "p95_seconds", "p99_seconds")
-    percentiles = F.percentile_approx(delay, [0.5, 0.95, 0.99], DELAY_ACCURACY)
+    percentiles = near_quantiles(F.col("delay"), [0.5, 0.95, 0.99], DELAY_RANK_ERROR)
     return (
         readings.where(is_finite(F.col("timestamp")))
+        .withColumn("delay", delay)
         .groupBy(day_of("loaded_at").alias("load_day"))
         .agg(
             F.count("*").alias("reading_count"),
@@ -65,8 +66,8 @@ def active_counts(readings: DataFrame) -> DataFrame:
         .groupBy(day_of("hour_ts").alias("day"))
         .agg(
             F.count("*").alias("reading_count"),
-            F.hll_sketch_agg("cow_id", DISTINCT_LOG2_REGISTERS).alias("cows"),
-            F.hll_sketch_agg("sensor_id_transformed", DISTINCT_LOG2_REGISTERS).alias("sensors"),
+            distinct_sketch("cow_id").alias("cows"),
+            distinct_sketch("sensor_id_transformed").alias("sensors"),
         )
     )
 
@@ -78,9 +79,9 @@ def active_counts(readings: DataFrame) -> DataFrame:
         .groupBy(F.date_add("day", "age").alias("day"))
         .agg(
             own(F.col("reading_count")).alias("reading_count"),
-            own(F.hll_sketch_estimate("cows")).alias("cows"),
-            own(F.hll_sketch_estimate("sensors")).alias("sensors"),
-            F.hll_sketch_estimate(F.hll_union_agg("cows")).alias("cows_7d"),
+            own(distinct_estimate(F.col("cows"))).alias("cows"),
+            own(distinct_estimate(F.col("sensors"))).alias("sensors"),
+            distinct_estimate(F.hll_union_agg("cows")).alias("cows_7d"),
         )
         .where(F.col("reading_count").isNotNull())
     )

@@ -1,7 +1,6 @@
 """The unsupervised chain, handed on as NDJSON: export, scale, cluster and assign."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from herdflow.ml import kmeans
 from herdflow.ml.scaler import Scaler
@@ -16,35 +15,30 @@ def export_input(readings: DataFrame, output: str) -> None:
     write_ndjson(spread(model_input(readings)), output)
 
 
-def scale(spark: SparkSession, source: str, output: str, scaler_path: str) -> None:
-    """Fit a scaler on exported readings, store it, and write the scaled rows."""
+def scale(spark: SparkSession, source: str, output: str, scaler_path: str) -> Scaler:
+    """Fit a scaler on exported readings, write the scaled rows, and store and return the scaler."""
     with cached(read_ndjson(spark, source, MODEL_INPUT)) as rows:
         scaler = Scaler.fit(rows)
         write_ndjson(scaler.transform(rows), output)
     scaler.save(spark, scaler_path)
+    return scaler
 
 
-def cluster(spark: SparkSession, source: str, model_path: str, output: str) -> DataFrame:
-    """Cluster scaled readings with the best k, store the model and write each reading's cluster.
-
-    Returns the readings with their coordinates, ``cluster_id`` and ``silhouette_score``.
-    """
+def cluster(spark: SparkSession, source: str, model_path: str, output: str) -> kmeans.Candidate:
+    """Cluster scaled readings, write each one's cluster, and store and return the best model."""
     with cached(kmeans.as_points(read_ndjson(spark, source, MODEL_INPUT))) as points:
         chosen = kmeans.best(kmeans.sweep(points))
-        model = kmeans.ClusterModel(chosen.fit.centres)
-        model.save(spark, model_path)
-        assigned = model.assign(points).withColumn("silhouette_score", F.lit(chosen.silhouette))
-        write_ndjson(assigned.select("cow_id", "hour_ts", "cluster_id", "silhouette_score"), output)
-    return assigned.select(
-        "cow_id", "hour_ts", *kmeans.COORDINATES, "cluster_id", "silhouette_score"
-    )
+        chosen.model.save(spark, model_path)
+        labelled = chosen.label(points)
+        write_ndjson(labelled.select("cow_id", "hour_ts", "cluster_id", "silhouette_score"), output)
+    return chosen
 
 
 def fit_models(readings: DataFrame) -> tuple[Scaler, kmeans.ClusterModel]:
     """Fit the scaler and the best cluster model straight from readings."""
     scaler = Scaler.fit(readings)
     chosen = kmeans.best(kmeans.sweep(kmeans.as_points(scaler.transform(readings))))
-    return scaler, kmeans.ClusterModel(chosen.fit.centres)
+    return scaler, chosen.model
 
 
 def assign(readings: DataFrame, scaler_path: str, model_path: str, output: str) -> DataFrame:

@@ -3,24 +3,20 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from herdflow.functions.numbers import snap_to_zero
 from herdflow.functions.times import time_literal
-from herdflow.ml import kmeans, silhouette
-from herdflow.ml.cluster_profile import clusters_by_status
+from herdflow.ml import cluster_reports, kmeans, silhouette
 from herdflow.ml.scaler import Scaler
 from herdflow.operators.layout import spread
 from herdflow.plans import clustering
 from herdflow.queries.defaults import CUTOFF_TIME
 from herdflow.queries.inputs import feature_rows
-from herdflow.schemas import BIGINT, BOOLEAN, DOUBLE, FLAGS, INT, MEASURES, MODEL_INPUT, schema_of
+from herdflow.schemas import FLAGS, MEASURES, MODEL_INPUT
 from herdflow.sources.ndjson import read_ndjson, write_ndjson
 from herdflow.sources.storage import new_work_folder
-from herdflow.sources.tables import materialize, read_table, small_frame
+from herdflow.sources.tables import materialize, read_table
 
 # Resting, ordinary and restless cows: apart in activity, and average in everything else.
 ACTIVITY_CENTRES = tuple(
@@ -54,11 +50,11 @@ def export_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the readings, fill and standardise their measures, and read the scaled rows back."""
+    """The readings with their measures filled and standardised, by the job that works on NDJSON."""
     work = new_work_folder(spark, "scaling")
     clustering.export_input(read_table(spark, data_dir, "readings"), f"{work}/input")
-    clustering.scale(spark, f"{work}/input", f"{work}/scaled", f"{work}/scaler")
-    return read_ndjson(spark, f"{work}/scaled", MODEL_INPUT)
+    scaler = clustering.scale(spark, f"{work}/input", f"{work}/scaled", f"{work}/scaler")
+    return scaler.transform(_model_columns(spark, data_dir))
 
 
 def scaler_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,34 +88,18 @@ def apply_stored_scaler(
 
 def cluster_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scaled reading with its cluster, for the k from 2 to 10 with the best silhouette."""
-    work = new_work_folder(spark, "clustering")
-    write_ndjson(spread(_scaled(spark, data_dir)), f"{work}/scaled")
-    return clustering.cluster(spark, f"{work}/scaled", f"{work}/model", f"{work}/clusters")
+    scaled, work = _scaled(spark, data_dir), new_work_folder(spark, "clustering")
+    write_ndjson(spread(scaled), f"{work}/scaled")
+    chosen = clustering.cluster(spark, f"{work}/scaled", f"{work}/model", f"{work}/clusters")
+    return chosen.label(kmeans.as_points(scaled)).select(
+        "cow_id", "hour_ts", *kmeans.COORDINATES, "cluster_id", "silhouette_score"
+    )
 
 
 def kmeans_sweep_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres, inertia and silhouette for each k from 2 to 10, with the best one marked."""
     candidates = kmeans.sweep(kmeans.as_points(_scaled(spark, data_dir)))
-    rows = [
-        (
-            candidate.k,
-            int(candidate.fit.sizes.sum()),
-            candidate.fit.centres.tolist(),
-            candidate.fit.inertia,
-            candidate.silhouette,
-            candidate is kmeans.best(candidates),
-        )
-        for candidate in candidates
-    ]
-    schema = schema_of(
-        k=INT,
-        point_count=BIGINT,
-        centres=ArrayType(ArrayType(DOUBLE)),
-        inertia=DOUBLE,
-        silhouette=DOUBLE,
-        chosen=BOOLEAN,
-    )
-    return small_frame(spark, rows, schema)
+    return cluster_reports.scores_table(spark, candidates)
 
 
 def kmeans_refine_centres(
@@ -129,11 +109,8 @@ def kmeans_refine_centres(
     iterations: int = 20,
 ) -> DataFrame:
     """Given centres refined on all readings, so that retraining keeps the cluster numbers."""
-    fit = kmeans.refine(kmeans.as_points(_scaled(spark, data_dir)), np.array(start), iterations)
-    clusters = zip(fit.centres.tolist(), fit.sizes.tolist())
-    rows = [(cluster, *centre, size) for cluster, (centre, size) in enumerate(clusters)]
-    centres = small_frame(spark, rows, schema_of(kmeans.CENTRES, point_count=BIGINT))
-    return centres.withColumns({name: snap_to_zero(F.col(name)) for name in kmeans.COORDINATES})
+    fit = kmeans.refine(kmeans.as_points(_scaled(spark, data_dir)), start, iterations)
+    return cluster_reports.centres_table(spark, fit)
 
 
 def assign_fresh_readings_to_clusters(
@@ -153,7 +130,8 @@ def cluster_health_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_table(spark, data_dir, "readings")
     scaler, model = clustering.fit_models(readings)
     assigned = model.assign(kmeans.as_points(scaler.transform(readings)))
-    return clusters_by_status(assigned, feature_rows(spark, data_dir), len(model.centres))
+    features = feature_rows(spark, data_dir)
+    return cluster_reports.clusters_by_status(assigned, features, len(model.centres))
 
 
 def health_label_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,13 @@
 """Queries on the broker's log: ingestion, publishing and message audits."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from herdflow.operators import broker, message_audits, messages
+from herdflow.operators import broker, message_audits, messages, readings
 from herdflow.plans import ingest
 from herdflow.queries.inputs import sensor_stream, sensor_topic
-from herdflow.schemas import HEALTH_TOPIC, READING, REJECTED_MESSAGE, STRING, schema_of
+from herdflow.schemas import HEALTH_TOPIC, OUTGOING_MESSAGE, REJECTED_MESSAGE
 from herdflow.sources.storage import new_work_folder
-from herdflow.sources.tables import materialize, read_table, stream_table
+from herdflow.sources.tables import materialize, read_parquet, read_table, stream_table
 from herdflow.streaming.ingest import count_messages, deduplicate_topic, land_topic
 
 
@@ -51,14 +50,7 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored readings to an outbox table; each message with the fields it parses to."""
     outbox = new_work_folder(spark, "outbox")
     ingest.publish(read_table(spark, data_dir, "readings"), outbox)
-    on_the_wire = schema_of(**{**{f.name: f.dataType for f in READING}, "hour_ts": STRING})
-    return (
-        spark.read.schema("topic string, value binary")
-        .parquet(outbox)
-        .withColumn("message", F.col("value").cast("string"))
-        .withColumn("fields", F.from_json("message", on_the_wire, {"mode": "FAILFAST"}))
-        .select("topic", "message", "fields.*")
-    )
+    return readings.parse_wire_messages(read_parquet(spark, outbox, OUTGOING_MESSAGE))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ _REQUIRED_KEYS = """['temperature', 'humidity', 'timestamp', 'activity_level', '
     'sensor_id_transformed']"""
 
 _STORED_COLUMNS = """cow_id, temperature, humidity, "timestamp", hour_ts, activity_level,
-    heart_rate, rumination_minutes, location_x, location_y, milk_yield, is_ruminating, sensor_id_transformed,
-    temperature_unit, loaded_at"""
+    heart_rate, rumination_minutes, location_x, location_y, milk_yield, is_ruminating,
+    sensor_id_transformed, temperature_unit, loaded_at"""
 
 _FILES = "SELECT * FROM batch_files WHERE suffix(file_path, '.ndjson')"
 

@@ -40,7 +40,7 @@ FLAGS = ("temp_flag", "heart_rate_flag", "rumination_flag", "low_activity_flag",
 HEALTHY, AT_RISK, UNWELL = HEALTH_LABELS = ("healthy", "at-risk", "unwell")
 NOT_FERTILE, FERTILE = FERTILITY_LABELS = ("not_fertile", "fertile")
 
-# One sensor reading as it travels in messages and batch files.
+# One sensor reading. In messages and batch files its hour is text.
 READING = schema_of(
     cow_id=BIGINT,
     temperature=DOUBLE,
@@ -57,6 +57,7 @@ READING = schema_of(
     sensor_id_transformed=BIGINT,
     temperature_unit=STRING,
 )
+WIRE_READING = schema_of(**{field.name: field.dataType for field in READING} | {"hour_ts": STRING})
 STORED_READING = schema_of(READING, loaded_at=TIME)
 
 MESSAGE = schema_of(
@@ -64,6 +65,7 @@ MESSAGE = schema_of(
 )
 ACCEPTED_MESSAGE = schema_of(schema_of(partition_id=BIGINT, msg_offset=BIGINT), READING)
 REJECTED_MESSAGE = schema_of(MESSAGE, reason=STRING)
+OUTGOING_MESSAGE = schema_of(topic=STRING, value=BINARY)
 COMMIT = schema_of(
     consumer_group=STRING,
     topic=STRING,

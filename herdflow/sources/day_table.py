@@ -64,8 +64,8 @@ class DayTable:
         self._sort_by = sort_by
         self._stored = schema_of(schema, **dict.fromkeys(splits, STRING), **{PARTITION_DAY: DATE})
         self._day_folders = "/".join(f"{name}=*" for name in self._partitions)
-        self._changes = f"{path}/_changes"
-        self._journal = storage.Journal(spark, self._changes)
+        self.work_folder = f"{path}/_changes"
+        self._journal = storage.Journal(spark, self.work_folder)
 
     def scan(self) -> DataFrame:
         """All rows with their partition columns, including a change that is only staged yet."""
@@ -151,8 +151,8 @@ class DayTable:
         return self._journal.append({**note, "state": "applied", "days": days})
 
     def _revise(self, note: dict[str, Any], rows: DataFrame) -> dict[str, Any]:
-        with storage.staging_folder(self.spark, self._changes) as staged:
-            folder = f"{self._changes}/{staged}"
+        with storage.staging_folder(self.spark, self.work_folder) as staged:
+            folder = f"{self.work_folder}/{staged}"
             self._arrange(rows).write.partitionBy(*self._partitions).parquet(folder)
             days = [day.isoformat() for day in self._days_in(folder)]
             note = {**note, "state": "staged", "folder": staged, "days": days}
@@ -165,7 +165,7 @@ class DayTable:
         return self._journal.append({**note, "state": "applied"})
 
     def _staged_rows(self, note: dict[str, Any]) -> DataFrame:
-        return read_parquet(self.spark, f"{self._changes}/{note['folder']}", self._stored)
+        return read_parquet(self.spark, f"{self.work_folder}/{note['folder']}", self._stored)
 
     def _days_in(self, root: str) -> list[date]:
         return sorted(set(map(_day_of_folder, storage.find(self.spark, root, self._day_folders))))

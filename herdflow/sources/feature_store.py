@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from herdflow.operators import aggregates, health
 from herdflow.schemas import BIGINT, BOOLEAN, DOUBLE, FEATURES, FLAGS, STRING, TIME, schema_of
+from herdflow.sources import storage
 from herdflow.sources.day_table import (
     PARTITION_DAY,
     DayTable,
@@ -16,6 +17,7 @@ from herdflow.sources.day_table import (
     on_days,
     partition_day,
 )
+from herdflow.sources.tables import write_parquet
 
 # Next to its features, a row keeps what later changes need: the counts behind its means, whether
 # it is its cow's last hour of the day, and the changes that inserted it and last altered it.
@@ -51,15 +53,14 @@ class FeatureStore:
         """Add readings as one named change, exactly once, and return the rewritten days."""
         new_hours = aggregates.hourly(readings)
         stamped = new_hours.withColumns({"inserted_by": F.lit(change), "updated_by": F.lit(change)})
-        try:
+        with storage.staging_folder(self.table.spark, self.table.work_folder) as name:
+            staged = f"{self.table.work_folder}/{name}"
             return self.table.apply(
                 change,
                 create=lambda: _assess(stamped, aggregates.count_hours(readings)),
-                revise=lambda: self._revised_days(change, new_hours.persist()),
+                revise=lambda: self._revised_days(change, write_parquet(new_hours, staged)),
                 **facts,
             )
-        finally:
-            new_hours.unpersist()
 
     def _revised_days(self, change: str, new_hours: DataFrame) -> DataFrame:
         stored = self.table.scan().withColumnRenamed("feature_hour", "hour_ts")

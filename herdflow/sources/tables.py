@@ -21,6 +21,7 @@ FILE_STREAM_OPTIONS = {
     # Otherwise a file that is a week older than the newest one would be skipped.
     "maxFileAge": "36500d",
 }
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -97,7 +98,8 @@ class AppendTable:
 
     def write_load(self, load: str, rows: DataFrame) -> None:
         """Store the rows of one load."""
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/load={load}")
+        writer = rows.select(*self.schema.names).write.option(_MARK_SUCCESS, "true")
+        writer.mode("overwrite").parquet(f"{self.path}/load={load}")
 
     def loads(self) -> list[str]:
         """The names of the loads that have been stored completely."""

@@ -9,10 +9,11 @@ from herdflow import commands
 from herdflow.cli import build_parser, main
 from herdflow.plans.features import feature_table
 from herdflow.plans.predictions import stored_predictions
-from herdflow.queries import features_sql, predictions_sql
+from herdflow.queries import clustering_sql, features_sql, predictions_sql
 from herdflow.queries.defaults import FLOW_DAY
 from herdflow.schemas import MODEL_INPUT
 from herdflow.sources.day_table import DayTable
+from herdflow.sources.ndjson import read_ndjson
 from herdflow.sources.tables import AppendTable
 from tests.helpers import (
     add_part,
@@ -61,12 +62,14 @@ def test_from_the_topic_to_the_feature_table(spark, run, awkward_dir, tmp_path,
     assert_same_rows(feature_table(spark, f"{tmp_path}/features").read(), expected)
 
 
-def test_from_readings_to_clusters(run, awkward_dir, tmp_path):
+def test_from_readings_to_clusters(spark, run, awkward_dir, tmp_path):
     readings, count = f"{awkward_dir}/readings.parquet", len(stored_rows(awkward_dir, "readings"))
     scaler, model, output = tmp_path / "scaler", tmp_path / "model", tmp_path / "clusters"
     run("export-input", readings=readings, output=tmp_path / "input")
     assert list(map(list, records_in(tmp_path / "input"))) == [MODEL_INPUT.names] * count
     run("scale", data=tmp_path / "input", scaler=scaler, output=tmp_path / "scaled")
+    scaled = read_ndjson(spark, f"{tmp_path}/scaled", MODEL_INPUT)
+    assert_same_rows(scaled, run_sql(awkward_dir, clustering_sql.SCALE_FEATURES))
     run("cluster", data=tmp_path / "scaled", model=model, output=output)
     clustered = records_in(output)
     assert list(clustered[0]) == ["cow_id", "hour_ts", "cluster_id", "silhouette_score"]

@@ -101,4 +101,5 @@ def test_a_stream_of_a_missing_table_fails(spark, tmp_path):
 def test_work_folders_lie_in_the_shared_checkpoint_folder(spark):
     folders = {storage.new_work_folder(spark, "job") for _ in range(2)}
     assert len(folders) == 2
-    assert all(folder.startswith(spark.conf.get("spark.checkpoint.dir")) for folder in folders)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert all(folder.startswith(root) for folder in folders)

@@ -1,5 +1,6 @@
 """Every query that SQL can state returns the same columns, types and rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -7,18 +8,36 @@ import pytest
 from herdflow.queries.catalog import QUERIES
 from tests.helpers import assert_same_rows, run_sql
 
-CASES = [
-    pytest.param(query, statement, id=name)
+STATEMENTS = {
+    name: statement
     for name, query in QUERIES.items()
     if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
-]
+}
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_query_matches_sql(spark, request, tables, query, statement):
-    data_dir = request.getfixturevalue(tables)
-    actual, expected = query(spark, data_dir).toArrow(), run_sql(data_dir, statement)
+@pytest.fixture(scope="module")
+def data_dirs(sample_dir, awkward_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir}
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, data_dirs):
+    """The selected cases' results. Small jobs leave most cores idle, so several run at a time."""
+
+    def run(name: str, tables: str):
+        return QUERIES[name](spark, data_dirs[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_sql(results, data_dirs, name, tables):
+    expected = run_sql(data_dirs[tables], STATEMENTS[name])
+    actual = results.pop((name, tables)).result()
     assert expected.num_rows
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types

@@ -46,6 +46,7 @@ def test_a_measure_without_values_cannot_be_scaled(spark):
     rows = columns(spark, x=[1.0, 2.0], silent=[None, math.nan])
     scaler = Scaler.fit(rows, rows.columns)
     assert scaler.scales[1] == ("silent", 2, 2, None, None, None)
+    assert Scaler.fit_approximately(rows, rows.columns).scales[1] == scaler.scales[1]
     with pytest.raises(NotEnoughDataError, match="silent"):
         scaler.transform(rows)
 

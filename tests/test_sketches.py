@@ -10,6 +10,7 @@ import pytest
 from herdflow.operators import sketches
 from herdflow.queries import readings as queries
 from herdflow.schemas import MEASURES
+from herdflow.sources.tables import read_table
 from tests import awkward_tables
 from tests.helpers import add_part, assert_near_quantile, frame, matrix, reading
 
@@ -92,6 +93,14 @@ def test_active_cows(spark, herd, herd_dir):
         assert cows_7d == distinct(week, "cow_id")
 
 
+def test_repeating_and_reordering_rows_changes_no_distinct_count(spark, herd_dir):
+    def estimates(readings) -> list:
+        return sorted(sketches.active_counts(readings).drop("reading_count").collect())
+
+    readings = read_table(spark, herd_dir, "readings")
+    assert estimates(readings.coalesce(1)) == estimates(readings.union(readings).repartition(5))
+
+
 def test_flooding_sensors(spark, herd, herd_dir):
     counts = Counter(row["sensor_id_transformed"] for row in herd)
     del counts[None]
@@ -104,7 +113,8 @@ def test_flooding_sensors(spark, herd, herd_dir):
         assert total_readings == total
 
 
-def test_readings_without_ids_count_no_cows_and_no_sensors(spark):
-    readings = frame(spark, "readings", [reading(None)])
+def test_absent_ids_and_measures_are_left_out(spark):
+    readings = frame(spark, "readings", [reading(None, humidity=None)])
+    assert "humidity" not in [band.feature for band in sketches.sensor_bands(readings).collect()]
     assert sketches.flooding_sensors(readings, 0.01).isEmpty()
     assert sketches.active_counts(readings).first()[1:] == (1, 0, 0, 0)
