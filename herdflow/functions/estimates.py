@@ -1,4 +1,8 @@
-"""Estimates from mergeable sketches, whose size doesn't depend on the number of rows."""
+"""Mergeable sketches, whose size doesn't depend on the number of rows.
+
+Every task makes a sketch of its own, and a single aggregation would send all of them to one task.
+They are therefore merged in two steps: within a ``lane`` of tasks first, and then across lanes.
+"""
 
 import math
 from collections.abc import Sequence
@@ -6,32 +10,55 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LANES = 256
 # A KLL sketch of size k misses a rank by under 3 / k of the values, 99 times in 100. Sketches are
 # made this many times more accurate than asked for, so that they practically never miss.
 _KLL_ERROR, _MARGIN = 3, 5
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _LOG2_REGISTERS = 14
+# A frequent-items sketch miscounts by at most 3.5 / capacity of the rows.
+_FREQUENCY_ERROR = 3.5
 
 
-def near_quantiles(value: Column, fractions: Sequence[float], rank_error: float) -> Column:
-    """Aggregates to values that occur, whose ranks are within the error of the fractions.
+def lane() -> Column:
+    """The grouping key of the first step."""
+    return (F.spark_partition_id() % _LANES).alias("lane")
 
-    The result is an array, or null for a group without values.
-    """
-    sketch = F.kll_sketch_agg_double(value, math.ceil(_KLL_ERROR * _MARGIN / rank_error))
-    quantiles = F.kll_sketch_get_quantile_double(sketch, F.lit(list(fractions)))
-    return F.when(F.count(value) > 0, quantiles)
+
+def quantile_sketch(values: str, rank_error: float) -> Column:
+    """Aggregates numbers to a sketch whose ranks are off by at most that share of them."""
+    return F.kll_sketch_agg_double(values, math.ceil(_KLL_ERROR * _MARGIN / rank_error))
+
+
+def merged_quantiles(sketches: str | Column, fractions: Sequence[float]) -> Column:
+    """Aggregates such sketches to an array of values that occur; null if there are no values."""
+    merged = F.kll_merge_agg_double(sketches)
+    quantiles = F.kll_sketch_get_quantile_double(merged, F.lit(list(fractions)))
+    return F.when(F.kll_sketch_get_n_double(merged) > 0, quantiles)
 
 
 def distinct_sketch(ids: str) -> Column:
-    """Aggregates ids to a sketch, which ``hll_union_agg`` can merge with others."""
+    """Aggregates ids to a sketch of their set."""
     return F.hll_sketch_agg(ids, _LOG2_REGISTERS)
 
 
-def distinct_estimate(sketch: Column) -> Column:
-    """The number of different ids in a sketch.
+def merged_distinct_count(sketches: Column) -> Column:
+    """Aggregates such sketches to the number of different ids.
 
-    Until a sketch has been merged, its estimate depends on the order in which the ids came. Merging
-    it with itself leaves an estimate that depends on the set of ids alone.
+    The estimate of a lone sketch depends on the order in which its ids came. Merged with itself,
+    it depends on the set of ids alone.
     """
-    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
+
+def frequency_sketch(ids: str, count_error: float) -> Column:
+    """Aggregates ids to a sketch whose counts are off by at most that share of the rows."""
+    capacity = math.ceil(_FREQUENCY_ERROR / count_error)
+    return F.call_function("approx_top_k_accumulate", F.col(ids), F.lit(capacity))
+
+
+def merged_most_frequent(sketches: str, count: int) -> Column:
+    """Aggregates such sketches to an array of the most frequent ids with their counts."""
+    merged = F.call_function("approx_top_k_combine", F.col(sketches))
+    return F.call_function("approx_top_k_estimate", merged, F.lit(count))

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from herdflow.errors import NotEnoughDataError
 from herdflow.functions.numbers import finite_or_null, snap_to_zero
-from herdflow.operators.order_statistics import Summary, summarize, values_at_ranks
+from herdflow.operators.order_statistics import (
+    Summary,
+    summarize,
+    summarize_with_medians,
+    values_at_ranks,
+)
 from herdflow.schemas import BIGINT, DOUBLE, MEASURES, STRING, schema_of
 from herdflow.sources.tables import read_parquet, small_frame, write_parquet
 
@@ -72,8 +77,8 @@ class Scaler:
     @classmethod
     def fit_approximately(cls, rows: DataFrame, measures: Sequence[str] = MEASURES) -> Self:
         """Fit in a single pass, with medians of bounded rank error."""
-        summaries = summarize(rows, measures, MEDIAN_RANK_ERROR)
-        return cls(tuple(_scale_after_filling(m, s, s.near_median) for m, s in summaries.items()))
+        found = summarize_with_medians(rows, measures, MEDIAN_RANK_ERROR)
+        return cls(tuple(_scale_after_filling(name, *found[name]) for name in measures))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

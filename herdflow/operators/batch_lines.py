@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from herdflow.operators.layout import spread, with_computed_once
 from herdflow.operators.messages import member, reading_field, with_json
-from herdflow.operators.readings import IDENTITY, has_identity
+from herdflow.operators.readings import IDENTITY, has_identity, identities_among
 from herdflow.schemas import BATCH_SUFFIX, READING
 
 # The keys that every line of a valid batch file has, in the order in which they are reported.
@@ -123,22 +123,28 @@ def is_readable() -> Column:
     return F.col("reason").isNull()
 
 
-def reconcile(files: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per file: its lines that are unreadable, lack an identity, are stored already or pending."""
-    # Repeats of a reading within a file are counted before the join, so none can overload a task.
-    identities = (
+def count_identities(files: DataFrame) -> DataFrame:
+    """Per file and identity, null ones too: the number of lines, and of objects among them."""
+    return (
         type_lines(files, IDENTITY, keep_empty_files=True)
         .groupBy("file_path", *IDENTITY)
         .agg(F.count("line_no").alias("lines"), F.count_if(is_readable()).alias("objects"))
     )
-    stored = readings.select(*IDENTITY, F.lit(True).alias("is_stored")).distinct()
+
+
+def reconcile(identities: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per file: its lines that are unreadable, lack an identity, are stored already or pending.
+
+    The counted identities are read several times, so they should be stored.
+    """
+    stored = identities_among(readings, identities, identities.count())
     is_stored = F.col("is_stored").isNotNull()
 
     def objects_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("objects")).otherwise(0))
 
     return (
-        identities.join(stored, list(IDENTITY), "left")
+        identities.join(stored.withColumn("is_stored", F.lit(True)), list(IDENTITY), "left")
         .groupBy("file_path")
         .agg(
             F.sum("lines").alias("line_count"),

@@ -10,11 +10,12 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdflow.functions.estimates import near_quantiles
+from herdflow.functions import estimates
 from herdflow.functions.numbers import TOLERANCE, finite_or_null, is_finite
 from herdflow.schemas import DOUBLE, INT, schema_of
 from herdflow.sources.tables import small_frame
@@ -33,7 +34,6 @@ class Summary(NamedTuple):
     high: float | None
     mean: float | None
     variance: float | None
-    near_median: float | None = None
 
     @property
     def varies(self) -> bool:
@@ -50,18 +50,49 @@ class _Search(NamedTuple):
     rank: int
 
 
-def summarize(
-    rows: DataFrame, columns: Sequence[str], median_error: float | None = None
-) -> dict[str, Summary]:
-    """Summarise several columns in one pass; with a rank error, sketch their medians as well."""
-    finite = rows.select(*(finite_or_null(F.col(name)).alias(name) for name in columns))
-    statistics = [F.count, F.min, F.max, F.avg, F.var_pop]
-    if median_error:
-        statistics.append(lambda name: near_quantiles(F.col(name), [0.5], median_error)[0])
-    total, *summaries = finite.agg(
-        F.count("*"), *(F.struct(*(compute(name) for compute in statistics)) for name in columns)
-    ).first()
-    return {name: Summary(total, *summary) for name, summary in zip(columns, summaries)}
+def _finite(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.select(*(finite_or_null(F.col(name)).alias(name) for name in columns))
+
+
+def _summary(name: str) -> Column:
+    statistics = (F.count, F.min, F.max, F.avg, F.var_pop)
+    return F.struct(F.count("*"), *(compute(name) for compute in statistics))
+
+
+def summarize(rows: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:
+    """Summarise several columns in one pass."""
+    summaries = _finite(rows, columns).agg(*map(_summary, columns)).first()
+    return {name: Summary(*summary) for name, summary in zip(columns, summaries)}
+
+
+def summarize_with_medians(
+    rows: DataFrame, columns: Sequence[str], rank_error: float
+) -> dict[str, tuple[Summary, float | None]]:
+    """Summarise several columns, and sketch their medians in the same pass."""
+
+    def in_lane(name: str) -> Column:
+        sketch = estimates.quantile_sketch(name, rank_error)
+        return F.struct(_summary(name).alias("summary"), sketch.alias("sketch")).alias(name)
+
+    def overall(name: str) -> Column:
+        median = estimates.merged_quantiles(F.col(name).sketch, [0.5])[0]
+        return F.struct(F.collect_list(F.col(name).summary), median)
+
+    lanes = _finite(rows, columns).groupBy(estimates.lane()).agg(*map(in_lane, columns))
+    return {
+        name: (_pooled([Summary(*part) for part in parts]), median)
+        for name, (parts, median) in zip(columns, lanes.agg(*map(overall, columns)).first())
+    }
+
+
+def _pooled(parts: Sequence[Summary]) -> Summary:
+    rows, filled = sum(part.rows for part in parts), [part for part in parts if part.count]
+    if not filled:
+        return Summary(rows, 0, None, None, None, None)
+    _, counts, lows, highs, means, variances = zip(*filled)
+    mean = float(np.average(means, weights=counts))
+    variance = float(np.average(variances + np.subtract(means, mean) ** 2, weights=counts))
+    return Summary(rows, sum(counts), min(lows), max(highs), mean, variance)
 
 
 def values_at_ranks(

@@ -97,6 +97,17 @@ def last_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def identities_among(stored: DataFrame, delivered: DataFrame, size: int) -> DataFrame:
+    """Those identities of ``size`` delivered rows that are stored already, each once.
+
+    A small delivery is looked up during the scan. Otherwise the copies of a stored reading are
+    folded before they are shuffled.
+    """
+    identities = broadcast_if_small(delivered.select(*IDENTITY), at_most=size)
+    known = stored.select(*IDENTITY).distinct().join(identities, list(IDENTITY), "left_semi")
+    return broadcast_if_small(known, at_most=size)
+
+
 def replace_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Upsert readings that are unique by identity. Each replaces all stored rows of its identity.
 
@@ -104,11 +115,9 @@ def replace_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     rows are read several times, so they should be stored. A small delivery moves no stored row.
     """
     key, size = list(IDENTITY), delivered.count()
-    identities = broadcast_if_small(delivered.select(*key), at_most=size)
-    known = stored.join(identities, key, "left_semi").select(*key).distinct()
-    known = broadcast_if_small(known.withColumn("origin", F.lit("updated")), at_most=size)
+    known = identities_among(stored, delivered, size).withColumn("origin", F.lit("updated"))
     arrivals = delivered.join(known, key, "left").fillna({"origin": "inserted"})
-    kept = stored.join(identities, key, "left_anti")
+    kept = stored.join(broadcast_if_small(delivered.select(*key), at_most=size), key, "left_anti")
     return kept.unionByName(arrivals).select(*stored.columns)
 
 

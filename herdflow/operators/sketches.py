@@ -5,83 +5,90 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdflow.functions.estimates import distinct_estimate, distinct_sketch, near_quantiles
+from herdflow.functions import estimates
 from herdflow.functions.numbers import is_finite
 from herdflow.functions.times import day_of, epoch_micros
 from herdflow.operators.readings import without_non_finite
 from herdflow.schemas import MEASURES
 
+BANDS = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+DELAYS = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 # The share of the values by which a percentile's rank may be off.
 BAND_RANK_ERROR = 0.005
 DELAY_RANK_ERROR = 0.002
 TRAILING_DAYS = 7
 
 
+def _percentiles(fractions: dict[str, float]) -> list[Column]:
+    quantiles = estimates.merged_quantiles("sketch", list(fractions.values()))
+    return [quantiles[index].alias(name) for index, name in enumerate(fractions)]
+
+
 def sensor_bands(readings: DataFrame) -> DataFrame:
     """Per day and measure: the exact count and range, and the 5th, 50th and 95th percentiles."""
 
-    def band(name: str) -> Column:
-        value = F.col(name)
-        percentiles = near_quantiles(value, [0.05, 0.5, 0.95], BAND_RANK_ERROR)
+    def summary(name: str) -> Column:
         return F.struct(
             F.lit(name).alias("feature"),
-            F.count(value).alias("value_count"),
-            F.min(value).alias("min_value"),
-            *(percentiles[index].alias(p) for index, p in enumerate(("p05", "p50", "p95"))),
-            F.max(value).alias("max_value"),
+            F.count(name).alias("count"),
+            F.min(name).alias("low"),
+            F.max(name).alias("high"),
+            estimates.quantile_sketch(name, BAND_RANK_ERROR).alias("sketch"),
         )
 
     return (
         without_non_finite(readings.where(F.col("hour_ts").isNotNull()))
-        .groupBy(day_of("hour_ts").alias("day"))
-        .agg(F.array(*map(band, MEASURES)).alias("bands"))
-        .select("day", F.inline("bands"))
-        .where(F.col("value_count") > 0)
+        .groupBy(day_of("hour_ts").alias("day"), estimates.lane())
+        .agg(F.array(*map(summary, MEASURES)).alias("summaries"))
+        .select("day", F.inline("summaries"))
+        .where(F.col("count") > 0)
+        .groupBy("day", "feature")
+        .agg(
+            F.sum("count").alias("value_count"),
+            F.min("low").alias("min_value"),
+            *_percentiles(BANDS),
+            F.max("high").alias("max_value"),
+        )
     )
 
 
 def load_delays(readings: DataFrame) -> DataFrame:
     """Per load day: the 50th, 95th and 99th percentiles of seconds from measuring to loading."""
-    delay = epoch_micros(F.col("loaded_at")) / 1e6 - F.col("timestamp")
-    names = ("p50_seconds", "p95_seconds", "p99_seconds")
-    percentiles = near_quantiles(F.col("delay"), [0.5, 0.95, 0.99], DELAY_RANK_ERROR)
+    sketch = estimates.quantile_sketch("delay", DELAY_RANK_ERROR)
     return (
         readings.where(is_finite(F.col("timestamp")))
-        .withColumn("delay", delay)
-        .groupBy(day_of("loaded_at").alias("load_day"))
-        .agg(
-            F.count("*").alias("reading_count"),
-            *(percentiles[index].alias(name) for index, name in enumerate(names)),
-        )
+        .withColumn("delay", epoch_micros(F.col("loaded_at")) / 1e6 - F.col("timestamp"))
+        .groupBy(day_of("loaded_at").alias("load_day"), estimates.lane())
+        .agg(F.count("*").alias("count"), sketch.alias("sketch"))
+        .groupBy("load_day")
+        .agg(F.sum("count").alias("reading_count"), *_percentiles(DELAYS))
     )
 
 
 def active_counts(readings: DataFrame) -> DataFrame:
     """Per day: the readings, the distinct cows and sensors, and the distinct cows of the last week.
 
-    Each day's sketch is handed to the following days and merged there, so the table is read once.
+    Each day's sketches are handed to the following days as well, so the table is read once.
     """
-    days = (
-        readings.where(F.col("hour_ts").isNotNull())
-        .groupBy(day_of("hour_ts").alias("day"))
-        .agg(
-            F.count("*").alias("reading_count"),
-            distinct_sketch("cow_id").alias("cows"),
-            distinct_sketch("sensor_id_transformed").alias("sensors"),
-        )
-    )
 
-    def own(value: Column) -> Column:
-        return F.max(F.when(F.col("age") == 0, value))
+    def own(column: str) -> Column:
+        return F.when(F.col("age") == 0, F.col(column))
 
     return (
-        days.withColumn("age", F.explode(F.lit(list(range(TRAILING_DAYS)))))
+        readings.where(F.col("hour_ts").isNotNull())
+        .groupBy(day_of("hour_ts").alias("day"), estimates.lane())
+        .agg(
+            F.count("*").alias("count"),
+            estimates.distinct_sketch("cow_id").alias("cows"),
+            estimates.distinct_sketch("sensor_id_transformed").alias("sensors"),
+        )
+        .withColumn("age", F.explode(F.lit(list(range(TRAILING_DAYS)))))
         .groupBy(F.date_add("day", "age").alias("day"))
         .agg(
-            own(F.col("reading_count")).alias("reading_count"),
-            own(distinct_estimate(F.col("cows"))).alias("cows"),
-            own(distinct_estimate(F.col("sensors"))).alias("sensors"),
-            distinct_estimate(F.hll_union_agg("cows")).alias("cows_7d"),
+            F.sum(own("count")).alias("reading_count"),
+            estimates.merged_distinct_count(own("cows")).alias("cows"),
+            estimates.merged_distinct_count(own("sensors")).alias("sensors"),
+            estimates.merged_distinct_count(F.col("cows")).alias("cows_7d"),
         )
         .where(F.col("reading_count").isNotNull())
     )
@@ -90,22 +97,19 @@ def active_counts(readings: DataFrame) -> DataFrame:
 def flooding_sensors(readings: DataFrame, min_share: float) -> DataFrame:
     """The sensors with at least ``min_share`` of the readings, and none below nine tenths of that.
 
-    The frequent-items sketch miscounts by at most 3.5 / capacity of the readings. The capacity
-    keeps that within half of the margin, and the cut lies in the margin's middle.
+    The counts are off by at most half of that margin, and the cut lies in the margin's middle.
     """
-    half_margin = min_share / 20
+    sensor, half_margin = "sensor_id_transformed", min_share / 20
     cut = min_share - half_margin
-    top = F.call_function(
-        "approx_top_k",
-        F.col("sensor_id_transformed"),
-        F.lit(math.ceil(1 / (cut - half_margin))),
-        F.lit(math.ceil(3.5 / half_margin)),
-    )
+    sketch = estimates.frequency_sketch(sensor, half_margin)
+    top = estimates.merged_most_frequent("sketch", math.ceil(1 / (cut - half_margin)))
     return (
-        readings.where(F.col("sensor_id_transformed").isNotNull())
-        .agg(top.alias("top"), F.count("*").alias("total_readings"))
-        .select(
-            F.inline("top").alias("sensor_id_transformed", "estimated_readings"), "total_readings"
-        )
+        readings.where(F.col(sensor).isNotNull())
+        .groupBy(estimates.lane())
+        .agg(F.count("*").alias("count"), sketch.alias("sketch"))
+        # With a grouping key, an empty table gives no row rather than a merge of no sketches.
+        .groupBy(F.lit("herd"))
+        .agg(top.alias("top"), F.sum("count").alias("total_readings"))
+        .select(F.inline("top").alias(sensor, "estimated_readings"), "total_readings")
         .where(F.col("estimated_readings") >= F.col("total_readings") * cut)
     )

@@ -1,8 +1,8 @@
 """The chain from the topic to features and predictions.
 
-Up to the features, each stage takes in only what is new to it, so a day's run costs in proportion
-to that day's messages. The models replace their own output. The flow can therefore be stopped
-anywhere and started again with the same arguments.
+Up to the features, each stage takes in only what is new to it, so no reading is processed twice.
+The models replace their own output. The flow can therefore be stopped anywhere and started again
+with the same arguments.
 """
 
 from datetime import date

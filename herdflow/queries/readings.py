@@ -6,7 +6,7 @@ from herdflow.operators import batch_lines, reading_quality, readings, sensor_au
 from herdflow.plans.readings import deduplicate, merge_delivery
 from herdflow.schemas import MEASURES
 from herdflow.sources.storage import new_work_folder
-from herdflow.sources.tables import read_table, stream_table
+from herdflow.sources.tables import materialize, read_table, stream_table
 from herdflow.streaming.ingest import load_files
 
 
@@ -36,7 +36,8 @@ def merge_batches_into_readings(spark: SparkSession, data_dir: str) -> DataFrame
 def reconcile_batches_with_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch file, how many lines are stored already, still pending or unusable."""
     files = read_table(spark, data_dir, "batch_files")
-    return batch_lines.reconcile(files, read_table(spark, data_dir, "readings"))
+    identities = materialize(batch_lines.count_identities(files), "identities")
+    return batch_lines.reconcile(identities, read_table(spark, data_dir, "readings"))
 
 
 def complete_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from herdflow.operators.layout import cached
 from herdflow.schemas import DATE, STRING, schema_of
 from herdflow.sources import storage
-from herdflow.sources.tables import read_if_present, read_parquet, replacing
+from herdflow.sources.tables import read_if_present, read_parquet, replacing, small_frame
 
 PARTITION_DAY = "partition_day"
 # Times from faulty clocks share the two outermost partitions. That keeps them from scattering
@@ -67,17 +67,19 @@ class DayTable:
         self.work_folder = f"{path}/_changes"
         self._journal = storage.Journal(spark, self.work_folder)
 
-    def scan(self) -> DataFrame:
-        """All rows with their partition columns, including a change that is only staged yet."""
-        stored, note = read_if_present(self.spark, self.path, self._stored), self._journal.latest()
-        if note.get("state") != "staged":
-            return stored
-        return stored.where(~on_days(_days_noted(note))).unionByName(self._staged_rows(note))
+    def scan(self, days: Sequence[date] | None = None) -> DataFrame:
+        """Rows with their partition columns, including a change that is only staged yet.
+
+        With ``days``, the files of other days are not even listed.
+        """
+        rows, note = self._stored_rows(days), self._journal.latest()
+        if note.get("state") == "staged":
+            rows = rows.where(~on_days(_days_noted(note))).unionByName(self._staged_rows(note))
+        return rows if days is None else rows.where(on_days(days))
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The rows of the whole table, or of some days."""
-        rows = self.scan() if days is None else self.scan().where(on_days(days))
-        return rows.drop(*self._partitions)
+        return self.scan(days).select(*self.schema.names)
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days of this table that some rows belong to."""
@@ -98,8 +100,7 @@ class DayTable:
 
         The rows must not come from this table; repeating the call then repairs a stop midway.
         """
-        folders = storage.find(self.spark, self.path, self._day_folders) if days else []
-        due = [folder for folder in folders if _day_of_folder(folder) in days]
+        due = self._folders_of(days)
         if not due:
             self._write_days(self._arrange(rows))
             return
@@ -164,6 +165,18 @@ class DayTable:
         self._write_days(self._sorted(self._staged_rows(note)))
         return self._journal.append({**note, "state": "applied"})
 
+    def _stored_rows(self, days: Sequence[date] | None) -> DataFrame:
+        if days is None:
+            return read_if_present(self.spark, self.path, self._stored)
+        if folders := self._folders_of(days):
+            reader = self.spark.read.schema(self._stored).option("basePath", self.path)
+            return reader.parquet(*folders)
+        return small_frame(self.spark, [], self._stored)
+
+    def _folders_of(self, days: Sequence[date]) -> list[str]:
+        pattern = f"{self._day_folders.removesuffix('*')}{{{','.join(map(str, days))}}}"
+        return storage.find(self.spark, self.path, pattern) if days else []
+
     def _staged_rows(self, note: dict[str, Any]) -> DataFrame:
         return read_parquet(self.spark, f"{self.work_folder}/{note['folder']}", self._stored)
 

@@ -67,7 +67,7 @@ class FeatureStore:
         days = _affected_days(stored, new_hours)
         pieces = (
             stored.where(on_days(days))
-            .unionByName(_hours_leading_into(stored, days))
+            .unionByName(_hours_leading_into(stored, days), allowMissingColumns=True)
             .withColumns({"old_flags": _flag_bits(), "is_context": ~on_days(days)})
             .unionByName(new_hours, allowMissingColumns=True)
         )
@@ -117,10 +117,12 @@ def _affected_days(stored: DataFrame, new_hours: DataFrame) -> list[date]:
 
 
 def _hours_leading_into(stored: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Each cow's last stored hour before each stretch of the given days."""
+    """The vitals of each cow's last stored hour before each stretch of the given days."""
     day = F.col(PARTITION_DAY)
     earlier = F.col("closes_day") & ~on_days(days) & (day < F.lit(max(days, default=date.min)))
     stretch = F.size(F.filter(F.lit(list(days)).cast("array<date>"), lambda other: other < day))
     newest_first = Window.partitionBy("cow_id", stretch).orderBy(F.desc("hour_ts"))
     ranked = stored.where(earlier).withColumn("recency", F.row_number().over(newest_first))
-    return ranked.where(F.col("recency") == 1).drop("recency")
+    return ranked.where(F.col("recency") == 1).select(
+        "cow_id", "hour_ts", "avg_heart_rate", "avg_rumination_minutes", "records_count", day
+    )

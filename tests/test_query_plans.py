@@ -7,6 +7,7 @@ import pytest
 from herdflow.operators import health, layout
 from herdflow.queries.catalog import QUERIES
 from herdflow.queries.features_sql import HEALTH_FEATURES
+from herdflow.queries.readings_sql import RECONCILE_BATCHES_WITH_READINGS
 from herdflow.sources.tables import read_table
 from tests.helpers import assert_same_rows, run_sql
 
@@ -61,6 +62,12 @@ def test_readings_are_pruned_filtered_and_combined_before_the_shuffle(spark, sam
     assert plan.index("partial_avg") < plan.index("hashpartitioning")
 
 
+def test_a_small_delivery_is_looked_up_before_any_shuffle(spark, sample_dir, plan_of):
+    plan = plan_of(QUERIES["reconcile_batches_with_readings"](spark, sample_dir))
+    operators = plan.partition("\n\n")[0]
+    assert not re.search(r"\bExchange", operators[operators.index("BroadcastHashJoin LeftSemi") :])
+
+
 def test_the_watchlist_is_cut_before_its_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 20, Partial" in plan_of(QUERIES["daily_watchlist"](spark, sample_dir))
 
@@ -77,3 +84,10 @@ def test_an_oversized_benchmark_is_not_broadcast(spark, awkward_dir, plan_of, mo
     features = health.features(read_table(spark, awkward_dir, "readings"))
     assert "Broadcast" not in plan_of(features)
     assert_same_rows(features, run_sql(awkward_dir, HEALTH_FEATURES))
+
+
+def test_an_oversized_delivery_is_not_broadcast(spark, awkward_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_BROADCAST_ROWS", 10)
+    files = QUERIES["reconcile_batches_with_readings"](spark, awkward_dir)
+    assert "Broadcast" not in plan_of(files)
+    assert_same_rows(files, run_sql(awkward_dir, RECONCILE_BATCHES_WITH_READINGS))
