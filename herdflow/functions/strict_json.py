@@ -49,7 +49,8 @@ def parse(text: Column, keys: Iterable[str] | None = None) -> Column:
         kept = f"struct<{','.join(f'{key}:variant' for key in (*keys, _GUARD_KEY))}>"
     as_object = F.concat(F.lit(f'{{"objects":[{_GUARD},'), text, F.lit(f",{_GUARD}]}}"))
     as_other = F.concat(F.lit(f'{{"others":[{_GUARD},{{"value":'), text, F.lit(f"}},{_GUARD}]}}"))
-    guarded = F.when(text.rlike(_STARTS_OBJECT), as_object).otherwise(as_other)
+    starts_object = text.startswith("{") | text.rlike(_STARTS_OBJECT)
+    guarded = F.when(starts_object, as_object).otherwise(as_other)
     is_candidate = F.is_valid_utf8(text) & ~_has_foreign_infinity(text)
     envelope = f"objects array<{kept}>, others array<{_ALL_MEMBERS}>, unparsed string"
     return F.from_json(F.when(is_candidate, guarded), envelope, _OPTIONS)

@@ -29,7 +29,8 @@ REQUIRED_KEYS = (
 def _pieces(content: Column) -> Column:
     """The text between line ends. Bytes that aren't UTF-8 survive, so that their line fails."""
     # Splitting at a single character is several times faster than splitting at a pattern.
-    text = F.replace(F.replace(content, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    unified = F.replace(F.replace(content, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    text = F.when(content.contains("\r"), unified).otherwise(content)
     bytewise = F.split(F.decode(text.cast("binary"), "ISO-8859-1"), "\n")
     return F.when(F.is_valid_utf8(content), F.split(text, "\n")).otherwise(
         F.transform(bytewise, lambda piece: F.encode(piece, "ISO-8859-1").cast("string"))

@@ -127,9 +127,9 @@ def record_line() -> Column:
     converted = strict_json.replace_members(
         as_sent, temperature=F.col("temperature"), temperature_unit=F.col("temperature_unit")
     )
-    for line_break in "\r\n":
-        as_sent = F.replace(as_sent, F.lit(line_break), F.lit(" "))
-    return F.when(is_converted(), converted).when(is_accepted(), as_sent)
+    has_breaks = as_sent.contains("\n") | as_sent.contains("\r")
+    on_one_line = F.when(has_breaks, F.translate(as_sent, "\r\n", "  ")).otherwise(as_sent)
+    return F.when(is_converted(), converted).when(is_accepted(), on_one_line)
 
 
 def describe_payloads(messages: DataFrame) -> DataFrame:

@@ -24,7 +24,9 @@ LOCAL_DEFAULTS = {
         "FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.shuffle.partitions": "8",
-    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=768m"
+    ),
 }
 
 
