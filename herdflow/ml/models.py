@@ -34,7 +34,7 @@ _MAX_FLOAT = 3.4e38
 
 @dataclass(frozen=True)
 class History:
-    """What the models learn from and judge. Each model needs only some of the parts.
+    """What the models learn from and predict for. Each model needs only some of the parts.
 
     ``cow_hours`` are rows of the feature table, ``cow_days`` rows of the daily rollup, and
     ``checks`` the fertility checks. They are read several times, so they should be stored.
@@ -155,7 +155,7 @@ def train(task: Task, examples: DataFrame, cutoff: date | None = None) -> Model:
     total, *per_label = examples.agg(F.count("*"), *label_counts).first()
     if not total:
         before = f" before {cutoff}" if cutoff else ""
-        raise NotEnoughDataError(f"no examples to train the {task.name} model on{before}")
+        raise NotEnoughDataError(f"no examples to train the {task.name} model{before}")
     cores = examples.sparkSession.sparkContext.defaultParallelism
     tasks = max(
         min(cores, math.ceil(total / MIN_EXAMPLES_PER_TASK)),

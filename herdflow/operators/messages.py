@@ -71,7 +71,7 @@ def decode(messages: DataFrame, keys: Iterable[str] | None = None) -> DataFrame:
 
 
 def gate(messages: DataFrame, fields: Sequence[str] = (), all_members: bool = False) -> DataFrame:
-    """Judge every message and bring Fahrenheit temperatures to Celsius.
+    """Check every message and bring Fahrenheit temperatures to Celsius.
 
     Adds ``reason`` (why the message is rejected; null if it is accepted), ``sent_unit``, the
     converted ``temperature`` and ``temperature_unit``, and any further reading ``fields``. The two

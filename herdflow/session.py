@@ -15,18 +15,18 @@ DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
-# Hadoop's local file system starts a process for every file that it creates or renames. These
-# settings spare a local session the checksum files and the processes behind checkpoint renames.
 LOCAL_DEFAULTS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    # A small young generation keeps reusing the same memory instead of touching new pages.
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=768m",
+    # Hadoop's local file system starts a process for every file that it creates or renames. These
+    # two settings spare the checksum files and the processes behind checkpoint renames.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
         "FileSystemBasedCheckpointFileManager"
     ),
-    "spark.sql.shuffle.partitions": "8",
-    "spark.driver.defaultJavaOptions": (
-        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=768m"
-    ),
 }
 
 

@@ -81,6 +81,10 @@ class DayTable:
         """The rows of the whole table, or of some days."""
         return self.scan(days).select(*self.schema.names)
 
+    def days(self) -> list[date]:
+        """The days that have a partition."""
+        return self._days_in(self.path)
+
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days of this table that some rows belong to."""
         return distinct_days(rows, self.day)
@@ -125,7 +129,7 @@ class DayTable:
         """
         note = self._finish(self._journal.latest())
         if note.get("change") != change or note["state"] == "creating":
-            is_new = note.get("state") == "creating" or not self._days_in(self.path)
+            is_new = note.get("state") == "creating" or not self.days()
             note = {**facts, "change": change}
             note = self._create(note, create()) if is_new else self._revise(note, revise())
         return _days_noted(note)
@@ -147,8 +151,8 @@ class DayTable:
 
     def _create(self, note: dict[str, Any], rows: DataFrame) -> dict[str, Any]:
         self._journal.append({**note, "state": "creating"})
-        self.replace_days(rows, self._days_in(self.path))
-        days = [day.isoformat() for day in self._days_in(self.path)]
+        self.replace_days(rows, self.days())
+        days = [day.isoformat() for day in self.days()]
         return self._journal.append({**note, "state": "applied", "days": days})
 
     def _revise(self, note: dict[str, Any], rows: DataFrame) -> dict[str, Any]:

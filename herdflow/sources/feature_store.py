@@ -11,6 +11,8 @@ from herdflow.operators import aggregates, health
 from herdflow.schemas import BIGINT, BOOLEAN, DOUBLE, FEATURES, FLAGS, STRING, TIME, schema_of
 from herdflow.sources import storage
 from herdflow.sources.day_table import (
+    FIRST_DAY,
+    LAST_DAY,
     PARTITION_DAY,
     DayTable,
     distinct_days,
@@ -70,6 +72,8 @@ class FeatureStore:
             .unionByName(_hours_leading_into(stored, days), allowMissingColumns=True)
             .withColumns({"old_flags": _flag_bits(), "is_context": ~on_days(days)})
             .unionByName(new_hours, allowMissingColumns=True)
+            # A cow has at most two pieces per hour, so one shuffle can serve merge and timeline.
+            .repartition("cow_id")
         )
         carried = ("old_flags", "is_context", "inserted_by", "updated_by")
         merged = pieces.groupBy("cow_id", "hour_ts").agg(
@@ -82,9 +86,17 @@ class FeatureStore:
             "inserted_by": F.coalesce("inserted_by", F.lit(change)),
             "updated_by": F.when(is_altered, change).otherwise(F.col("updated_by")),
         }
-        in_reach = stored.where(F.col("closes_day") | on_days(days)).select("hour_ts")
-        hour_count = aggregates.count_hours(in_reach.union(new_hours.select("hour_ts")))
-        return _assess(merged, hour_count).withColumns(stamps).where("is_context IS NOT TRUE")
+        assessed = _assess(merged, self._hour_bound(days, new_hours))
+        return assessed.withColumns(stamps).where("is_context IS NOT TRUE")
+
+    def _hour_bound(self, days: Sequence[date], new_hours: DataFrame) -> int:
+        """At most how many different hours there are. Only the outermost days can have over 24."""
+        all_days = {*self.table.days(), *days}
+        bound = 24 * len(all_days)
+        if outermost := sorted(all_days & {FIRST_DAY, LAST_DAY}):
+            stored = self.table.read(outermost).select("feature_hour")
+            bound += aggregates.count_hours(new_hours.select("hour_ts").union(stored))
+        return bound
 
 
 def _flag_bits() -> Column:

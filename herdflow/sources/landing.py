@@ -29,7 +29,7 @@ class IngestCounts(NamedTuple):
 
 
 def prepare(messages: DataFrame) -> DataFrame:
-    """Judge messages and keep what landing needs: the record if accepted, the payload if not."""
+    """Check messages and keep what landing needs: the record if accepted, the payload if not."""
     return (
         gate(messages, READING.names)
         .withColumns({"record": record_line(), "payload": F.when(~is_accepted(), F.col("payload"))})

@@ -10,7 +10,6 @@ from tests import awkward_tables
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
     settings = {
-        "spark.driver.memory": "4g",
         # On inputs this small, the optimising compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
         "spark.sql.shuffle.partitions": "8",

@@ -11,7 +11,7 @@ from herdflow.plans.features import feature_table
 from herdflow.plans.predictions import stored_predictions
 from herdflow.queries import clustering_sql, features_sql, predictions_sql
 from herdflow.queries.defaults import FLOW_DAY
-from herdflow.schemas import MODEL_INPUT
+from herdflow.schemas import INPUT_TABLES, MODEL_INPUT
 from herdflow.sources.day_table import DayTable
 from herdflow.sources.ndjson import read_ndjson
 from herdflow.sources.tables import AppendTable
@@ -52,6 +52,40 @@ def test_a_query_is_printed_and_stored(run, awkward_dir, tmp_path, capsys):
     assert_same_rows(pq.read_table(tmp_path), run_sql(awkward_dir, features_sql.DAILY_COW_ROLLUP))
 
 
+@pytest.mark.parametrize(
+    ("line", "written"),
+    [
+        ("ingest-runs --source {sensor_messages} --batch-size 100", "**/run_1/batch_2.ndjson"),
+        (
+            "ingest-from-commits --source {sensor_messages} --commits {consumer_commits} --group x",
+            "commits/*/*.parquet",
+        ),
+        ("deduplicate --readings {readings}", "no_identity/*.parquet"),
+        ("build-features --readings {readings} --rollups", "*=2025-03-30/*.parquet"),
+        ("refresh-features --readings {readings} --loaded-before 2025-03-05T12:00", "*/*.parquet"),
+        ("follow-files --readings {readings} --folder {batch_files}", "features/*/*.parquet"),
+        ("follow-readings --job hourly-with-deadline --readings {readings}", "late/*/*.parquet"),
+        ("follow-topic --job counters --source {sensor_messages}", "counters/*/*.parquet"),
+        ("upsert-predictions --log {prediction_log} --name first", "model=health/*/*.parquet"),
+        ("export-predictions --log {prediction_log}", "fertility/*.json"),
+    ],
+    ids=lambda text: text.split()[0],
+)
+def test_a_command_writes_under_its_output(run, awkward_dir, tmp_path, line, written):
+    tables = {table: f"{awkward_dir}/{table}.parquet" for table in INPUT_TABLES}
+    assert run(*(word.format(**tables) for word in line.split()), output=tmp_path) == 0
+    assert list(tmp_path.glob(written))
+
+
+def test_peeking_and_publishing_report_to_the_console(run, tmp_path, capsys):
+    add_part(tmp_path, "sensor_messages", [message(1, None), message(2, "[7]"), message(3, "[8]")])
+    add_part(tmp_path, "readings", [reading(), reading(), reading(hour_ts=None)])
+    run("peek", source=tmp_path / "sensor_messages.parquet", topic="sensor-data", limit=2)
+    run("publish", readings=tmp_path / "readings.parquet", sink=tmp_path / "outbox")
+    printed = capsys.readouterr().out
+    assert "[7]" in printed and "[8]" not in printed and "sent=2, skipped=1" in printed
+
+
 def test_from_the_topic_to_the_feature_table(spark, run, awkward_dir, tmp_path, capsys):
     run("ingest", source=f"{awkward_dir}/sensor_messages.parquet", output=tmp_path / "landing")
     assert "accepted=" in capsys.readouterr().out
@@ -145,6 +179,11 @@ def test_stored_models_repeat_their_predictions_and_keep_other_days(
     assert_same_rows([row for row in both_days if row["feature_hour"].day == 26], retrained)
     assert len(both_days) > len(retrained) > 0
 
+    source, log = (f"{awkward_dir}/{t}.parquet" for t in ("sensor_messages", "prediction_log"))
+    assert run("score-topic", source=source, root=root, output=tmp_path / "live") == 0
+    assert list(tmp_path.glob("live/predictions/*/*.parquet"))
+    assert run("retrain-on-drift", log=log, **locations) == 0
+
 
 def test_the_daily_flow_resumes_after_stops_and_takes_in_new_messages(spark, awkward_dir, tmp_path):
     def send(cows: range) -> None:
