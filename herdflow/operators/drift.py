@@ -20,29 +20,31 @@ PSI_SMOOTHING = 0.5
 
 def label_shares(log: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFrame:
     """Each model's daily label shares, and their total variation distance from its first days."""
-    count = F.col("predictions")
+    key, count = ("model_name", "day", "predicted_label"), F.col("predictions")
     counts = shared(
-        predictions.current_labels(log)
-        .groupBy("model_name", day_of("feature_hour").alias("day"), "predicted_label")
+        predictions.current_labels(log.where(F.col("model_name").isNotNull()))
+        .withColumn("day", day_of("feature_hour"))
+        .groupBy(*key)
         .agg(F.count("*").alias("predictions"))
     )
-    model, model_day = Window.partitionBy("model_name"), Window.partitionBy("model_name", "day")
-    days = counts.groupBy("model_name", "day").agg(F.sum(count).alias("day_total"))
-    in_baseline = F.col("day") < F.date_add(F.min("day").over(model), baseline_days)
-    labels = (
-        counts.withColumn("early", F.when(in_baseline, count).otherwise(0))
-        .groupBy("model_name", "predicted_label")
-        .agg(F.sum("early").alias("early"))
-        .withColumn("baseline_share", F.col("early") / F.sum("early").over(model))
-    )
-    gap = F.abs(F.col("share") - F.col("baseline_share"))
+    days, labels = (counts.select("model_name", name).distinct() for name in key[1:])
+    zeros = days.join(labels, "model_name").withColumn("predictions", F.lit(0))
+
+    def total(column: str, *within: str) -> Column:
+        return F.sum(column).over(Window.partitionBy("model_name", *within))
+
+    first_day = F.min("day").over(Window.partitionBy("model_name"))
+    early = F.when(F.col("day") < F.date_add(first_day, baseline_days), count).otherwise(0)
     return (
-        days.join(labels, "model_name")
-        .join(counts, ["model_name", "day", "predicted_label"], "left")
-        .fillna({"predictions": 0})
-        .withColumn("share", count / F.col("day_total"))
-        .select("model_name", "day", "predicted_label", count, "share", "baseline_share")
-        .withColumn("drift", F.least(F.sum(gap).over(model_day) / 2, F.lit(1.0)))
+        counts.unionByName(zeros)
+        .groupBy(*key)
+        .agg(F.sum(count).alias("predictions"))
+        .withColumn("early", early)
+        .withColumn("share", count / total("predictions", "day"))
+        .withColumn("baseline_share", total("early", "predicted_label") / total("early"))
+        .withColumn("gap", F.abs(F.col("share") - F.col("baseline_share")))
+        .withColumn("drift", F.least(total("gap", "day") / 2, F.lit(1.0)))
+        .drop("early", "gap")
     )
 
 

@@ -122,9 +122,9 @@ def milk_losses(features: DataFrame, usual_days: int) -> DataFrame:
 
 def reporting_gaps(readings: DataFrame, min_silent_hours: int) -> DataFrame:
     """Long stretches without a complete reading from a cow, up to the herd's latest hour."""
-    seen = complete(readings).select("cow_id", F.col("hour_ts").alias("last_seen")).distinct()
+    seen = shared(complete(readings).groupBy("cow_id", F.col("hour_ts").alias("last_seen")).count())
     last_seen, seen_again = F.col("last_seen"), F.col("seen_again")
-    latest_hour = shared(seen).select(F.max(last_seen)).scalar()
+    latest_hour = seen.select(F.max(last_seen)).scalar()
     silent_hours = F.coalesce(
         hours_between(last_seen, seen_again) - 1, hours_between(last_seen, latest_hour)
     )

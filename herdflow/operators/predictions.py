@@ -18,7 +18,7 @@ def current(log: DataFrame) -> DataFrame:
     Ties go to the greatest label, then value, so the result doesn't depend on the order or the
     grouping in which rows are applied.
     """
-    key = ("model_name", "cow_id", "feature_hour")
+    key = ("cow_id", "feature_hour", "model_name")
     return (
         log.withColumn("predicted_value", finite_or_null(F.col("predicted_value")))
         .dropna(how="all", subset=["predicted_label", "predicted_value"])

@@ -14,6 +14,8 @@ from herdflow.schemas import DOUBLE, MEASURES, MODEL_INPUT, READING, STORED_READ
 
 # Two rows are versions of one reading if they agree on these columns exactly.
 IDENTITY = ("cow_id", "timestamp")
+# Picking a whole row per group sorts the rows, which is fastest if the first key tells them apart.
+_IDENTITY_BY_TIME = ("timestamp", "cow_id")
 # Besides the measures, a reading needs these fields to enter the features.
 REQUIRED_CONTEXT = ("cow_id", "sensor_id_transformed", "timestamp", "hour_ts", "is_ruminating")
 REQUIRED_FIELDS = (*REQUIRED_CONTEXT, *MEASURES)
@@ -66,7 +68,7 @@ def newest_versions(readings: DataFrame) -> DataFrame:
     return (
         without_non_finite(readings)
         .where(has_identity())
-        .groupBy(*IDENTITY)
+        .groupBy(*_IDENTITY_BY_TIME)
         .agg(F.max(F.struct("loaded_at", *others)).alias("newest"), F.count("*").alias("copies"))
         .select(*IDENTITY, "newest.*", "copies")
         .select(*STORED_READING.names, "copies")
@@ -78,7 +80,7 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     arrival = ("broker_time", "partition_id", "msg_offset")
     others = [name for name in messages.columns if name not in (*IDENTITY, *arrival)]
     return (
-        messages.groupBy(*IDENTITY)
+        messages.groupBy(*_IDENTITY_BY_TIME)
         .agg(F.min(F.struct(*arrival, *others)).alias("first"))
         .select(*IDENTITY, "first.*")
         .select(*messages.columns)
@@ -90,7 +92,7 @@ def last_lines(lines: DataFrame) -> DataFrame:
     precedence = ("loaded_at", "file_path", "line_no")
     others = [name for name in READING.names if name not in IDENTITY]
     return (
-        lines.groupBy(*IDENTITY)
+        lines.groupBy(*_IDENTITY_BY_TIME)
         .agg(F.max(F.struct(*precedence, *others)).alias("last"))
         .select(*IDENTITY, "last.*")
         .select(*STORED_READING.names)

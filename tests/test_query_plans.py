@@ -79,6 +79,24 @@ def test_the_herd_benchmark_reuses_the_hourly_shuffle(spark, sample_dir, plan_of
     assert final_plan.count("Scan parquet") == final_plan.count("BroadcastHashJoin") == 1
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cow_reporting_gaps",
+        "current_cow_status",
+        "late_data_label_changes",
+        "message_schema_census",
+        "prediction_label_drift",
+        "sensor_assignments",
+    ],
+)
+def test_a_report_with_several_branches_scans_its_table_once(spark, sample_dir, plan_of, name):
+    report = QUERIES[name](spark, sample_dir)
+    report.collect()
+    executed = re.findall(r"== Final Plan ==(.*?)== Initial Plan ==", plan_of(report), re.DOTALL)
+    assert "".join(executed).count("Scan parquet") == 1
+
+
 def test_an_oversized_benchmark_is_not_broadcast(spark, awkward_dir, plan_of, monkeypatch):
     monkeypatch.setattr(layout, "MAX_BROADCAST_ROWS", 10)
     features = health.features(read_table(spark, awkward_dir, "readings"))
