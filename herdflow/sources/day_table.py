@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from herdflow.operators.layout import cached
 from herdflow.schemas import DATE, STRING, schema_of
 from herdflow.sources import storage
-from herdflow.sources.tables import read_if_present, read_parquet, replacing, small_frame
+from herdflow.sources.tables import read_if_present, read_parquet, replace_output, small_frame
 
 PARTITION_DAY = "partition_day"
 # Times from faulty clocks share the two outermost partitions. That keeps them from scattering
@@ -96,8 +96,7 @@ class DayTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        writer = replacing(self._arrange(rows), self.path)
-        writer.partitionBy(*self._partitions).format("parquet").save()
+        replace_output(self._arrange(rows), self.path, "parquet", list(self._partitions))
 
     def replace_days(self, rows: DataFrame, days: Sequence[date] = ()) -> None:
         """Replace the days that occur in ``rows``, and empty those of ``days`` that don't.

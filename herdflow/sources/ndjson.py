@@ -9,18 +9,17 @@ from pyspark.sql.types import StructType
 from herdflow.functions.times import from_epoch_micros
 from herdflow.schemas import BATCH_FILE, BATCH_SUFFIX
 from herdflow.sources import storage
-from herdflow.sources.tables import FILE_STREAM_OPTIONS, replacing, small_frame
+from herdflow.sources.tables import FILE_STREAM_OPTIONS, replace_output, small_frame
 
 log = logging.getLogger(__name__)
 
+_EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def write_ndjson(rows: DataFrame, path: str) -> None:
     """Write one JSON object per row, null fields included, replacing earlier output."""
-    replacing(rows, path).format("json").save(
-        ignoreNullFields="false", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-    )
+    replace_output(rows, path, "json", ignoreNullFields="false", timestampNTZFormat=_EXACT_TIME)
 
 
 def read_ndjson(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

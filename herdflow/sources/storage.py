@@ -6,15 +6,16 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cache
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 _CONCURRENT_RENAMES = 16
-# What Spark and this library leave directly inside an output folder.
-_OUTPUT_ENTRIES = "{part-*,partition_day=*,_SUCCESS,_temporary,_changes,.*.crc,.spark-staging-*}"
+_OUTPUT_MARK = "_herdflow_output"
+# What else Spark and this library leave directly inside an output folder.
+_OUTPUT_ENTRIES = "part-*,partition_day=*,_SUCCESS,_temporary,_changes,.*.crc,.spark-staging-*"
 
 
 def escape_glob(path: str) -> str:
@@ -72,11 +73,29 @@ def move_all(spark: SparkSession, folder: str, pattern: str, target: Callable[[s
         list(pool.map(lambda path: move(spark, path, target(path)), paths))
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Fail if a location holds anything but an earlier output, as a mistyped one would."""
+def _write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, target = _resolve(spark, path)
-    if file_system.isFile(target) or count(spark, path, "*") > count(spark, path, _OUTPUT_ENTRIES):
+    with closing(file_system.create(target, False)) as stream:
+        stream.write(content)
+
+
+@contextmanager
+def own_output(spark: SparkSession, path: str) -> Iterator[None]:
+    """Guard a block that overwrites a location, and mark what it wrote as this library's output.
+
+    The location must be empty or hold only such an output, finished or interrupted. A mistyped
+    one, such as that of an input table, is refused.
+    """
+    file_system, target = _resolve(spark, path)
+    entries = count(spark, path, "*")
+    is_foreign = entries and (
+        not count(spark, path, f"{{{_OUTPUT_MARK},_temporary}}")
+        or count(spark, path, f"{{{_OUTPUT_MARK},{_OUTPUT_ENTRIES}}}") < entries
+    )
+    if is_foreign or file_system.isFile(target):
         raise FileExistsError(f"{path} holds something other than an earlier output")
+    yield
+    _write_new_file(spark, f"{path}/{_OUTPUT_MARK}", b"")
 
 
 def unique_name(purpose: str) -> str:
@@ -132,20 +151,12 @@ class Journal:
         if not number:
             return {}
         file_system, note = _resolve(self._spark, f"{self._notes}/{number}.json")
-        stream = file_system.open(note)
-        try:
+        with closing(file_system.open(note)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def append(self, note: dict[str, Any]) -> dict[str, Any]:
         """Add a note and return it."""
         draft = f"{self._drafts}/{unique_name('note')}.json"
-        file_system, draft_path = _resolve(self._spark, draft)
-        stream = file_system.create(draft_path, False)
-        try:
-            stream.write(json.dumps(note).encode())
-        finally:
-            stream.close()
+        _write_new_file(self._spark, draft, json.dumps(note).encode())
         move(self._spark, draft, f"{self._notes}/{self._count() + 1}.json")
         return note

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -68,15 +68,18 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
     return read_parquet(spark, path, schema)
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer whose output takes the place of an earlier one at ``path``, and of nothing else."""
-    storage.check_replaceable(rows.sparkSession, path)
-    return rows.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")
+def replace_output(
+    rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), **options: str
+) -> None:
+    """Write rows in place of an earlier output at ``path``, and of nothing else."""
+    writer = rows.write.options(partitionOverwriteMode="static", **options)
+    with storage.own_output(rows.sparkSession, path):
+        writer.save(path, file_format, "overwrite", list(partition_by) or None)
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Store rows in place of an earlier output, and return them as stored."""
-    replacing(rows, path).format("parquet").save()
+    replace_output(rows, path, "parquet")
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 

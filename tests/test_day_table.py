@@ -93,6 +93,22 @@ def test_output_never_replaces_a_folder_with_other_content(spark, table, tmp_pat
     assert (tmp_path / "herd_book.csv").read_text() == "keep"
 
 
+def test_output_never_replaces_a_table_that_something_else_wrote(spark, table):
+    visits(spark, 0).write.parquet(table.path, mode="append")
+    with pytest.raises(FileExistsError):
+        table.overwrite(visits(spark, 24))
+    assert spark.read.parquet(table.path).collect() == [(hour(0), 1)]
+
+
+def test_a_failed_output_can_be_written_again(spark, table):
+    table.overwrite(visits(spark, 0))
+    unwritable = spark.range(1).select(F.raise_error("stopped by the test").cast("int").alias("x"))
+    with pytest.raises(Exception, match="stopped by the test"):
+        write_ndjson(unwritable, table.path)
+    table.overwrite(visits(spark, 24))
+    assert content(table) == {hour(24): 1}
+
+
 def test_a_stream_of_a_missing_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_parquet(spark, str(tmp_path / "mistyped"), VISITS)
