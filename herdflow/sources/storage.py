@@ -73,6 +73,13 @@ def move_all(spark: SparkSession, folder: str, pattern: str, target: Callable[[s
         list(pool.map(lambda path: move(spark, path, target(path)), paths))
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, target = _resolve(spark, path)
+    with closing(file_system.open(target)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def _write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, target = _resolve(spark, path)
     with closing(file_system.create(target, False)) as stream:
@@ -150,9 +157,7 @@ class Journal:
         number = self._count()
         if not number:
             return {}
-        file_system, note = _resolve(self._spark, f"{self._notes}/{number}.json")
-        with closing(file_system.open(note)) as stream:
-            return json.loads(bytes(stream.readAllBytes()))
+        return json.loads(read_bytes(self._spark, f"{self._notes}/{number}.json"))
 
     def append(self, note: dict[str, Any]) -> dict[str, Any]:
         """Add a note and return it."""
