@@ -5,7 +5,6 @@ A block is one Arrow batch kept as a single binary value, so only the first pass
 every later one copies bytes.
 """
 
-import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -18,14 +17,11 @@ from herdflow.operators.layout import spread
 
 Kernel = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-# A task with fewer points than this takes longer to start than to run.
-MIN_POINTS_PER_TASK = 100_000
 
-
-def pack(points: DataFrame, count: int, seed: int) -> DataFrame:
-    """That many points as blocks. Each gets a random ``draw`` from 0 to 1 for later sampling."""
+def pack(points: DataFrame, seed: int) -> DataFrame:
+    """The points as blocks. Each gets a random ``draw`` from 0 to 1 for later sampling."""
     blocks = points.withColumn("draw", F.rand(seed)).mapInArrow(kernels.pack, "block binary")
-    return spread(blocks, max_tasks=math.ceil(count / MIN_POINTS_PER_TASK))
+    return spread(blocks)
 
 
 def scan(blocks: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:

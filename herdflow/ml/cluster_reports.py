@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from herdflow.functions.numbers import snap_to_zero
 from herdflow.functions.times import from_epoch_seconds, hour_of
-from herdflow.ml.kmeans import CENTRES, COORDINATES, Candidate, Fit, best
+from herdflow.ml.kmeans import COORDINATES, Candidate, Fit, best, centres_schema
 from herdflow.schemas import BIGINT, BOOLEAN, DOUBLE, INT, schema_of
 from herdflow.sources.tables import small_frame
 
@@ -42,7 +42,7 @@ def centres_table(spark: SparkSession, fit: Fit) -> DataFrame:
     """One row per cluster, with its centre and its number of points."""
     clusters = zip(fit.centres.tolist(), fit.sizes.tolist())
     rows = [(cluster, *centre, size) for cluster, (centre, size) in enumerate(clusters)]
-    centres = small_frame(spark, rows, schema_of(CENTRES, point_count=BIGINT))
+    centres = small_frame(spark, rows, schema_of(centres_schema(), point_count=BIGINT))
     return centres.withColumns({name: snap_to_zero(F.col(name)) for name in COORDINATES})
 
 

@@ -12,7 +12,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ROWS_PER_BLOCK = 128
-_SEEDING_ITERATIONS = 60
 _NO_DISTANCE = 1e-9
 
 
@@ -59,34 +58,30 @@ def _cluster_sums(columns: Sequence[np.ndarray], clusters: np.ndarray, k: int) -
     return np.column_stack([np.bincount(clusters, minlength=k), *sums])
 
 
-def uniform_sample(fraction: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """That share of the points which have the highest draws."""
-    for batch in batches:
-        yield batch.filter(batch["draw"].to_numpy() >= 1 - fraction).drop_columns("draw")
+def _waiting_times(draws: np.ndarray, turn: int) -> np.ndarray:
+    """Exponential random numbers, new in every turn, from the points' own draws."""
+    bits = draws.view(np.uint64) + np.uint64(turn)
+    for multiplier in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        bits = (bits ^ (bits >> np.uint64(31))) * np.uint64(multiplier)
+    return -np.log(((bits >> np.uint64(12)) + 0.5) / 2**52)
 
 
-def start_centres(coordinates: Sequence[str], seed: int, sample: pa.Table) -> pa.Table:
-    """Centres to start from, by k-means++ and local refinement on a sample with a column ``k``.
+def draw_far_points(
+    coordinates: Sequence[str], chosen: np.ndarray, count: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """This task's points with the highest ``priority``; none that has been chosen already.
 
-    Gives none unless the sample has more than ``k`` distinct points.
+    The highest priorities of all tasks are a sample weighted by the squared distance to the
+    nearest chosen point (Efraimidis and Spirakis, 2006).
     """
-    schema = pa.schema({"k": pa.int32(), "centres": pa.list_(pa.list_(pa.float64()))})
-    k, points = sample["k"][0].as_py(), _matrix(sample, coordinates)
-    points = points[np.lexsort(points.T)]
-    if np.diff(points, axis=0).any(axis=1).sum() < k:
-        return schema.empty_table()
-    random = np.random.default_rng([seed, k])
-    chosen, gaps = [points[random.integers(len(points))]], np.inf
-    while len(chosen) < k:
-        gaps = np.minimum(gaps, _squared_distances(points, chosen[-1]))
-        chosen.append(points[random.choice(len(points), p=gaps / gaps.sum())])
-    centres = np.array(chosen)
-    for _ in range(_SEEDING_ITERATIONS):
-        sizes, sums = np.hsplit(_cluster_sums(points.T, _nearest(points, centres), k), [1])
-        centres, before = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres), centres
-        if np.array_equal(centres, before):
-            break
-    return pa.table({"k": [k], "centres": [centres.tolist()]}, schema)
+    leaders = np.empty((0, 1 + len(coordinates)))
+    for batch in batches:
+        points = _matrix(batch, coordinates)
+        gaps = _squared_distances(points, chosen[_nearest(points, chosen)]) if len(chosen) else 1
+        priorities = gaps / _waiting_times(batch["draw"].to_numpy(), len(chosen))
+        leaders = np.vstack([leaders, np.column_stack([priorities, points])[priorities > 0]])
+        leaders = leaders[np.argsort(-leaders[:, 0])[:count]]
+    yield pa.record_batch(list(leaders.T), names=["priority", *coordinates])
 
 
 def cluster_totals(

@@ -4,6 +4,7 @@ Every pass over the points advances all models together, so comparing nine value
 data about as often as fitting one. Unlike ``pyspark.ml``, a fit can also start from given centres.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,27 +13,35 @@ from typing import NamedTuple, Self
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from herdflow.errors import NotEnoughDataError
 from herdflow.ml import blocks, kernels
 from herdflow.ml.silhouette import group_silhouettes
 from herdflow.operators.layout import cached
 from herdflow.schemas import DOUBLE, INT, MEASURES, schema_of
-from herdflow.sources.tables import read_parquet, small_frame, write_parquet
+from herdflow.sources.tables import small_frame, write_parquet
+
+log = logging.getLogger(__name__)
 
 COORDINATES = (*MEASURES, "is_ruminating")
 CLUSTER_COUNTS = range(2, 11)
 SEED = 42
 
-# Only the start centres come from a sample; the fit itself uses every point.
-SEEDING_SAMPLE_SIZE = 20_000
+# Seeding makes at least so many passes over all points, and each draws so many candidates.
+SEEDING_PASSES, CANDIDATES_PER_PASS = 3, 64
 # A fit ends when moving the centres to their means would gain less than this share of the inertia.
 MIN_GAIN = 5e-4
 MAX_ITERATIONS = 300
 
-_POINT = schema_of(**dict.fromkeys(COORDINATES, DOUBLE))
-_TOTALS = schema_of(schema_of(slot=DOUBLE, size=DOUBLE, squares=DOUBLE), _POINT)
-CENTRES = schema_of(schema_of(cluster_id=INT), _POINT)
+
+def _doubles(*names: str) -> StructType:
+    return schema_of(**dict.fromkeys(names, DOUBLE))
+
+
+def centres_schema(coordinates: Sequence[str] = COORDINATES) -> StructType:
+    """The columns of a table of centres."""
+    return schema_of(schema_of(cluster_id=INT), _doubles(*coordinates))
 
 
 def as_points(scaled: DataFrame) -> DataFrame:
@@ -42,25 +51,26 @@ def as_points(scaled: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ClusterModel:
-    """Cluster centres; a cluster's id is its row."""
+    """Cluster centres; a cluster's id is its row, and ``coordinates`` names the columns."""
 
     centres: np.ndarray
+    coordinates: Sequence[str] = COORDINATES
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a stored model."""
-        rows = sorted(read_parquet(spark, path, CENTRES).collect())
-        return cls(np.array(rows)[:, 1:])
+        stored = spark.read.parquet(path)
+        return cls(np.array(sorted(stored.collect()))[:, 1:], stored.columns[1:])
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the centres as a table, replacing earlier ones."""
         rows = [(cluster, *centre) for cluster, centre in enumerate(self.centres.tolist())]
-        write_parquet(small_frame(spark, rows, CENTRES).coalesce(1), path)
+        write_parquet(small_frame(spark, rows, centres_schema(self.coordinates)).coalesce(1), path)
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add ``cluster_id`` and ``distance`` of the nearest centre. Ties go to the lowest id."""
         squared = [
-            " + ".join(f"pow({name} - ({at!r}D), 2)" for name, at in zip(COORDINATES, centre))
+            " + ".join(f"pow({name} - ({at!r}D), 2)" for name, at in zip(self.coordinates, centre))
             for centre in self.centres.tolist()
         ]
         least = F.array_min("_squared")
@@ -101,6 +111,7 @@ class Candidate(NamedTuple):
 
     fit: Fit
     silhouette: float
+    coordinates: Sequence[str] = COORDINATES
 
     @property
     def k(self) -> int:
@@ -110,17 +121,13 @@ class Candidate(NamedTuple):
     @property
     def model(self) -> ClusterModel:
         """The centres as a model that can be stored."""
-        return ClusterModel(self.fit.centres)
+        return ClusterModel(self.fit.centres, self.coordinates)
 
     def label(self, points: DataFrame) -> DataFrame:
         """Assign points to the clusters, and add the model's ``silhouette_score`` to each."""
         return self.model.assign(points).withColumn("silhouette_score", F.lit(self.silhouette))
 
 
-def _coordinates(points: DataFrame) -> DataFrame:
-    return points.select(*(F.col(name).cast("double") for name in COORDINATES))
-
-
 def _fit_from_totals(centres: np.ndarray, totals: np.ndarray) -> Fit:
     sizes, squares, sums = totals[:, 1:2], totals[:, 2], totals[:, 3:]
     errors = np.maximum(squares + (centres * (sizes * centres - 2 * sums)).sum(axis=1), 0)
@@ -128,83 +135,108 @@ def _fit_from_totals(centres: np.ndarray, totals: np.ndarray) -> Fit:
     return Fit(centres, sizes.ravel().astype(int), errors, means)
 
 
-def _measure(packed: DataFrame, models: Sequence[np.ndarray]) -> list[Fit]:
-    """One pass for all models. Each task returns one row per cluster, whatever its size."""
-    partials = blocks.scan(packed, partial(kernels.cluster_totals, COORDINATES, models), _TOTALS)
-    totals = np.array(sorted(partials.groupBy("slot").sum(*_TOTALS.names[1:]).collect()))
-    per_model = np.split(totals, np.cumsum([len(centres) for centres in models]))
-    return list(map(_fit_from_totals, models, per_model))
+class _Points(NamedTuple):
+    """All points, packed for many passes."""
+
+    packed: DataFrame
+    coordinates: Sequence[str]
 
+    @classmethod
+    def of(cls, rows: DataFrame, coordinates: Sequence[str], seed: int) -> Self:
+        numbers = rows.select(*(F.col(name).cast("double") for name in coordinates))
+        return cls(blocks.pack(numbers, seed), coordinates)
+
+    def measure(self, models: Sequence[np.ndarray]) -> list[Fit]:
+        """One pass for all models. Each task returns one row per cluster, whatever its size."""
+        summed = ("size", "squares", *self.coordinates)
+        kernel = partial(kernels.cluster_totals, self.coordinates, models)
+        partials = blocks.scan(self.packed, kernel, _doubles("slot", *summed))
+        totals = np.array(sorted(partials.groupBy("slot").sum(*summed).collect()))
+        per_model = np.split(totals, np.cumsum([len(centres) for centres in models]))
+        return list(map(_fit_from_totals, models, per_model))
+
+    def candidates(self, at_least: int) -> np.ndarray:
+        """Distinct, well-spread points by k-means|| (Bahmani et al., 2012).
+
+        There are fewer than ``at_least`` only if there are no more distinct points.
+        """
+        chosen, passes = np.empty((0, len(self.coordinates))), 0
+        while passes < SEEDING_PASSES or len(chosen) < at_least:
+            kernel = partial(kernels.draw_far_points, self.coordinates, chosen, CANDIDATES_PER_PASS)
+            drawn = blocks.scan(self.packed, kernel, _doubles("priority", *self.coordinates))
+            winners = drawn.orderBy(F.desc("priority")).take(CANDIDATES_PER_PASS)
+            grown = np.unique(np.vstack([chosen, *(row[1:] for row in winners)]), axis=0)
+            if len(grown) == len(chosen):
+                break
+            chosen, passes = grown, passes + 1
+        return chosen
 
-def refine(points: DataFrame, start: Sequence[Sequence[float]], iterations: int) -> Fit:
+
+def refine(rows: DataFrame, start: Sequence[Sequence[float]], iterations: int) -> Fit:
     """Move given centres to their means a number of times. A centre without points stays."""
-    with cached(blocks.pack(_coordinates(points), points.count(), SEED)) as packed:
-        (fit,) = _measure(packed, [np.asarray(start, dtype=float)])
+    points = _Points.of(rows, COORDINATES, SEED)
+    with cached(points.packed):
+        (fit,) = points.measure([np.asarray(start, dtype=float)])
         for _ in range(iterations):
             if fit.is_at_rest:
                 break
-            (fit,) = _measure(packed, [fit.means])
+            (fit,) = points.measure([fit.means])
         return fit
 
 
-def _seed_from(sample: DataFrame, counts: Sequence[int], seed: int) -> list[np.ndarray]:
-    seeded = (
-        sample.select(F.explode(F.lit(list(counts))).alias("k"), *COORDINATES)
-        .repartitionById(len(counts), F.col("k"))
-        .groupBy("k")
-        .applyInArrow(
-            lambda table: kernels.start_centres(COORDINATES, seed, table),
-            "k int, centres array<array<double>>",
-        )
-    )
-    return [np.array(row.centres) for row in sorted(seeded.collect())]
-
-
-def _start_centres(
-    points: DataFrame, sample: DataFrame, counts: Sequence[int], seed: int
-) -> list[np.ndarray]:
-    """Start centres for every k that is below the number of distinct points."""
-    starts = _seed_from(sample, counts, seed)
-    if len(starts) < len(counts):
-        # Nearly all points are copies, and the sample may have missed the few that differ.
-        different = _coordinates(points).distinct().limit(max(counts) + 1)
-        starts = _seed_from(sample.union(different), counts, seed)
-    return starts
+def _merge_cells(cells: Fit, counts: Sequence[int]) -> list[np.ndarray]:
+    """Start centres for each k, by merging whichever two cells add the least inertia (Ward)."""
+    sizes, means, starts = np.maximum(cells.sizes, 1.0), cells.means, {}
+    while len(means) > min(counts):
+        costs = ((means[:, None] - means) ** 2).sum(axis=2) / (1 / sizes[:, None] + 1 / sizes)
+        np.fill_diagonal(costs, np.inf)
+        pair = list(np.unravel_index(costs.argmin(), costs.shape))
+        means = np.vstack([np.delete(means, pair, 0), np.average(means[pair], 0, sizes[pair])])
+        sizes = np.append(np.delete(sizes, pair), sizes[pair].sum())
+        starts[len(means)] = means
+    return [starts[k] for k in counts]
 
 
-def _converge(packed: DataFrame, starts: Sequence[np.ndarray]) -> list[Fit]:
-    fits = _measure(packed, starts)
+def _converge(points: _Points, starts: Sequence[np.ndarray]) -> list[Fit]:
+    """Move all models to the means of all their points, at least once and until they settle."""
+    fits, moving = points.measure(starts), range(len(starts))
     for _ in range(MAX_ITERATIONS):
+        for index, fit in zip(moving, points.measure([fits[i].means for i in moving])):
+            fits[index] = fit
         moving = [
             index
             for index, fit in enumerate(fits)
             if fit.gain > MIN_GAIN * fit.inertia and not fit.is_at_rest
         ]
         if not moving:
-            break
-        for index, fit in zip(moving, _measure(packed, [fits[i].means for i in moving])):
-            fits[index] = fit
+            return fits
+    unsettled = [len(fits[index].centres) for index in moving]
+    log.warning("After %d passes, k-means is still moving for k in %s", MAX_ITERATIONS, unsettled)
     return fits
 
 
-def _silhouettes(packed: DataFrame, fits: Sequence[Fit]) -> list[float]:
-    groupings = [kernels.Groups(fit.centres, fit.sizes, fit.errors) for fit in fits]
-    scores = group_silhouettes(packed, COORDINATES, groupings)
-    return [float(np.average(own, weights=fit.sizes)) for fit, own in zip(fits, scores)]
-
-
 def sweep(
-    points: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS, seed: int = SEED
+    rows: DataFrame,
+    counts: Sequence[int] = CLUSTER_COUNTS,
+    seed: int = SEED,
+    coordinates: Sequence[str] = COORDINATES,
 ) -> list[Candidate]:
-    """Fit and score a model for each k, skipping any k not below the number of distinct points."""
-    total = points.count()
-    draw_sample = partial(kernels.uniform_sample, SEEDING_SAMPLE_SIZE / max(1, total))
-    with cached(blocks.pack(_coordinates(points), total, seed)) as packed:
-        starts = _start_centres(points, blocks.scan(packed, draw_sample, _POINT), counts, seed)
-        if not starts:
+    """Fit and score a model for each k, skipping any k not below the number of distinct points.
+
+    Seeding and fitting both use every point. Only the silhouettes are estimates.
+    """
+    points = _Points.of(rows, coordinates, seed)
+    with cached(points.packed):
+        candidates = points.candidates(max(counts) + 1)
+        if not (counts := [k for k in counts if k < len(candidates)]):
             return []
-        fits = _converge(packed, starts)
-        return list(map(Candidate, fits, _silhouettes(packed, fits)))
+        fits = _converge(points, _merge_cells(*points.measure([candidates]), counts))
+        groupings = [kernels.Groups(fit.centres, fit.sizes, fit.errors) for fit in fits]
+        scores = group_silhouettes(points.packed, coordinates, groupings)
+    return [
+        Candidate(fit, float(np.average(own, weights=fit.sizes)), coordinates)
+        for fit, own in zip(fits, scores)
+    ]
 
 
 def best(candidates: Sequence[Candidate]) -> Candidate:

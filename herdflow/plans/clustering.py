@@ -8,6 +8,7 @@ from herdflow.operators.layout import cached, spread
 from herdflow.operators.readings import model_input
 from herdflow.schemas import MODEL_INPUT
 from herdflow.sources.ndjson import read_ndjson, write_ndjson
+from herdflow.sources.tables import materialize
 
 
 def export_input(readings: DataFrame, output: str) -> None:
@@ -24,14 +25,22 @@ def scale(spark: SparkSession, source: str, output: str, scaler_path: str) -> Sc
     return scaler
 
 
-def cluster(spark: SparkSession, source: str, model_path: str, output: str) -> kmeans.Candidate:
-    """Cluster scaled readings, write each one's cluster, and store and return the best model."""
+def store_clusters(
+    points: DataFrame, chosen: kmeans.Candidate, model_path: str, output: str
+) -> DataFrame:
+    """Store a model and write each point's cluster. Returns the points as they were assigned."""
+    chosen.model.save(points.sparkSession, model_path)
+    key, answer = ("cow_id", "hour_ts"), ("cluster_id", "silhouette_score")
+    labelled = chosen.label(points).select(*key, *chosen.coordinates, *answer)
+    stored = materialize(labelled, "clustered")
+    write_ndjson(stored.select(*key, *answer), output)
+    return stored
+
+
+def cluster(spark: SparkSession, source: str, model_path: str, output: str) -> DataFrame:
+    """Cluster scaled readings with the best k, store the model, and write and return the points."""
     with cached(kmeans.as_points(read_ndjson(spark, source, MODEL_INPUT))) as points:
-        chosen = kmeans.best(kmeans.sweep(points))
-        chosen.model.save(spark, model_path)
-        labelled = chosen.label(points)
-        write_ndjson(labelled.select("cow_id", "hour_ts", "cluster_id", "silhouette_score"), output)
-    return chosen
+        return store_clusters(points, kmeans.best(kmeans.sweep(points)), model_path, output)
 
 
 def fit_models(readings: DataFrame) -> tuple[Scaler, kmeans.ClusterModel]:
@@ -48,4 +57,4 @@ def assign(readings: DataFrame, scaler_path: str, model_path: str, output: str)
     assigned = kmeans.ClusterModel.load(spark, model_path).assign(kmeans.as_points(scaled))
     assigned = assigned.select("cow_id", "hour_ts", *kmeans.COORDINATES, "cluster_id", "distance")
     write_ndjson(assigned, output)
-    return assigned
+    return read_ndjson(spark, output, assigned.schema)
