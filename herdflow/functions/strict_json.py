@@ -125,18 +125,30 @@ def as_number(value: Column) -> Column:
     return F.when(~F.is_variant_null(value), F.to_json(value).try_cast("double"))
 
 
-def replace_members(text: Column, **replacements: Column) -> Column:
-    """A sound object as one line of JSON, with new values under some of its top-level keys.
+def _key_pattern(key: str) -> str:
+    """A plain key and its colon, with any of its characters possibly written as an escape."""
+    spellings = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key)
+    return rf'"{spellings}"\s*+:\s*+'
 
-    The other values stay as they are, except that NaN and the infinities get quotes.
-    """
 
-    def choose(key: Column, value: Column) -> Column:
-        # A variant writes 7.0 as 7, which would pass for an integer literal afterwards.
-        loses_point = as_integer(value).isNull() & F.to_json(value).rlike(r"^-?\d{1,19}$")
-        chosen = F.when(loses_point, as_number(value).cast("variant")).otherwise(value)
-        for name, replacement in replacements.items():
-            chosen = F.when(key == name, replacement.cast("variant")).otherwise(chosen)
-        return chosen
+def replace_members(text: Column, **replacements: Column) -> Column:
+    """A sound object with new JSON text for the scalar values of some of its top-level keys.
 
-    return F.to_json(F.transform_values(F.from_json(text, _ALL_MEMBERS, _OPTIONS), choose))
+    Every other character stays as it is. The object is cut into brackets, members with these keys,
+    and the stretches in between; counting the brackets tells which members are at the top level.
+    """
+    keys = "|".join(map(_key_pattern, replacements))
+    wanted = rf'(?:{keys})(?:{_STRING_LITERAL}|[^\s,"{{}}\[\]]++)'
+    stretch = rf'(?:[^"{{}}\[\]]++|(?!{wanted}){_STRING_LITERAL})++'
+    parts = F.regexp_extract_all(text, F.lit(rf"{wanted}|[{{}}\[\]]|{stretch}"), 0)
+
+    def append(state: Column, part: Column) -> Column:
+        written = part
+        for key, value in replacements.items():
+            is_member = (state["depth"] == 1) & part.rlike(rf"\A{_key_pattern(key)}\S")
+            written = F.when(is_member, F.concat(F.lit(f'"{key}": '), value)).otherwise(written)
+        depth = state["depth"] + part.isin("{", "[").cast("int") - part.isin("}", "]").cast("int")
+        return F.struct(depth.alias("depth"), F.concat(state["text"], written).alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(parts, start, append)["text"]

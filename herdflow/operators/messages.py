@@ -120,15 +120,16 @@ def accepted(
 def record_line() -> Column:
     """An accepted message as one NDJSON line, unknown fields included.
 
-    A message that needed no conversion keeps its spelling. Its line breaks can only be white
+    All but a converted temperature and its unit keep their spelling. Line breaks can only be white
     space between tokens, so they become spaces.
     """
     as_sent = _payload_text()
-    converted = strict_json.replace_members(
-        as_sent, temperature=F.col("temperature"), temperature_unit=F.col("temperature_unit")
-    )
     has_breaks = as_sent.contains("\n") | as_sent.contains("\r")
     on_one_line = F.when(has_breaks, F.translate(as_sent, "\r\n", "  ")).otherwise(as_sent)
+    celsius = F.coalesce(F.col("temperature").cast("string"), F.lit("null"))
+    converted = strict_json.replace_members(
+        on_one_line, temperature=celsius, temperature_unit=F.lit('"C"')
+    )
     return F.when(is_converted(), converted).when(is_accepted(), on_one_line)
 
 
@@ -144,10 +145,10 @@ def describe_payloads(messages: DataFrame) -> DataFrame:
     )
 
 
-def peek(messages: DataFrame, limit: int) -> DataFrame:
-    """The first messages in log order. Those with nothing to show count toward the limit too."""
+def peek(messages: DataFrame) -> DataFrame:
+    """A few messages, numbered in log order. Those with nothing to show take a number too."""
     is_shown = ~F.col("outcome").isin("empty", "undecodable", "null")
-    return decode(messages.orderBy(*LOG_ORDER).limit(limit), keys=()).select(
+    return decode(messages, keys=()).select(
         F.row_number().over(Window.partitionBy("topic").orderBy(*LOG_ORDER)).alias("message_no"),
         *LOG_ORDER,
         F.when(is_shown, "shown").otherwise("skipped").alias("status"),

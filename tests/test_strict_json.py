@@ -71,6 +71,17 @@ def test_unusual_documents_are_judged_like_python(spark):
     assert_described_like_python(spark, [text.encode() for text in documents] + not_utf8)
 
 
+def test_documents_beyond_the_parser_s_limits_are_quarantined(spark):
+    def documents(excess: int) -> list[str]:
+        depth, digits, key = 990 + 10 * excess, "9" * (1_000 + excess), "k" * (50_000 + excess)
+        members = ['"a": ' + "[" * depth + "]" * depth, f'"a": {digits}', f'"{key}": 1']
+        return [f'{{"cow_id": 1, "sensor_id_transformed": 1, {member}}}' for member in members]
+
+    log = [message(*numbered) for numbered in enumerate(documents(0) + documents(1))]
+    judged = messages.gate(frame(spark, "sensor_messages", log)).orderBy("msg_offset")
+    assert judged.select("reason").collect() == [(None,)] * 3 + [("undecodable",)] * 3
+
+
 def test_values_keep_their_json_type_and_every_digit(spark):
     rng = random.Random(6)
     tokens = [token for odd in awkward_tables.ODD_TOKENS.values() for token in odd]
