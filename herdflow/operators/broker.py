@@ -73,24 +73,35 @@ def lag_at_commits(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def start_positions(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """Where one group resumes in each partition of one topic.
+def start_positions(extent: DataFrame, commits: DataFrame) -> DataFrame:
+    """The range that one group has yet to read in each partition of one topic's ``extent``.
 
-    That is its latest commit, even if an earlier one was higher, or else the start of the log.
+    It starts at the latest commit, even if an earlier one was higher, or else where the log does.
     """
     latest = commits.groupBy("partition_id").agg(
         F.max(F.struct("committed_at", "committed_offset")).alias("latest")
     )
-    return (
-        messages.groupBy("partition_id")
-        .agg(F.min("msg_offset").alias("earliest"))
-        .join(latest, "partition_id", "left")
-        .select(
-            "partition_id",
-            F.col("latest").isNotNull().alias("had_commit"),
-            F.coalesce("latest.committed_offset", "earliest").alias("start_offset"),
-            "latest.committed_at",
-        )
+    start = F.coalesce("latest.committed_offset", "start_offset")
+    return extent.join(latest, "partition_id", "left").select(
+        "partition_id",
+        start.alias("start_offset"),
+        F.greatest(start, "end_offset").alias("end_offset"),
+        F.col("latest").isNotNull().alias("had_commit"),
+        "latest.committed_at",
+    )
+
+
+def ranges_after(read: DataFrame, extent: DataFrame) -> DataFrame:
+    """The ranges from the ends of those already ``read`` to the ends of the log's ``extent``.
+
+    A partition that has been emptied since keeps its position, as an empty range.
+    """
+    reached = read.select("partition_id", F.col("end_offset").alias("reached"))
+    start = F.coalesce("reached", "start_offset")
+    return extent.join(reached, "partition_id", "full").select(
+        "partition_id",
+        start.alias("start_offset"),
+        F.greatest(start, "end_offset").alias("end_offset"),
     )
 
 

@@ -17,7 +17,7 @@ from herdflow.schemas import BIGINT, STRING
 from herdflow.sources.day_table import DayTable
 from herdflow.sources.feature_store import FeatureStore
 from herdflow.sources.landing import LandingZone
-from herdflow.sources.ndjson import stream_batch_folder
+from herdflow.sources.ndjson import stream_batch_files
 from herdflow.sources.tables import AppendTable, stacked
 from herdflow.streaming.ingest import land_topic, load_files
 
@@ -26,8 +26,7 @@ _EARLIER_READINGS = "earlier"
 
 def _land_and_load(topic: DataFrame, root: str) -> tuple[LandingZone, AppendTable]:
     zone = land_topic(topic, f"{root}/landing")
-    files = stream_batch_folder(topic.sparkSession, zone.batch_folder)
-    return zone, load_files(files, f"{root}/warehouse")
+    return zone, load_files(stream_batch_files(zone.manifest), f"{root}/warehouse")
 
 
 def _update_features(readings: AppendTable, root: str) -> DayTable:

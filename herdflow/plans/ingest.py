@@ -1,4 +1,4 @@
-"""Batch jobs on a topic: numbered runs, resuming from committed offsets, and publishing."""
+"""Batch jobs on a topic: resuming from committed offsets, and publishing."""
 
 import logging
 from typing import NamedTuple
@@ -8,123 +8,65 @@ from pyspark.sql import functions as F
 
 from herdflow.functions.times import time_literal, utc_now
 from herdflow.operators import broker, messages
-from herdflow.operators.layout import broadcast_if_small, cached, compacted, spread
+from herdflow.operators.layout import cached, spread
 from herdflow.operators.readings import as_wire_messages
-from herdflow.schemas import BATCH_SUFFIX, BIGINT, BOOLEAN, COMMIT, SENSOR_TOPIC, TIME, schema_of
-from herdflow.sources import landing, storage, topics
-from herdflow.sources.tables import AppendTable, write_parquet
+from herdflow.schemas import BOOLEAN, COMMIT, OFFSET_RANGE, SENSOR_TOPIC, TIME, schema_of
+from herdflow.sources import landing, topics
+from herdflow.sources.tables import AppendTable, stacked
 
 log = logging.getLogger(__name__)
 
-RECORDS_PER_RUN = 30_000
-
-_BATCH = ("run_no", "batch_no")
-_PROGRESS = schema_of(
-    partition_id=BIGINT,
-    had_commit=BOOLEAN,
-    start_offset=BIGINT,
-    consumed=BIGINT,
-    accepted=BIGINT,
-    rejected=BIGINT,
-    next_offset=BIGINT,
-    committed_at=TIME,
-)
-
-
-def drain_in_runs(
-    topic: DataFrame,
-    output: str,
-    run_size: int = RECORDS_PER_RUN,
-    batch_size: int = landing.RECORDS_PER_BATCH,
-) -> DataFrame:
-    """Write a topic's accepted messages, in log order, as runs of numbered batch files.
-
-    Every call gets its own folder, with the files at ``run_<n>/batch_<n>.ndjson`` in it. Returns
-    the manifest, which is stored there last: one row per file, with its first and last offset.
-    """
-    minute = utc_now().strftime(landing.MINUTE_FORMAT)
-    folder = f"{output}/{landing.BATCH_FOLDER}/{minute}/{storage.unique_name('drain')}"
-    spark, work = topic.sparkSession, f"{folder}/_work"
-
-    def final_name(part: str) -> str:
-        run_no, batch_no = (level.partition("=")[2] for level in part.split("/")[-3:-1])
-        return f"{folder}/run_{run_no}/batch_{batch_no}{BATCH_SUFFIX}"
-
-    records = messages.accepted(topic).select(
-        "topic", "partition_id", "msg_offset", messages.record_line().alias("record")
-    )
-    with cached(records), storage.staging_folder(spark, work) as staged:
-        numbered = broker.with_batch_numbers(records, run_size, batch_size)
-        in_order = numbered.repartition(*_BATCH).sortWithinPartitions(*_BATCH, "position")
-        writer = in_order.select(*_BATCH, "record").write.option("maxRecordsPerFile", 0)
-        writer.partitionBy(*_BATCH).text(f"{work}/{staged}")
-        storage.move_all(spark, f"{work}/{staged}", "run_no=*/batch_no=*/part-*", final_name)
-        return write_parquet(_manifest(numbered), f"{work}/manifest")
-
-
-def _manifest(numbered: DataFrame) -> DataFrame:
-    place = F.struct("partition_id", "msg_offset")
-    first, last = F.min(place), F.max(place)
-    return numbered.groupBy(*_BATCH).agg(
-        F.format_string(f"batch_%d{BATCH_SUFFIX}", "batch_no").alias("batch_name"),
-        F.count("*").alias("record_count"),
-        first.partition_id.alias("first_partition_id"),
-        first.msg_offset.alias("first_offset"),
-        last.partition_id.alias("last_partition_id"),
-        last.msg_offset.alias("last_offset"),
-    )
+_POSITIONS = schema_of(OFFSET_RANGE, had_commit=BOOLEAN, committed_at=TIME)
 
 
 def resume_from_commits(
-    log_messages: DataFrame, commits: DataFrame, output: str, group: str, topic: str = SENSOR_TOPIC
+    topic: topics.Topic, commits: DataFrame, output: str, group: str
 ) -> DataFrame:
     """Land the messages that a consumer group has not read, then commit its new positions.
 
     The new commits go to ``<output>/commits`` and count, together with the given ones, in the next
-    run. Returns what this run did in each partition.
+    run. A run first stores the ranges that it is going to read; after a stop, the next call
+    completes just those. Returns what the run did in each partition.
     """
-    spark = log_messages.sparkSession
-    zone = landing.LandingZone(spark, output)
-    runs = AppendTable(spark, f"{output}/runs", _PROGRESS)
-    own_commits = AppendTable(spark, f"{output}/commits", COMMIT)
-
-    def commit(run: int) -> None:
-        names = {"consumer_group": F.lit(group), "topic": F.lit(topic)}
-        done = runs.read([str(run)]).withColumnRenamed("next_offset", "committed_offset")
-        own_commits.write_load(str(run), done.withColumns(names))
-
-    last_run = zone.recover()
-    if last_run is not None and str(last_run) not in own_commits.loads():
-        commit(last_run)
-    run = 0 if last_run is None else last_run + 1
-
-    topic_log = messages.in_topic(log_messages, topic)
-    known = messages.in_topic(commits.unionByName(own_commits.read()), topic)
-    positions = broker.start_positions(topic_log, known.where(F.col("consumer_group") == group))
-    with cached(positions):
-        starts = broadcast_if_small(positions.select("partition_id", "start_offset"))
-        unread = topic_log.join(starts, "partition_id").where("msg_offset >= start_offset")
-        with cached(landing.prepare(unread)) as prepared:
-            runs.write_load(str(run), compacted(_progress(positions, prepared)))
-            zone.land(run, prepared)
-    commit(run)
-    return runs.read([str(run)]).drop("committed_at")
-
-
-def _progress(positions: DataFrame, prepared: DataFrame) -> DataFrame:
-    consumed = prepared.groupBy("partition_id").agg(
-        F.count("*").alias("consumed"),
-        F.count_if(messages.is_accepted()).alias("accepted"),
-        F.count("reason").alias("rejected"),
-        F.max("msg_offset").alias("highest"),
-    )
+    zone = landing.LandingZone(topic.spark, output)
+    runs = AppendTable(topic.spark, f"{output}/runs", _POSITIONS)
+    own_commits = AppendTable(topic.spark, f"{output}/commits", COMMIT)
+
+    run = str(len(own_commits.loads()))
+    if run not in runs.loads():
+        known = messages.in_topic(commits.unionByName(own_commits.read()), topic.name)
+        of_group = known.where(F.col("consumer_group") == group)
+        runs.write_load(run, broker.start_positions(topic.extent(), of_group))
+    positions = runs.read([run])
+    with cached(landing.prepare(topic.read(positions))) as prepared:
+        zone.land(int(run), prepared)
+
     # The new commit must be the latest even if another committer's clock runs ahead of this one.
     after_previous = F.timestamp_add("MICROSECOND", F.lit(1), "committed_at")
-    return (
-        positions.join(consumed, "partition_id", "left")
-        .fillna(0, ["consumed", "accepted", "rejected"])
-        .withColumn("next_offset", F.coalesce(F.col("highest") + 1, "start_offset"))
-        .withColumn("committed_at", F.greatest(time_literal(utc_now()), after_previous))
+    commit = {
+        "consumer_group": F.lit(group),
+        "topic": F.lit(topic.name),
+        "committed_offset": F.col("end_offset"),
+        "committed_at": F.greatest(time_literal(utc_now()), after_previous),
+    }
+    own_commits.write_load(run, positions.withColumns(commit))
+    return _progress(positions, zone, run)
+
+
+def _progress(positions: DataFrame, zone: landing.LandingZone, run: str) -> DataFrame:
+    tables = {"accepted": zone.accepted, "rejected": zone.quarantine}
+    landed = {fate: table.read([run]).select("partition_id") for fate, table in tables.items()}
+    by_partition = stacked("fate", landed).groupBy("partition_id")
+    counts = by_partition.agg(
+        F.count("*").alias("consumed"),
+        *(F.count_if(F.col("fate") == fate).alias(fate) for fate in tables),
+    )
+    return positions.join(counts, "partition_id", "left").select(
+        "partition_id",
+        "had_commit",
+        "start_offset",
+        *(F.zeroifnull(name).alias(name) for name in counts.columns[1:]),
+        F.col("end_offset").alias("next_offset"),
     )
 
 

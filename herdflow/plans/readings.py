@@ -7,13 +7,25 @@ from herdflow.operators import batch_lines, readings
 from herdflow.operators.layout import cached, compacted
 from herdflow.schemas import REJECTED_LINE, STORED_READING, STRING, schema_of
 from herdflow.sources.day_table import DayTable
-from herdflow.sources.ndjson import read_batch_folder
+from herdflow.sources.ndjson import list_batch_files, read_batch_files
 from herdflow.sources.tables import AppendTable, materialize, write_parquet
 
 
 def validate_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict for each ``.ndjson`` file directly inside a folder; none for a missing folder."""
-    return batch_lines.file_verdicts(read_batch_folder(spark, folder))
+    listed = list_batch_files(spark, folder, recursive=False)
+    return batch_lines.file_verdicts(read_batch_files(listed))
+
+
+def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch files in a folder and its subfolders.
+
+    A folder without any is refused: it is probably mistyped, and would use up the delivery's name.
+    """
+    listed = materialize(list_batch_files(spark, folder, recursive=True), "delivery")
+    if listed.isEmpty():
+        raise FileNotFoundError(f"there are no batch files under {folder}")
+    return read_batch_files(listed)
 
 
 def merge_delivery(stored: DataFrame, files: DataFrame, output: str, delivery: str) -> DayTable:
@@ -21,12 +33,15 @@ def merge_delivery(stored: DataFrame, files: DataFrame, output: str, delivery: s
 
     The table starts as a copy of ``stored``. A delivery rewrites only the days that its readings
     were measured on. Unreadable lines and lines without identity go to ``<output>/quarantine``.
+    A name that has been merged before changes nothing, so a replay can't undo later corrections.
     """
     spark, schema = files.sparkSession, schema_of(STORED_READING, origin=STRING)
     table = DayTable(spark, f"{output}/readings", schema, readings.identity_time())
     quarantine = AppendTable(spark, f"{output}/quarantine", REJECTED_LINE)
     reason = F.coalesce("reason", F.when(~readings.has_identity(), "no_identity"))
 
+    if table.last_change().get("state") == "applied" and not table.not_applied([delivery]):
+        return table
     with cached(batch_lines.type_lines(files).withColumn("reason", reason)) as lines:
         quarantine.write_load(delivery, compacted(lines.where(F.col("reason").isNotNull())))
         winners = materialize(readings.last_lines(lines.where(F.col("reason").isNull())), "winners")

@@ -9,3 +9,5 @@ DRIFT_BASELINE_END = date(2025, 3, 10)
 MODEL_RUN_DAY = date(2025, 3, 30)
 FLOW_DAY = date(2025, 4, 6)
 SECOND_PREDICTION_LOAD = date(2025, 3, 21)
+CYCLE_BACKTEST_DAY = date(2025, 3, 9)
+FIRST_CALL_BEFORE = datetime(2025, 4, 4)

@@ -1,16 +1,25 @@
 """Queries on the broker's log: ingestion, publishing and message audits."""
 
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from herdflow.operators import broker, message_audits, messages, readings
-from herdflow.plans import ingest
+from herdflow.plans import ingest, runs
+from herdflow.queries.defaults import FIRST_CALL_BEFORE
 from herdflow.queries.inputs import sensor_stream, sensor_topic
-from herdflow.schemas import HEALTH_TOPIC, OUTGOING_MESSAGE, REJECTED_MESSAGE
+from herdflow.schemas import HEALTH_TOPIC, OUTGOING_MESSAGE, REJECTED_MESSAGE, SENSOR_TOPIC
 from herdflow.sources.storage import new_work_folder
 from herdflow.sources.tables import materialize, read_parquet, read_table, stream_table
+from herdflow.sources.topics import TableTopic
 from herdflow.streaming.ingest import count_messages, deduplicate_topic, land_topic
 
 
+def _topic(spark: SparkSession, data_dir: str, name: str = SENSOR_TOPIC) -> TableTopic:
+    return TableTopic(read_table(spark, data_dir, "sensor_messages"), name)
+
+
 def ingest_sensor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the sensor topic as NDJSON batch files; one typed row per accepted message."""
     zone = land_topic(sensor_stream(spark, data_dir), new_work_folder(spark, "landing"))
@@ -19,19 +28,28 @@ def ingest_sensor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_run_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sensor topic as runs of numbered batch files; one row per file."""
-    return ingest.drain_in_runs(sensor_topic(spark, data_dir), new_work_folder(spark, "runs"))
+    work = new_work_folder(spark, "runs")
+    manifest = runs.drain_in_runs(_topic(spark, data_dir), f"{work}/state", work)
+    return manifest.select(*runs.BATCH_SUMMARY.names)
+
+
+def ingest_continued_runs(
+    spark: SparkSession, data_dir: str, first_call_before: datetime = FIRST_CALL_BEFORE
+) -> DataFrame:
+    """The readings table after three calls: on the log as it was at a time, then twice on all."""
+    topic, work = _topic(spark, data_dir), new_work_folder(spark, "runs")
+    for seen in (replace(topic, as_of=first_call_before), topic, topic):
+        runs.drain_in_runs(seen, f"{work}/state", work)
+        loaded = runs.load_runs(spark, work)
+    return loaded.read().drop("loaded_at")
 
 
 def ingest_resume_from_commits(
     spark: SparkSession, data_dir: str, group: str = "batch-writer"
 ) -> DataFrame:
     """Land what a consumer group has not read yet; one row of progress per partition."""
-    return ingest.resume_from_commits(
-        read_table(spark, data_dir, "sensor_messages"),
-        read_table(spark, data_dir, "consumer_commits"),
-        new_work_folder(spark, "resume"),
-        group,
-    )
+    commits, work = read_table(spark, data_dir, "consumer_commits"), new_work_folder(spark, "rest")
+    return ingest.resume_from_commits(_topic(spark, data_dir), commits, work, group)
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +80,7 @@ def peek_topic(
     spark: SparkSession, data_dir: str, topic: str = HEALTH_TOPIC, limit: int = 10
 ) -> DataFrame:
     """The first messages of a topic."""
-    log = read_table(spark, data_dir, "sensor_messages")
-    return messages.peek(messages.in_topic(log, topic), limit)
+    return messages.peek(_topic(spark, data_dir, topic).first(limit))
 
 
 def temperature_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,6 +105,19 @@ SELECT n // 30000 + 1 AS run_no, (n % 30000 // 3000 + 1)::INT AS batch_no,
     arg_max(partition_id, n) AS last_partition_id, arg_max(msg_offset, n) AS last_offset
 FROM numbered GROUP BY run_no, batch_no"""
 
+INGEST_CONTINUED_RUNS = f"""
+WITH cuts AS (
+    SELECT partition_id, min(msg_offset) AS cut FROM sensor_messages
+    WHERE topic = 'sensor-data' AND broker_time >= TIMESTAMP '2025-04-04' GROUP BY ALL
+), numbered AS (
+    SELECT if(msg_offset >= cut, 2, 1) AS call_no, * EXCLUDE (partition_id, msg_offset, cut),
+        row_number() OVER (PARTITION BY call_no ORDER BY partition_id, msg_offset) - 1 AS n
+    FROM ({INGEST_SENSOR_STREAM}) LEFT JOIN cuts USING (partition_id)
+)
+SELECT call_no, dense_rank() OVER (ORDER BY call_no, n // 30000) AS run_no,
+    (n % 30000 // 3000 + 1)::INT AS batch_no, n % 3000 + 1 AS line_no, * EXCLUDE (call_no, n)
+FROM numbered"""
+
 INGEST_RESUME_FROM_COMMITS = f"""
 WITH latest AS (
     SELECT partition_id, committed_offset FROM consumer_commits

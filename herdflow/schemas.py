@@ -66,6 +66,7 @@ MESSAGE = schema_of(
 ACCEPTED_MESSAGE = schema_of(schema_of(partition_id=BIGINT, msg_offset=BIGINT), READING)
 REJECTED_MESSAGE = schema_of(MESSAGE, reason=STRING)
 OUTGOING_MESSAGE = schema_of(topic=STRING, value=BINARY)
+OFFSET_RANGE = schema_of(partition_id=BIGINT, start_offset=BIGINT, end_offset=BIGINT)
 COMMIT = schema_of(
     consumer_group=STRING,
     topic=STRING,
@@ -74,7 +75,8 @@ COMMIT = schema_of(
     committed_at=TIME,
 )
 
-BATCH_FILE = schema_of(file_path=STRING, written_at=TIME, content=STRING)
+LISTED_FILE = schema_of(file_path=STRING, written_at=TIME)
+BATCH_FILE = schema_of(LISTED_FILE, content=STRING)
 LOADED_LINE = schema_of(schema_of(file_path=STRING, line_no=BIGINT), STORED_READING)
 REJECTED_LINE = schema_of(file_path=STRING, line_no=BIGINT, line=STRING, reason=STRING)
 
@@ -112,4 +114,6 @@ INPUT_TABLES = {
     "prediction_log": LOGGED_PREDICTION,
     "fertility_checks": FERTILITY_CHECK,
     "sensor_types": SENSOR_TYPE,
+    "readings_archive": STORED_READING,
+    "fertility_checks_archive": FERTILITY_CHECK,
 }

@@ -1,6 +1,7 @@
 """The landing zone, where accepted messages become NDJSON files and rejected ones are kept."""
 
 import logging
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from herdflow.functions.times import utc_now
 from herdflow.operators.layout import compacted, run_concurrently
-from herdflow.operators.messages import gate, is_accepted, record_line
-from herdflow.schemas import ACCEPTED_MESSAGE, BATCH_SUFFIX, READING, REJECTED_MESSAGE
+from herdflow.operators.messages import LOG_ORDER, gate, is_accepted, record_line
+from herdflow.schemas import ACCEPTED_MESSAGE, BATCH_SUFFIX, LISTED_FILE, READING, REJECTED_MESSAGE
 from herdflow.sources import storage
+from herdflow.sources.ndjson import write_batch_files
 from herdflow.sources.tables import AppendTable
 
 log = logging.getLogger(__name__)
@@ -19,6 +21,8 @@ log = logging.getLogger(__name__)
 BATCH_FOLDER = "cow_data"
 MINUTE_FORMAT = "%Y-%m-%d_%H-%M"
 RECORDS_PER_BATCH = 3_000
+# A load is dealt into lanes of about so many files. Only the last file of a lane is short.
+_FILES_PER_LANE = 8
 
 
 class IngestCounts(NamedTuple):
@@ -40,65 +44,50 @@ def prepare(messages: DataFrame) -> DataFrame:
 class LandingZone:
     """Lands each load of messages exactly once, however often a job is stopped and restarted.
 
-    Batch files are written to a staging folder, noted in a journal, and only then given their
-    final names. A repeated load finds the note and merely finishes the renaming. Next to the files,
-    ``accepted`` holds the typed records with their offsets, and ``quarantine`` the rejected
-    messages byte for byte.
+    A load's minute is noted in a journal first. From then on its messages alone decide the names
+    and contents of its files, so tasks write them in place and a repeated load only fills the gaps.
+    ``manifest`` lists the files of each load, ``accepted`` holds the typed records with their
+    offsets, and ``quarantine`` the rejected messages byte for byte.
     """
 
     def __init__(self, spark: SparkSession, root: str, batch_size: int = RECORDS_PER_BATCH):
         self.spark = spark
         self.root = root
         self.batch_folder = f"{root}/{BATCH_FOLDER}"
+        self.manifest = AppendTable(spark, f"{root}/manifest", LISTED_FILE)
         self.accepted = AppendTable(spark, f"{root}/accepted", ACCEPTED_MESSAGE)
         self.quarantine = AppendTable(spark, f"{root}/quarantine", REJECTED_MESSAGE)
         self._batch_size = batch_size
-        self._work = f"{root}/_landing"
-        self._journal = storage.Journal(spark, self._work)
+        self._journal = storage.Journal(spark, f"{root}/_landing")
 
     def counts(self) -> IngestCounts:
         """The totals of all loads so far."""
         return IngestCounts(*self._journal.latest().get("totals", ()))
 
-    def recover(self) -> int | None:
-        """Finish naming the last load's files, and return its number; None if there is none."""
-        note = self._journal.latest()
-
-        def final_name(part: str) -> str:
-            unique = part.rpartition("/part-")[2].removesuffix(".txt")
-            name = f"batch_{note['load']}_{unique}{BATCH_SUFFIX}"
-            return f"{self.batch_folder}/{note['minute']}/{name}"
-
-        if note.get("state") == "staged":
-            storage.move_all(self.spark, f"{self._work}/{note['folder']}", "part-*.txt", final_name)
-            self._journal.append({**note, "state": "landed"})
-        return note.get("load")
-
     def land(self, load: int, prepared: DataFrame) -> None:
-        """Land one load of ``prepare``d messages, which should be cached."""
-        if self.recover() == load:
+        """Land one load of ``prepare``d messages, which should be cached.
+
+        After a stop, the same load must be given again, with the same messages.
+        """
+        note = self._journal.latest()
+        if note.get("load") != load:
+            minute, totals = utc_now().strftime(MINUTE_FORMAT), note.get("totals", IngestCounts())
+            note = self._journal.append(
+                {"load": load, "state": "writing", "minute": minute, "totals": totals}
+            )
+        if note["state"] == "landed":
             return
         new = IngestCounts(*prepared.agg(F.count("record"), F.count("reason")).first())
-        with storage.staging_folder(self.spark, self._work) as staged:
-            self._write(str(load), prepared, f"{self._work}/{staged}")
-            self._journal.append(
-                {
-                    "load": load,
-                    "state": "staged" if new.accepted else "landed",
-                    "folder": staged,
-                    "minute": utc_now().strftime(MINUTE_FORMAT),
-                    "totals": [before + more for before, more in zip(self.counts(), new)],
-                }
-            )
-            self.recover()
+        self._write(str(load), prepared, new.accepted, f"{self.batch_folder}/{note['minute']}")
+        totals = [before + more for before, more in zip(note["totals"], new)]
+        self._journal.append({**note, "state": "landed", "totals": totals})
         log.info("Load %d: %d messages accepted, %d rejected", load, *new)
 
-    def _write(self, load: str, prepared: DataFrame, staging: str) -> None:
+    def _write(self, load: str, prepared: DataFrame, accepted: int, folder: str) -> None:
         kept, rejected = prepared.where(is_accepted()), prepared.where(~is_accepted())
-        records = kept.select("record").write.option("maxRecordsPerFile", self._batch_size)
-        writes = (
-            lambda: records.text(staging),
-            lambda: self.accepted.write_load(load, kept),
-            lambda: self.quarantine.write_load(load, compacted(rejected)),
-        )
-        run_concurrently(self.spark, lambda write: write(), writes)
+        lanes = max(1, math.ceil(accepted / self._batch_size / _FILES_PER_LANE))
+        lane = F.pmod(F.xxhash64(*LOG_ORDER), F.lit(lanes))
+        name = F.format_string(f"batch_{load}_%d_{{}}{BATCH_SUFFIX}", lane)
+        files = write_batch_files(kept.withColumn("name", name), folder, self._batch_size)
+        writes = {self.manifest: files, self.accepted: kept, self.quarantine: compacted(rejected)}
+        run_concurrently(self.spark, lambda table: table.write_load(load, writes[table]), writes)

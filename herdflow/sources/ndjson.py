@@ -1,20 +1,25 @@
-"""NDJSON data sets and folders of NDJSON batch files."""
+"""NDJSON data sets and folders of NDJSON batch files.
+
+Batch files are small and can number many millions. Their names are therefore only ever held in
+DataFrames, and tasks do all the listing, reading and writing.
+"""
 
 import logging
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from herdflow.functions.times import from_epoch_micros
-from herdflow.schemas import BATCH_FILE, BATCH_SUFFIX
-from herdflow.sources import storage
-from herdflow.sources.tables import FILE_STREAM_OPTIONS, replace_output, small_frame
+from herdflow.operators.layout import cached, compacted
+from herdflow.operators.messages import LOG_ORDER
+from herdflow.schemas import BATCH_SUFFIX, BINARY, LISTED_FILE, schema_of
+from herdflow.sources import storage, task_files
+from herdflow.sources.tables import AppendTable, replace_output, small_frame, stream_parquet
 
 log = logging.getLogger(__name__)
 
 _EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def write_ndjson(rows: DataFrame, path: str) -> None:
@@ -27,31 +32,55 @@ def read_ndjson(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
-def _batch_file_columns() -> list[Column]:
-    return [
-        F.col("path").alias("file_path"),
-        from_epoch_micros(F.unix_micros("modificationTime")).alias("written_at"),
-        F.col("content").cast("string").alias("content"),
-    ]
+def _dealt_by(rows: DataFrame, name: str) -> DataFrame:
+    """Deal rows out to all tasks. A row stands for a file's work, however small it is itself."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), name)
+
+
+def write_batch_files(records: DataFrame, folder: str, max_lines: int) -> DataFrame:
+    """Write each message's ``record``, in log order, to the file ``name`` under a folder.
 
+    ``{}`` in a name numbers the files of ``max_lines`` into which its records are cut. The files
+    are written when the returned list of them is evaluated. Names and contents depend on the rows
+    alone, so a repeated task or job leaves no duplicate. No other file is ever replaced.
+    """
+    folder = storage.qualified(records.sparkSession, folder)
+    in_order = _dealt_by(records, "name").sortWithinPartitions("name", *LOG_ORDER, "record")
+    lines = in_order.select("name", F.col("record").cast("binary"))
+    return lines.mapInArrow(partial(task_files.write_files, folder, max_lines), LISTED_FILE)
 
-def read_batch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per batch file directly inside a folder. A missing folder is logged and has none."""
+
+def list_batch_files(spark: SparkSession, folder: str, recursive: bool) -> DataFrame:
+    """The batch files in a folder, whatever their names. A missing folder is logged and empty."""
     if not storage.exists(spark, folder):
         log.warning("The folder %s does not exist", folder)
-    sizes = storage.file_sizes(spark, folder, f"*{BATCH_SUFFIX}")
-    # A scan yields nothing for a file of zero bytes, so those come from the listing.
-    empty = [(path, None, "") for path, size in sizes.items() if not size]
-    files = small_frame(spark, empty, BATCH_FILE)
-    if filled := [storage.escape_glob(path) for path, size in sizes.items() if size]:
-        scanned = spark.read.format("binaryFile").load(filled)
-        files = scanned.select(_batch_file_columns()).unionByName(files)
-    return files
-
-
-def stream_batch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The batch files in a folder and its subfolders as a stream that delivers each file once."""
-    reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILE)
-    reader = reader.options(pathGlobFilter=f"*{BATCH_SUFFIX}", **FILE_STREAM_OPTIONS)
-    # As a pattern, the path may match nothing until the first file lands.
-    return reader.load(f"{storage.escape_glob(folder)}/*").select(_batch_file_columns())
+    top = small_frame(spark, [(f"{storage.qualified(spark, folder)}/", None)], LISTED_FILE)
+    entries = top.mapInArrow(partial(task_files.expand_folders, False), LISTED_FILE)
+    if recursive:
+        below = partial(task_files.expand_folders, True)
+        entries = _dealt_by(entries, "file_path").mapInArrow(below, LISTED_FILE)
+    return entries.where(F.col("file_path").endswith(BATCH_SUFFIX))
+
+
+def read_batch_files(listed: DataFrame) -> DataFrame:
+    """One row per listed file, with its ``content``. The list may be a stream."""
+    files = _dealt_by(listed.select(*LISTED_FILE.names), "file_path")
+    read = files.mapInArrow(task_files.read_files, schema_of(LISTED_FILE, content=BINARY))
+    return read.withColumn("content", F.col("content").cast("string"))
+
+
+def stream_batch_files(listed: AppendTable) -> DataFrame:
+    """The files in a growing list of them, as a stream that delivers each file once."""
+    if not storage.exists(listed.spark, listed.path):
+        listed.write_load("none", listed.read())
+    return read_batch_files(stream_parquet(listed.spark, listed.path, LISTED_FILE))
+
+
+def stream_batch_folder(spark: SparkSession, folder: str, catalogue: str) -> DataFrame:
+    """The same for the files under a folder. New ones are first added to a ``catalogue``."""
+    known = AppendTable(spark, catalogue, LISTED_FILE)
+    new = list_batch_files(spark, folder, recursive=True).join(known.read(), "file_path", "anti")
+    with cached(new):
+        if new.count():
+            known.write_load(storage.unique_name("listing"), compacted(new))
+    return stream_batch_files(known)

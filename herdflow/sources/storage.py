@@ -4,15 +4,14 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from bisect import bisect_left
+from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from functools import cache
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-_CONCURRENT_RENAMES = 16
 _OUTPUT_MARK = "_herdflow_output"
 # What else Spark and this library leave directly inside an output folder.
 _OUTPUT_ENTRIES = "part-*,partition_day=*,_SUCCESS,_temporary,_changes,.*.crc,.spark-staging-*"
@@ -49,10 +48,10 @@ def count(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(_matches(spark, folder, pattern))
 
 
-def file_sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
-    """Those of the matching paths that are files, with their sizes in bytes."""
-    matches = _matches(spark, folder, pattern)
-    return {match.getPath().toString(): match.getLen() for match in matches if match.isFile()}
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that it means the same on every machine."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toString()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -66,13 +65,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def move_all(spark: SparkSession, folder: str, pattern: str, target: Callable[[str], str]) -> None:
-    """Give every matching file the name that ``target`` derives from its path, many at a time."""
-    paths = find(spark, folder, pattern)
-    with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
-        list(pool.map(lambda path: move(spark, path, target(path)), paths))
-
-
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     file_system, target = _resolve(spark, path)
@@ -141,27 +133,44 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     file_system.delete(folder, True)
 
 
+def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
+    """Write a new JSON file that appears whole or not at all."""
+    draft = f"{path}.{unique_name('draft')}"
+    _write_new_file(spark, draft, json.dumps(note).encode())
+    move(spark, draft, path)
+
+
+def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
+    """A note that was written; empty if there is none."""
+    return json.loads(read_bytes(spark, path)) if exists(spark, path) else {}
+
+
 class Journal:
     """Numbered JSON notes on how far a job got. A note appears whole or not at all."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._notes = f"{folder}/notes"
-        self._drafts = f"{folder}/drafts"
+        self._folder = folder
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/notes/{number}.json"
 
     def _count(self) -> int:
-        return count(self._spark, self._notes, "*.json")
+        """Found by bisection, so that a long history is never listed."""
+
+        def is_missing(number: int) -> bool:
+            return not exists(self._spark, self._path(number))
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_missing) - 1
 
     def latest(self) -> dict[str, Any]:
         """The newest note; empty if there is none."""
-        number = self._count()
-        if not number:
-            return {}
-        return json.loads(read_bytes(self._spark, f"{self._notes}/{number}.json"))
+        return read_note(self._spark, self._path(self._count()))
 
     def append(self, note: dict[str, Any]) -> dict[str, Any]:
         """Add a note and return it."""
-        draft = f"{self._drafts}/{unique_name('note')}.json"
-        _write_new_file(self._spark, draft, json.dumps(note).encode())
-        move(self._spark, draft, f"{self._notes}/{self._count() + 1}.json")
+        write_note(self._spark, self._path(self._count() + 1), note)
         return note

@@ -4,18 +4,111 @@ A location ``kafka://<servers>`` needs the ``spark-sql-kafka-0-10`` package on t
 other location is a Parquet table.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import operator
+from collections.abc import Sequence
+from contextlib import closing
+from dataclasses import dataclass
+from datetime import datetime
+from functools import reduce
+from itertools import groupby
+from typing import Protocol
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdflow.functions.times import from_epoch_micros
-from herdflow.operators.messages import in_topic
-from herdflow.schemas import MESSAGE
-from herdflow.sources.tables import read_parquet, stream_parquet
+from herdflow.functions.times import from_epoch_micros, time_literal
+from herdflow.operators.layout import broadcast_if_small
+from herdflow.operators.messages import LOG_ORDER, in_topic
+from herdflow.schemas import MESSAGE, OFFSET_RANGE
+from herdflow.sources.tables import read_parquet, small_frame, stream_parquet
 
 KAFKA = "kafka://"
 MESSAGES_PER_TRIGGER = 100_000_000
 # A busy Kafka partition is read by several tasks, each taking at most this many messages.
 MESSAGES_PER_TASK = 300_000
+# With more partitions than this, neighbours share a range in the filter that a scan is given.
+MAX_PUSHED_RANGES = 32
+
+
+class Topic(Protocol):
+    """A topic from which a batch job reads just the offsets it needs.
+
+    A range is a ``partition_id`` with a ``start_offset`` and an exclusive ``end_offset``.
+    """
+
+    spark: SparkSession
+    name: str
+
+    def extent(self) -> DataFrame:
+        """The range that each non-empty partition holds now. No payload is read."""
+
+    def read(self, ranges: DataFrame) -> DataFrame:
+        """The messages in some stored ranges, at most one range per partition."""
+
+    def first(self, limit: int) -> DataFrame:
+        """The first messages in log order."""
+
+
+def _between(first_partition: int, last_partition: int, start: int, end: int) -> Column:
+    return F.expr(
+        f"partition_id >= {first_partition} AND partition_id <= {last_partition}"
+        f" AND msg_offset >= {start} AND msg_offset < {end}"
+    )
+
+
+@dataclass(frozen=True)
+class TableTopic:
+    """A topic in a table of messages. Offset filters reach the scan, which skips row groups.
+
+    For a replay, ``as_of`` ends each partition's extent before its first message from that time on.
+    """
+
+    log: DataFrame
+    name: str
+    as_of: datetime | None = None
+
+    @property
+    def spark(self) -> SparkSession:
+        """The table's session."""
+        return self.log.sparkSession
+
+    def extent(self) -> DataFrame:
+        """See ``Topic``."""
+        start, end = F.min("msg_offset"), F.max("msg_offset") + 1
+        if self.as_of:
+            is_later = F.col("broker_time") >= time_literal(self.as_of)
+            end = F.coalesce(F.min(F.when(is_later, F.col("msg_offset"))), end)
+        partitions = in_topic(self.log, self.name).groupBy("partition_id").agg(start, end)
+        return partitions.toDF(*OFFSET_RANGE.names).where("start_offset < end_offset")
+
+    def _within(self, conditions: Sequence[Column]) -> DataFrame:
+        return in_topic(self.log, self.name).where(reduce(operator.or_, conditions, F.lit(False)))
+
+    def read(self, ranges: DataFrame) -> DataFrame:
+        """See ``Topic``."""
+        wanted = _non_empty(ranges)
+        step = len(wanted) // MAX_PUSHED_RANGES + 1
+        groups = (zip(*wanted[at : at + step]) for at in range(0, len(wanted), step))
+        hulls = [_between(ids[0], ids[-1], min(starts), max(ends)) for ids, starts, ends in groups]
+        exact = broadcast_if_small(small_frame(self.spark, wanted, OFFSET_RANGE), len(wanted))
+        return (
+            self._within(hulls)
+            .join(exact, "partition_id")
+            .where("msg_offset >= start_offset AND msg_offset < end_offset")
+            .select(*MESSAGE.names)
+        )
+
+    def first(self, limit: int) -> DataFrame:
+        """See ``Topic``. The messages are chosen from the key columns alone."""
+        keys = in_topic(self.log, self.name).select(*LOG_ORDER).orderBy(*LOG_ORDER).take(limit)
+        runs = (list(run) for _, run in groupby(keys, operator.itemgetter(0)))
+        return self._within([_between(r[0][0], r[0][0], r[0][1], r[-1][1] + 1) for r in runs])
+
+
+def _non_empty(ranges: DataFrame) -> list[tuple[int, int, int]]:
+    """Three numbers per broker partition, as every consumer of a topic holds them."""
+    return sorted(ranges.where("start_offset < end_offset").select(*OFFSET_RANGE.names).collect())
 
 
 def as_messages(records: DataFrame) -> DataFrame:
@@ -33,28 +126,81 @@ def _servers(location: str) -> dict[str, str]:
     return {"kafka.bootstrap.servers": location.removeprefix(KAFKA)}
 
 
-def _subscription(location: str, topic: str) -> dict[str, str]:
+def stream_options(location: str, topic: str) -> dict[str, str]:
+    """The connector's options for following a whole topic."""
     return {
         **_servers(location),
         "subscribe": topic,
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(MESSAGES_PER_TRIGGER),
         "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
     }
 
 
-def read(spark: SparkSession, location: str, topic: str) -> DataFrame:
-    """Everything that a topic holds right now."""
-    if not location.startswith(KAFKA):
-        return in_topic(read_parquet(spark, location, MESSAGE), topic)
-    return as_messages(spark.read.format("kafka").options(**_subscription(location, topic)).load())
+def range_options(location: str, topic: str, ranges: Sequence[tuple]) -> dict[str, str]:
+    """The connector's options for fetching some ranges and nothing else."""
+    partitions, starts, ends = zip(*ranges)
+    return {
+        **_servers(location),
+        "assign": json.dumps({topic: partitions}),
+        "startingOffsets": json.dumps({topic: dict(zip(partitions, starts))}),
+        "endingOffsets": json.dumps({topic: dict(zip(partitions, ends))}),
+        "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
+    }
+
+
+@dataclass(frozen=True)
+class KafkaTopic:
+    """A topic on a broker."""
+
+    spark: SparkSession
+    location: str
+    name: str
+
+    def extent(self) -> DataFrame:
+        """See ``Topic``. Spark's connector can't be asked this, so its Kafka client is."""
+        kafka = self.spark._jvm.org.apache.kafka
+        as_bytes = kafka.common.serialization.ByteArrayDeserializer()
+        settings = {"bootstrap.servers": self.location.removeprefix(KAFKA)}
+        with closing(kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)) as client:
+            numbers = [info.partition() for info in client.partitionsFor(self.name)]
+            partitions = [kafka.common.TopicPartition(self.name, number) for number in numbers]
+            starts, ends = client.beginningOffsets(partitions), client.endOffsets(partitions)
+            ranges = [(each.partition(), starts[each], ends[each]) for each in partitions]
+        return small_frame(self.spark, ranges, OFFSET_RANGE).where("start_offset < end_offset")
+
+    def _fetch(self, ranges: Sequence[tuple]) -> DataFrame:
+        if not ranges:
+            return small_frame(self.spark, [], MESSAGE)
+        options = range_options(self.location, self.name, ranges)
+        return as_messages(self.spark.read.format("kafka").options(**options).load())
+
+    def read(self, ranges: DataFrame) -> DataFrame:
+        """See ``Topic``."""
+        return self._fetch(_non_empty(ranges))
+
+    def first(self, limit: int) -> DataFrame:
+        """See ``Topic``. Partitions are opened one by one, and left once there are enough."""
+        found = []
+        for partition in _non_empty(self.extent()):
+            if len(found) < limit:
+                found += self._fetch([partition]).take(limit - len(found))
+        return small_frame(self.spark, found, MESSAGE)
+
+
+def connect(spark: SparkSession, location: str, topic: str) -> Topic:
+    """A topic at a location."""
+    if location.startswith(KAFKA):
+        return KafkaTopic(spark, location, topic)
+    return TableTopic(read_parquet(spark, location, MESSAGE), topic)
 
 
 def stream(spark: SparkSession, location: str, topic: str) -> DataFrame:
     """A topic as a stream from its earliest offset. The job's checkpoint keeps the position."""
     if not location.startswith(KAFKA):
         return in_topic(stream_parquet(spark, location, MESSAGE), topic)
-    reader = spark.readStream.format("kafka").options(**_subscription(location, topic))
-    return as_messages(reader.option("maxOffsetsPerTrigger", MESSAGES_PER_TRIGGER).load())
+    reader = spark.readStream.format("kafka").options(**stream_options(location, topic))
+    return as_messages(reader.load())
 
 
 def send(messages: DataFrame, location: str) -> None:

@@ -2,16 +2,18 @@
 
 import json
 import re
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
 
-from herdflow.plans import ingest
+from herdflow.plans import ingest, runs
 from herdflow.queries.ingest import publish_readings
-from herdflow.schemas import READING
-from herdflow.sources import storage, topics
+from herdflow.schemas import OFFSET_RANGE, READING
+from herdflow.sources import landing, ndjson, storage, topics
 from herdflow.sources.landing import LandingZone
-from herdflow.sources.tables import AppendTable, stream_table
+from herdflow.sources.tables import AppendTable, small_frame, stream_table
+from herdflow.sources.topics import TableTopic
 from herdflow.streaming.ingest import land_topic
 from tests.helpers import (
     add_part,
@@ -40,6 +42,10 @@ def numbered(cows: range, **changes) -> list[dict]:
     return [message(cow, wire(cow), **changes) for cow in cows]
 
 
+def topic_of(spark, log: list[dict]) -> TableTopic:
+    return TableTopic(frame(spark, "sensor_messages", log), "sensor-data")
+
+
 def test_batch_files_are_short_and_named_by_their_minute(spark, tmp_path):
     add_part(tmp_path, "sensor_messages", numbered(range(30_000)))
     assert land(spark, tmp_path).counts() == (30_000, 0)
@@ -67,10 +73,51 @@ def test_records_keep_unknown_fields_and_rejects_keep_their_bytes(spark, tmp_pat
     assert rejected == {"undecodable": b"\xff\x00{", "empty": None}
 
 
+def test_converting_a_temperature_changes_no_other_value(spark, tmp_path):
+    others = (
+        '"cow_id": 1, "sensor_id_transformed": 1, "x": NaN, "big": ' + "9" * 45 + ","
+        ' "note": "\\"temperature\\": 1}",'
+        ' "device": {"temperature": 2.0, "t": [{"temperature": 3}]}'
+    )
+    sent = '{"temperature": {"a": 1}, "temperature_unit" : "F", ' + others
+    sent += ', "\\u0074emperature":104}'
+    add_part(tmp_path, "sensor_messages", [message(0, sent)])
+    land(spark, tmp_path)
+    (file,) = tmp_path.rglob("*.ndjson")
+    assert file.read_text() == (
+        '{"temperature": {"a": 1}, "temperature_unit": "C", ' + others + ', "temperature": 40.0}\n'
+    )
+
+
+def test_a_repeated_task_fills_gaps_and_replaces_nothing(spark, tmp_path):
+    def write(tasks: int, record: str = "string(id)") -> list[str]:
+        columns = ("0 partition_id", "id msg_offset", f"{record} record", "id % 2 || '_{}' name")
+        records = spark.range(0, 10, 1, tasks).selectExpr(*columns)
+        return ndjson.write_batch_files(records, str(tmp_path), 3).collect()
+
+    write(tasks=1)
+    (tmp_path / "0_2").unlink()
+    assert len(write(tasks=4)) == 4
+    with pytest.raises(Exception, match="holds other records"):
+        write(tasks=1, record="'other'")
+    written = {file.name: file.read_text().split() for file in tmp_path.iterdir()}
+    assert written == {"0_1": [*"024"], "0_2": [*"68"], "1_1": [*"135"], "1_2": [*"79"]}
+
+
+def test_only_tasks_touch_the_batch_files(spark, tmp_path, monkeypatch):
+    prepared = landing.prepare(frame(spark, "sensor_messages", numbered(range(300))))
+    calls, resolve = {1: [], 300: []}, storage._resolve
+    for size, own in calls.items():
+        monkeypatch.setattr(storage, "_resolve", lambda *path: own.append(path) or resolve(*path))
+        LandingZone(spark, f"{tmp_path}/{size}", size).land(0, prepared)
+        assert len(list(tmp_path.glob(f"{size}/cow_data/*/*"))) == 300 // size
+    assert len(calls[1]) == len(calls[300])
+
+
 @pytest.mark.parametrize(
     "step",
-    [(storage.Journal, "append", 1), (storage, "move", 4), (storage.Journal, "append", 2)],
-    ids=["after staging", "while naming files", "after naming files"],
+    [(storage.Journal, "append"), (AppendTable, "write_load", 2), (storage.Journal, "append", 2)],
+    ids=["before writing", "while writing", "after writing"],
 )
 def test_a_restart_neither_loses_nor_repeats_a_message(spark, tmp_path, step):
     add_part(tmp_path, "sensor_messages", [*numbered(range(40)), message(99, "{")])
@@ -83,29 +130,42 @@ def test_a_restart_neither_loses_nor_repeats_a_message(spark, tmp_path, step):
     assert (zone.accepted.read().count(), zone.quarantine.read().count()) == (50, 1)
 
 
-def test_runs_are_cut_in_log_order_and_never_overwrite_each_other(spark, tmp_path):
+@pytest.mark.parametrize(
+    "step",
+    [(ndjson, "write_batch_files", 1), (storage.Journal, "append", 2)],
+    ids=["before the files", "after the files"],
+)
+def test_runs_are_cut_in_log_order_and_continue_across_calls(spark, tmp_path, step):
+    def call(log: list[dict]) -> AppendTable:
+        runs.drain_in_runs(topic_of(spark, log), f"{tmp_path}/state", str(tmp_path), 10, 4)
+        return runs.load_runs(spark, str(tmp_path))
+
     log = [*numbered(range(5), partition_id=9), *numbered(range(5, 12)), message(2, "null")]
-    for _ in range(2):
-        ingest.drain_in_runs(frame(spark, "sensor_messages", log), str(tmp_path), 10, 4)
-    drains = list(tmp_path.glob("cow_data/*/*"))
-    assert len(drains) == 2
-    for drain in drains:
-        files = {str(file.relative_to(drain)): file for file in drain.rglob("*.ndjson")}
-        assert {
-            name: [record["cow_id"] for record in records_in(file.parent, file.name)]
-            for name, file in files.items()
-        } == {
-            "run_1/batch_1.ndjson": [5, 6, 7, 8],
-            "run_1/batch_2.ndjson": [9, 10, 11, 0],
-            "run_1/batch_3.ndjson": [1, 2],
-            "run_2/batch_1.ndjson": [3, 4],
-        }
+    with stopped_at(*step):
+        call(log)
+    call(log + numbered(range(12, 14)))
+    # Partition 9 is missing from the log for one call, and must keep its position.
+    call(numbered(range(5, 14)))
+    loaded = call(log + numbered(range(12, 15))).read()
+    assert {
+        "/".join(file.parts[-2:]): [each["cow_id"] for each in records_in(file.parent, file.name)]
+        for file in tmp_path.glob("cow_data/*/*/*")
+    } == {
+        "run_1/batch_1.ndjson": [5, 6, 7, 8],
+        "run_1/batch_2.ndjson": [9, 10, 11, 0],
+        "run_1/batch_3.ndjson": [1, 2],
+        "run_2/batch_1.ndjson": [3, 4],
+        "run_3/batch_1.ndjson": [12, 13],
+        "run_4/batch_1.ndjson": [14],
+    }
+    calls = [1] * 12 + [2, 2, 4]
+    assert sorted(loaded.select("cow_id", "call_no").collect()) == list(enumerate(calls))
 
 
 @pytest.mark.parametrize(
     "step",
-    [(LandingZone, "land", 1), (AppendTable, "write_load", 4)],
-    ids=["before the records", "before the commit"],
+    [(LandingZone, "land", 1), (storage.Journal, "append", 2), (AppendTable, "write_load", 5)],
+    ids=["before the records", "after the records", "before the commit"],
 )
 def test_resuming_from_commits_lands_each_unread_message_once(spark, tmp_path, step):
     position = {"consumer_group": "writer", "topic": "sensor-data", "partition_id": 0}
@@ -113,12 +173,12 @@ def test_resuming_from_commits_lands_each_unread_message_once(spark, tmp_path, s
         {**position, "committed_offset": 8, "committed_at": hour(1)},
         {**position, "committed_offset": 4, "committed_at": datetime(2999, 1, 1)},
     ]
-    log = frame(spark, "sensor_messages", numbered(range(10)))
-    arguments = (log, frame(spark, "consumer_commits", rewound), str(tmp_path), "writer")
+    arguments = (frame(spark, "consumer_commits", rewound), str(tmp_path), "writer")
     with stopped_at(*step):
-        ingest.resume_from_commits(*arguments)
-    ingest.resume_from_commits(*arguments)
-    (again,) = ingest.resume_from_commits(*arguments).collect()
+        ingest.resume_from_commits(topic_of(spark, numbered(range(7))), *arguments)
+    grown = topic_of(spark, numbered(range(10)))
+    for _ in range(3):
+        (again,) = ingest.resume_from_commits(grown, *arguments).collect()
     assert (again.start_offset, again.consumed, again.next_offset) == (10, 0, 10)
     assert landed_cows(tmp_path) == list(range(4, 10))
 
@@ -147,3 +207,23 @@ def test_kafka_records_become_messages(spark):
     )
     expected = message(17, "{}", partition_id=3, broker_time=sent_at)
     assert rows_of(topics.as_messages(records)) == [expected]
+
+
+def test_kafka_is_asked_for_just_the_wanted_offsets():
+    options = topics.range_options("kafka://a:1,b:2", "herd", [(0, 5, 9), (3, 2**40, 2**40 + 1)])
+    assert options["kafka.bootstrap.servers"] == "a:1,b:2" and "subscribe" not in options
+    assert json.loads(options["assign"]) == {"herd": [0, 3]}
+    assert json.loads(options["startingOffsets"]) == {"herd": {"0": 5, "3": 2**40}}
+    assert json.loads(options["endingOffsets"]) == {"herd": {"0": 9, "3": 2**40 + 1}}
+    following = topics.stream_options("kafka://a:1", "herd")
+    assert (following["subscribe"], following["startingOffsets"]) == ("herd", "earliest")
+
+
+def test_ranges_of_many_partitions_are_read_exactly(spark):
+    log = [message(at, "{}", partition_id=number) for number in range(100) for at in range(8)]
+    ranges = [(number, number % 5, number % 7) for number in range(100)]
+    topic = topic_of(spark, log)
+    read = topic.read(small_frame(spark, ranges, OFFSET_RANGE)).select("partition_id", "msg_offset")
+    assert sorted(read.collect()) == [(n, at) for n, *bounds in ranges for at in range(*bounds)]
+    earlier = replace(topic, as_of=log[3]["broker_time"]).extent()
+    assert {row[1:] for row in earlier.collect()} == {(0, 3)}

@@ -8,6 +8,7 @@ from herdflow.operators import health, layout
 from herdflow.queries.catalog import QUERIES
 from herdflow.queries.features_sql import HEALTH_FEATURES
 from herdflow.queries.readings_sql import RECONCILE_BATCHES_WITH_READINGS
+from herdflow.sources import landing
 from herdflow.sources.tables import read_table
 from tests.helpers import assert_same_rows, run_sql
 
@@ -56,6 +57,22 @@ def test_a_message_is_parsed_once_and_other_topics_are_not_read(spark, sample_di
     assert "EqualTo(topic,sensor-data)" in plan
 
 
+def assert_payloads_are_read_by_offset(plan: str) -> None:
+    (pushed,) = re.findall(r"PushedFilters: (.*)\nReadSchema: .*payload", plan)
+    assert "GreaterThanOrEqual(msg_offset" in pushed and "LessThan(msg_offset" in pushed
+
+
+def test_peeking_reads_only_the_payloads_it_shows(spark, sample_dir, plan_of):
+    assert_payloads_are_read_by_offset(plan_of(QUERIES["peek_topic"](spark, sample_dir)))
+
+
+def test_resuming_reads_only_unread_payloads(spark, sample_dir, plan_of, monkeypatch):
+    plans, prepare = [], landing.prepare
+    monkeypatch.setattr(landing, "prepare", lambda log: plans.append(plan_of(log)) or prepare(log))
+    QUERIES["ingest_resume_from_commits"](spark, sample_dir)
+    assert_payloads_are_read_by_offset(*plans)
+
+
 def test_readings_are_pruned_filtered_and_combined_before_the_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["hourly_cow_aggregates"](spark, sample_dir))
     assert "IsNotNull(cow_id)" in plan and "location_x" not in plan
