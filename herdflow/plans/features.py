@@ -40,9 +40,13 @@ def refresh_features(
     """Add the readings loaded since the last refresh, up to a time or else all of them.
 
     The load time covered is noted together with the change, so a repeated or interrupted refresh
-    adds no reading twice. Returns the name of the change, as stamped on the rows it altered.
+    adds no reading twice. Readings must not appear with a load time that is already covered; where
+    they can, use ``add_new_loads``. Returns the change's name, as stamped on the rows it altered.
     """
-    noted = store.table.last_change().get("loaded_before")
+    last = store.table.last_change()
+    if "parts" in last:
+        raise ValueError(f"{store.table.path} follows named loads, and would count readings again")
+    noted = last.get("loaded_before")
     covered = datetime.fromisoformat(noted) if noted else datetime.min
     fresh = readings.where(F.col("loaded_at") >= time_literal(covered))
     if loaded_before is None:
@@ -55,8 +59,17 @@ def refresh_features(
     return change
 
 
-def add_new_loads(readings: AppendTable, store: FeatureStore) -> None:
-    """Add those loads of a readings table that the features don't cover yet, each exactly once."""
-    covered, loads = set(store.table.last_change().get("loads", ())), readings.loads()
-    if fresh := [load for load in loads if load not in covered]:
-        store.add_readings(f"first-{len(loads)}-loads", readings.read(fresh), loads=loads)
+def add_new_loads(readings: AppendTable, store: FeatureStore) -> str | None:
+    """Add those loads of a readings table that the features don't cover yet, each exactly once.
+
+    This doesn't rely on load times, so it also finds a file that arrives late with an old date.
+    Returns the name of the change, if there is one.
+    """
+    if "loaded_before" in store.table.last_change():
+        raise ValueError(f"{store.table.path} follows load times, and would count loads again")
+    loads = readings.loads()
+    if not (fresh := store.table.not_applied(loads)):
+        return None
+    change = f"first-{len(loads)}-loads"
+    store.add_readings(change, readings.read(fresh), parts=fresh)
+    return change

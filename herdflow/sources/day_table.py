@@ -1,7 +1,9 @@
 """Parquet tables partitioned by day, in which a change rewrites only the days it touches."""
 
+import hashlib
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from posixpath import basename
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -114,6 +116,19 @@ class DayTable:
                 if _day_of_folder(folder) not in filled:
                     kept.limit(0).write.mode("overwrite").parquet(folder)
 
+    def _receipt(self, name: str) -> str:
+        return f"{self.work_folder}/applied/{hashlib.sha256(name.encode()).hexdigest()}.json"
+
+    def not_applied(self, names: Sequence[str]) -> list[str]:
+        """Those of some changes, or parts of changes, that have not taken effect."""
+        receipts = storage.find(self.spark, self.work_folder, "applied/*.json")
+        known = {*map(basename, receipts), *map(basename, self._receipts_of(self.last_change()))}
+        return [name for name in names if basename(self._receipt(name)) not in known]
+
+    def _receipts_of(self, note: dict[str, Any]) -> list[str]:
+        names = [note["change"], *note.get("parts", ())] if note else []
+        return [self._receipt(name) for name in names]
+
     def apply(
         self,
         change: str,
@@ -121,20 +136,28 @@ class DayTable:
         revise: Callable[[], DataFrame],
         **facts: Any,
     ) -> list[date]:
-        """Apply a named change exactly once, and return the days that it rewrote.
+        """Apply a named change exactly once, however many follow, and return the days it rewrote.
 
         ``create`` gives the rows of a table that is still empty. Otherwise ``revise`` gives the
-        whole new content of every day that changes. ``facts`` are noted with the change.
+        whole new content of every day that changes. ``facts`` are noted with the change; ``parts``
+        among them names what it consists of.
         """
-        note = self._finish(self._journal.latest())
-        if note.get("change") != change or note["state"] == "creating":
-            is_new = note.get("state") == "creating" or not self.days()
-            note = {**facts, "change": change}
-            note = self._create(note, create()) if is_new else self._revise(note, revise())
-        return _days_noted(note)
+        last = self._finish(self._journal.latest())
+        is_applied = last.get("state") == "applied"
+        if is_applied and last["change"] == change:
+            return _days_noted(last)
+        if receipt := storage.read_note(self.spark, self._receipt(change)):
+            return _days_noted(receipt)
+        # The journal's last note is about to be superseded, so its change is filed by name.
+        for path in self._receipts_of(last) if is_applied else ():
+            if not storage.exists(self.spark, path):
+                storage.write_note(self.spark, path, {"days": last["days"]})
+        note = {**facts, "change": change}
+        is_new = last.get("state") == "creating" or not self.days()
+        return _days_noted(self._create(note, create()) if is_new else self._revise(note, revise()))
 
     def upsert(
-        self, change: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+        self, change: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **facts: Any
     ) -> list[date]:
         """Merge in rows that are unique by key. ``combine`` folds rows with equal keys into one."""
         rows = rows.select(*self.schema.names)
@@ -144,7 +167,7 @@ class DayTable:
             return combine(self.read(days).unionByName(rows))
 
         try:
-            return self.apply(change, lambda: rows, revise)
+            return self.apply(change, lambda: rows, revise, **facts)
         finally:
             rows.unpersist()
 

@@ -19,20 +19,28 @@ from herdflow.sources.day_table import (
     on_days,
     partition_day,
 )
-from herdflow.sources.tables import write_parquet
-
-# Next to its features, a row keeps what later changes need: the counts behind its means, whether
-# it is its cow's last hour of the day, and the changes that inserted it and last altered it.
+from herdflow.sources.tables import read_if_present, write_parquet
+
+_REMEMBERED = {
+    "previous_heart_rate": "avg_heart_rate",
+    "previous_rumination": "avg_rumination_minutes",
+}
+# Next to its features, a row keeps what later changes need: the counts behind its means, the hour
+# before it, whether it ends its cow's day, and the changes that inserted it and last altered it.
 _BOOKKEEPING = schema_of(
     ruminating_count=BIGINT,
     records_count=BIGINT,
     previous_hour=TIME,
+    **dict.fromkeys(_REMEMBERED, DOUBLE),
     heart_rate_change=DOUBLE,
     rumination_change=DOUBLE,
     closes_day=BOOLEAN,
     inserted_by=STRING,
     updated_by=STRING,
 )
+_VITALS = schema_of(
+    cow_id=BIGINT, hour_ts=TIME, avg_heart_rate=DOUBLE, avg_rumination_minutes=DOUBLE
+)
 
 
 class FeatureStore:
@@ -40,7 +48,7 @@ class FeatureStore:
 
     A new reading moves its own cow-hour, the herd's benchmark and so other cows' flags in that
     hour, and the sudden-drop flag of its cow's next observed hour. Only the days that hold such
-    hours are rewritten. From the other days, only the last hour of each cow is looked at.
+    hours are rewritten. Earlier days are not read: a small table holds each cow's last hour.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -67,9 +75,10 @@ class FeatureStore:
     def _revised_days(self, change: str, new_hours: DataFrame) -> DataFrame:
         stored = self.table.scan().withColumnRenamed("feature_hour", "hour_ts")
         days = _affected_days(stored, new_hours)
+        revised = stored.where(on_days(days))
+        context = _hours_leading_into(revised, self._last_hours()).where(~on_days(days))
         pieces = (
-            stored.where(on_days(days))
-            .unionByName(_hours_leading_into(stored, days), allowMissingColumns=True)
+            revised.unionByName(context, allowMissingColumns=True)
             .withColumns({"old_flags": _flag_bits(), "is_context": ~on_days(days)})
             .unionByName(new_hours, allowMissingColumns=True)
             # A cow has at most two pieces per hour, so one shuffle can serve merge and timeline.
@@ -89,6 +98,29 @@ class FeatureStore:
         assessed = _assess(merged, self._hour_bound(days, new_hours))
         return assessed.withColumns(stamps).where("is_context IS NOT TRUE")
 
+    def _last_hours(self) -> DataFrame:
+        """The vitals of each cow's newest stored hour, from a small table kept beside the features.
+
+        It is brought up to date from the days of the last change, in turn in one of two folders.
+        """
+        spark, folder = self.table.spark, f"{self.table.work_folder}/last_hours"
+        journal, last = storage.Journal(spark, folder), self.table.last_change()
+        kept, days = journal.latest(), None
+        rows = read_if_present(spark, f"{folder}/{kept.get('turn')}", _VITALS)
+        if kept and kept["change"] == last.get("change"):
+            return rows
+        if kept:
+            days = [date.fromisoformat(day) for day in last["days"]]
+            rows = rows.withColumn(PARTITION_DAY, partition_day(F.col("hour_ts")))
+            rows = rows.where(~on_days(days)).drop(PARTITION_DAY)
+        closing = self.table.read(days).where("closes_day")
+        rows = rows.union(closing.withColumnRenamed("feature_hour", "hour_ts")[_VITALS.names])
+        newest = rows.groupBy("cow_id").agg(F.max(F.struct(*_VITALS.names[1:])).alias("newest"))
+        turn = 1 - kept.get("turn", 1)
+        stored = write_parquet(newest.select("cow_id", "newest.*"), f"{folder}/{turn}")
+        journal.append({"change": last.get("change"), "turn": turn})
+        return stored
+
     def _hour_bound(self, days: Sequence[date], new_hours: DataFrame) -> int:
         """At most how many different hours there are. Only the outermost days can have over 24."""
         all_days = {*self.table.days(), *days}
@@ -106,7 +138,8 @@ def _flag_bits() -> Column:
 def _assess(hours: DataFrame, hour_count: int) -> DataFrame:
     next_hour = F.lead("hour_ts").over(health.cow_timeline())
     closes_day = ~next_hour.cast("date").eqNullSafe(F.col("hour_ts").cast("date"))
-    assessed = health.assess(hours, hour_count, closes_day=closes_day)
+    before = {name: F.lag(mean).over(health.cow_timeline()) for name, mean in _REMEMBERED.items()}
+    assessed = health.assess(hours, hour_count, closes_day=closes_day, **before)
     return assessed.withColumnRenamed("hour_ts", "feature_hour")
 
 
@@ -128,13 +161,11 @@ def _affected_days(stored: DataFrame, new_hours: DataFrame) -> list[date]:
     return sorted({*days, *distinct_days(followers, day)})
 
 
-def _hours_leading_into(stored: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The vitals of each cow's last stored hour before each stretch of the given days."""
-    day = F.col(PARTITION_DAY)
-    earlier = F.col("closes_day") & ~on_days(days) & (day < F.lit(max(days, default=date.min)))
-    stretch = F.size(F.filter(F.lit(list(days)).cast("array<date>"), lambda other: other < day))
-    newest_first = Window.partitionBy("cow_id", stretch).orderBy(F.desc("hour_ts"))
-    ranked = stored.where(earlier).withColumn("recency", F.row_number().over(newest_first))
-    return ranked.where(F.col("recency") == 1).select(
-        "cow_id", "hour_ts", "avg_heart_rate", "avg_rumination_minutes", "records_count", day
-    )
+def _hours_leading_into(revised: DataFrame, last_hours: DataFrame) -> DataFrame:
+    """The vitals of every stored hour that a revised or a new hour can directly follow.
+
+    A stored hour remembers the one before it. Any other can only follow its cow's last hour.
+    """
+    remembered = revised.select("cow_id", "previous_hour", *_REMEMBERED).dropna()
+    place = {"records_count": F.lit(1), PARTITION_DAY: partition_day(F.col("hour_ts"))}
+    return last_hours.union(remembered).withColumns(place)

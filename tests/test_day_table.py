@@ -58,6 +58,21 @@ def test_a_stopped_change_is_completed_by_repeating_it(table, step):
     assert content(table) == after
 
 
+def test_an_old_change_is_remembered_after_any_number_of_others(table):
+    for change in "abacab":
+        assert add(table, f"barn/{change}", 0) == [hour(0).date()]
+    assert content(table) == {hour(0): 3}
+    assert table.not_applied(["barn/a", "barn/c", "barn/d"]) == ["barn/d"]
+
+
+def test_a_journal_finds_its_newest_note(spark, tmp_path):
+    journal = storage.Journal(spark, str(tmp_path))
+    assert journal.latest() == {}
+    for number in range(10):
+        journal.append({"number": number})
+        assert journal.latest() == {"number": number}
+
+
 def test_a_stopped_first_change_is_not_applied_twice(table):
     with stopped_at(storage.Journal, "append", 2):
         add(table, "first", 0)
