@@ -15,6 +15,7 @@ from herdflow.sources.feature_store import FeatureStore
 from herdflow.sources.storage import new_work_folder
 from herdflow.sources.tables import read_table, stream_table
 from herdflow.streaming import aggregates as aggregate_streams
+from herdflow.streaming import closed_windows
 from herdflow.streaming import health as health_streams
 
 
@@ -138,13 +139,13 @@ def stream_hourly_with_deadline(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """An append-only feed of the cow-hours that no on-time reading can change any more."""
     readings, output = stream_table(spark, data_dir, "readings"), new_work_folder(spark, "closed")
-    return aggregate_streams.emit_closed_hours(readings, output).read()
+    return closed_windows.emit_closed_hours(readings, output).read()
 
 
 def stream_closed_six_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same feed rolled up to six-hour windows on the stream."""
     readings, output = stream_table(spark, data_dir, "readings"), new_work_folder(spark, "closed")
-    return aggregate_streams.emit_closed_six_hours(readings, output).read()
+    return closed_windows.emit_closed_six_hours(readings, output).read()
 
 
 def stream_sudden_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

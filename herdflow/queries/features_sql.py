@@ -173,12 +173,12 @@ WHERE o.health_status IS DISTINCT FROM f.health_status"""
 _CURRENT_HOURS = hourly_means(
     f"(FROM readings WHERE {_ON_TIME} AND date_trunc('hour', hour_ts) <= loaded_at)"
 )
-_WATERMARK = f"(SELECT max(hour_ts) - INTERVAL 2 HOUR FROM ({_CURRENT_HOURS}))"
+_NEWEST_LOAD = "(SELECT max(loaded_at) FROM readings)"
 STREAM_CLOSED_HOURS = f"""
-SELECT * FROM ({_CURRENT_HOURS}) WHERE hour_ts + INTERVAL 1 HOUR <= {_WATERMARK}"""
+SELECT * FROM ({_CURRENT_HOURS}) WHERE hour_ts + INTERVAL 2 HOUR < {_NEWEST_LOAD}"""
 STREAM_CLOSED_SIX_HOURS = f"""
 SELECT * FROM ({_rollup("six_hour", _SIX_HOURS, _CURRENT_HOURS)})
-WHERE six_hour_window + INTERVAL 6 HOUR <= {_WATERMARK}"""
+WHERE six_hour_window + INTERVAL 7 HOUR < {_NEWEST_LOAD}"""
 
 STREAM_HOURLY_WITH_DEADLINE = f"""
 SELECT cow_id, hour_ts, COLUMNS('^avg_'), coalesce(ruminating_count, 0) AS ruminating_count,

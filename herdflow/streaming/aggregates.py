@@ -1,9 +1,7 @@
 """Hourly and six-hour aggregates of a stream of readings.
 
-Readings arrive days late, so most jobs here keep their means and counts in the stored table and
+Readings arrive days late, so the jobs here keep their means and counts in the stored table and
 merge each micro-batch into it. No reading is dropped and no state piles up in the executors.
-The ``emit_closed`` jobs make the opposite trade for readers that cannot take corrections: each
-window is written once and for good, after a watermark has passed it.
 """
 
 from datetime import date
@@ -11,7 +9,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdflow.functions.times import epoch_micros, from_epoch_micros
 from herdflow.operators import aggregates
 from herdflow.operators.layout import compacted
 from herdflow.operators.readings import complete, is_on_time
@@ -20,9 +17,6 @@ from herdflow.sources.day_table import DayTable
 from herdflow.sources.tables import AppendTable
 from herdflow.streaming.runner import drain
 
-# An on-time reading's hour starts at most this long before that of the newest one loaded so far.
-WATERMARK_DELAY = "2 hours"
-
 
 def hourly_table(spark: SparkSession, output: str) -> DayTable:
     """The table ``<output>/hourly``, with one row per cow and hour."""
@@ -74,39 +68,3 @@ def maintain_hourly_with_deadline(readings: DataFrame, output: str) -> DayTable:
 
     drain(readings, f"{output}/_checkpoint", close)
     return table
-
-
-def emit_closed_hours(readings: DataFrame, output: str) -> AppendTable:
-    """Append each cow-hour of on-time readings to ``<output>/closed`` once none can follow.
-
-    The stream must deliver the readings in the order in which they were loaded.
-    """
-    return _emit(_hour_windows(readings), "hour_ts", output)
-
-
-def emit_closed_six_hours(readings: DataFrame, output: str) -> AppendTable:
-    """Append the six-hour rollups of the same closed hours to ``<output>/closed``."""
-    rollup = (column.alias(name) for name, column in aggregates.rollup_columns("six_hour").items())
-    windows = _hour_windows(readings).groupBy("cow_id", F.window("window", "6 hours")).agg(*rollup)
-    return _emit(windows, "six_hour_window", output)
-
-
-def _hour_windows(readings: DataFrame) -> DataFrame:
-    # A stamp from the future would push the watermark past every reading that is yet to come.
-    is_current = is_on_time() & (F.col("hour_ts") <= F.col("loaded_at"))
-    return (
-        complete(readings)
-        .where(is_current)
-        .withColumn("instant", F.timestamp_micros(epoch_micros(F.col("hour_ts"))))
-        .withWatermark("instant", WATERMARK_DELAY)
-        .groupBy("cow_id", F.window("instant", "1 hour"))
-        .agg(*aggregates.hourly_columns())
-    )
-
-
-def _emit(windows: DataFrame, start_column: str, output: str) -> AppendTable:
-    rows = windows.withColumn("window", from_epoch_micros(F.unix_micros("window.start")))
-    rows = rows.withColumnRenamed("window", start_column)
-    table = AppendTable(rows.sparkSession, f"{output}/closed", rows.schema)
-    drain(rows, f"{output}/_checkpoint", lambda batch, n: table.write_load(str(n), batch))
-    return table

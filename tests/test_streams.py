@@ -10,11 +10,13 @@ from herdflow.operators.messages import in_topic
 from herdflow.plans import predictions
 from herdflow.plans.features import refresh_features
 from herdflow.queries import features_sql, ingest_sql, readings_sql
+from herdflow.queries.predictions import stream_health_scoring
 from herdflow.schemas import FEATURE_MEANS
+from herdflow.sources import tables
 from herdflow.sources.day_table import DayTable
 from herdflow.sources.feature_store import FeatureStore
 from herdflow.sources.tables import AppendTable, read_table, stream_table
-from herdflow.streaming import aggregates, ingest
+from herdflow.streaming import aggregates, closed_windows, ingest
 from herdflow.streaming import health as health_streams
 from tests import awkward_tables
 from tests.helpers import (
@@ -104,6 +106,15 @@ def test_live_scores_equal_batch_scores_of_the_final_means(spark, tmp_path, awkw
     assert_same_rows(scored.drop("prediction_time"), expected.drop("predicted_value"))
 
 
+def test_the_sample_topic_is_scored_better_than_by_the_commonest_label(spark, sample_dir):
+    features = run_sql(sample_dir, features_sql.TOPIC_TO_HEALTH_FEATURES).to_pylist()
+    status = {(row["cow_id"], row["feature_hour"]): row["health_status"] for row in features}
+    scored = stream_health_scoring(spark, sample_dir).collect()
+    assert sorted(row[:2] for row in scored) == sorted(status)
+    errors = sum(row.predicted_label != status[row[:2]] for row in scored)
+    assert errors < sum(label != "healthy" for label in status.values())
+
+
 def test_a_late_reading_withdraws_an_alert_on_a_later_day(spark, tmp_path):
     def alerted_hours(*readings: dict) -> list:
         add_part(tmp_path, "readings", list(readings))
@@ -119,13 +130,58 @@ def test_a_closed_hour_is_emitted_once_with_all_its_on_time_readings(spark, tmp_
     def closed_after(*readings: dict) -> list:
         add_part(tmp_path, "readings", list(readings))
         stream = stream_table(spark, str(tmp_path), "readings")
-        closed = aggregates.emit_closed_hours(stream, f"{tmp_path}/out").read()
+        closed = closed_windows.emit_closed_hours(stream, f"{tmp_path}/out").read()
         return sorted((row.hour_ts, row.records_count) for row in closed.collect())
 
     from_the_future = reading(at=9000, loaded_at=hour(1))
     assert closed_after(reading(at=0), reading(at=1), from_the_future) == []
     just_in_time, late = reading(loaded_at=hour(2)), reading(loaded_at=hour(2.5))
-    assert closed_after(just_in_time, late, reading(at=3)) == [(hour(0), 2)]
+    assert closed_after(just_in_time, late, reading(at=2)) == [(hour(0), 2)]
+    assert closed_after(reading(at=0), reading(at=1), reading(at=3)) == [(hour(0), 2), (hour(1), 2)]
+    diverted = spark.read.parquet(f"{tmp_path}/out/diverted").collect()
+    assert sorted(row.reason for row in diverted) == ["closed", "future", "late"]
+
+
+def test_a_six_hour_window_closes_with_its_last_hour_and_gives_each_hour_one_vote(spark, tmp_path):
+    def closed_after(*readings: dict) -> list:
+        add_part(tmp_path, "readings", list(readings))
+        stream = stream_table(spark, str(tmp_path), "readings")
+        closed = closed_windows.emit_closed_six_hours(stream, f"{tmp_path}/out").read()
+        return closed["six_hour_window", "six_hour_avg_temp", "six_hour_record_count"].collect()
+
+    cool = [reading(temperature=38.0)] * 3
+    assert closed_after(*cool, reading(at=5, temperature=40.0), reading(at=6)) == []
+    assert closed_after(reading(at=6, loaded_at=hour(7.01))) == [(hour(0), 39.0, 4)]
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (closed_windows.emit_closed_hours, features_sql.STREAM_CLOSED_HOURS),
+        (closed_windows.emit_closed_six_hours, features_sql.STREAM_CLOSED_SIX_HOURS),
+    ],
+    ids=["hours", "six hours"],
+)
+def test_a_shuffled_backlog_in_small_batches_loses_nothing(
+    spark, tmp_path, monkeypatch, job, statement
+):
+    def run() -> AppendTable:
+        return job(stream_table(spark, str(tmp_path), "readings"), f"{tmp_path}/out")
+
+    monkeypatch.setitem(tables.FILE_STREAM_OPTIONS, "maxBytesPerTrigger", "1")
+    readings = awkward_tables.readings(random.Random(3), 600)
+    for part in range(3):
+        add_part(tmp_path, "readings", readings[part::3])
+    with stopped_at(DayTable, "_write_days", 2):
+        run()
+    with stopped_at(AppendTable, "write_load", 3):
+        run()
+    assert_same_rows(run().read(), run_sql(tmp_path, statement))
+    assert len(list(tmp_path.glob("out/diverted/load=*"))) == 3
+    hours = aggregates.hourly_table(spark, f"{tmp_path}/out").read().collect()
+    diverted = spark.read.parquet(f"{tmp_path}/out/diverted").count()
+    complete = run_sql(tmp_path, readings_sql.COMPLETE_READINGS).num_rows
+    assert sum(row.records_count for row in hours) + diverted == complete
 
 
 def test_sparse_late_readings_reach_the_days_they_affect_and_no_others(spark, tmp_path):
@@ -144,6 +200,18 @@ def test_sparse_late_readings_reach_the_days_they_affect_and_no_others(spark, tm
         rewritten = store.add_readings(str(number), frame(spark, "readings", readings))
         assert rewritten == [hour(24 * day).date() for day in days]
         assert_same_rows(store.features(), run_sql(tmp_path, features_sql.HEALTH_FEATURES))
+    store.add_readings("0", frame(spark, "readings", slowing))
+    assert_same_rows(store.features(), run_sql(tmp_path, features_sql.HEALTH_FEATURES))
+
+
+def test_a_refresh_reads_no_earlier_day(spark, tmp_path):
+    store = FeatureStore(spark, str(tmp_path))
+    store.add_readings("first", frame(spark, "readings", [reading(1, heart_rate=90.0)]))
+    store.add_readings("empty", frame(spark, "readings", []))
+    for file in tmp_path.glob("partition_day=*/*.parquet"):
+        file.write_text("deliberately corrupted for the test")
+    days = store.add_readings("later", frame(spark, "readings", [reading(1, 24 * 9)]))
+    assert [row.sudden_drop_flag for row in store.table.read(days).collect()] == [True]
 
 
 def test_a_stopped_or_repeated_refresh_adds_no_reading_twice(spark, tmp_path):
