@@ -10,9 +10,9 @@ from herdflow.functions.times import time_literal
 from herdflow.ml import cluster_reports, kmeans, silhouette
 from herdflow.ml.scaler import Scaler
 from herdflow.operators.layout import spread
-from herdflow.plans import clustering
+from herdflow.plans import clustering, sensors
 from herdflow.queries.defaults import CUTOFF_TIME
-from herdflow.queries.inputs import feature_rows
+from herdflow.queries.inputs import feature_rows, sensor_topic
 from herdflow.schemas import FLAGS, MEASURES, MODEL_INPUT
 from herdflow.sources.ndjson import read_ndjson, write_ndjson
 from herdflow.sources.storage import new_work_folder
@@ -53,8 +53,8 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings with their measures filled and standardised, by the job that works on NDJSON."""
     work = new_work_folder(spark, "scaling")
     clustering.export_input(read_table(spark, data_dir, "readings"), f"{work}/input")
-    scaler = clustering.scale(spark, f"{work}/input", f"{work}/scaled", f"{work}/scaler")
-    return scaler.transform(_model_columns(spark, data_dir))
+    clustering.scale(spark, f"{work}/input", f"{work}/scaled", f"{work}/scaler")
+    return read_ndjson(spark, f"{work}/scaled", MODEL_INPUT)
 
 
 def scaler_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +90,7 @@ def cluster_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scaled reading with its cluster, for the k from 2 to 10 with the best silhouette."""
     scaled, work = _scaled(spark, data_dir), new_work_folder(spark, "clustering")
     write_ndjson(spread(scaled), f"{work}/scaled")
-    chosen = clustering.cluster(spark, f"{work}/scaled", f"{work}/model", f"{work}/clusters")
-    return chosen.label(kmeans.as_points(scaled)).select(
-        "cow_id", "hour_ts", *kmeans.COORDINATES, "cluster_id", "silhouette_score"
-    )
+    return clustering.cluster(spark, f"{work}/scaled", f"{work}/model", f"{work}/clusters")
 
 
 def kmeans_sweep_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +131,19 @@ def cluster_health_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_reports.clusters_by_status(assigned, features, len(model.centres))
 
 
+def configured_sensor_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cow-hour's mean, rollups, herd benchmark and scaled value of every enabled sensor."""
+    types, work = read_table(spark, data_dir, "sensor_types"), new_work_folder(spark, "sensors")
+    return sensors.build_features(sensor_topic(spark, data_dir), types, work).read()
+
+
+def configured_sensor_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cow-hour with its cluster, in the space of the enabled sensors."""
+    types, work = read_table(spark, data_dir, "sensor_types"), new_work_folder(spark, "sensors")
+    messages = sensor_topic(spark, data_dir)
+    return sensors.cluster(messages, types, f"{work}/model", f"{work}/clusters")
+
+
 def health_label_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the health statuses separate among the hourly means."""
     features = materialize(feature_rows(spark, data_dir).drop(*FLAGS), "cow-hours")

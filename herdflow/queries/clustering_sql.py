@@ -1,5 +1,6 @@
 """DuckDB SQL for the model input and the scaler."""
 
+from herdflow.queries.ingest_sql import CONFIGURED_SENSOR_HOURLY
 from herdflow.queries.readings_sql import FINITE_READINGS
 from herdflow.schemas import MEASURES
 
@@ -50,3 +51,26 @@ WITH fitted AS MATERIALIZED ({SCALER_PARAMETERS})
 SELECT cow_id, "timestamp", hour_ts, {", ".join(f"{_filled(m)} AS {m}" for m in MEASURES)},
     is_ruminating, (6 - list_count([{_MEASURES}]))::INT AS filled_count
 FROM ({FINITE_READINGS})"""
+
+CONFIGURED_SENSOR_FEATURES = f"""
+WITH hourly AS MATERIALIZED ({CONFIGURED_SENSOR_HOURLY}),
+grid AS (
+    SELECT cow_id, hour_ts, sensor_name, avg_value,
+        coalesce(avg_value, median(avg_value) OVER (PARTITION BY sensor_name)) AS filled
+    FROM (
+        SELECT DISTINCT cow_id, hour_ts,
+            unnest((SELECT list(DISTINCT sensor_name) FROM hourly)) AS sensor_name
+        FROM hourly
+    ) LEFT JOIN hourly USING (cow_id, hour_ts, sensor_name)
+), scaled AS (
+    SELECT *, (filled - avg(filled) OVER own) / stddev_pop(filled) OVER own AS z,
+        max(filled) OVER own - min(filled) OVER own < 1e-12 AS is_constant
+    FROM grid WINDOW own AS (PARTITION BY sensor_name)
+)
+SELECT cow_id, hour_ts, sensor_name, avg_value,
+    avg(avg_value) OVER (PARTITION BY sensor_name, cow_id, hour_ts::DATE, hour(hour_ts) // 6)
+        AS six_hour_avg,
+    avg(avg_value) OVER (PARTITION BY sensor_name, cow_id, hour_ts::DATE) AS daily_avg,
+    avg(avg_value) OVER (PARTITION BY sensor_name, hour_ts) AS herd_avg,
+    if(is_constant OR abs(z) < 1e-9, 0, z) AS scaled_value
+FROM scaled"""

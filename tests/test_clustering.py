@@ -4,14 +4,29 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from herdflow import commands
 from herdflow.errors import NotEnoughDataError
+from herdflow.ml import kmeans
+from herdflow.ml.scaler import Scaler
 from herdflow.queries import clustering as queries
+from herdflow.queries.clustering_sql import CONFIGURED_SENSOR_FEATURES
 from herdflow.queries.defaults import CUTOFF_TIME
 from herdflow.queries.features_sql import HEALTH_FEATURES
 from herdflow.schemas import HOURLY_MEANS, MEASURES
-from tests.helpers import add_part, matrix, reading, rows_of, run_sql, stored_rows
+from tests.helpers import (
+    add_part,
+    matrix,
+    message,
+    reading,
+    records_in,
+    rows_of,
+    run_sql,
+    stored_rows,
+    wire,
+)
 
 COORDINATES = (*MEASURES, "is_ruminating")
 # Typical measures of three kinds of cow: ordinary, feverish and listless.
@@ -80,6 +95,69 @@ def test_refining_equals_plain_lloyd_iterations(spark, herd_dir, points):
     assert [row["point_count"] for row in found] == sizes.tolist()
 
 
+def test_the_default_refinement_makes_twenty_rounds(spark, sample_dir):
+    rows, centres = stored_rows(sample_dir, "readings"), np.array(queries.ACTIVITY_CENTRES)
+    points = points_of(rows, rows)
+    for _ in range(20):
+        centres = means_of(points, distances(points, centres).argmin(axis=1))
+    found = rows_of(queries.kmeans_refine_centres(spark, sample_dir))
+    assert matrix(found, COORDINATES) == pytest.approx(centres, abs=1e-9)
+
+
+def test_centres_are_means_of_all_points_and_a_tiny_far_group_is_found(spark, tmp_path):
+    groups = np.repeat([0, 1, 2, 3], [70_000, 50_000, 30_000, 3])
+    points = np.random.default_rng(1).normal(size=(len(groups), 2))
+    points += np.array([[0, 0], [30, 0], [0, 30], [900, 900]])[groups]
+    rows = spark.createDataFrame(pa.table({"x": points[:, 0], "y": points[:, 1]}))
+    kmeans.best(kmeans.sweep(rows, [4], coordinates=("x", "y"))).model.save(spark, str(tmp_path))
+    stored = sorted(kmeans.ClusterModel.load(spark, str(tmp_path)).centres.tolist())
+    assert stored == pytest.approx(np.array(sorted(means_of(points, groups).tolist())), abs=1e-9)
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark, monkeypatch, caplog):
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    monkeypatch.setattr(kmeans, "MIN_GAIN", 0)
+    kmeans.sweep(spark.range(5_000), [7], coordinates=("id",))
+    assert "still moving for k in [7]" in caplog.text
+
+
+def test_sensor_clusters_are_made_of_the_scaled_sensor_features(spark, sample_dir):
+    rows = rows_of(queries.configured_sensor_clusters(spark, sample_dir))
+    found = {
+        (row["cow_id"], row["hour_ts"], sensor): value
+        for row in rows
+        for sensor, value in zip(row["sensor_names"], row["coordinates"])
+    }
+    features = rows_of(run_sql(sample_dir, CONFIGURED_SENSOR_FEATURES))
+    assert found == pytest.approx({tuple(f.values())[:3]: f["scaled_value"] for f in features})
+    points = np.array([row["coordinates"] for row in rows])
+    labels = np.array([row["cluster_id"] for row in rows])
+    assert np.mean(distances(points, means_of(points, labels)).argmin(axis=1) == labels) >= 0.95
+    (exact,) = silhouettes(points, labels)
+    assert rows[0]["silhouette_score"] == pytest.approx(exact.mean(), abs=0.02)
+
+
+def test_a_new_sensor_needs_only_its_configuration(spark, tmp_path):
+    def enable(*sensors: str) -> None:
+        add_part(tmp_path, "sensor_types", [{"sensor_name": s, "enabled": True} for s in sensors])
+
+    cows = [number % 20 for number in range(50)]
+    sent = (wire(cow, **{"Rumen.pH `x`": cow % 2 * 900 + cow, "draw": 0.1}) for cow in cows)
+    add_part(tmp_path, "sensor_messages", [message(*numbered) for numbered in enumerate(sent)])
+    enable("silent")
+    assert queries.configured_sensor_features(spark, str(tmp_path)).isEmpty()
+    with pytest.raises(NotEnoughDataError, match="three distinct points"):
+        queries.configured_sensor_clusters(spark, str(tmp_path))
+
+    enable("draw", "Rumen.pH `x`")
+    tables = (f"{tmp_path}/{table}.parquet" for table in ("sensor_messages", "sensor_types"))
+    commands.sensor_clusters(spark, *tables, f"{tmp_path}/model", f"{tmp_path}/out")
+    scales = Scaler.load(spark, f"{tmp_path}/model/scaler").scales
+    assert [(s.feature, s.std > 0) for s in scales] == [("Rumen.pH `x`", True), ("draw", False)]
+    memberships = {(row["cow_id"] % 2, row["cluster_id"]) for row in records_in(tmp_path / "out")}
+    assert memberships in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})
+
+
 def test_the_sweep_reports_converged_models_with_true_scores(spark, herd_dir, points):
     models = queries.kmeans_sweep_scores(spark, herd_dir).collect()
     assert [(model.k, len(model.centres)) for model in models] == [(k, k) for k in range(2, 11)]
