@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from herdflow.errors import NotEnoughDataError
 from herdflow.functions.numbers import clamp
-from herdflow.operators.examples import FERTILITY_INPUTS, fertility_pairs
+from herdflow.functions.times import day_of
+from herdflow.operators import aggregates
+from herdflow.operators.examples import FERTILITY_INPUTS, fertility_pairs, usable_checks
 from herdflow.schemas import FERTILE, NOT_FERTILE
+from herdflow.sources.tables import materialize
 
 # Cattle come into heat every 18 to 24 days, most often every 21, for about two days.
 CYCLE_DAYS = range(18, 25)
@@ -108,3 +111,39 @@ def forecast_cycles(centred_days: DataFrame, checks: DataFrame, today: date) ->
         .agg(F.max(F.struct("odds", "wait", "cycle")).alias("best"), F.sum("odds").alias("total"))
         .select("cow_id", *(F.when(is_cycling, value).alias(n) for n, value in answers.items()))
     )
+
+
+def forecast(readings: DataFrame, checks: DataFrame, as_of: date | None = None) -> DataFrame:
+    """``forecast_cycles`` from the readings and checks of the days up to ``as_of``.
+
+    By default that is the herd's latest day. A reading stamped later than it was loaded comes from
+    a faulty clock and is ignored, so it can't carry the whole herd into the future.
+    """
+    readings = readings.where(F.col("hour_ts") <= F.col("loaded_at"))
+    if as_of:
+        readings = readings.where(day_of("hour_ts") <= F.lit(as_of))
+    days = materialize(departures(aggregates.daily(aggregates.hourly(readings))), "departures")
+    return forecast_cycles(days, checks, as_of or days.agg(F.max("day")).first()[0])
+
+
+def score_forecasts(forecasts: DataFrame, checks: DataFrame, as_of: date) -> DataFrame:
+    """How often checks within the shortest cycle after ``as_of`` found the cow fertile.
+
+    One row per ``timing``: in the forecast days, a day off, further off, or without a forecast.
+    """
+    day = F.col("day")
+    off = F.greatest(F.datediff("next_fertile_from", day), F.datediff(day, "next_fertile_to"))
+    timing = (
+        F.when(off.isNull(), "no_forecast")
+        .when(off <= 0, "forecast_days")
+        .when(off == 1, "one_day_off")
+        .otherwise("other_days")
+    )
+    return (
+        usable_checks(checks)
+        .where(F.datediff(day, F.lit(as_of)).between(1, min(CYCLE_DAYS)))
+        .join(forecasts, "cow_id", "left")
+        .groupBy(timing.alias("timing"))
+        .agg(F.count("*").alias("checks"), F.count_if(F.col("label") == FERTILE).alias("fertile"))
+        .withColumn("fertile_share", F.col("fertile") / F.col("checks"))
+    )

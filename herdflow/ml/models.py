@@ -27,8 +27,8 @@ from herdflow.schemas import FERTILITY_LABELS, HEALTH_LABELS, HOURLY_MEANS, TIME
 from herdflow.sources import storage
 
 SEED = 42
-# Training uses more tasks from the smaller size on, and never gives a task more than the larger.
-MIN_EXAMPLES_PER_TASK, MAX_EXAMPLES_PER_TASK = 10_000, 1_000_000
+# Few examples make up to SMALL_TASKS parts of the smaller size; no part exceeds the larger.
+MIN_EXAMPLES_PER_TASK, MAX_EXAMPLES_PER_TASK, SMALL_TASKS = 10_000, 1_000_000, 8
 _MAX_FLOAT = 3.4e38
 
 
@@ -147,7 +147,7 @@ def train(task: Task, examples: DataFrame, cutoff: date | None = None) -> Model:
     """Train on all examples whose answer was known before the cutoff.
 
     Forests draw their samples by partition and row, so the examples are laid out by their ids
-    first. The same examples then give the same model, wherever they came from.
+    and their number alone. The same examples then give the same model on any cluster.
     """
     if cutoff:
         examples = examples.where(F.col("known_on") < F.lit(cutoff))
@@ -156,9 +156,8 @@ def train(task: Task, examples: DataFrame, cutoff: date | None = None) -> Model:
     if not total:
         before = f" before {cutoff}" if cutoff else ""
         raise NotEnoughDataError(f"no examples to train the {task.name} model{before}")
-    cores = examples.sparkSession.sparkContext.defaultParallelism
     tasks = max(
-        min(cores, math.ceil(total / MIN_EXAMPLES_PER_TASK)),
+        min(SMALL_TASKS, math.ceil(total / MIN_EXAMPLES_PER_TASK)),
         math.ceil(total / MAX_EXAMPLES_PER_TASK),
     )
     spread = examples.select("example_id", "actual", *task.inputs).repartition(tasks, "example_id")

@@ -9,9 +9,9 @@ from herdflow.functions.numbers import snap_to_zero
 from herdflow.functions.times import day_of, epoch_micros
 from herdflow.operators import predictions
 from herdflow.operators.examples import usable_checks
-from herdflow.operators.layout import shared
 from herdflow.operators.running import even_cuts, with_earlier_max
 from herdflow.schemas import FERTILE, FERTILITY_LABELS, NOT_FERTILE
+from herdflow.sources.tables import materialize
 
 PREDICTION_SHELF_LIFE = timedelta(hours=48)
 
@@ -86,9 +86,10 @@ def _answers_on_hand(log: DataFrame, checks: DataFrame, shelf_life: timedelta) -
         F.max("checked_at").alias("checked_at"),
         *(F.count_if(F.col("label") == label).alias(label) for label in FERTILITY_LABELS),
     )
-    cuts = even_cuts(events, position)
+    timeline = materialize(timeline, "timeline")
+    cuts = even_cuts(timeline, position)
     return (
-        with_earlier_max(shared(timeline), "earlier", F.col("answer"), lane, position, cuts)
+        with_earlier_max(timeline, "earlier", F.col("answer"), lane, position, cuts)
         .where(F.col("checked_at").isNotNull())
         .groupBy("cow_id", "checked_at")
         .agg(

@@ -7,6 +7,7 @@ from herdflow.functions.numbers import finite_or_null
 from herdflow.functions.times import epoch_micros, iso_text
 from herdflow.operators.running import even_cuts, with_earlier_max
 from herdflow.schemas import AT_RISK, FERTILE, LOGGED_PREDICTION, UNWELL
+from herdflow.sources.tables import materialize
 
 CLASSIFIERS = ("health", "fertility")
 ALERT_LABELS = (AT_RISK, UNWELL, FERTILE)
@@ -39,20 +40,21 @@ def alerts(log: DataFrame) -> DataFrame:
     """The predictions at which a cow's label turns to one that needs attention."""
     key, label = ("model_name", "cow_id"), F.col("predicted_label")
     moment = epoch_micros(F.col("feature_hour"))
-    labels, answer = current_labels(log, *CLASSIFIERS), F.struct("feature_hour", label)
+    labels = materialize(current_labels(log, *CLASSIFIERS), "labels")
+    answer = F.struct("feature_hour", label)
     return (
-        with_earlier_max(labels, "previous", answer, key, moment, even_cuts(log, moment))
+        with_earlier_max(labels, "previous", answer, key, moment, even_cuts(labels, moment))
         .withColumn("previous_label", F.col("previous.predicted_label"))
         .where(label.isin(*ALERT_LABELS) & ~label.eqNullSafe(F.col("previous_label")))
         .select(*key, "feature_hour", label, "previous_label", "prediction_time")
     )
 
 
-def as_export_records(predictions: DataFrame) -> DataFrame:
-    """Label predictions in the published format: four text fields, times in ISO 8601."""
+def as_export_records(predictions: DataFrame, answer: str = "predicted_label") -> DataFrame:
+    """Predictions in the published format: the cow as text, times in ISO 8601, and one answer."""
     return predictions.select(
         F.concat(F.lit("cow_"), F.col("cow_id").cast("string")).alias("cow_id"),
         iso_text(F.col("feature_hour")).alias("feature_hour"),
-        "predicted_label",
+        answer,
         iso_text(F.col("prediction_time")).alias("prediction_time"),
     )

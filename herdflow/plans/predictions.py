@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdflow.functions.times import time_literal, utc_now
-from herdflow.ml.models import TASKS, History, ModelStore, Task, predict, train
+from herdflow.ml.models import MILK, TASKS, History, ModelStore, Task, predict, train
 from herdflow.operators import predictions
 from herdflow.operators.layout import cached, run_concurrently
-from herdflow.schemas import LOGGED_PREDICTION, PREDICTION, STRING, schema_of
+from herdflow.schemas import DOUBLE, LOGGED_PREDICTION, PREDICTION, STRING, schema_of
 from herdflow.sources.day_table import DayTable
 from herdflow.sources.ndjson import read_ndjson, write_ndjson
-from herdflow.sources.tables import stacked
+from herdflow.sources.tables import materialize, stacked
 
 _EXPORT_RECORD = schema_of(
     cow_id=STRING, feature_hour=STRING, predicted_label=STRING, prediction_time=STRING
 )
+_MILK_RECORD = schema_of(
+    cow_id=STRING, feature_hour=STRING, predicted_value=DOUBLE, prediction_time=STRING
+)
 
 
 def model_store(spark: SparkSession, root: str) -> ModelStore:
@@ -51,7 +54,7 @@ def predict_from_cutoff(task: Task, history: History, root: str, cutoff: date) -
     """
     model = train_and_store(task, history, root, cutoff)
     fresh = task.cases(history).where(F.col("feature_hour") >= time_literal(cutoff))
-    predicted = predict(task, model, fresh, utc_now())
+    predicted = materialize(predict(task, model, fresh, utc_now()), "predicted")
     prediction_table(fresh.sparkSession, root, task).replace_days(predicted)
     return predicted
 
@@ -100,6 +103,14 @@ def export_labels(log: DataFrame, output: str) -> None:
     run_concurrently(log.sparkSession, export, predictions.CLASSIFIERS)
 
 
+def export_milk_forecasts(log: DataFrame, output: str) -> DataFrame:
+    """Write the current milk forecasts as NDJSON to ``<output>/milk_yield``, and read them back."""
+    current = predictions.current(log.where(F.col("model_name") == MILK.name))
+    records = predictions.as_export_records(current.dropna(subset=MILK.answer), MILK.answer)
+    write_ndjson(records, f"{output}/{MILK.name}")
+    return read_ndjson(log.sparkSession, f"{output}/{MILK.name}", _MILK_RECORD)
+
+
 def read_exported_labels(spark: SparkSession, output: str) -> DataFrame:
     """The exported records, each with the ``model_name`` of its folder."""
     folders = {

@@ -1,20 +1,28 @@
 """Queries that train the three models, predict with them and store their predictions."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdflow.functions.times import time_literal
+from herdflow.functions.times import day_of, time_literal
 from herdflow.ml import cycles
 from herdflow.ml.evaluation import backtest_milk, holdout_scores
 from herdflow.ml.models import FERTILITY, HEALTH, MILK, History
 from herdflow.ml.retraining import retrain_degraded
+from herdflow.ml.tuning import DEPTHS, tune_depths
 from herdflow.operators import examples
 from herdflow.plans import predictions
 from herdflow.plans.features import build_features
 from herdflow.plans.flow import run_daily_flow
-from herdflow.queries.defaults import CUTOFF_DAY, FLOW_DAY, MODEL_RUN_DAY, SECOND_PREDICTION_LOAD
+from herdflow.queries.defaults import (
+    CUTOFF_DAY,
+    CYCLE_BACKTEST_DAY,
+    FLOW_DAY,
+    MODEL_RUN_DAY,
+    SECOND_PREDICTION_LOAD,
+)
 from herdflow.queries.inputs import cow_days, feature_rows, sensor_stream
 from herdflow.schemas import FLAGS
 from herdflow.sources.storage import new_work_folder
@@ -129,6 +137,12 @@ def export_predictions_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.read_exported_labels(spark, output)
 
 
+def export_milk_forecasts_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the current next-day milk forecasts as NDJSON, and read them back."""
+    log = read_table(spark, data_dir, "prediction_log")
+    return predictions.export_milk_forecasts(log, new_work_folder(spark, "export"))
+
+
 def model_holdout_scores(
     spark: SparkSession, data_dir: str, cutoff: date = CUTOFF_DAY
 ) -> DataFrame:
@@ -145,11 +159,32 @@ def milk_retrain_backtest(
     return backtest_milk(materialize(pairs, "milk-examples"), start)
 
 
-def fertility_cycle_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cow's cycle length, last heat and next fertile days after the herd's latest day."""
-    days = materialize(cycles.departures(cow_days(spark, data_dir)), "departures")
-    today = days.agg(F.max("day")).first()[0]
-    return cycles.forecast_cycles(days, _checks(spark, data_dir), today)
+def tune_model_settings(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF_DAY, depths: Sequence[int] = DEPTHS
+) -> DataFrame:
+    """Per model and tree depth, its error on unseen cows. Each model is stored at its best."""
+    store = predictions.model_store(spark, new_work_folder(spark, "tuning"))
+    history = History.of_features(_stored_hours(spark, data_dir), _checks(spark, data_dir))
+    return tune_depths(history, store, cutoff, depths)
+
+
+def fertility_cycle_forecast(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
+    """Each cow's cycle length, last heat and next fertile days, as of the herd's latest day."""
+    return cycles.forecast(read_table(spark, data_dir, "readings"), _checks(spark, data_dir), as_of)
+
+
+def fertility_cycle_backtest(
+    spark: SparkSession, data_dir: str, as_of: date = CYCLE_BACKTEST_DAY
+) -> DataFrame:
+    """Cycle forecasts from the archived and current days up to a past one, against later checks."""
+    readings, checks = (
+        read_table(spark, data_dir, table).union(read_table(spark, data_dir, f"{table}_archive"))
+        for table in ("readings", "fertility_checks")
+    )
+    loaded_by_then = readings.where(day_of("loaded_at") <= F.lit(as_of))
+    return cycles.score_forecasts(cycles.forecast(loaded_by_then, checks, as_of), checks, as_of)
 
 
 def drift_triggered_retraining(spark: SparkSession, data_dir: str) -> DataFrame:

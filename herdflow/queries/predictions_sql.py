@@ -36,6 +36,11 @@ SELECT model_name, 'cow_' || cow_id AS cow_id,
 FROM ({UPSERT_PREDICTIONS})
 WHERE model_name IN ('health', 'fertility') AND predicted_label IS NOT NULL"""
 
+EXPORT_MILK_FORECASTS_NDJSON = f"""
+SELECT 'cow_' || cow_id AS cow_id, strftime(feature_hour, '%Y-%m-%dT%H:%M:%SZ') AS feature_hour,
+    predicted_value, strftime(prediction_time, '%Y-%m-%dT%H:%M:%SZ') AS prediction_time
+FROM ({UPSERT_PREDICTIONS}) WHERE model_name = 'milk_yield' AND predicted_value IS NOT NULL"""
+
 DAILY_FLOW_END_TO_END = f"""
 WITH accepted AS MATERIALIZED ({INGEST_SENSOR_STREAM}),
 enlarged AS (FROM readings UNION ALL BY NAME FROM accepted),

@@ -6,15 +6,16 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from herdflow.errors import NotEnoughDataError
-from herdflow.ml.models import HEALTH, MILK, History, ModelStore
+from herdflow.ml.models import HEALTH, MILK, TASKS, History, ModelStore, train
 from herdflow.ml.retraining import retrain_degraded
 from herdflow.operators import health
 from herdflow.plans import predictions
 from herdflow.queries import features_sql, predictions_sql
 from herdflow.queries import predictions as queries
-from herdflow.queries.defaults import CUTOFF_DAY, CUTOFF_TIME, MODEL_RUN_DAY
+from herdflow.queries.defaults import CUTOFF_DAY, CUTOFF_TIME, CYCLE_BACKTEST_DAY, MODEL_RUN_DAY
 from herdflow.sources.day_table import DayTable
 from herdflow.sources.tables import materialize
 from tests.helpers import (
@@ -154,7 +155,8 @@ def test_cycles_are_recovered_despite_missing_days(spark, tmp_path):
                 check = {"check_id": len(checks), "cow_id": cow, "checked_at": hour(24 * day + 9)}
                 checks.append({**check, "fertility_status": "fertile" if heat else "not_fertile"})
     never_in_heat = [reading(99, 24 * day) for day in range(last_day + 1)]
-    add_part(tmp_path, "readings", readings + never_in_heat + [reading(None)])
+    faulty_clock = reading(3, 24 * 10_000, loaded_at=hour(5))
+    add_part(tmp_path, "readings", readings + never_in_heat + [reading(None), faulty_clock])
     add_part(tmp_path, "fertility_checks", checks)
     forecasts = queries.fertility_cycle_forecast(spark, str(tmp_path))
     found = {row.cow_id: row for row in forecasts.collect()}
@@ -165,6 +167,59 @@ def test_cycles_are_recovered_despite_missing_days(spark, tmp_path):
     }
 
 
+def test_a_cycle_forecast_uses_no_day_after_its_own(spark, sample_dir, tmp_path):
+    for table, time in (("readings", "hour_ts"), ("fertility_checks", "checked_at")):
+        rows = (row for row in stored_rows(sample_dir, table) if row[time])
+        add_part(tmp_path, table, [row for row in rows if row[time].date() <= CUTOFF_DAY])
+    as_of = queries.fertility_cycle_forecast(spark, sample_dir, CUTOFF_DAY)
+    assert_same_rows(as_of, queries.fertility_cycle_forecast(spark, str(tmp_path)))
+
+
+def test_later_checks_confirm_the_forecast_fertile_days(spark, sample_dir):
+    scores = {row[0]: row for row in queries.fertility_cycle_backtest(spark, sample_dir).collect()}
+    days = run_sql(sample_dir, predictions_sql.USABLE_CHECKS)["day"].to_pylist()
+    later = sum(0 < (day - CYCLE_BACKTEST_DAY).days <= 18 for day in days)
+    assert sum(row.checks for row in scores.values()) == later
+    assert scores["forecast_days"].fertile_share > 4 * scores["other_days"].fertile_share
+
+
+def test_a_model_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    def trees(cores: int) -> list[str]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        inputs = (f"double(hash(id, '{name}') % 50) {name}" for name in ("actual", *MILK.inputs))
+        examples = spark.range(0, 60_000, 1, cores).selectExpr("id example_id", *inputs)
+        return train(MILK, examples).toDebugString.splitlines()[1:]
+
+    assert trees(2) == trees(16)
+
+
+def test_tuning_keeps_the_depth_with_the_lowest_error(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "new_work_folder", lambda *_: str(tmp_path))
+    rows = queries.tune_model_settings(spark, sample_dir, depths=(4, 1)).collect()
+    for task in TASKS:
+        own = [row for row in rows if row.model_name == task.name]
+        (chosen,) = (row for row in own if row.chosen)
+        assert [row.max_depth for row in own] == [1, 4]
+        assert chosen == min(own, key=lambda row: row.cv_error)
+        assert chosen.cv_error <= 0.9 * chosen.baseline_error
+        stored = predictions.model_store(spark, str(tmp_path)).load(task)
+        assert stored.getMaxDepth() == chosen.max_depth
+
+    pairs = rows_of(run_sql(sample_dir, predictions_sql.NEXT_DAY_MILK_EXAMPLES))
+    folds = np.array([pair["cow_id"] % 3 for pair in pairs if pair["day"] + DAY < CUTOFF_DAY])
+    litres = np.array([p["next_day_milk_yield"] for p in pairs if p["day"] + DAY < CUTOFF_DAY])
+    baseline = rmse([litres[folds != fold].mean() for fold in folds], litres)
+    milk = next(row for row in rows if row.model_name == MILK.name)
+    assert (milk.examples, milk.baseline_error) == (len(litres), pytest.approx(baseline))
+
+
+def test_tuning_on_a_single_fold_fails_clearly(spark, tmp_path):
+    add_part(tmp_path, "readings", [reading(cow, 24 * day) for cow in (-2, 1) for day in (0, 1)])
+    add_part(tmp_path, "fertility_checks", [])
+    with pytest.raises(NotEnoughDataError, match="at least two folds"):
+        queries.tune_model_settings(spark, str(tmp_path))
+
+
 def test_only_a_degraded_model_is_retrained_and_only_a_better_one_promoted(spark, tmp_path):
     cow_days = [(cow, day) for cow in range(20) for day in range(15)]
     readings = [
