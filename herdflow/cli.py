@@ -24,6 +24,8 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
         option = {"action": argparse.BooleanOptionalAction}
     elif get_origin(kind) is Literal:
         option = {"choices": get_args(kind)}
+    elif get_origin(kind) is Sequence:
+        option = {"nargs": "+", "type": get_args(kind)[0]}
     else:
         option = {"type": _PARSERS.get(kind, str)}
     if parameter.default is parameter.empty:

@@ -4,6 +4,7 @@ A location is any path that Spark can reach. A ``source`` or ``sink`` of message
 ``kafka://<servers>`` or a Parquet table.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from typing import Literal
 
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from herdflow.ml.models import History
 from herdflow.ml.retraining import retrain_degraded
+from herdflow.ml.tuning import DEPTHS, tune_depths
 from herdflow.operators import messages
-from herdflow.plans import clustering, flow, predictions
+from herdflow.plans import clustering, flow, predictions, runs, sensors
 from herdflow.plans import features as feature_jobs
 from herdflow.plans import ingest as ingest_jobs
 from herdflow.plans import readings as reading_jobs
@@ -23,14 +25,16 @@ from herdflow.schemas import (
     HEALTH_TOPIC,
     LOGGED_PREDICTION,
     SENSOR_TOPIC,
+    SENSOR_TYPE,
     STORED_READING,
 )
 from herdflow.sources import topics
 from herdflow.sources.feature_store import FeatureStore
 from herdflow.sources.landing import RECORDS_PER_BATCH, IngestCounts
-from herdflow.sources.ndjson import read_batch_folder, stream_batch_folder
-from herdflow.sources.tables import read_parquet, stream_parquet, write_parquet
+from herdflow.sources.ndjson import stream_batch_folder
+from herdflow.sources.tables import AppendTable, read_parquet, stream_parquet, write_parquet
 from herdflow.streaming import aggregates as aggregate_streams
+from herdflow.streaming import closed_windows
 from herdflow.streaming import health as health_streams
 from herdflow.streaming import ingest as ingest_streams
 
@@ -38,8 +42,8 @@ _READING_STREAMS = {
     "hourly": aggregate_streams.maintain_hourly,
     "six-hourly": aggregate_streams.maintain_six_hourly,
     "hourly-with-deadline": aggregate_streams.maintain_hourly_with_deadline,
-    "closed-hours": aggregate_streams.emit_closed_hours,
-    "closed-six-hours": aggregate_streams.emit_closed_six_hours,
+    "closed-hours": closed_windows.emit_closed_hours,
+    "closed-six-hours": closed_windows.emit_closed_six_hours,
     "drop-alerts": health_streams.maintain_drop_alerts,
 }
 _TOPIC_STREAMS = {
@@ -59,13 +63,19 @@ def ingest_runs(
     spark: SparkSession,
     source: str,
     output: str,
+    state: str | None = None,
     topic: str = SENSOR_TOPIC,
-    run_size: int = ingest_jobs.RECORDS_PER_RUN,
+    run_size: int = runs.RECORDS_PER_RUN,
     batch_size: int = RECORDS_PER_BATCH,
 ) -> DataFrame:
-    """Write a whole topic, in log order, as runs of numbered batch files."""
-    log = topics.read(spark, source, topic)
-    return ingest_jobs.drain_in_runs(log, output, run_size, batch_size)
+    """Write a topic's unread messages as runs of numbered files, and load them as readings.
+
+    Offsets and run numbers are kept under state, by default <output>/_state.
+    """
+    log, state = topics.connect(spark, source, topic), state or f"{output}/_state"
+    manifest = runs.drain_in_runs(log, state, output, run_size, batch_size)
+    runs.load_runs(spark, output)
+    return manifest.orderBy("run_no", "batch_no", ascending=False)
 
 
 def ingest_from_commits(
@@ -77,13 +87,13 @@ def ingest_from_commits(
     topic: str = SENSOR_TOPIC,
 ) -> DataFrame:
     """Take over from a consumer group: land what it has not read, and commit the new offsets."""
-    log, committed = topics.read(spark, source, topic), read_parquet(spark, commits, COMMIT)
-    return ingest_jobs.resume_from_commits(log, committed, output, group, topic)
+    log, committed = topics.connect(spark, source, topic), read_parquet(spark, commits, COMMIT)
+    return ingest_jobs.resume_from_commits(log, committed, output, group)
 
 
 def peek(spark: SparkSession, source: str, topic: str = HEALTH_TOPIC, limit: int = 10) -> DataFrame:
     """Show the first messages of a topic."""
-    return messages.peek(topics.read(spark, source, topic), limit)
+    return messages.peek(topics.connect(spark, source, topic).first(limit))
 
 
 def publish(
@@ -100,12 +110,13 @@ def validate(spark: SparkSession, folder: str) -> DataFrame:
 
 def load(spark: SparkSession, folder: str, output: str) -> None:
     """Append the batch files that are new under a folder to <output>/readings."""
-    ingest_streams.load_files(stream_batch_folder(spark, folder), output)
+    ingest_streams.load_files(stream_batch_folder(spark, folder, f"{output}/files"), output)
 
 
 def merge(spark: SparkSession, readings: str, folder: str, delivery: str, output: str) -> None:
     """Upsert a named delivery of batch files into <output>/readings, a copy of the readings."""
-    stored, files = read_parquet(spark, readings, STORED_READING), read_batch_folder(spark, folder)
+    files = reading_jobs.delivered_files(spark, folder)
+    stored = read_parquet(spark, readings, STORED_READING)
     reading_jobs.merge_delivery(stored, files, output, delivery)
 
 
@@ -122,16 +133,51 @@ def build_features(spark: SparkSession, readings: str, output: str, rollups: boo
 
 def refresh_features(
     spark: SparkSession, readings: str, output: str, loaded_before: datetime | None = None
-) -> str:
-    """Add the readings loaded since the last refresh to a feature table, or start one."""
-    stored = read_parquet(spark, readings, STORED_READING)
-    return feature_jobs.refresh_features(stored, FeatureStore(spark, output), loaded_before)
+) -> str | None:
+    """Add the readings loaded since the last refresh to a feature table, or start one.
+
+    A table kept by the load command is followed load by load, any other by its load times.
+    """
+    store, loaded = FeatureStore(spark, output), AppendTable(spark, readings, STORED_READING)
+    if not loaded.loads():
+        stored = read_parquet(spark, readings, STORED_READING)
+        return feature_jobs.refresh_features(stored, store, loaded_before)
+    if loaded_before:
+        raise ValueError(f"{readings} is followed load by load, so it takes no time limit")
+    return feature_jobs.add_new_loads(loaded, store)
+
+
+def _all_messages(spark: SparkSession, source: str, topic: str) -> DataFrame:
+    log = topics.connect(spark, source, topic)
+    return log.read(log.extent())
+
+
+def sensor_features(
+    spark: SparkSession, source: str, sensor_types: str, output: str, topic: str = SENSOR_TOPIC
+) -> None:
+    """Write the features and the scaler of whichever sensors the configuration enables."""
+    configured = read_parquet(spark, sensor_types, SENSOR_TYPE)
+    sensors.build_features(_all_messages(spark, source, topic), configured, output)
+
+
+def sensor_clusters(
+    spark: SparkSession,
+    source: str,
+    sensor_types: str,
+    model: str,
+    output: str,
+    topic: str = SENSOR_TOPIC,
+) -> None:
+    """Cluster cow-hours on whichever sensors the configuration enables, and store the model."""
+    configured = read_parquet(spark, sensor_types, SENSOR_TYPE)
+    sensors.cluster(_all_messages(spark, source, topic), configured, model, output)
 
 
 def follow_files(spark: SparkSession, readings: str, folder: str, output: str) -> None:
     """Keep <output>/features current with the stored readings and a folder's batch files."""
     stored = read_parquet(spark, readings, STORED_READING)
-    health_streams.maintain_features(stored, stream_batch_folder(spark, folder), output)
+    files = stream_batch_folder(spark, folder, f"{output}/files")
+    health_streams.maintain_features(stored, files, output)
 
 
 def follow_readings(
@@ -215,6 +261,20 @@ def retrain_on_drift(
     return retrain_degraded(history, logged, predictions.model_store(spark, root))
 
 
+def tune_models(
+    spark: SparkSession,
+    cutoff: date,
+    features: str,
+    checks: str,
+    root: str,
+    depths: Sequence[int] = DEPTHS,
+) -> DataFrame:
+    """Choose each model's tree depth by cross-validation, and store the refitted models."""
+    table = feature_jobs.feature_table(spark, features)
+    history = History.of_features(table.read(), read_parquet(spark, checks, FERTILITY_CHECK))
+    return tune_depths(history, predictions.model_store(spark, root), cutoff, depths)
+
+
 def upsert_predictions(spark: SparkSession, log: str, name: str, output: str) -> None:
     """Merge a named load of logged predictions into one table per model."""
     tables = predictions.current_prediction_tables(spark, output)
@@ -222,8 +282,10 @@ def upsert_predictions(spark: SparkSession, log: str, name: str, output: str) ->
 
 
 def export_predictions(spark: SparkSession, log: str, output: str) -> None:
-    """Write the current health and fertility predictions as NDJSON."""
-    predictions.export_labels(read_parquet(spark, log, LOGGED_PREDICTION), output)
+    """Write each model's current predictions as NDJSON."""
+    logged = read_parquet(spark, log, LOGGED_PREDICTION)
+    predictions.export_labels(logged, output)
+    predictions.export_milk_forecasts(logged, output)
 
 
 def query(
@@ -246,6 +308,8 @@ COMMANDS = (
     deduplicate,
     build_features,
     refresh_features,
+    sensor_features,
+    sensor_clusters,
     follow_files,
     follow_readings,
     follow_topic,
@@ -257,6 +321,7 @@ COMMANDS = (
     daily_flow,
     score_topic,
     retrain_on_drift,
+    tune_models,
     upsert_predictions,
     export_predictions,
     query,

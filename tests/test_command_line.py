@@ -28,6 +28,8 @@ from tests.helpers import (
     wire,
 )
 
+ODD_NAMES = (".hidden.ndjson", "_late.ndjson", "batch_06:15 100%.ndjson")
+
 
 @pytest.fixture
 def run(spark, monkeypatch):
@@ -67,7 +69,11 @@ def test_a_query_is_printed_and_stored(run, awkward_dir, tmp_path, capsys):
         ("follow-readings --job hourly-with-deadline --readings {readings}", "late/*/*.parquet"),
         ("follow-topic --job counters --source {sensor_messages}", "counters/*/*.parquet"),
         ("upsert-predictions --log {prediction_log} --name first", "model=health/*/*.parquet"),
-        ("export-predictions --log {prediction_log}", "fertility/*.json"),
+        ("export-predictions --log {prediction_log}", "milk_yield/*.json"),
+        (
+            "sensor-features --source {sensor_messages} --sensor-types {sensor_types}",
+            "scaler/*.parquet",
+        ),
     ],
     ids=lambda text: text.split()[0],
 )
@@ -124,6 +130,7 @@ def test_validation_checks_the_files_directly_in_a_folder(spark, tmp_path):
         "empty.ndjson": b"",
         "latin.ndjson": f"{wire()}\n".encode() + b'{"pen": "S\xfcd"}\n' + wire().encode(),
         "short.ndjson": b'{"temperature": null}\n',
+        **dict.fromkeys(ODD_NAMES, b"{"),
         "other.txt": b"{",
         "day=1/nested.ndjson": b"{",
     }
@@ -131,6 +138,7 @@ def test_validation_checks_the_files_directly_in_a_folder(spark, tmp_path):
         (folder / name).write_bytes(content)
     verdicts = commands.validate(spark, str(folder)).collect()
     assert [(os.path.basename(path), *verdict) for path, *verdict in verdicts] == [
+        *((name, 1, False, 1, "invalid_json", None) for name in ODD_NAMES),
         ("latin.ndjson", 3, False, 2, "invalid_json", None),
         ("short.ndjson", 1, False, 1, "missing_field", "humidity"),
         ("empty.ndjson", 0, True, None, None, None),
@@ -144,15 +152,31 @@ def test_a_missing_or_empty_folder_has_no_verdicts(spark, tmp_path, caplog):
     assert "missing does not exist" in caplog.text
 
 
+def test_files_with_any_name_or_an_older_date_reach_the_features_once(spark, run, tmp_path):
+    def cow_hours_after(*names: str, modified: int) -> list:
+        for name in names:
+            (file := tmp_path / "in/barn/day" / name).parent.mkdir(parents=True, exist_ok=True)
+            file.write_text(wire())
+            os.utime(file, (modified, modified))
+        run("load", folder=tmp_path / "in", output=tmp_path / "loaded")
+        run("refresh-features", readings=tmp_path / "loaded/readings", output=tmp_path / "features")
+        return spark.read.parquet(f"{tmp_path}/features").select("records_count").collect()
+
+    assert cow_hours_after(*ODD_NAMES, modified=1_750_000_000) == [(3,)]
+    assert cow_hours_after("older.ndjson", modified=1_740_000_000) == [(4,)]
+    assert cow_hours_after(modified=0) == [(4,)]
+
+
 def test_later_deliveries_correct_merged_readings(spark, run, tmp_path):
     add_part(tmp_path, "readings", [reading(1), reading(1), reading(2), reading(2)])
     deliveries = [[wire(1, milk_yield=21), wire(3, 48)], [wire(3, 48, milk_yield=22), "{}", "{"]]
-    for number in (0, 1, 1):
+    locations = {"readings": tmp_path / "readings.parquet", "output": tmp_path / "out"}
+    assert run("merge", folder=tmp_path, delivery=0, **locations) == 1
+    for number in (0, 1, 1, 0):
         folder = tmp_path / f"delivery-{number}"
-        folder.mkdir(exist_ok=True)
-        (folder / "batch_1.ndjson").write_text("\n".join(deliveries[number]))
-        readings = tmp_path / "readings.parquet"
-        run("merge", readings=readings, folder=folder, delivery=number, output=tmp_path / "out")
+        (folder / "06-15").mkdir(parents=True, exist_ok=True)
+        (folder / "06-15/batch_1.ndjson").write_text("\n".join(deliveries[number]))
+        assert run("merge", folder=folder, delivery=number, **locations) == 0
     merged = spark.read.parquet(f"{tmp_path}/out/readings").select("cow_id", "milk_yield", "origin")
     stored = [(2, 20, "stored")] * 2
     assert sorted(merged.collect()) == [(1, 21, "updated"), *stored, (3, 22, "updated")]
