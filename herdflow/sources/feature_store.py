@@ -101,12 +101,12 @@ class FeatureStore:
     def _last_hours(self) -> DataFrame:
         """The vitals of each cow's newest stored hour, from a small table kept beside the features.
 
-        It is brought up to date from the days of the last change, in turn in one of two folders.
+        Each version of it is made from the one before and the days that the last change rewrote.
         """
         spark, folder = self.table.spark, f"{self.table.work_folder}/last_hours"
         journal, last = storage.Journal(spark, folder), self.table.last_change()
         kept, days = journal.latest(), None
-        rows = read_if_present(spark, f"{folder}/{kept.get('turn')}", _VITALS)
+        rows = read_if_present(spark, f"{folder}/{kept.get('version')}", _VITALS)
         if kept and kept["change"] == last.get("change"):
             return rows
         if kept:
@@ -116,9 +116,9 @@ class FeatureStore:
         closing = self.table.read(days).where("closes_day")
         rows = rows.union(closing.withColumnRenamed("feature_hour", "hour_ts")[_VITALS.names])
         newest = rows.groupBy("cow_id").agg(F.max(F.struct(*_VITALS.names[1:])).alias("newest"))
-        turn = 1 - kept.get("turn", 1)
-        stored = write_parquet(newest.select("cow_id", "newest.*"), f"{folder}/{turn}")
-        journal.append({"change": last.get("change"), "turn": turn})
+        version = storage.unique_name("version")
+        stored = write_parquet(newest.select("cow_id", "newest.*"), f"{folder}/{version}")
+        journal.append({"change": last.get("change"), "version": version})
         return stored
 
     def _hour_bound(self, days: Sequence[date], new_hours: DataFrame) -> int:
