@@ -9,8 +9,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from herdflow.llm.words import offsets_of
-
 MAX_ORDER = 6
 _LEAD_IN = b" " * 7
 
@@ -28,13 +26,6 @@ def grams_of(texts: Sequence[bytes], order: int) -> np.ndarray:
     return _newest(ending_at, order + 1)[in_text]
 
 
-def sum_per_text(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Add up per-byte values over texts of the given lengths."""
-    sums = np.zeros(len(lengths))
-    sums[lengths > 0] = np.add.reduceat(values, offsets_of(lengths)[:-1][lengths > 0])
-    return sums
-
-
 @dataclass(frozen=True)
 class _Costs:
     """Bits by sorted key."""

@@ -1,4 +1,8 @@
-"""Language identification: a text's language is the one whose PPM model compresses it best."""
+"""Language identification: a passage's language is the one whose PPM model compresses it best.
+
+A text's language is that of most of its passages. One total for the whole text would let a short
+foreign quotation decide, because bytes that a model has never seen are very expensive.
+"""
 
 import re
 from collections.abc import Sequence
@@ -10,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdflow.llm import sampling
-from herdflow.llm.context_tree import MAX_ORDER, ContextTree, grams_of, sum_per_text
+from herdflow.llm.context_tree import MAX_ORDER, ContextTree, grams_of
 from herdflow.llm.frames import with_fields
 from herdflow.llm.tasks import per_block, share, valid_text
-from herdflow.llm.words import number_values
+from herdflow.llm.words import expand_ranges, number_values, sum_parts
 
 UNDETERMINED = "und"
+PASSAGE_BYTES = 128
 _FIELDS = "lang_pred string, score double, bits_per_byte double"
 # ASCII digits and punctuation, except the apostrophe, say little about a language.
 _BLANKED = re.sub(rb"[^a-z'\x80-\xff]", b" ", bytes(range(256)))
@@ -39,27 +44,34 @@ class LanguageModel:
     trees: dict[str, ContextTree]
     order: int
 
-    def code_lengths(self, texts: Sequence[bytes]) -> np.ndarray:
-        """The bits that each language (rows) needs for each text (columns)."""
-        lengths = np.array([len(text) for text in texts])
+    def code_lengths(self, texts: Sequence[bytes], parts: np.ndarray) -> np.ndarray:
+        """The bits that each language (rows) needs for consecutive parts (columns) of the texts."""
         gram_of, grams = number_values(grams_of(texts, self.order))
         costs = (tree.code_lengths(grams.to_numpy())[gram_of] for tree in self.trees.values())
-        return np.array([sum_per_text(bits, lengths) for bits in costs])
+        return np.array([sum_parts(bits, parts) for bits in costs])
 
     def predict(self, texts: Sequence[bytes]) -> tuple:
-        """Each text's language, that language's probability, and its bits per byte."""
+        """Each text's main language, that language's share of it, and its bits per byte."""
         if not self.trees:
             return [UNDETERMINED] * len(texts), [0.0] * len(texts), [None] * len(texts)
         spellings = [_spelling(text) for text in texts]
         lengths = np.array([len(spelling) for spelling in spellings])
-        bits = self.code_lengths(spellings)
-        fewest, empty = bits.min(axis=0), lengths == 0
+        passages = (lengths + PASSAGE_BYTES - 1) // PASSAGE_BYTES
+        text_of, number = expand_ranges(np.zeros_like(passages), passages)
+        sizes = np.minimum(lengths[text_of] - number * PASSAGE_BYTES, PASSAGE_BYTES)
+        bits = self.code_lengths(spellings, sizes)
         # Storing the bytes uncompressed competes as "none of these languages".
-        evidence = np.logaddexp2(np.logaddexp2.reduce(fewest - bits), fewest - 8 * lengths)
+        chances = np.exp2(-bits - np.logaddexp2(np.logaddexp2.reduce(-bits), -8 * sizes))
+
+        def per_byte(amounts: np.ndarray) -> np.ndarray:
+            return np.array([sum_parts(row, passages) for row in amounts]) / np.maximum(lengths, 1)
+
+        shares, empty = per_byte(chances * sizes), lengths == 0
+        best = shares.argmax(axis=0)
         return (
-            np.where(empty, UNDETERMINED, np.array(list(self.trees))[bits.argmin(axis=0)]),
-            np.where(empty, 0.0, np.exp2(-evidence)),
-            pa.array(fewest / np.maximum(lengths, 1), mask=empty),
+            np.where(empty, UNDETERMINED, np.array(list(self.trees))[best]),
+            np.minimum(shares.max(axis=0), 1),
+            pa.array(per_byte(bits)[best, np.arange(len(texts))], mask=empty),
         )
 
 
@@ -110,8 +122,8 @@ def fit(
 def identify(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``bits_per_byte`` to every row, from its whole text alone.
 
-    ``score`` is the probability of ``lang_pred`` among the model's languages and "none of them",
-    so text in an unknown script scores near 0. A tie goes to the alphabetically first language.
+    ``score`` is the expected share of the text that is in ``lang_pred``. It is lower for mixed
+    texts, and near 0 for an unknown script. A tie goes to the alphabetically first language.
     A text that is null or has no letter gets ``und``, score 0 and null bits, as does every text
     under a model that saw no example. Repeated rows get equal results, an empty table stays
     empty, and the new columns replace any of the same names.

@@ -8,7 +8,7 @@ from herdflow.llm.words import expand_ranges, offsets_of
 def sort_suffixes(tokens: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in lexicographic order. The last token must occur only once.
 
-    This is prefix doubling (Larsson and Sadakane): a round sorts just the suffixes still tied.
+    This is prefix doubling (Larsson and Sadakane): a pass sorts just the suffixes still tied.
     """
     size = len(tokens)
     order, rank = np.arange(size), tokens.astype(np.int64)

@@ -17,6 +17,13 @@ def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def sum_parts(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sums of consecutive parts of the values. A part may be empty."""
+    sums = np.zeros(len(sizes))
+    sums[sizes > 0] = np.add.reduceat(values, offsets_of(sizes)[:-1][sizes > 0])
+    return sums
+
+
 def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every number in some half-open ranges: the index of its range, and the number."""
     sizes = stops - starts

@@ -44,7 +44,8 @@ def test_code_lengths_are_exactly_those_of_ppm(order):
     texts = [b"", prose(9, 30, "bb").encode(), prose(9, 30, "cc").encode(), b"q", "日本".encode()]
     model = language.LanguageModel({"bb": tree_of(training, order)}, order)
     expected = [textbook_bits(training, text, order) for text in texts]
-    assert model.code_lengths(texts)[0] == pytest.approx(expected)
+    lengths = np.array([len(text) for text in texts])
+    assert model.code_lengths(texts, lengths)[0] == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("context", [b"keit", b" sch", b"qqqq", b"qqge"])
@@ -75,7 +76,15 @@ def test_unseen_texts_are_identified_from_their_whole_length(spark, labelled):
     found = by_id(language.identify(texts_frame(spark, list(texts)), model))
     assert list(model.trees) == list(SYLLABLES)
     assert [found[i]["lang_pred"] for i in range(6)] == list(texts.values())[:6]
-    assert [round(found[i]["score"], 3) for i in range(7)] == [1, 1, 1, 0, 0, 0, 0]
+    mixed = len(prose(98, 200_000, "cc").encode()) / len(list(texts)[2].encode())
+    scores = [found[i]["score"] for i in range(7)]
+    assert scores == pytest.approx([1, 1, mixed, 0, 0, 0, 0], abs=0.0005)
+
+
+def test_a_short_foreign_quotation_does_not_decide(labelled):
+    text = f"{prose(7, 60, 'aa')} {prose(7, 35, 'cc')}"
+    names, scores, _ = language.fit(labelled).predict([text.encode()])
+    assert names[0] == "aa" and 0.5 < scores[0] < 0.7
 
 
 def test_a_tie_goes_to_the_first_language():
