@@ -25,8 +25,9 @@ MIN_LANGUAGE_SCORE = 0.5
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the predicted language, and drop documents for which none is likely.
 
-    The languages are learned from the documents' own non-null ``lang``. Null texts and texts
-    without a letter go. A score of exactly the minimum is enough, and repeated rows stay.
+    The languages are learned from the documents' own non-null ``lang``; without any, all go. So
+    do null texts and texts without a letter. A score of exactly the minimum is enough, and
+    repeated rows stay.
     """
     identified = language.identify(spread(docs, "doc_id"), language.fit(docs))
     accepted = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
