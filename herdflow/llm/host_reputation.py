@@ -23,10 +23,9 @@ LEVELS = ("suffix", "domain", "host")
 MIN_STRENGTH, DEFAULT_STRENGTH, MAX_STRENGTH = 2.0, 10.0, 1000.0
 
 
-def _names(url: Column, suffixes: Collection[str]) -> dict[str, Column]:
-    host = urls.host_name(url)
-    domain, suffix = urls.domain_and_suffix(host, suffixes)
-    return {"suffix": suffix, "domain": domain, "host": host}
+def _with_parents(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
+    domain, suffix = urls.domain_and_suffix(F.col("host"), suffixes)
+    return hosts.withColumns({"domain": domain, "suffix": suffix})
 
 
 def _totals(counts: DataFrame, *keys: str | Column) -> DataFrame:
@@ -74,14 +73,13 @@ class Reputation:
         Rows with a null outcome or without a host teach nothing. With no outcome at all, every
         host has a bad share of one half and a bound well below it.
         """
-        names = (name.alias(level) for level, name in _names(F.col("url"), suffixes).items())
-        counts = materialize(
+        per_host = (
             outcomes.where(F.col("bad").isNotNull())
-            .groupBy(*names)
+            .groupBy(urls.host_name(F.col("url")).alias("host"))
             .agg(F.count("*").alias("pages"), F.count_if("bad").alias("bad"))
-            .where("host != ''"),
-            "host-outcomes",
+            .where("host != ''")
         )
+        counts = materialize(_with_parents(per_host, suffixes), "host-outcomes")
         pages, bad = _totals(counts).first()
         parents = (F.lit(""), F.col("suffix"), F.col("domain"))
         strengths = {
@@ -90,22 +88,14 @@ class Reputation:
         }
         return cls(counts, ((bad or 0) + 1) / ((pages or 0) + 2), strengths, suffixes)
 
-    def with_posterior(
-        self, pages: DataFrame, confidence: float = 0.95, *, url_col: str = "url"
-    ) -> DataFrame:
-        """Add the posterior mean ``bad_share`` of each URL's host, and its ``bad_share_bound``.
-
-        The share is above the bound with the given one-sided ``confidence`` (Wilson's
-        approximation of the beta quantile). Hosts need not have been labelled.
-        """
-        prefix = unused_name(pages)
-        for level, name in _names(F.col(url_col), self.suffixes).items():
-            known = _totals(self.counts, level)
-            known = known.select(F.col(level).alias("name"), F.struct("*").alias(prefix + level))
-            pages = look_up(pages, known, "left", name=name)
+    def _rate(self, hosts: DataFrame, confidence: float) -> DataFrame:
+        """The posterior of each row of ``suffix``, ``domain`` and ``host``."""
+        for level in LEVELS:
+            known = _totals(self.counts, level).toDF("name", f"{level}_pages", f"{level}_bad")
+            hosts = look_up(hosts, known, "left", name=level)
 
         def count(level: str | None, what: str) -> Column:
-            return F.coalesce(F.col(prefix + level)[what], F.lit(0)) if level else F.lit(0)
+            return F.zeroifnull(f"{level}_{what}") if level else F.lit(0)
 
         # A level is updated without the branch that leads to the host, so no page counts twice.
         # The uncertainty left about a parent widens the prior of its child.
@@ -117,9 +107,22 @@ class Reputation:
             mean = (prior * mean + count(level, "bad") - count(below, "bad")) / weight
             doubt = 1 / (weight + 1)
 
-        slack = NormalDist().inv_cdf(confidence) ** 2 / weight
-        pages = pages.withColumns({"bad_share": mean, prefix: slack})
-        mean, slack = F.col("bad_share"), F.col(prefix)
+        rated = hosts.select("host", mean.alias("bad_share"), weight.alias("weight"))
+        mean, slack = F.col("bad_share"), NormalDist().inv_cdf(confidence) ** 2 / F.col("weight")
         margin = F.sqrt(slack * mean * (1 - mean) + slack * slack / 4)
-        bounded = pages.withColumn("bad_share_bound", (mean + slack / 2 - margin) / (1 + slack))
-        return bounded.drop(prefix, *(prefix + level for level in LEVELS))
+        bound = (mean + slack / 2 - margin) / (1 + slack)
+        return rated.select("host", mean, bound.alias("bad_share_bound"))
+
+    def with_posterior(
+        self, pages: DataFrame, confidence: float = 0.95, *, url_col: str = "url"
+    ) -> DataFrame:
+        """Add the posterior mean ``bad_share`` of each URL's host, and its ``bad_share_bound``.
+
+        The share is above the bound with the given one-sided ``confidence`` (Wilson's
+        approximation of the beta quantile). Hosts need not have been labelled. Each is rated once,
+        so the pages themselves are never grouped by suffix or domain.
+        """
+        url = F.col(url_col)
+        hosts = pages.select(urls.host_name(url).alias("host")).distinct()
+        rated = self._rate(_with_parents(hosts, self.suffixes), confidence)
+        return look_up(pages, rated, "left", host=urls.host_name(url))
