@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdflow.llm.frames import look_up
+from herdflow.operators.layout import broadcast_if_small
 from herdflow.sources.tables import materialize
 
 EDGES_PER_TASK = 500_000
@@ -30,7 +31,7 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _contract(edges: DataFrame, at_most: int, edges_per_task: int) -> DataFrame:
-    dealt = edges.repartition(at_most // edges_per_task + 1, "node", "root")
+    dealt = edges.repartition(at_most // edges_per_task + 1)
     return materialize(dealt.mapInArrow(_local_stars, "node long, root long"), "components")
 
 
@@ -55,21 +56,20 @@ def _hook_and_jump(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``root``, the smallest node it reaches, for every node that is not a root.
 
-    ``edges`` has two columns of 64-bit nodes. Tasks contract their own share of the edges, and
-    pointer jumping joins the shares. Edges are dealt out by both ends, so a node with many edges
-    is spread over all tasks, and no round has more edges than the one before. Each round is stored
-    in the shared folder.
+    ``edges`` has two columns of 64-bit nodes; it is read twice, so it should be stored. Tasks
+    contract their own share of the edges, and pointer jumping joins the shares. Edges are dealt out
+    evenly, whatever their nodes, and no pass has more of them than the one before. Each pass is
+    stored in the shared folder.
     """
     ends = [edges[name] for name in edges.columns]
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = materialize(edges, "edges")
     edges = _contract(edges, edges.count(), edges_per_task)
     while not _are_stars(edges):
         edges = _contract(_hook_and_jump(edges), edges.count(), edges_per_task)
     return edges
 
 
-def with_root(rows: DataFrame, components: DataFrame, name: str) -> DataFrame:
-    """Add, as ``name``, the root of each row's ``node``: the node itself if it has no other."""
-    joined = look_up(rows, components.toDF("node", name), "left", node="node")
-    return joined.withColumn(name, F.coalesce(name, "node"))
+def with_root(rows: DataFrame, components: DataFrame, name: str, of: str = "node") -> DataFrame:
+    """Add, as ``name``, the root of each row's node: the node itself if it has no other."""
+    joined = look_up(rows, broadcast_if_small(components.toDF("node", name)), "left", node=of)
+    return joined.withColumn(name, F.coalesce(name, of))

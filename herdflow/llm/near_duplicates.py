@@ -2,16 +2,17 @@
 
 1. Documents with equal shingle sets become one *node*, so exact copies cost nothing further.
 2. Each pair of a node's half keys puts it into one bucket (see ``Similarity``).
-3. A bucket's members are compared, on their full sets, with its first member only. That joins a
-   group of near copies with a number of comparisons linear in its size.
+3. A bucket's members are compared, on their full sets, with its first member only, and not
+   even that once they are connected. A group of near copies costs a few comparisons per member.
 4. A bucket is settled if its other members are now in one component. The members of unsettled
    buckets go through an exact prefix-filter join, which finds every remaining link among them
    without listing all pairs. No bucket is capped or skipped.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.llm import prefix_filter
 from herdflow.llm.components import connected_components, with_root
 from herdflow.llm.frames import look_up
 from herdflow.llm.shingles import Similarity
@@ -25,8 +26,8 @@ def _row_key(id_col: str, text_col: str) -> dict[str, Column]:
     return {"id": F.col(id_col), "text_hash": F.xxhash64(text_col)}
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """``bucket``, its first member ``pivot``, and ``node`` for each of its other members."""
+def _pivots(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` that is not the first in all its buckets, with those who are: ``pivots``."""
     halves = nodes.select("node", F.explode("half_keys").alias("half"))
     # A bucket holds the nodes that have both its half keys. So a half key that only one node has
     # needs no table, and half keys held by the same nodes make the same buckets: they get one name.
@@ -48,87 +49,46 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     entries = materialize(per_node, "half-keys").select("node", F.explode(buckets).alias("bucket"))
     pivots = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
     members = look_up(entries, pivots.where("size > 1"), "inner", bucket="bucket")
-    return materialize(members.where("node != pivot").drop("size"), "buckets")
+    followers = members.where("node != pivot").groupBy("node")
+    return materialize(followers.agg(F.collect_set("pivot").alias("pivots")), "pivots")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those distinct pairs of nodes whose full sets are similar enough."""
-    pairs = pairs.toDF("one", "other").distinct()
+    """Those pairs of nodes whose full sets are similar enough, stored."""
+    pairs = pairs.toDF("one", "other")
     for end in ("one", "other"):
         pairs = look_up(pairs, texts.toDF("node", f"{end}_text"), "inner", node=end)
     verdict = per_block(similarity.linked, "linked boolean", F.col("one_text"), F.col("other_text"))
-    return pairs.withColumn("verdict", verdict).where("verdict.linked").select("one", "other")
+    links = pairs.withColumn("verdict", verdict).where("verdict.linked")
+    return materialize(links.select("one", "other"), "links")
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that have several components besides the pivot's own comparisons."""
-    placed = with_root(members, components, "component")
-    mixed = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    return look_up(members, mixed.where("mixed").select("bucket"), "semi", bucket="bucket")
-
-
-def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rarest shingles of each node, as far as another component of its family has them.
-
-    Two linked sets have their rarest common shingle in both prefixes (Xiao et al., 2008). If that
-    is this one, no partner can have more than ``room`` shingles.
-    """
-    hashed = per_block(similarity.hashes, "shingles array<long>", F.col("text"))
-    entries = (
-        texts.withColumn("set", hashed)
-        .withColumn("size", F.size("set.shingles").cast("long"))
-        .select("node", "component", "size", "family", F.explode("set.shingles").alias("shingle"))
-        .select("node", "component", "size", F.xxhash64("family", "shingle").alias("shingle"))
-    )
-    contested = (
-        entries.groupBy("shingle")
-        .agg(F.count("*").alias("count"), (F.min("component") < F.max("component")).alias("mixed"))
-        .where("mixed")
-    )
-    # Counted from the commonest shingle, a shingle's rank is the most that can still be shared.
-    shareable = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
-    percent, size = similarity.min_percent, F.col("size")
-    return (
-        look_up(entries, contested.drop("mixed"), "inner", shingle="shingle")
-        .withColumn("shareable", shareable.cast("long"))
-        .where(100 * F.col("shareable") >= percent * size)
-        .withColumn("room", F.floor(F.col("shareable") * (100 + percent) / percent) - size)
-        .select("shingle", "component", "node", "size", "room")
-    )
-
-
-def _prefix_candidates(prefixes: DataFrame) -> DataFrame:
-    """Pairs from different components that share a prefix shingle and have room for each other.
-
-    The smaller set first meets whole components, so those of its own component are never listed.
-    """
-    groups = prefixes.groupBy("shingle", F.col("component").alias("other_component")).agg(
-        F.min("size").alias("least_size"), F.max("room").alias("most_room")
-    )
-    meetings = look_up(prefixes.where("size <= room"), groups, "inner", shingle="shingle").where(
-        "component != other_component AND least_size <= room AND size <= most_room"
-    )
-    others = prefixes.toDF("shingle", "component", "other", "other_size", "other_room")
-    return (
-        look_up(meetings, others, "inner", shingle="shingle", component="other_component")
-        .where("size <= other_size AND other_size <= room AND size <= other_room")
-        .select(F.least("node", "other"), F.greatest("node", "other"))
-    )
-
-
-def _link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _link(pivots: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The components that the links within all buckets make."""
-    found = connected_components(_confirmed(members.select("node", "pivot"), texts, similarity))
-    rest = materialize(_unsettled(members, found).select("node", "pivot").distinct(), "unsettled")
-    if rest.isEmpty():
+    # A near copy has hundreds of buckets and dozens of pivots. Two of them usually place it: that
+    # of its most crowded buckets and that of its most exclusive one.
+    likely = F.array_distinct(F.array(F.array_min("pivots"), F.array_max("pivots")))
+    first = pivots.select("node", F.explode(likely))
+    found = connected_components(_confirmed(first, texts, similarity))
+
+    others = with_root(pivots, found, "own").withColumn(
+        "pivot", F.explode(F.array_except("pivots", likely))
+    )
+    second = with_root(others, found, "its", of="pivot").where("own != its").select("node", "pivot")
+    found = connected_components(found.union(_confirmed(second, texts, similarity)))
+
+    members = with_root(pivots, found, "component").withColumn("pivot", F.explode("pivots"))
+    mixed = members.groupBy("pivot").agg((F.min("component") < F.max("component")).alias("mixed"))
+    unsettled = look_up(members, mixed.where("mixed"), "semi", pivot="pivot")
+    unsettled = materialize(unsettled.select("node", "pivot"), "unsettled")
+    if unsettled.isEmpty():
         return found
     # Only nodes that unsettled buckets connect, a family, need to be searched together.
-    families = connected_components(rest)
-    searched = look_up(texts, rest.select("node").distinct(), "semi", node="node")
+    families = connected_components(unsettled)
+    searched = look_up(texts, broadcast_if_small(unsettled.select("node")), "semi", node="node")
     searched = with_root(with_root(searched, found, "component"), families, "family")
-    prefixes = materialize(_prefixes(searched, similarity), "prefixes")
-    links = _confirmed(_prefix_candidates(prefixes), texts, similarity)
-    return connected_components(found.union(links))
+    last = prefix_filter.candidate_pairs(searched, similarity)
+    return connected_components(found.union(_confirmed(last, texts, similarity)))
 
 
 def _group(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
@@ -147,13 +107,13 @@ def _group(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str)
         "nodes",
     )
 
-    members = _bucket_members(nodes)
-    in_buckets = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-    wanted = materialize(nodes.join(in_buckets, "node").select("node", *key), "candidates")
+    pivots = _pivots(nodes)
+    paired = pivots.select(F.explode(F.array_append("pivots", F.col("node"))).alias("node"))
+    wanted = materialize(nodes.join(paired.distinct(), "node").select("node", *key), "candidates")
     texts = docs.select(id_col, text_col).toDF("id", "text")
     texts = look_up(texts, broadcast_if_small(wanted), "inner", **_row_key("id", "text"))
     texts = texts.select("node", text_bytes("text").alias("text")).dropDuplicates(["node"])
-    components = _link(members, materialize(texts, "candidate-texts"), similarity)
+    components = _link(pivots, materialize(texts, "candidate-texts"), similarity)
 
     placed = with_root(nodes.select("node", "fingerprint", "first_id"), components, "component")
     leaders = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -10,6 +10,8 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from herdflow.llm.words import WHITE_SPACE, Words, offsets_of
 
+PARITY_WORDS = 16
+
 
 def _mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a bijection in which every input bit moves every output bit."""
@@ -62,8 +64,11 @@ class Similarity:
         return sets
 
     def hashes(self, texts: Sequence[bytes]) -> tuple:
-        """Each text's distinct shingles as 64-bit hashes."""
-        return ([shingles.view(np.int64) for shingles in self._hashed_sets(texts)],)
+        """Each set's size, its 64-bit hashes, and a bit per range of hashes: is their count odd?"""
+        sets = [hashes.view(np.int64) for hashes in self._hashed_sets(texts)]
+        bits = 64 * PARITY_WORDS
+        odd = (np.bincount(hashes % bits, minlength=bits) % 2 for hashes in sets)
+        return [len(hashes) for hashes in sets], sets, [np.packbits(o).view(np.int64) for o in odd]
 
     def sketches(self, texts: Sequence[bytes]) -> tuple:
         """Each set's size, 128-bit fingerprint and half keys. An empty set has no half keys."""
