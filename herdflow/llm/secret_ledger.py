@@ -21,6 +21,8 @@ from herdflow.sources import storage
 from herdflow.sources.tables import AppendTable, materialize
 
 MASK = "[REDACTED]"
+# Up to so many unseen blobs, some 20 MB of addresses, are picked out without moving the others.
+MAX_BROADCAST_BLOBS = 50_000
 _ENTRY = f"blob binary, rules array<string>, findings {FINDINGS}"
 
 
@@ -28,6 +30,13 @@ def _blob(text_col: str) -> Column:
     return F.unhex(F.sha2(valid_text(text_col), 256))
 
 
+def _fetch(addressed: DataFrame, unseen: DataFrame) -> DataFrame:
+    """The unseen blobs with their texts, spread over all tasks even if they lie in one new file."""
+    if unseen.count() > MAX_BROADCAST_BLOBS:
+        return addressed.join(unseen, ["blob", "holder"])
+    return addressed.join(F.broadcast(unseen), ["blob", "holder"]).hint("rebalance")
+
+
 class SecretLedger:
     """The ledger in the folder ``path``, used with one set of rules.
 
@@ -77,7 +86,7 @@ class SecretLedger:
         unseen = blobs.select("blob", "holder", missing.alias("rules")).where(
             F.col("holder").isNotNull() & (F.size("rules") > 0)
         )
-        fetched = addressed.join(materialize(unseen, "unseen-blobs"), ["blob", "holder"])
+        fetched = _fetch(addressed, materialize(unseen, "unseen-blobs"))
 
         def if_unseen(rule: Rule) -> Column:
             found = secret_rules.findings(F.col("text"), rule)
