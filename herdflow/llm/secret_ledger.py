@@ -34,7 +34,8 @@ def _fetch(addressed: DataFrame, unseen: DataFrame) -> DataFrame:
     """The unseen blobs with their texts, spread over all tasks even if they lie in one new file."""
     if unseen.count() > MAX_BROADCAST_BLOBS:
         return addressed.join(unseen, ["blob", "holder"])
-    return addressed.join(F.broadcast(unseen), ["blob", "holder"]).hint("rebalance")
+    cores = unseen.sparkSession.sparkContext.defaultParallelism
+    return addressed.join(F.broadcast(unseen), ["blob", "holder"]).repartition(cores)
 
 
 class SecretLedger:
