@@ -15,14 +15,15 @@ from pyspark.sql.types import StructType
 from herdflow.llm import secret_rules
 from herdflow.llm.frames import look_up
 from herdflow.llm.secret_rules import FINDINGS, RULES, Rule
+from herdflow.llm.sparse_joins import KeyFilter, look_up_sparse
 from herdflow.llm.tasks import valid_text
 from herdflow.operators.layout import broadcast_if_small
 from herdflow.sources import storage
 from herdflow.sources.tables import AppendTable, materialize
 
 MASK = "[REDACTED]"
-# Up to so many unseen blobs, some 20 MB of addresses, are picked out without moving the others.
-MAX_BROADCAST_BLOBS = 50_000
+# So few blobs may all lie in one new file, and are dealt out to all tasks before their scan.
+FEW_BLOBS = 50_000
 _ENTRY = f"blob binary, rules array<string>, findings {FINDINGS}"
 
 
@@ -30,12 +31,26 @@ def _blob(text_col: str) -> Column:
     return F.unhex(F.sha2(valid_text(text_col), 256))
 
 
-def _fetch(addressed: DataFrame, unseen: DataFrame) -> DataFrame:
-    """The unseen blobs with their texts, spread over all tasks even if they lie in one new file."""
-    if unseen.count() > MAX_BROADCAST_BLOBS:
-        return addressed.join(unseen, ["blob", "holder"])
-    cores = unseen.sparkSession.sparkContext.defaultParallelism
-    return addressed.join(F.broadcast(unseen), ["blob", "holder"]).repartition(cores)
+def _fetch(addressed: DataFrame, blobs: DataFrame) -> DataFrame:
+    """A version of each blob that some rule has not ``seen``. Null stands for seen by none.
+
+    A blob that is neither known nor copied, as most are in a first scan, is scanned where it lies.
+    """
+    due = blobs.where(F.array_contains("seen", False)).drop("copied")
+    if due.count() <= FEW_BLOBS:
+        cores = due.sparkSession.sparkContext.defaultParallelism
+        return addressed.join(F.broadcast(due), ["blob", "holder"]).repartition(cores)
+    familiar = KeyFilter(blobs.where("copied OR array_contains(seen, true)").select("blob"))
+    chosen, _ = familiar.split(due, "blob")
+    _, new = familiar.split(addressed, "blob")
+    # The marks of 32 rules take the room of one narrow row.
+    (weight,) = chosen.agg(F.zeroifnull(F.sum(F.ceil(F.size("seen") / 32)))).first()
+    picked = look_up_sparse(addressed, chosen, "inner", weight, blob="blob", holder="holder")
+    return picked.unionByName(new, allowMissingColumns=True)
+
+
+def _count_findings(per_blob: DataFrame) -> int:
+    return per_blob.select(F.explode("findings")).count()
 
 
 class SecretLedger:
@@ -75,19 +90,15 @@ class SecretLedger:
         mentions = addressed.drop("text").unionByName(
             self.entries().drop("findings"), allowMissingColumns=True
         )
+        seen = (F.count_if(F.array_contains("rules", rule.version)) > 0 for rule in self._rules)
         blobs = mentions.groupBy("blob").agg(
             F.min("holder").alias("holder"),
-            *(
-                F.bool_or(F.array_contains("rules", rule.version)).alias(f"seen_{number}")
-                for number, rule in enumerate(self._rules)
-            ),
-        )
-        seen = F.array(*(f"seen_{number}" for number in range(len(self._rules))))
-        missing = F.filter(self._versions, lambda _, i: ~F.get(seen, i).eqNullSafe(True))
-        unseen = blobs.select("blob", "holder", missing.alias("rules")).where(
-            F.col("holder").isNotNull() & (F.size("rules") > 0)
+            (F.count("holder") > 1).alias("copied"),
+            F.array(*seen).alias("seen"),
         )
-        fetched = _fetch(addressed, materialize(unseen, "unseen-blobs"))
+        present = materialize(blobs.where(F.col("holder").isNotNull()), "blobs")
+        missing = F.filter(self._versions, lambda _, i: ~F.get("seen", i).eqNullSafe(True))
+        fetched = _fetch(addressed, present).withColumn("rules", missing)
 
         def if_unseen(rule: Rule) -> Column:
             found = secret_rules.findings(F.col("text"), rule)
@@ -107,8 +118,7 @@ class SecretLedger:
             .groupBy("blob")
             .agg(ordered["finding"].alias("findings"))
         )
-        stored = materialize(per_blob, "findings")
-        return broadcast_if_small(stored, stored.select(F.explode("findings")).count())
+        return materialize(per_blob, "findings")
 
     def with_findings(self, versions: DataFrame, *, text_col: str = "text") -> DataFrame:
         """Add the recorded ``findings`` of its blob to every version, in place of any such column.
@@ -116,13 +126,17 @@ class SecretLedger:
         A finding has its ``kind``, the ``rule`` version, and the places ``start``,
         ``secret_start`` and ``end``. They are sorted by start; ties follow the order of the rules.
         """
-        joined = look_up(versions, self._current_findings(), "left", blob=_blob(text_col))
+        recorded = self._current_findings()
+        recorded = broadcast_if_small(recorded, _count_findings(recorded))
+        joined = look_up(versions, recorded, "left", blob=_blob(text_col))
         return joined.withColumn("findings", F.coalesce("findings", F.array().cast(FINDINGS)))
 
     def redact(self, versions: DataFrame, *, mask: str = MASK, text_col: str = "text") -> DataFrame:
         """The same rows and columns, with each recorded secret masked. Other texts stay as is."""
-        text = f"row.{text_col}"
-        found = self.with_findings(versions.select(F.struct("*").alias("row")), text_col=text)
+        packed, text = versions.select(F.struct("*").alias("row")), f"row.{text_col}"
+        recorded = self._current_findings()
+        weight = _count_findings(recorded)
+        found = look_up_sparse(packed, recorded, "left", weight, blob=_blob(text))
         masked = secret_rules.masked(valid_text(text), F.col("findings"), mask)
         redacted = F.when(F.size("findings") > 0, masked).otherwise(F.col(text))
         return found.select(F.col("row").withField(text_col, redacted).alias("row")).select("row.*")

@@ -4,9 +4,10 @@ import hashlib
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from herdflow.llm import queries
+from herdflow.llm import queries, sparse_joins
 from herdflow.llm.secret_ledger import SecretLedger
 from herdflow.llm.secret_rules import FORMAT_RULES, GENERIC_RULES, Rule
 from tests.llm.helpers import ODD_TEXTS, by_id, texts_frame, write_tables
@@ -51,6 +52,7 @@ def test_the_report_equals_plain_regular_expressions(spark, tmp_path):
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans)
 
 
+@pytest.mark.usefixtures("either_size")
 def test_every_format_is_found_and_masked(spark, tmp_path):
     key_line = "-----{} RSA PRIVATE KEY-----"
     secrets = {
@@ -74,6 +76,7 @@ def test_every_format_is_found_and_masked(spark, tmp_path):
     assert [redacted[i]["text"] for i in range(len(texts))] == list(texts.values())
 
 
+@pytest.mark.usefixtures("either_size")
 def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     history = [("a", 1, HEX), ("a", 2, "fixed"), ("a", 3, HEX), ("copy", 1, HEX)]
     hex_rule, stricter = GENERIC_RULES[2], Rule("hex", "[0-9a-f]{40,}")
@@ -92,3 +95,14 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     assert scan(history, hex_rule) == (3, leaks | {("moved", 1)})
     assert scan(history, stricter, GENERIC_RULES[1]) == (9, {("new", 1)})
     assert scan(history, hex_rule, GENERIC_RULES[1]) == (9, leaks | {("moved", 1), ("new", 1)})
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_crowded_filter_still_lets_each_blob_be_scanned_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sparse_joins, "BLOCKS", 1)
+    texts = [f"{number} {HEX}" for number in range(400)]
+    ledger = SecretLedger(spark, str(tmp_path), GENERIC_RULES[2:])
+    ledger.scan(texts_frame(spark, texts + texts[:150]))
+    entries = ledger.entries().collect()
+    assert len(entries) == len({entry.blob for entry in entries}) == len(texts)
+    assert all(len(entry.findings) == 1 for entry in entries)
