@@ -16,8 +16,8 @@ from herdflow.llm import prefix_filter
 from herdflow.llm.components import connected_components, with_root
 from herdflow.llm.frames import look_up
 from herdflow.llm.shingles import Similarity
+from herdflow.llm.sparse_joins import look_up_sparse
 from herdflow.llm.tasks import per_block, text_bytes
-from herdflow.operators.layout import broadcast_if_small
 from herdflow.sources.tables import materialize
 
 
@@ -85,7 +85,7 @@ def _link(pivots: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         return found
     # Only nodes that unsettled buckets connect, a family, need to be searched together.
     families = connected_components(unsettled)
-    searched = look_up(texts, broadcast_if_small(unsettled.select("node")), "semi", node="node")
+    searched = look_up_sparse(texts, unsettled.select("node"), "semi", node="node")
     searched = with_root(with_root(searched, found, "component"), families, "family")
     last = prefix_filter.candidate_pairs(searched, similarity)
     return connected_components(found.union(_confirmed(last, texts, similarity)))
@@ -111,7 +111,7 @@ def _group(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str)
     paired = pivots.select(F.explode(F.array_append("pivots", F.col("node"))).alias("node"))
     wanted = materialize(nodes.join(paired.distinct(), "node").select("node", *key), "candidates")
     texts = docs.select(id_col, text_col).toDF("id", "text")
-    texts = look_up(texts, broadcast_if_small(wanted), "inner", **_row_key("id", "text"))
+    texts = look_up_sparse(texts, wanted, "inner", **_row_key("id", "text"))
     texts = texts.select("node", text_bytes("text").alias("text")).dropDuplicates(["node"])
     components = _link(pivots, materialize(texts, "candidate-texts"), similarity)
 
@@ -155,6 +155,6 @@ def drop_near_duplicates(
     key = _row_key(id_col, text_col)
     verdicts = _group(docs, similarity, id_col, text_col).groupBy(*key, "kept").count()
     affected = materialize(verdicts.where("NOT kept OR count > 1"), "duplicates")
-    repeated = look_up(docs, broadcast_if_small(affected.where("kept")), "semi", **key)
-    others = look_up(docs, broadcast_if_small(affected), "anti", **key)
+    repeated = look_up_sparse(docs, affected.where("kept"), "semi", **key)
+    others = look_up_sparse(docs, affected, "anti", **key)
     return others.union(repeated.dropDuplicates([id_col, text_col]))
