@@ -39,6 +39,12 @@ def _blocks(columns: Sequence[pa.Array], block_bytes: int) -> Iterator[list[list
         yield [column[start:stop].to_pylist() for column in columns]
 
 
+def _release_free_memory() -> None:
+    """Workers are reused, and their allocators would keep the peak of every job they have run."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def per_block(
     kernel: Callable[..., Sequence], fields: str, *inputs: Column, block_bytes: int = BLOCK_BYTES
 ) -> Column:
@@ -54,6 +60,8 @@ def per_block(
         for batch in batches:
             for block in _blocks(batch.flatten(), block_bytes):
                 yield pa.record_batch(list(kernel(*block)), schema=schema).to_struct_array()
+            del batch
+            _release_free_memory()
 
     # Marked so that the optimiser doesn't copy the call into a later filter and run it twice.
     function = F.arrow_udf(in_blocks, result_type).asNondeterministic()

@@ -7,7 +7,6 @@ so each distinct stretch, usually a word, is searched once however often it occu
 
 import os
 from collections.abc import Sequence
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -29,6 +28,8 @@ _UNKNOWN_SURFACE = " ⁇ "
 _REMEMBERED_STRETCHES = 2**18
 _REMEMBERED_BYTES = 48
 _CHARACTER_CLASSES = 1024
+_IDS = pa.list_(pa.int32())
+_SEARCHED = pa.schema({"stretch": pa.large_binary(), "ids": _IDS})
 
 
 def _surface(piece: Piece) -> bytes:
@@ -47,7 +48,8 @@ class _Encoder:
         self._unknown = [piece.kind for piece in model.pieces].index(Kind.UNKNOWN)
         self._normalize = SentencePieceProcessor(model_proto=model.serialized).normalize
         self._viterbi = StreamingViterbi(model)
-        self._remembered = lru_cache(_REMEMBERED_STRETCHES)(self._stretch_ids)
+        # Most recently used first. Arrow holds them in a fraction of the room of Python objects.
+        self._recent = pa.record_batch([[], []], schema=_SEARCHED)
         # Known characters are hashed into classes from 1 on. A clash only makes stretches longer.
         self._class_of = np.zeros(0x110000, np.int32)
         known = sorted(ord(piece) for piece in model.scores if len(piece) == 1)
@@ -65,6 +67,21 @@ class _Encoder:
             return tuple(self._ids[f"<0x{byte:02X}>"] for byte in stretch)
         return (self._unknown,)
 
+    def _recall_or_search(self, stretches: pa.Array) -> pa.ListArray:
+        """The ids of distinct stretches, which become the most recent ones."""
+        places = pc.index_in(self._recent["stretch"], stretches)
+        known = places.drop_null().to_numpy()
+        new = np.setdiff1d(np.arange(len(stretches)), known, assume_unique=True)
+        searched = pa.array([self._stretch_ids(each.as_py()) for each in stretches.take(new)], _IDS)
+        ids = pa.concat_arrays([self._recent["ids"].filter(places.is_valid()), searched])
+        ids = ids.take(np.argsort(np.concatenate([known, new])))
+
+        is_short = pc.less_equal(pc.binary_length(stretches), _REMEMBERED_BYTES)
+        used = pa.record_batch([stretches, ids], schema=_SEARCHED).filter(is_short)
+        unused = self._recent.filter(places.is_null())
+        self._recent = pa.concat_batches([used, unused])[:_REMEMBERED_STRETCHES]
+        return ids
+
     def _cuts(self, joined: bytes, text_starts: np.ndarray) -> np.ndarray:
         """The byte offsets at which stretches start, and the end."""
         classes = self._class_of.take(np.frombuffer(joined.decode().encode("utf-32-le"), "<u4"))
@@ -79,11 +96,7 @@ class _Encoder:
         joined, text_starts = b"".join(normalized), offsets_of([len(text) for text in normalized])
         cuts = self._cuts(joined, text_starts)
         stretch_of, stretches = number_values(cut_bytes(joined, cuts))
-        found = [
-            (self._remembered if len(stretch) <= _REMEMBERED_BYTES else self._stretch_ids)(stretch)
-            for stretch in stretches.to_numpy(zero_copy_only=False)
-        ]
-        in_order = pa.array(found, pa.list_(pa.int32())).take(stretch_of)
+        in_order = self._recall_or_search(stretches).take(stretch_of)
         ids = in_order.values.to_numpy()
         starts = in_order.offsets.to_numpy()[np.searchsorted(cuts, text_starts)]
         # A run of unknown characters within one text is a single unknown piece.
@@ -159,6 +172,6 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, *, ids_col: str = "ids") -> Da
     shared = share(rows.sparkSession, tokenizer)
 
     def to_texts(id_lists: Sequence[list | None]) -> tuple:
-        return (shared.value.decode(pa.array(id_lists, pa.list_(pa.int32()))),)
+        return (shared.value.decode(pa.array(id_lists, _IDS)),)
 
     return with_fields(rows, per_block(to_texts, "text string", F.col(ids_col).cast("array<int>")))

@@ -54,6 +54,16 @@ def test_ids_and_texts_are_those_of_the_standard_implementation(name, texts):
     assert OURS[name].decode(ids) == [STANDARD[name].decode(own) for own in ids.to_pylist()]
 
 
+def test_forgetting_stretches_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(tokenizer, "_REMEMBERED_STRETCHES", 30)
+    forgetful = Tokenizer(MODELS["byte pair"])
+    for seed in (1, 2, 1, 3, 3, 2):
+        texts = [prose(seed, 20), "", "ab" * 100]
+        ids = forgetful.encode([text.encode() for text in texts])
+        assert ids.to_pylist() == STANDARD["byte pair"].encode(texts)
+    assert len(forgetful._encoder._recent) == 30
+
+
 @pytest.mark.parametrize(
     ("name", "letters"), [*product(MODELS, ["ab", "▁", "ab▁é"]), ("byte pair", "a")]
 )
