@@ -6,6 +6,8 @@ the shared work folder, so losing an executor never repeats an earlier stage.
 
 In every stage, null ids, languages and sources are ordinary values, texts of any length are
 processed whole, further columns are dropped, and no documents in gives no documents out.
+
+The stages that run Python limit the size of the session's Arrow batches, if it has no limit yet.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from herdflow.llm import decontamination, language, near_duplicates
 from herdflow.llm.queries import read_table, token_report
 from herdflow.llm.secret_ledger import SecretLedger
+from herdflow.llm.tasks import use_small_batches
 from herdflow.operators.layout import spread
 from herdflow.sources import storage
 from herdflow.sources.tables import materialize
@@ -29,6 +32,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     do null texts and texts without a letter. A score of exactly the minimum is enough, and
     repeated rows stay.
     """
+    use_small_batches(spark)
     identified = language.identify(spread(docs, "doc_id"), language.fit(docs))
     accepted = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return accepted.withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
@@ -39,6 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and wordless texts are duplicates of nothing.
     """
+    use_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs.select(*COLUMNS))
 
 
@@ -47,6 +52,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts stay, and repeated rows stay or go together.
     """
+    use_small_batches(spark)
     benchmark = read_table(spark, sf_dir, "benchmark")
     return decontamination.remove_contaminated(docs.select(*COLUMNS), benchmark)
 
@@ -60,6 +66,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``ids`` and ``round_trip``. A null text has no ids."""
+    use_small_batches(spark)
     return token_report(docs)
 
 

@@ -15,6 +15,17 @@ from pyspark.sql.types import StructType
 
 # Small enough for a block's working arrays to stay in the processor's cache.
 BLOCK_BYTES = 2**20
+BATCH_BYTES = 4 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session send texts to Python a few blocks at a time, unless it has its own limit.
+
+    A task holds several copies of a batch outside the Java heap, where no spilling relieves it.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def valid_text(name: str) -> Column:

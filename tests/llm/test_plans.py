@@ -63,6 +63,21 @@ def test_a_block_exceeds_its_size_by_one_text_at_most():
     assert all(len(b"".join(block[:-1])) < 100 for block in blocks)
 
 
+@pytest.mark.parametrize(("own_limit", "most_texts"), [(None, 4), ("2m", 2)])
+def test_batches_are_small_unless_the_session_has_its_own_limit(spark, own_limit, most_texts):
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set(tasks.BATCH_SETTING, own_limit)
+    tasks.use_small_batches(session)
+    texts = session.range(12, numPartitions=1).selectExpr(f"lpad(id, {2**20}, 'x') AS text")
+
+    def sizes(block):
+        return ([len(block)] * len(block),)
+
+    batch = tasks.per_block(sizes, "size int", tasks.text_bytes("text"), block_bytes=2**30)
+    assert max(size for (size,) in texts.select(batch["size"]).collect()) == most_texts
+
+
 def test_task_code_runs_where_the_package_is_not_installed(spark):
     kernels = [
         tokenizer.load(spark).encode,
