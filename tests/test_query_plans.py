@@ -114,6 +114,18 @@ def test_a_report_with_several_branches_scans_its_table_once(spark, sample_dir,
     assert "".join(executed).count("Scan parquet") == 1
 
 
+def test_sizing_the_benchmark_is_one_scan_of_one_column(spark, sample_dir, plan_of, monkeypatch):
+    readings, plans = read_table(spark, sample_dir, "readings"), []
+
+    def recording(action):
+        return lambda rows: plans.append(plan_of(rows)) or action(rows)
+
+    for name in ("count", "collect"):
+        monkeypatch.setattr(type(readings), name, recording(getattr(type(readings), name)))
+    health.features(readings)
+    assert re.findall("ReadSchema: (.*)", "".join(plans)) == ["struct<hour_ts:timestamp_ntz>"]
+
+
 def test_an_oversized_benchmark_is_not_broadcast(spark, awkward_dir, plan_of, monkeypatch):
     monkeypatch.setattr(layout, "MAX_BROADCAST_ROWS", 10)
     features = health.features(read_table(spark, awkward_dir, "readings"))
