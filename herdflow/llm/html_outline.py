@@ -56,6 +56,16 @@ class Role(Enum):
     SUSPECT = 5
 
 
+class Place(Enum):
+    """Where a subtree lies relative to the element marked as its page's article."""
+
+    INSIDE = 0
+    AROUND = 1
+    BESIDE = 2
+    # The page marks no article, so the subtree may be part of it.
+    UNKNOWN = 3
+
+
 def _role(tag: str, attributes: str) -> Role:
     if tag in _FURNITURE_TAGS:
         return Role.FURNITURE
@@ -162,6 +172,21 @@ class Outline:
         """The block-level subtrees that have text. Inline ones are parts of sentences."""
         return [element for element in self._elements if element.tag in _BLOCK_TAGS]
 
+    def places(self) -> list[Place]:
+        """The place of each of the ``subtrees``."""
+        containers = self._containers(self._covered(self._furniture([])))
+        articles = [each for each in containers if each.role is Role.ARTICLE]
+        before = [0, *accumulate(self._covered(articles))]
+
+        def place(element: Element) -> Place:
+            if element.in_article:
+                return Place.INSIDE
+            if before[element.stop] > before[element.start]:
+                return Place.AROUND
+            return Place.BESIDE if articles else Place.UNKNOWN
+
+        return [place(element) for element in self.subtrees()]
+
     def _covered(self, elements: Iterable[Element]) -> list[bool]:
         """For each run, whether it lies in one of the elements."""
         steps = [0] * (len(self._runs) + 1)

@@ -1,6 +1,6 @@
 """Main-text extraction by removing each site's template.
 
-What a site repeats on most of its pages is its template, whatever the markup calls it. Element
+What a site repeats on many of its pages is its template, whatever the markup calls it. Element
 subtrees are hashed, the hashes are counted per host, and the recurring subtrees are deleted from
 every page. Furniture that changes from page to page, such as adverts and reader comments, can't be
 found by counting; it is recognised by its tags and names.
@@ -9,30 +9,37 @@ found by counting; it is recognised by its tags and names.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest
 
 from herdflow.llm import urls
 from herdflow.llm.frames import look_up, unused_name, with_fields
-from herdflow.llm.html_outline import Outline
+from herdflow.llm.html_outline import Outline, Place
 from herdflow.llm.tasks import per_block, text_bytes
 from herdflow.operators.layout import broadcast_if_small
 from herdflow.sources.tables import materialize
 
+_PROFILE = "article long, subtrees array<struct<subtree: long, place: byte>>"
+
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A template subtree is on more than ``share`` of its host's pages, and on ``min_pages``.
+    """On how many of its host's pages a subtree must be to count as a template.
+
+    Beside an element marked as the article, ``min_pages`` are enough; fewer never are. On a page
+    that marks no article the subtree may be a quotation, so it must also be on
+    ``min_unmarked_pages`` or on more than ``share`` of the host's pages.
 
-    Inside an element marked as the article it must be on ``min_article_pages``: on a small host, a
-    few articles may well have a paragraph in common. Because of ``share``, a host's template has
-    at most ``1 / share`` times the subtrees of its average page, however many pages it has.
+    Articles may well have paragraphs in common, the more often the larger their host. A subtree
+    inside or around a marked article must therefore be on more than ``share`` of the pages, and one
+    inside it also on ``min_article_pages``. Such occurrences count towards the share only.
     """
 
     share: float = 0.5
     min_pages: int = 3
     min_article_pages: int = 10
+    min_unmarked_pages: int = 10
 
     def __post_init__(self):
         if not 0 < self.share < 1:
@@ -43,11 +50,73 @@ def _hash_subtrees(pages: Sequence[bytes]) -> tuple:
     articles, subtrees = [], []
     for page in pages:
         outline = Outline(page.decode())
-        articles.append(xxh3_128_digest(outline.main_text().encode()))
-        subtrees.append(sorted({element.digest for element in outline.subtrees()}))
+        articles.append(xxh3_64_intdigest(outline.main_text().encode()) - 2**63)
+        placed = zip(outline.subtrees(), outline.places(), strict=True)
+        subtrees.append([(element.digest, place.value) for element, place in placed])
     return articles, subtrees
 
 
+def _lies(*places: Place) -> Column:
+    return F.col("place").isin(*(place.value for place in places))
+
+
+def _identity(url_col: str, html_col: str) -> dict[str, Column]:
+    """What a page's result depends on: its host, and a hash of its markup."""
+    host = urls.host_name(F.col(url_col))
+    return {"host": host, "content": F.unhex(F.md5(text_bytes(html_col)))}
+
+
+def _occurrences(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
+    """One row per subtree of each distinct page, with its ``number`` on that page."""
+    keys = (column.alias(name) for name, column in _identity(url_col, html_col).items())
+    profile = per_block(_hash_subtrees, _PROFILE, text_bytes(html_col))
+    profiles = materialize(
+        pages.where(urls.host_name(F.col(url_col)) != "")
+        .select(*keys, profile.alias("profile"))
+        .dropDuplicates(["host", "content"])
+        .select("host", "content", "profile.*"),
+        "subtree-hashes",
+    )
+    numbered = profiles.select("*", F.posexplode("subtrees").alias("number", "entry"))
+    return numbered.select("host", "content", "article", "number", "entry.*")
+
+
+def _templates(occurrences: DataFrame, recurrence: Recurrence) -> DataFrame:
+    recurring = (
+        occurrences.groupBy("host", "subtree", "article")
+        .agg(F.bool_or(_lies(Place.BESIDE, Place.UNKNOWN)).alias("outside"))
+        .groupBy("host", "subtree")
+        .agg(F.count("*").alias("pages"), F.count_if("outside").alias("pages_outside"))
+        .where(F.col("pages") >= recurrence.min_pages)
+    )
+    sizes = occurrences.select("host", "article").distinct().groupBy("host").count()
+    templates = (
+        look_up(recurring, sizes, "inner", host="host")
+        .withColumn("site_wide", F.col("pages") > recurrence.share * F.col("count"))
+        .where(F.col("site_wide") | (F.col("pages_outside") >= recurrence.min_pages))
+    )
+    return materialize(templates.drop("count"), "site-templates")
+
+
+def _deletions(occurrences: DataFrame, recurrence: Recurrence) -> DataFrame:
+    """The ``numbers`` of the subtrees that each page loses. No list outgrows its own page."""
+    templates = broadcast_if_small(_templates(occurrences, recurrence))
+    site_wide, outside = F.col("site_wide"), F.col("pages_outside")
+    goes = (
+        F.when(_lies(Place.INSIDE), site_wide & (F.col("pages") >= recurrence.min_article_pages))
+        .when(_lies(Place.AROUND), site_wide)
+        .when(_lies(Place.UNKNOWN), site_wide | (outside >= recurrence.min_unmarked_pages))
+        .otherwise(True)
+    )
+    deletions = (
+        look_up(occurrences, templates, "inner", host="host", subtree="subtree")
+        .where(goes)
+        .groupBy("host", "content")
+        .agg(F.sort_array(F.collect_list("number")).alias("numbers"))
+    )
+    return materialize(deletions, "template-deletions")
+
+
 def find_templates(
     pages: DataFrame,
     recurrence: Recurrence = Recurrence(),
@@ -57,29 +126,13 @@ def find_templates(
 ) -> DataFrame:
     """The recurring subtrees of each host: ``host``, the ``subtree``'s hash, and its ``pages``.
 
+    On ``pages_outside`` of them it is neither inside nor around a marked article, and it is
+    ``site_wide`` if it is on more than the limiting share of the host's pages.
+
     Pages of one host that carry the same article count once, so copies and repeated rows don't
     make an article look like a template. Pages without a host belong to no site.
     """
-    hashed = per_block(_hash_subtrees, "article binary, subtrees array<long>", text_bytes(html_col))
-    distinct_pages = materialize(
-        pages.where(urls.host_name(F.col(url_col)) != "")
-        .select(urls.host_name(F.col(url_col)).alias("host"), hashed.alias("page"))
-        .groupBy("host", "page.article")
-        .agg(F.min("page.subtrees").alias("subtrees"))
-        .select("host", "subtrees"),
-        "subtree-hashes",
-    )
-    recurring = (
-        distinct_pages.select("host", F.explode("subtrees").alias("subtree"))
-        .groupBy("host", "subtree")
-        .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= recurrence.min_pages)
-    )
-    sizes = distinct_pages.groupBy("host").count()
-    templates = look_up(recurring, sizes, "inner", host="host").where(
-        F.col("pages") > recurrence.share * F.col("count")
-    )
-    return materialize(templates.drop("count"), "site-templates")
+    return _templates(_occurrences(pages, url_col, html_col), recurrence)
 
 
 def extract_text(
@@ -93,33 +146,26 @@ def extract_text(
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line ends in page order. Broken markup is read as far as it goes. A null or empty
-    page has the empty text; a page with a null URL only loses its furniture. A subtree on exactly
-    the limiting share of pages stays. Repeated rows get equal results, an empty table stays empty,
-    and the new columns replace any of the same names.
+    page has the empty text; a page with a null URL only loses its furniture. Exactly the limiting
+    share of pages is not enough for a template, but exactly a minimum number is. Repeated rows get
+    equal results, an empty table stays empty, and the new columns replace any of the same names.
     """
 
-    def extract(htmls: Sequence[bytes], host_templates: Sequence[list | None]) -> tuple:
+    def extract(htmls: Sequence[bytes], deletions: Sequence[list | None]) -> tuple:
         texts, deleted = [], []
-        for html, template in zip(htmls, host_templates, strict=True):
-            pages_with = {entry["subtree"]: entry["pages"] for entry in template or ()}
+        for html, numbers in zip(htmls, deletions, strict=True):
             outline = Outline(html.decode())
-            recurring = [
-                element
-                for element in outline.subtrees()
-                if pages_with.get(element.digest, 0)
-                >= (recurrence.min_article_pages if element.in_article else 1)
-            ]
+            subtrees = outline.subtrees()
+            recurring = [subtrees[number] for number in numbers or ()]
             texts.append(outline.main_text(recurring))
             deleted.append(len(recurring))
         return texts, deleted
 
-    templates = find_templates(pages, recurrence, url_col=url_col, html_col=html_col)
     name = unused_name(pages)
-    per_host = templates.groupBy("host").agg(
-        F.collect_list(F.struct("subtree", "pages")).alias(name)
-    )
-    per_host = broadcast_if_small(per_host, templates.count())
-    joined = look_up(pages, per_host, "left", host=urls.host_name(F.col(url_col)))
+    per_page = _deletions(_occurrences(pages, url_col, html_col), recurrence)
+    entries = per_page.select(F.explode("numbers")).count()
+    per_page = broadcast_if_small(per_page.withColumnRenamed("numbers", name), entries)
+    joined = look_up(pages, per_page, "left", **_identity(url_col, html_col))
     fields = "text string, n_template_subtrees int"
     extracted = per_block(extract, fields, text_bytes(html_col), F.col(name))
     return with_fields(joined, extracted).drop(name)

@@ -73,6 +73,45 @@ def test_recurring_subtrees_are_deleted_on_their_own_host_only(spark):
     assert {found[i]["text"] for i in (42, 50, 51)} == {f"{about}\n{text(articles[5])}"}
 
 
+def extract_site(spark, htmls):
+    """The text and the number of deleted subtrees for each page of one host."""
+    rows = [(i, f"http://site.example/{i}", page) for i, page in enumerate(htmls)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2)
+    found = by_id(site_templates.extract_text(pages), "page_id")
+    return [(found[i]["text"], found[i]["n_template_subtrees"]) for i in range(len(rows))]
+
+
+@pytest.mark.usefixtures("either_size")
+def test_each_section_of_a_host_loses_its_own_template(spark):
+    sections = ["news"] * 10 + ["shop"] * 10 + ["rare"] * 9
+    pages = [f"<p>{prose(name, 30)}<p>{prose(i, 40)}" for i, name in enumerate(sections)]
+    found = extract_site(spark, pages + pages[-1:])
+    assert found[:20] == [(prose(i, 40), 1) for i in range(20)]
+    assert found[20:29] == [(f"{prose('rare', 30)}\n{prose(i, 40)}", 0) for i in range(20, 29)]
+    assert found[29] == found[28]
+
+
+def test_rotating_blocks_go_while_paragraphs_that_articles_share_stay(spark):
+    articles = [[prose(i, 40), *([prose("quote", 10)] if i < 15 else [])] for i in range(30)]
+    pages = [
+        f"<div>{prose(f'offer {i % 10}', 10)}</div><article><p>{'<p>'.join(own)}</article>"
+        for i, own in enumerate(articles)
+    ]
+    assert extract_site(spark, pages) == [("\n".join(own), 1) for own in articles]
+
+
+def test_blocks_are_counted_on_every_copy_of_an_article(spark):
+    pairs = [(prose(i, 40), prose(f"offer {j}", 10)) for i in range(3) for j in range(4)]
+    pages = [f"<div>{offer}</div><article>{text}</article>" for text, offer in pairs]
+    assert extract_site(spark, pages) == [(text, 1) for text, _ in pairs]
+
+
+def test_an_article_that_many_pages_list_does_not_go_with_its_wrapper(spark):
+    posts = [[LONG], *([LONG, prose(i, 40)] if i < 12 else [prose(i, 40)] for i in range(30))]
+    pages = ["".join(f"<div><article>{post}</article></div>" for post in own) for own in posts]
+    assert extract_site(spark, pages) == [("\n".join(own), 0) for own in posts]
+
+
 def test_a_very_long_article_is_kept_whole():
     paragraphs = [prose(i, 20) for i in range(10_000)]
     assert Outline("<p>".join(paragraphs)).main_text() == "\n".join(paragraphs)
