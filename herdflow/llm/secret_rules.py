@@ -49,7 +49,7 @@ FORMAT_RULES = (
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}KEY-----",
     ),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
-    Rule("url_password", r"://[^\s:/@]{1,64}+:([^\s/@]{1,128}+)(?=@)", group=1, min_length=3),
+    Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, min_length=3),
     Rule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{20,}"),
     Rule("google_key", r"AIza[\w-]{35}"),

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from herdflow.llm import queries, sparse_joins
 from herdflow.llm.secret_ledger import SecretLedger
 from herdflow.llm.secret_rules import FORMAT_RULES, GENERIC_RULES, Rule
@@ -76,6 +77,22 @@ def test_every_format_is_found_and_masked(spark, tmp_path):
     assert [redacted[i]["text"] for i in range(len(texts))] == list(texts.values())
 
 
+def test_url_credentials_of_any_length_are_reported_and_masked(spark, tmp_path):
+    # Users and tokens made up for the test.
+    sizes = [(64, 128), (4, 1_000), (65, 8), (4, 129), (100_000, 100_000)]
+    urls = [f"https://{'u' * user}:{'Z' * token}@example.com/" for user, token in sizes]
+    harmless = [f"https://user:{'Z' * 1_000_000}", "://a:b" * 200_000 + "/@"]
+    folder = write_tables(tmp_path, documents=enumerate(urls + harmless))
+    found = by_id(queries.document_secrets(spark, folder))
+    docs = queries.read_table(spark, folder, "documents")
+    redacted = by_id(corpus_pipeline.redact_secrets(spark, docs, folder))
+    for i, (user, _) in enumerate(sizes):
+        assert found[i]["spans"] == f"url_password:5:{urls[i].index('@')}"
+        assert redacted[i]["text"] == f"https://{'u' * user}:[REDACTED]@example.com/"
+    for i, text in enumerate(harmless, len(urls)):
+        assert (found[i]["spans"], redacted[i]["text"]) == ("", text)
+
+
 @pytest.mark.usefixtures("either_size")
 def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     history = [("a", 1, HEX), ("a", 2, "fixed"), ("a", 3, HEX), ("copy", 1, HEX)]
