@@ -22,13 +22,15 @@ from herdflow.errors import MissingModelError, NotEnoughDataError
 from herdflow.functions.numbers import clamp
 from herdflow.functions.times import day_of, time_literal
 from herdflow.operators import aggregates, examples
-from herdflow.operators.layout import cached
+from herdflow.operators.layout import MAX_CONCURRENT_JOBS, cached
 from herdflow.schemas import FERTILITY_LABELS, HEALTH_LABELS, HOURLY_MEANS, TIME
 from herdflow.sources import storage
 
 SEED = 42
 # Few examples make up to SMALL_TASKS parts of the smaller size; no part exceeds the larger.
 MIN_EXAMPLES_PER_TASK, MAX_EXAMPLES_PER_TASK, SMALL_TASKS = 10_000, 1_000_000, 8
+# A running fit caches a few hundred bytes for each of its examples.
+CACHED_EXAMPLES_PER_CORE = 2_000_000
 _MAX_FLOAT = 3.4e38
 
 
@@ -143,6 +145,12 @@ def _with_vectors(task: Task, rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*rounded)))
 
 
+def fits_at_once(spark: SparkSession, example_count: int) -> int:
+    """How many fits on so many examples can run without pushing each other out of memory."""
+    room = CACHED_EXAMPLES_PER_CORE * spark.sparkContext.defaultParallelism
+    return max(1, min(MAX_CONCURRENT_JOBS, room // example_count))
+
+
 def train(task: Task, examples: DataFrame, cutoff: date | None = None) -> Model:
     """Train on all examples whose answer was known before the cutoff.
 

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdflow.errors import NotEnoughDataError
-from herdflow.ml.models import TASKS, History, ModelStore, Task, predict, train
+from herdflow.ml.forests import FORESTS, cut_to_depth
+from herdflow.ml.models import TASKS, History, ModelStore, Task, fits_at_once, predict, train
 from herdflow.operators.layout import run_concurrently
 from herdflow.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, schema_of
 from herdflow.sources.tables import materialize, small_frame
@@ -58,6 +59,34 @@ def _constant_answers(task: Task, examples: DataFrame) -> dict[int, str | float]
     return answers
 
 
+def _held_out_losses(
+    task: Task, examples: DataFrame, count: int, folds: Sequence[int], depths: Sequence[int]
+) -> Counter:
+    """Per depth, the total loss of answering each fold by a model of the other folds.
+
+    One forest per fold serves all depths. Boosted trees need a fit for each, because every tree
+    learns from the errors of the earlier ones.
+    """
+    spark, deepest_first = examples.sparkSession, sorted(depths, reverse=True)
+    fits = [deepest_first] if task.model_class in FORESTS else [[d] for d in deepest_first]
+
+    def losses_in_fold(trial: tuple[list[int], int]) -> dict[int, float]:
+        served, is_held_out = trial[0], F.col("fold") == trial[1]
+        deepest = train(_with_depth(task, max(served)), examples.where(~is_held_out))
+
+        def loss(depth: int) -> float:
+            model = cut_to_depth(spark, deepest, depth)
+            answered = predict(task, model, examples.where(is_held_out))
+            return _total_loss(task, answered, F.col(task.answer))
+
+        return {depth: loss(depth) for depth in served}
+
+    at_once, totals = fits_at_once(spark, count - count // len(folds)), Counter()
+    for losses in run_concurrently(spark, losses_in_fold, product(fits, folds), at_once):
+        totals.update(losses)
+    return totals
+
+
 def _tune(
     task: Task, history: History, store: ModelStore, cutoff: date, depths: Sequence[int]
 ) -> list[tuple]:
@@ -69,15 +98,8 @@ def _tune(
     def pooled(loss: float) -> float:
         return loss / count if task.labels else (loss / count) ** 0.5
 
-    def loss_in_fold(trial: tuple[int, int]) -> float:
-        depth, is_held_out = trial[0], F.col("fold") == trial[1]
-        model = train(_with_depth(task, depth), examples.where(~is_held_out))
-        answered = predict(task, model, examples.where(is_held_out))
-        return _total_loss(task, answered, F.col(task.answer))
-
-    trials = list(product(sorted(depths, reverse=True), constants))
-    losses = dict(zip(trials, run_concurrently(examples.sparkSession, loss_in_fold, trials)))
-    errors = {depth: pooled(sum(losses[depth, fold] for fold in constants)) for depth in depths}
+    losses = _held_out_losses(task, examples, count, list(constants), depths)
+    errors = {depth: pooled(losses[depth]) for depth in depths}
     best = min(depths, key=lambda depth: (errors[depth], depth))
     model = train(_with_depth(task, best), examples)
     store.save(task, model, cutoff=cutoff.isoformat(), max_depth=best, cv_error=errors[best])
