@@ -8,7 +8,9 @@ from pathlib import Path
 
 import pytest
 
+from herdflow.ml.scaler import Scaler
 from herdflow.plans import clustering
+from herdflow.queries import clustering as queries
 from herdflow.schemas import MEASURES, MODEL_INPUT
 from herdflow.sources import ndjson
 from herdflow.sources.tables import read_table
@@ -66,3 +68,22 @@ def test_bulky_scaling_replaces_plain_files_by_gzipped_ones(spark, herd_dir, tmp
     assert_same_rows(export_and_scale(), scaled)
     assert gzipped_lines(source) == exported
     assert all(list(json.loads(line)) == MODEL_INPUT.names for line in gzipped_lines(output))
+
+
+def test_bulky_clustering_gzips_its_points_and_assignments(spark, herd_dir, tmp_path, monkeypatch):
+    def memberships(folder: Path) -> list[tuple[int, int]]:
+        records = map(json.loads, gzipped_lines(folder))
+        return sorted((record["cow_id"], record["cluster_id"]) for record in records)
+
+    make_bulky(monkeypatch)
+    monkeypatch.setattr(queries, "new_work_folder", lambda *_: str(tmp_path))
+    rows = queries.cluster_readings(spark, herd_dir).collect()
+    found = sorted((row.cow_id, row.cluster_id) for row in rows)
+    assert {(cow % 2, cluster) for cow, cluster in found} in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})
+    assert len(gzipped_lines(tmp_path / "scaled")) == len(rows)
+    assert memberships(tmp_path / "clusters") == found
+
+    readings = read_table(spark, herd_dir, "readings")
+    Scaler.fit(readings).save(spark, f"{tmp_path}/scaler")
+    clustering.assign(readings, f"{tmp_path}/scaler", f"{tmp_path}/model", f"{tmp_path}/assigned")
+    assert memberships(tmp_path / "assigned") == found
